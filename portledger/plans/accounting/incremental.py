@@ -1,0 +1,127 @@
+"""Stored tables that take accounting extracts one after another: the log by day, and the session table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from portledger.operators.shaping import stack
+from portledger.plans.accounting.codes import START, STOP, session_messages
+from portledger.sources.schemas import SCHEMAS, conform
+from portledger.sources.stored_table import StoredTable
+from portledger.workspace import list_folder, materialize
+
+
+class DailyLog:
+    """The accounting log as plain Parquet in one folder per `day`, holding each record id once."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def load(self, extract: DataFrame) -> None:
+        """Add the records that are not stored yet.
+
+        Files are only ever added, and an extract is checked against the stored days that it touches. So late
+        rows join their day, and loading again after a stop adds exactly what is missing.
+        """
+        records = conform(extract, SCHEMAS["radius_accounting"], empty_is_null=True)
+        records = records.withColumn("day", F.col("timestamp").cast("date"))
+        new = records.distinct()
+        if self._has_days():
+            days = records.agg(F.collect_set("day")).first()[0]
+            known = self.spark.read.schema("id bigint, day date").parquet(self.path).where(F.col("day").isin(days))
+            new = new.join(known, "id", "left_anti")
+        # Rebalancing gives each day few files, yet splits a day that is too large for one task.
+        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The stored log, with every extra column that some extract brought."""
+        if not self._has_days():
+            return self.spark.createDataFrame([], SCHEMAS["radius_accounting"] + ", day date")
+        return self.spark.read.option("mergeSchema", "true").parquet(self.path)
+
+    def _has_days(self) -> bool:
+        return any(name.startswith("day=") for name in list_folder(self.spark, self.path))
+
+
+def day_contents(log: DataFrame) -> DataFrame:
+    """What each day of a `DailyLog` holds."""
+    return (
+        log.groupBy("day")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("acct_session_id").alias("sessions"),
+            F.min("timestamp").alias("first_time"),
+            F.max("timestamp").alias("last_time"),
+        )
+        .orderBy("day")
+    )
+
+
+class SessionTable:
+    """One row per session, kept current from extracts without going back to earlier ones.
+
+    Every column is a minimum, maximum or sum, so a stored row and new messages combine like any two messages.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, path, keys=["acct_session_id"])
+
+    def merged_ranges(self) -> list[tuple[int, int]]:
+        """The id ranges of the extracts that are done."""
+        return [(int(first), int(last)) for first, last in (label.split("_") for label in self.table.labels())]
+
+    def merge(self, extract: DataFrame, first_id: int, last_id: int) -> None:
+        """Merge an extract that holds every record from `first_id` to `last_id`.
+
+        Ids that an earlier extract covered are skipped, so extracts may overlap, repeat or come in any order.
+        """
+        unseen = F.col("id").between(first_id, last_id)
+        for first, last in _joined(self.merged_ranges()):
+            if first <= first_id and last_id <= last:
+                return
+            if first <= last_id and first_id <= last:
+                unseen &= ~F.col("id").between(first, last)
+        changed = session_rows(extract.where(unseen))
+        if self.table.exists():
+            changed = materialize(changed)
+            changed = _combine(stack([changed, self.table.read(matching=changed.select("acct_session_id"))]))
+        self.table.commit(f"{first_id}_{last_id}", changed)
+
+    def read(self) -> DataFrame:
+        """The current session rows."""
+        return self.table.read()
+
+
+def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    joined = []
+    for first, last in sorted(ranges):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], last))
+        else:
+            joined.append((first, last))
+    return joined
+
+
+def session_rows(accounting: DataFrame) -> DataFrame:
+    """The rows of a `SessionTable` for these messages alone."""
+    code = F.col("syslog_message_code")
+    single_messages = session_messages(accounting).select(
+        "id",
+        "acct_session_id",
+        F.col("timestamp").alias("started"),
+        F.col("timestamp").alias("updated"),
+        F.when(code == STOP, F.col("timestamp")).alias("stopped_at"),
+        (code == START).alias("has_start"),
+        F.lit(1).alias("events"),
+        F.col("acct_session_time").alias("session_time"),
+        F.col("calling_station_id").alias("mac"),
+        "username",
+        "device_name",
+    )
+    return _combine(single_messages.distinct())
+
+
+def _combine(parts: DataFrame) -> DataFrame:
+    special = {"started": F.min, "stopped_at": F.min, "events": F.sum}
+    measures = [name for name in parts.columns if name not in ("id", "acct_session_id")]
+    return parts.groupBy("acct_session_id").agg(*[special.get(name, F.max)(name).alias(name) for name in measures])
