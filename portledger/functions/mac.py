@@ -57,6 +57,11 @@ def random_digit(address: ColumnOrName, otherwise: str | None = None) -> Column:
     return F.when(is_random(address), F.substring(address, 2, 1)).otherwise(otherwise)
 
 
+def random_mark(address: ColumnOrName) -> Column:
+    """A tick for a random address, else null."""
+    return F.when(is_random(address), "✔")
+
+
 def regroup(normalized: ColumnOrName, separator: str = "-", group: int = 2) -> Column:
     """The first twelve characters in groups: pairs for `AA-BB-…`, fours for `AABB.CCDD.…`."""
     if group < 1 or DIGITS % group:

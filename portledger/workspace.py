@@ -24,12 +24,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/portledger/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to shared storage and read them back.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `rows` as Parquet, to a new folder in shared storage unless a `path` is given, and read them back.
 
     The result outlives any executor, has no lineage to recompute, and has a true size for join planning.
     """
-    path = new_folder(rows.sparkSession, "stage")
+    path = path or new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
