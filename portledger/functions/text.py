@@ -57,7 +57,7 @@ def reason_message(reason: ColumnOrName) -> Column:
     return empty_as_null(F.regexp_replace(reason, r"^[0-9]+ *", ""))
 
 
-def csv_line(fields: Column) -> Column:
+def csv_line(fields: ColumnOrName) -> Column:
     """An array of text as one CSV record, with minimal quoting, doubled quotes and null as an empty field."""
 
     def quoted(field: Column) -> Column:

@@ -40,8 +40,20 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly per-row work, share out a table that is too small to give every core a file split."""
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if estimated_bytes(rows) >= tasks * _sql_settings(spark).filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(tasks, key)
+
+
+def _sql_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()
 
 
 @contextmanager

@@ -1,13 +1,13 @@
 """CSV and JSON exports that lose nothing. Executors write the files; no export replaces an existing folder."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, StructType, VariantType
 
-from portledger.functions import exact_column
+from portledger.functions import ColumnOrName, column, exact_column
 
 FORMATS = ("parquet", "csv", "json", "wrapped-json")
 
@@ -39,14 +39,14 @@ def export(rows: DataFrame, path: str, file_format: str) -> None:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}.")
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """CSV with a header, minimal quoting and doubled quotes. Nested values become JSON, bytes become hex."""
     flat = rows.select(*[_flat(field).alias(field.name) for field in rows.schema])
     writer = flat.write.options(**_CSV, emptyValue="", maxRecordsPerFile=_CSV_ROWS_PER_FILE)
     if len(rows.columns) == 1:
         # Without quotes such a record would be a blank line, which readers skip.
         writer = writer.options(emptyValue='""', nullValue='""')
-    writer.partitionBy(*partition_by).csv(path)
+    writer.csv(path)
 
 
 def _flat(field: StructField) -> Column:
@@ -61,6 +61,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_CSV, multiLine="true", mode="FAILFAST").csv(path)
 
 
+def write_payloads(rows: DataFrame, kind: str, fields: Mapping[str, ColumnOrName], path: str) -> None:
+    """One REST request body per line: `{kind: {field: value, …}}`. Null fields are left out."""
+    body = F.struct(*[column(value).alias(name) for name, value in fields.items()])
+    rows.select(body.alias(kind)).write.option("ignoreNullFields", "true").json(path)
+
+
 def write_json(rows: DataFrame, path: str) -> None:
     """One JSON object per line. Every object has every key, and times are text to the microsecond."""
     rows.write.options(**_JSON).json(path)

@@ -9,6 +9,8 @@ Only a call that answered 200 with wholly valid JSON counts. Its records are, by
 5. the body itself.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,45 +56,31 @@ def id_of(responses: DataFrame, resource: str, name: str) -> Column:
     return listed(responses, resource).where(F.col("name") == name).agg(F.min("id")).scalar()
 
 
-def records(responses: DataFrame, *resources: str, without: tuple[str, ...] = ()) -> DataFrame:
-    """One row per record: `response_id`, `resource`, `position` in its body, `record` and `keys`.
+def records(
+    responses: DataFrame, *resources: str, without: Sequence[str] = (), key_order: bool = False
+) -> DataFrame:
+    """One row per record: `response_id`, `resource`, its `position` in the body, and `record`.
 
-    `record` maps each top-level key to a variant, and `keys` lists them in the order of the body. Variants
-    keep no key order, so that column reads the text a second time; it costs nothing unless selected.
+    `record` maps each top-level key, other than those in `without`, to a variant. Variants keep no key order,
+    so `key_order` reads the text a second time and adds `keys`, in the order of the body.
     """
     body = at_path("$", OBJECT)
-    only_value = F.when(F.size(body) == 1, F.try_element_at(F.map_values(body), F.lit(1)).try_cast(OBJECT))
-    arrays = [at_path(path, f"array<{OBJECT}>") for path in _ARRAY_PATHS]
-    elements = F.coalesce(*arrays, F.array(F.coalesce(only_value, body)))
-
-    array_text = F.coalesce(
-        *[F.when(array.isNotNull(), F.get_json_object("body", path)) for array, path in zip(arrays, _ARRAY_PATHS)]
-    )
-    only_text = F.when(only_value.isNotNull(), F.map_values(F.from_json("body", "map<string,string>")))
-    texts = F.coalesce(F.from_json(array_text, "array<string>"), only_text, F.array("body"))
-
+    only_value = F.when(F.size(body) == 1, F.get(F.map_values(body), 0).try_cast(OBJECT))
+    arrays = {path: at_path(path, f"array<{OBJECT}>") for path in ("$", LIST_PAGE, RESPONSE_ARRAY)}
+    parts = [F.coalesce(*arrays.values(), F.array(F.coalesce(only_value, body))).alias("object")]
     dropped = F.lit([SELF_LINK, *without])
-    found = documents(responses, *resources).select(
-        "response_id",
-        "resource",
-        F.array_compact(elements).alias("objects"),
-        F.array_compact(F.zip_with(elements, texts, _keys_if_object)).alias("key_lists"),
-    )
-    return (
-        found.select("*", F.posexplode_outer("objects"))
-        .where(F.col("pos").isNotNull())
-        .select(
-            "response_id",
-            "resource",
-            (F.col("pos") + 1).alias("position"),
-            F.map_filter("col", lambda key, _: ~F.array_contains(dropped, key)).alias("record"),
-            F.array_except(F.get("key_lists", "pos"), dropped).alias("keys"),
-        )
-    )
-
-
-def _keys_if_object(element: Column, text: Column) -> Column:
-    return F.when(element.isNotNull(), F.json_object_keys(text))
+    columns = [F.map_filter("col.object", lambda key, _: ~F.array_contains(dropped, key)).alias("record")]
+
+    if key_order:
+        array_texts = [F.when(array.isNotNull(), F.get_json_object("body", path)) for path, array in arrays.items()]
+        only_text = F.when(only_value.isNotNull(), F.map_values(F.from_json("body", "map<string,string>")))
+        texts = F.coalesce(F.from_json(F.coalesce(*array_texts), "array<string>"), only_text, F.array("body"))
+        parts.append(texts.alias("text"))
+        columns.append(F.array_except(F.json_object_keys("col.text"), dropped).alias("keys"))
+
+    objects = F.filter(F.arrays_zip(*parts), lambda element: element["object"].isNotNull())
+    found = documents(responses, *resources).select("response_id", "resource", F.posexplode(objects))
+    return found.select("response_id", "resource", (F.col("pos") + 1).alias("position"), *columns)
 
 
 def field_text(record: Column, key: Column | str) -> Column:

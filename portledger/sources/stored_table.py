@@ -68,7 +68,7 @@ class StoredTable:
         start = max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0)
         rows = self._scan(commits[start:])
         if where is not None:
-            rows = rows.where(where)
+            rows = rows.where(where | F.col(_REMOVED))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         if self.keys and len(commits) - start > 1:
