@@ -14,8 +14,9 @@ from portledger.functions.numbers import quotient, ratio
 
 CALENDAR_GRAINS = ("year", "quarter", "month")
 GRAIN_SECONDS = {"day": 86400, "hour": 3600, "minute": 60, "second": 1}
-# How much of `yyyy-MM-dd HH:mm:ss.SSS` each precision shows.
+# How much of `yyyy-MM-dd HH:mm:ss` each precision shows.
 _TEXT_LENGTHS = {"year": 4, "quarter": 7, "month": 7, "day": 10, "hour": 13, "minute": 16, "second": 19}
+_FRACTION_DIGITS = {"millisecond": 3, "microsecond": 6}
 
 
 def instant(moment: datetime) -> Column:
@@ -41,10 +42,11 @@ def truncate(time: ColumnOrName, grain: str) -> Column:
 
 
 def time_text(time: ColumnOrName, precision: str = "second") -> Column:
-    """`yyyy-MM-dd HH:mm:ss.SSS`, ending after any grain of `truncate` or after the millisecond."""
+    """`yyyy-MM-dd HH:mm:ss.SSSSSS`, ending after any grain of `truncate`, the millisecond or the microsecond."""
     text = column(time).cast("string")
-    if precision == "millisecond":
-        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
+    if precision in _FRACTION_DIGITS:
+        fraction = F.rpad(F.substring(text, 21, 6), _FRACTION_DIGITS[precision], "0")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), fraction)
     return F.substring(text, 1, _TEXT_LENGTHS[precision])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join
 from portledger.operators.shaping import stack
-from portledger.workspace import materialize, materialize_counting
+from portledger.workspace import materialize, materialize_counting, materialize_observing
 
 
 def follow_chains(links: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def follow_chains(links: DataFrame, max_hops: int | None = None) -> DataFrame:
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.done", F.lit(True)).alias("done"),
         )
-        advanced, still_left = materialize_counting(advanced, unfinished)
+        advanced, still_left = materialize_observing(advanced, F.count(F.when(unfinished, 1)))
         if still_left == left:
             # The unfinished node nearest to an end would have reached it, so only loops remain.
             break

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, StructType, VariantType
 
 from portledger.functions import ColumnOrName, column, exact_column
+from portledger.functions.times import time_text
 
 FORMATS = ("parquet", "csv", "json", "wrapped-json")
 
@@ -39,16 +40,37 @@ def export(rows: DataFrame, path: str, file_format: str) -> None:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}.")
 
 
+def export_and_read(rows: DataFrame, path: str, file_format: str) -> DataFrame:
+    """Export `rows`, and return them as a reader of the export gets them."""
+    export(rows, path, file_format)
+    spark = rows.sparkSession
+    if file_format == "csv":
+        return read_csv(spark, path, _flattened(rows).schema)
+    if file_format == "parquet":
+        return spark.read.schema(rows.schema).parquet(path)
+    return (read_json if file_format == "json" else read_wrapped_json)(spark, path, rows.schema)
+
+
+def times_as_text(rows: DataFrame) -> DataFrame:
+    """Turn the time columns into the text that an export holds for them."""
+    return rows.withColumns(
+        {name: time_text(exact_column(name), "microsecond") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    )
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """CSV with a header, minimal quoting and doubled quotes. Nested values become JSON, bytes become hex."""
-    flat = rows.select(*[_flat(field).alias(field.name) for field in rows.schema])
-    writer = flat.write.options(**_CSV, emptyValue="", maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+    writer = _flattened(rows).write.options(**_CSV, emptyValue="", maxRecordsPerFile=_CSV_ROWS_PER_FILE)
     if len(rows.columns) == 1:
         # Without quotes such a record would be a blank line, which readers skip.
         writer = writer.options(emptyValue='""', nullValue='""')
     writer.csv(path)
 
 
+def _flattened(rows: DataFrame) -> DataFrame:
+    return rows.select(*[_flat(field).alias(field.name) for field in rows.schema])
+
+
 def _flat(field: StructField) -> Column:
     value = exact_column(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType)):

@@ -13,6 +13,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from portledger.operators.joins import lookup_join
 from portledger.operators.shaping import stack
 from portledger.workspace import create_marker, list_folder
 
@@ -27,12 +28,16 @@ class _Commit(NamedTuple):
 
 
 class StoredTable:
-    """With `keys`, a batch's rows for a key replace all earlier rows of that key. Without, batches are appended."""
+    """With `keys`, a batch's rows for a key replace all earlier rows of that key. Without, batches are appended.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    A table that is given its `schema` reads as empty before the first batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: str | None = None):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.schema = schema
         self._file_schema = None
 
     def labels(self) -> list[str]:
@@ -60,9 +65,11 @@ class StoredTable:
         """The current rows.
 
         Both filters apply while the files are scanned, so only the wanted rows are shuffled. `matching` holds
-        values of some of the key columns. `where` must stay true for a key once it has become true.
+        distinct values of some of the key columns. `where` must stay true for a key once it has become true.
         """
         commits = self._commits()
+        if not commits and self.schema:
+            return self.spark.createDataFrame([], self.schema)
         if not commits:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
         start = max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0)
@@ -70,7 +77,7 @@ class StoredTable:
         if where is not None:
             rows = rows.where(where | F.col(_REMOVED))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
         if self.keys and len(commits) - start > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)

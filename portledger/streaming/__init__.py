@@ -1 +1,5 @@
-"""Continuous jobs on Structured Streaming."""
+"""Continuous jobs on Structured Streaming.
+
+Extracts overlap and rows arrive days late, so by default no job has a watermark: every row counts whenever it
+comes. Each job keeps its checkpoint and its tables under one folder, and resumes from there.
+"""

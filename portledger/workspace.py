@@ -34,12 +34,22 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize `rows` and, in the same pass, count all of them or those that meet `condition`."""
+def materialize_observing(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """Materialize `rows` and, in the same pass, compute one aggregate over them."""
     observation = Observation()
-    counted = F.count("*") if condition is None else F.count(F.when(condition, 1))
-    stored = materialize(rows.observe(observation, counted.alias("rows")))
-    return stored, observation.get["rows"]
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize `rows` and count them on the way."""
+    return materialize_observing(rows, F.count("*"))
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether `location` is a file rather than a folder."""
+    system, path = _locate(spark, location)
+    return system.getFileStatus(path).isFile()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
