@@ -1,5 +1,6 @@
 """A data folder holds one Parquet file or folder per table, called `<table>.parquet`."""
 
+from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,23 @@ from portledger.workspace import list_folder
 _SUFFIX = ".parquet"
 
 
+class FilteredFolder(str):
+    """A data folder whose tables are read through SQL conditions, which narrows any job to a site, user or period."""
+
+    conditions: Mapping[str, str]
+
+    def __new__(cls, path: str, conditions: Mapping[str, str]):
+        folder = super().__new__(cls, path)
+        folder.conditions = conditions
+        return folder
+
+
+def narrowed(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Apply the folder's condition for this table, if it has one."""
+    condition = data_dir.conditions.get(name) if isinstance(data_dir, FilteredFolder) else None
+    return rows.where(condition) if condition else rows
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
     return f"{data_dir}/{name}{_SUFFIX}"
@@ -23,13 +41,14 @@ def stored_tables(spark: SparkSession, data_dir: str) -> list[str]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a table. No file is opened until an action runs."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return narrowed(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), data_dir, name)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any table, declared or not, with all the columns that its files have, named in lower case."""
     rows = spark.read.parquet(table_path(data_dir, name))
-    return rows if all(column == column.lower() for column in rows.columns) else conform(rows, None)
+    is_lower_case = all(column == column.lower() for column in rows.columns)
+    return narrowed(rows if is_lower_case else conform(rows, None), data_dir, name)
 
 
 def id_ranges(log: DataFrame, count: int) -> list[tuple[int, int]]:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from portledger.session import overridden, parallelism
 from portledger.sources.stored_table import StoredTable
-from portledger.sources.tables import read_table, table_path
+from portledger.sources.tables import narrowed, read_table, table_path
 from portledger.workspace import create_marker, is_file, list_folder
 
 MIN_PERIOD = timedelta(seconds=5)
@@ -55,7 +55,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, pac
     if not pace.follow:
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
         reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(files / pace.batches)))
-    return reader.parquet(path)
+    return narrowed(reader.parquet(path), data_dir, name)
 
 
 def _pieces(table: DataFrame, folder: str, count: int) -> str:
