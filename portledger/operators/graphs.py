@@ -3,14 +3,16 @@
 Each pass is written to shared storage, so plans stay short and a lost executor costs part of one pass.
 """
 
-from itertools import count
-
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join
 from portledger.operators.shaping import stack
-from portledger.workspace import materialize, materialize_counting, materialize_observing
+from portledger.workspace import materialize, materialize_counting
+
+# A graph that has been contracted to this many edges is cheaper to finish in one task than in a dozen more passes.
+REMAINDER_EDGES = 100_000
 
 
 def follow_chains(links: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -33,7 +35,8 @@ def follow_chains(links: DataFrame, max_hops: int | None = None) -> DataFrame:
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.done", F.lit(True)).alias("done"),
         )
-        advanced, still_left = materialize_observing(advanced, F.count(F.when(unfinished, 1)))
+        advanced = materialize(advanced)
+        still_left = advanced.where(unfinished).count()
         if still_left == left:
             # The unfinished node nearest to an end would have reached it, so only loops remain.
             break
@@ -46,28 +49,46 @@ def follow_chains(links: DataFrame, max_hops: int | None = None) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
     """Label the nodes of the undirected `edges` (`a`, `b`) so that connected nodes share one `component`.
 
     The label is one of the component's nodes. A node linked only to itself is left out. This is randomised
     contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or itself, with the
-    least hash. Each pass removes a constant share of the nodes on average, also on long paths.
+    least hash. Each pass removes a constant share of the nodes on average, also on long paths, and passes go
+    on until a count shows that at most `remainder_edges` are left.
     """
-    merges = []
-    edges, left = materialize_counting(_simple_edges(edges))
-    for attempt in count():
-        if not left:
-            break
-        merge = materialize(_merge_targets(edges, attempt))
+    edges, merges = materialize(_simple_edges(edges)), []
+    while True:
+        merge = materialize(_merge_targets(edges, attempt=len(merges)))
         merges.append(merge)
         edges, left = materialize_counting(_simple_edges(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        if left <= remainder_edges:
+            break
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = _label_remainder(edges) if left else merges.pop()
     for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels))
+        labels = _relabel(merge, "component", materialize(labels))
     return labels
 
 
+def _label_remainder(edges: DataFrame) -> DataFrame:
+    def union_find(batches):
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for a, b in batch.itertuples(index=False):
+                parents[root(a)] = root(b)
+        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+
+    return edges.coalesce(1).mapInPandas(union_find, edges.toDF("node", "component").schema)
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

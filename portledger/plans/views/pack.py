@@ -4,7 +4,7 @@ import uuid
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.functions.periods import within
@@ -12,7 +12,7 @@ from portledger.functions.times import instant
 from portledger.plans.audit.activity import changed_object_types, changes
 from portledger.plans.inventory.resources import current_entries
 from portledger.session import run_together
-from portledger.sources.exports import export
+from portledger.sources.exports import export_and_read
 from portledger.sources.stored_table import StoredTable
 from portledger.workspace import materialize
 
@@ -57,10 +57,9 @@ def write_pack(extracts: dict[str, DataFrame], as_of: datetime, path: str, file_
     spark = next(iter(extracts.values())).sparkSession
     edition = f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    def write(report: str):
-        location, written = f"{path}/{edition}/{report}", Observation()
-        export(extracts[report].observe(written, F.count("*").alias("rows")), location, file_format)
-        row_count = F.lit(written.get["rows"]).cast("bigint")
+    def write(report: str) -> Column:
+        location = f"{path}/{edition}/{report}"
+        row_count = F.lit(export_and_read(extracts[report], location, file_format).count()).cast("bigint")
         return F.struct(F.lit(report).alias("report"), row_count.alias("row_count"), F.lit(location).alias("location"))
 
     entries = run_together(spark, [partial(write, report) for report in extracts])

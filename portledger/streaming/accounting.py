@@ -12,7 +12,7 @@ from portledger.plans.accounting.codes import EXPIRE_AFTER, GHOST_AFTER, INTERIM
 from portledger.plans.accounting.messages import message_mix
 from portledger.sources.stored_table import StoredTable
 from portledger.streaming.runtime import Pace, maintain
-from portledger.workspace import materialize_observing
+from portledger.workspace import materialize
 
 _COUNTS_SCHEMA = """
     hour timestamp_ntz, starts bigint, stops bigint, stop_to_start double, interims bigint,
@@ -73,11 +73,12 @@ class SessionStates:
         return self.table.read().drop("clock")
 
     def _apply(self, label: str, batch: DataFrame) -> None:
-        changed, latest = materialize_observing(batch, F.max("last_seen").cast("string"))
+        changed = materialize(batch)
+        latest = changed.agg(F.max("last_seen")).first()[0]
         if latest is None:
             return
         earlier_clock = self._clock()
-        clock = max(datetime.fromisoformat(latest), earlier_clock or datetime.min)
+        clock = max(latest, earlier_clock or datetime.min)
         if earlier_clock and clock > earlier_clock:
             # Sessions that had expired already cannot change, and Parquet statistics let the scan skip them.
             live = self.table.read(where=~older_than("last_seen", EXPIRE_AFTER, earlier_clock)).drop("clock")

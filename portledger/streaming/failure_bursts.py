@@ -1,6 +1,6 @@
 """Bursts of failed authentications: runs of an endpoint's failures with no long pause between them."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from portledger.operators.joins import lookup_join
 from portledger.plans.authentication.outcomes import FAIL
 from portledger.sources.stored_table import StoredTable
 from portledger.streaming.runtime import Pace, maintain
-from portledger.workspace import materialize_observing
+from portledger.workspace import materialize
 
 MAX_PAUSE = timedelta(minutes=5)
 MIN_FAILURES = 5
@@ -34,7 +34,7 @@ def bursts(failures: DataFrame) -> DataFrame:
     """
     cell = quotient(whole_seconds("timestamp"), MAX_PAUSE.seconds).alias("cell")
     span = [F.min("first_failed").alias("first_failed"), F.max("last_failed").alias("last_failed")]
-    per_user = (
+    per_user = materialize(
         failures.distinct()
         .groupBy("mac", cell, "username")
         .agg(F.min("timestamp").alias("first_failed"), F.max("timestamp").alias("last_failed"), F.count("*").alias("failures"))
@@ -88,12 +88,13 @@ class FailureBursts:
         stored = self.table.read(matching=touched.select("mac"))
         reopened_at = F.when(F.col("last_failed") >= F.col("since"), F.col("first_failed"))
         redo = touched.join(stored, "mac", "left").groupBy("mac").agg(F.min(F.least("since", reopened_at)).alias("since"))
-        redo, earliest = materialize_observing(redo, F.min("since").cast("string"))
+        redo = materialize(redo)
+        earliest = redo.agg(F.min("since")).first()[0]
         if earliest is None:
             return
 
         def from_since(table: StoredTable, time: str) -> DataFrame:
-            candidates = table.read(where=F.col(time) >= instant(datetime.fromisoformat(earliest)))
+            candidates = table.read(where=F.col(time) >= instant(earliest))
             return lookup_join(candidates, redo, "mac", "inner").where(F.col(time) >= F.col("since")).drop("since")
 
         found = bursts(from_since(self.failures, "timestamp"))

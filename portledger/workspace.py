@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,16 +33,10 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observing(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
-    """Materialize `rows` and, in the same pass, compute one aggregate over them."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
-
-
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize `rows` and count them on the way."""
-    return materialize_observing(rows, F.count("*"))
+    """Materialize `rows` and count them, which reads only the files' footers."""
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
