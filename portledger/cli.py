@@ -39,7 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _options(job).values():
             _add_option(command, parameter)
         common = command.add_argument_group("for every job")
-        common.add_argument("--only", action=_Pairs, nargs="+", default={}, metavar="TABLE=CONDITION", help="filter the input")
+        common.add_argument(
+            "--only", action=_Pairs, nargs="+", default={}, metavar="TABLE=CONDITION", help="filter the input"
+        )
         common.add_argument("--save", metavar="FOLDER", help="write the result here instead of printing it")
         common.add_argument("--save-format", choices=FORMATS, default="csv")
         common.add_argument("--rows", type=int, default=50, help="how many rows to print")

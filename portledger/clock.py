@@ -6,4 +6,5 @@ the same rows. Like every stored time, the clock is UTC without a zone attached.
 
 from datetime import datetime
 
+# The last second of the sample logs. Give a job `as_of` to report on any other time.
 DEFAULT_AS_OF = datetime(2024, 1, 30, 23, 59, 59)

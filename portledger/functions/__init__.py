@@ -14,3 +14,8 @@ def column(value: ColumnOrName) -> Column:
 def exact_column(name: str) -> Column:
     """The top-level column of this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def computed_once(value: Column) -> Column:
+    """Select a costly value through a one-row generator, so that later filters read it instead of repeating it."""
+    return F.explode(F.array(value))

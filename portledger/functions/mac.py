@@ -16,8 +16,10 @@ SPELLING_LENGTHS = (12, 14, 17)
 
 def normalize(address: ColumnOrName) -> Column:
     """One spelling for comparisons: trimmed, without ASCII punctuation, in upper case. Nothing is validated."""
-    # Dropping colons first leaves the regular expression nothing to replace in the usual spelling.
-    return F.upper(F.regexp_replace(F.replace(strip(address), F.lit(":")), r"\p{Punct}", ""))
+    bare = F.replace(column(address), F.lit(":"))
+    # The usual spelling is done once its colons are gone. Checking for that is far cheaper than the general way.
+    is_done = F.hex(F.unhex(bare)) == bare
+    return F.when(is_done, bare).otherwise(F.upper(F.regexp_replace(strip(address), r"\p{Punct}", "")))
 
 
 def oui(normalized: ColumnOrName) -> Column:
@@ -35,6 +37,11 @@ def is_complete(normalized: ColumnOrName) -> Column:
     return column(normalized).rlike(r"^[0-9A-F]{12}\z")
 
 
+def as_number(normalized: ColumnOrName) -> Column:
+    """The 48-bit value of a complete normalized address, else null."""
+    return F.when(is_complete(normalized), F.conv(normalized, 16, 10).cast("bigint"))
+
+
 def is_hex(text: ColumnOrName) -> Column:
     """Whether `text` holds nothing but hex digits. Empty text does."""
     return column(text).rlike(r"^\p{XDigit}*\z")

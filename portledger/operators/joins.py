@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.ordered import ordered_groups
+from portledger.operators.shaping import stack
 from portledger.session import fits_broadcast, parallelism
 
 SALTS_PER_TASK = 4
@@ -60,8 +61,9 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the columns of its key's latest event at or before the row's time, or nulls.
 
-    Among events of one instant the highest integer `event_id` wins. Both sides are merged into one timeline
-    per key and events are carried forward, so the cost is a sort and never a row-by-event product.
+    Among events of one instant the highest integer `event_id` wins, and identical rows come back once. Both
+    sides are merged into one timeline per key and events are carried forward, so the cost is a sort and never
+    a row-by-event product.
     """
     row_columns = [name for name in rows.columns if name != on]
     event_columns = [name for name in events.columns if name != on]
@@ -72,19 +74,15 @@ def as_of_join(
         F.xxhash64(*row_columns).alias("_tie"),
         F.struct(*row_columns).alias("_row"),
     )
-    answering = (
-        events.dropna(subset=[on, event_time])
-        .distinct()
-        .select(
-            on,
-            F.col(event_time).alias("_time"),
-            F.lit(False).alias("_asks"),
-            F.col(event_id).alias("_tie"),
-            F.struct(*event_columns).alias("_event"),
-        )
+    answering = events.dropna(subset=[on, event_time]).select(
+        on,
+        F.col(event_time).alias("_time"),
+        F.lit(False).alias("_asks"),
+        F.col(event_id).alias("_tie"),
+        F.struct(*event_columns).alias("_event"),
     )
-    timeline = asking.unionByName(answering, allowMissingColumns=True)
-    answered = ordered_groups(timeline, [on], ["_time", "_asks", "_tie"]).previous("_match", F.col("_event")).result()
+    timelines = ordered_groups(stack([asking, answering]), [on], ["_time", "_asks", "_tie"])
+    answered = timelines.distinct().previous("_match", F.col("_event")).result()
     match = F.col("_match")
     if tolerance is not None:
         match = F.when(match[event_time] >= F.col("_time") - tolerance, match)

@@ -30,15 +30,16 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False, row_count: int | None = None
 ) -> OrderedGroups:
     """Prepare `rows` for calculations along `order` within each value of `keys`. No keys means one group.
 
-    This counts and samples `rows` at once, so materialize an input that is costly to compute.
+    This samples `rows` at once, and counts them unless given their `row_count`, so materialize an input that
+    is costly to compute.
     """
     keys, order = tuple(keys), tuple(order)
     group = F.xxhash64(*keys) if keys else F.lit(0)
-    cuts = _sample_cuts(rows, group, keys + order)
+    cuts = _sample_cuts(rows, rows.count() if row_count is None else row_count, group, keys + order)
     if not cuts:
         return OrderedGroups(rows, keys, order, descending, is_cut=None)
 
@@ -116,9 +117,8 @@ class OrderedGroups:
         return self.rows.join(F.broadcast(carries), F.struct(*parts) == F.col("_part"), "left").drop("_part")
 
 
-def _sample_cuts(rows: DataFrame, group: Column, columns: Sequence[str]) -> list[Row]:
+def _sample_cuts(rows: DataFrame, total: int, group: Column, columns: Sequence[str]) -> list[Row]:
     """Every `SAMPLES_PER_SLICE`-th point of each group in a sample whose size depends only on the task count."""
-    total = rows.count()
     slice_rows = max(MIN_SLICE_ROWS, total / (SLICES_PER_TASK * parallelism(rows.sparkSession)))
     if total <= slice_rows:
         return []

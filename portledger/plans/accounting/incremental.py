@@ -9,6 +9,9 @@ from portledger.sources.schemas import SCHEMAS, conform
 from portledger.sources.stored_table import StoredTable
 from portledger.workspace import list_folder, materialize
 
+# A daily extract with its late rows touches no more days than this.
+FEW_DAYS = 5
+
 
 class DailyLog:
     """The accounting log as plain Parquet in one folder per `day`, holding each record id once."""
@@ -25,13 +28,15 @@ class DailyLog:
         """
         records = conform(extract, SCHEMAS["radius_accounting"], empty_is_null=True)
         records = records.withColumn("day", F.col("timestamp").cast("date"))
+        days = records.agg(F.collect_set("day")).first()[0]
         new = records.distinct()
         if self._has_days():
-            days = records.agg(F.collect_set("day")).first()[0]
             known = self.spark.read.schema("id bigint, day date").parquet(self.path).where(F.col("day").isin(days))
             new = new.join(known, "id", "left_anti")
-        # Rebalancing gives each day few files, yet splits a day that is too large for one task.
-        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
+        if len(days) > FEW_DAYS:
+            # Or every task would write a sliver of every day. A day too large for one task is still split.
+            new = new.hint("rebalance", "day")
+        new.write.mode("append").partitionBy("day").parquet(self.path)
 
     def read(self) -> DataFrame:
         """The stored log, with every extra column that some extract brought."""

@@ -106,7 +106,8 @@ def active_sessions(accounting: DataFrame, as_of: datetime, limit: int = 50) ->
 
 def longest_sessions(accounting: DataFrame, percent: float = 5) -> DataFrame:
     """The longest `percent` of the sessions and all that tie with them, longest first."""
-    lengths = _listed(session_facts(_without_restarts(accounting))).select("acct_session_id", "time", "first_time", "mac")
+    facts = _listed(session_facts(_without_restarts(accounting)))
+    lengths = facts.select("acct_session_id", "time", "first_time", "mac")
     return (
         top_with_ties(lengths, "time", percent=percent)
         .select(

@@ -127,12 +127,14 @@ def address_history(accounting: DataFrame) -> DataFrame:
     )
 
 
-def admissions(accounting: DataFrame, authentications: DataFrame, tolerance: timedelta = timedelta(days=1)) -> DataFrame:
+def admissions(
+    accounting: DataFrame, authentications: DataFrame, tolerance: timedelta = timedelta(days=1)
+) -> DataFrame:
     """Each started session with its endpoint's last passed authentication, at most `tolerance` before the Start."""
-    starts = accounting.where((F.col("syslog_message_code") == START) & F.col("acct_session_id").isNotNull())
-    first_starts = earliest_per_key(
-        starts.select("acct_session_id", "timestamp", "id", "calling_station_id"), ["acct_session_id"], ["timestamp", "id"]
-    ).select("acct_session_id", F.col("timestamp").alias("started"), mac.normalize("calling_station_id").alias("mac"))
+    starts = accounting.where((F.col("syslog_message_code") == START) & F.col("acct_session_id").isNotNull()).select(
+        "acct_session_id", F.col("timestamp").alias("started"), "id", mac.normalize("calling_station_id").alias("mac")
+    )
+    first_starts = earliest_per_key(starts, ["acct_session_id"], ["started", "id"]).drop("id")
     passes = authentications.where(F.col("passed") == "Pass").select(
         mac.normalize("calling_station_id").alias("mac"),
         F.col("id").alias("auth_id"),

@@ -10,6 +10,7 @@ from portledger.operators.usernames import assign_usernames
 from portledger.session import run_together
 from portledger.sources.exports import write_csv, write_payloads
 from portledger.sources.responses import id_of, ids_by_name, listed
+from portledger.workspace import materialize
 
 # The identity group of endpoints that nobody has assigned to one.
 UNKNOWN_GROUP = "Unknown"
@@ -56,7 +57,8 @@ def unknown_assets(assets: DataFrame, endpoints: DataFrame, responses: DataFrame
         "description",
     ).where(mac.is_complete("address"))
     known = endpoints.select(mac.normalize("mac_address").alias("address"))
-    grouped = lookup_join(new_keys_only(candidates, known, "address", ["line_id"]), endpoint_groups(responses), "group_name")
+    new = new_keys_only(candidates, known, "address", ["line_id"])
+    grouped = lookup_join(new, materialize(endpoint_groups(responses)), "group_name")
     return grouped.select(*as_endpoint(F.col("address"), F.coalesce("description", F.lit(""))))
 
 
@@ -98,7 +100,10 @@ def write_endpoint_files(endpoints: DataFrame, path: str) -> None:
     """Both import forms, in `path/csv` and `path/json`."""
     run_together(
         endpoints.sparkSession,
-        [lambda: write_endpoint_csv(endpoints, f"{path}/csv"), lambda: write_endpoint_payloads(endpoints, f"{path}/json")],
+        [
+            lambda: write_endpoint_csv(endpoints, f"{path}/csv"),
+            lambda: write_endpoint_payloads(endpoints, f"{path}/json"),
+        ],
     )
 
 

@@ -1,4 +1,4 @@
-"""Jobs that add a table to the data folder. Neither replaces a table that is there."""
+"""Jobs that add a table to the data folder. None replaces a table that is there."""
 
 from collections.abc import Mapping
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portledger.sources.database import Database, extract_view, plain_name
 from portledger.sources.schemas import SCHEMAS, conform
 from portledger.sources.tables import table_path
-from portledger.sources.text_files import read_lines
+from portledger.sources.text_files import read_lines, read_padded_csv
 from portledger.workspace import materialize
 
 
@@ -26,6 +26,11 @@ def pull_view(
     return extract_view(spark, database, view, table_path(data_dir, plain_name(view)), time_column)
 
 
+def import_csv(spark: SparkSession, data_dir: str, *, files: str, table: str) -> DataFrame:
+    """Store CSV files, which may have `#` comments and padding, as a table with its declared types if it has any."""
+    return materialize(conform(read_padded_csv(spark, files), SCHEMAS.get(table)), table_path(data_dir, table))
+
+
 def import_text(spark: SparkSession, data_dir: str, *, files: str, table: str) -> DataFrame:
     """Store text files as numbered lines: the registry as `oui_registry_lines`, exports as `asset_csv_lines`."""
     return materialize(conform(read_lines(spark, files), SCHEMAS.get(table)), table_path(data_dir, table))

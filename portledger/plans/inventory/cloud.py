@@ -96,7 +96,9 @@ def only_organization(responses: DataFrame, wanted: str) -> Row:
     """The one organization that `wanted` means. Searching the wrong one's inventory would mislead, so this insists."""
     found = organizations(responses, wanted).take(2)
     if len(found) != 1:
-        raise ValueError(f"{wanted!r} must match exactly one organization, but matches {'several' if found else 'none'}.")
+        raise ValueError(
+            f"{wanted!r} must match exactly one organization, but matches {'several' if found else 'none'}."
+        )
     return found[0]
 
 

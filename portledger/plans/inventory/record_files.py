@@ -42,7 +42,11 @@ def export_json(responses: DataFrame, path: str, resource: str | None = None, dr
 
 
 def export_csv(
-    responses: DataFrame, path: str, show: Sequence[str] = (), hide: Sequence[str] = (), records_per_file: int = 1_000_000
+    responses: DataFrame,
+    path: str,
+    show: Sequence[str] = (),
+    hide: Sequence[str] = (),
+    records_per_file: int = 1_000_000,
 ) -> DataFrame:
     """Write CSV under `path/resource=…`, headed by all keys of that resource's records in the order first seen.
 
@@ -80,7 +84,13 @@ def _header_fields(flat: DataFrame) -> DataFrame:
     return (
         per_key.withColumn("records", F.sum("opened").over(resource))
         .where(F.col("field").isNotNull())
-        .select("resource", "field", F.row_number().over(resource.orderBy("first_seen")).alias("position"), "records", "filled")
+        .select(
+            "resource",
+            "field",
+            F.row_number().over(resource.orderBy("first_seen")).alias("position"),
+            "records",
+            "filled",
+        )
     )
 
 

@@ -32,14 +32,16 @@ def _latest_answers(fetches: DataFrame) -> DataFrame:
 
 def _chain_ends(answers: DataFrame, max_hops: int | None) -> DataFrame:
     """Each redirecting `url` with its `final_url` and `hops`, and the answer that was saved for that end."""
-    redirects = answers.where(F.col("redir").isNotNull()).select(F.col("url").alias("node"), F.col("redir").alias("next"))
+    redirects = answers.where(F.col("redir").isNotNull()).select("url", "redir").toDF("node", "next")
     finals = answers.where(F.col("redir").isNull()).drop("redir").withColumnRenamed("url", "final_url")
     return lookup_join(follow_chains(redirects, max_hops).toDF("url", "final_url", "hops"), finals, "final_url")
 
 
 def redirect_outcomes(fetches: DataFrame) -> DataFrame:
     """Where each redirect leads in the end: `resolved` to an answer, to an `unfetched` URL, or into a `loop`."""
-    outcome = F.when(F.col("final_url").isNull(), "loop").when(F.col("status").isNull(), "unfetched").otherwise("resolved")
+    outcome = (
+        F.when(F.col("final_url").isNull(), "loop").when(F.col("status").isNull(), "unfetched").otherwise("resolved")
+    )
     ends = _chain_ends(_latest_answers(fetches), None)
     return ends.select("url", outcome.alias("outcome"), "final_url", F.col("hops").cast("int"), "status")
 
@@ -50,14 +52,14 @@ def audit(fetches: DataFrame) -> DataFrame:
     redirected = _chain_ends(answers, MAX_REDIRECTS).select(
         "url",
         F.when(F.col("final_url").isNull(), NO_ANSWER).otherwise(F.col("status")).alias("status"),
-        F.col("final_url").alias("redir"),
+        F.when(F.col("status").isNotNull(), F.col("final_url")).alias("redir"),
         "content_type",
         "error",
     )
-    results = stack([answers.where(F.col("redir").isNull()), materialize(redirected)]).withColumnRenamed("url", "requested")
+    results = stack([answers.where(F.col("redir").isNull()), materialize(redirected)])
     found = materialize(extraction.links(current_pages(fetches), "page_url", require_target=True))
     requests = found.withColumn("requested", F.substring_index("url", "#", 1))
-    return lookup_join(requests, results, "requested").drop("requested")
+    return lookup_join(requests, results.withColumnRenamed("url", "requested"), "requested").drop("requested")
 
 
 def _worst_first() -> Column:

@@ -10,11 +10,14 @@ from portledger.plans.endpoints.behaviour import by_address
 from portledger.plans.endpoints.listings import UNKNOWN_POLICY
 from portledger.workspace import materialize
 
-MEASURES = ("sessions", "octets_per_session", "seconds_per_session", "failures")
+_MEANS = ("octets_per_session", "seconds_per_session")
+MEASURES = ("sessions", *_MEANS, "failures")
 # With fewer active endpoints than this, a profile has no norm to depart from.
 MIN_PEERS = 5
 # On the log scale. Where nearly all peers are alike, this keeps a trivial difference from scoring high.
 MIN_SPREAD = 0.5
+# A mean over this many sessions is trusted halfway, so that a single odd session raises no alarm.
+PRIOR_SESSIONS = 3
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
@@ -69,4 +72,5 @@ def _behaviour(accounting: DataFrame, authentications: DataFrame) -> DataFrame:
 def _z_score(name: str) -> Column:
     lower, median, upper = (F.col(f"{name}_quartiles")[place] for place in range(3))
     spread = F.greatest((upper - lower) / _NORMAL_IQR, F.lit(MIN_SPREAD))
-    return F.when(F.col("peers") >= MIN_PEERS, F.round((F.log1p(name) - median) / spread, 3))
+    trust = F.col("sessions") / (F.col("sessions") + PRIOR_SESSIONS) if name in _MEANS else F.lit(1)
+    return F.when(F.col("peers") >= MIN_PEERS, F.round(trust * (F.log1p(name) - median) / spread, 3))

@@ -43,7 +43,9 @@ def forecast(samples: DataFrame, cut: datetime) -> DataFrame:
     own = F.try_element_at("own", _slot("hour"))
     blended = F.coalesce((own["load"] + PRIOR_SAMPLES * expected) / (own["samples"] + PRIOR_SAMPLES), expected)
     predicted = F.round(F.least(F.greatest(blended, F.lit(0.0)), F.lit(100.0)), 6)
-    return hours.join(nodes, "node_name").select("node_name", "hour", "actual", "baseline", predicted.alias("predicted"))
+    return hours.join(nodes, "node_name").select(
+        "node_name", "hour", "actual", "baseline", predicted.alias("predicted")
+    )
 
 
 def _slot(time: str) -> Column:

@@ -31,7 +31,7 @@ def failure_risks(authentications: DataFrame, cut: datetime, horizon: timedelta
     else:
         # The past shows only one outcome, so the endpoint's own smoothed failure rate is all there is to go on.
         scored = current.withColumn("risk", (F.col("past_failures") + 1) / (F.col("attempts") + 2))
-    return scored.select("mac", "past_failures", "failed_later", "risk")
+    return scored.select("mac", "past_failures", "failed_later", F.round("risk", 6).alias("risk"))
 
 
 def _histories(authentications: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:

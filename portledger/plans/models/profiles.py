@@ -20,7 +20,10 @@ def clues() -> Column:
     host_words = F.regexp_extract_all(F.lower("hostname"), F.lit(r"(?<![\p{L}0-9])\p{L}+(?![\p{L}0-9])"), 0)
     # Every byte is a character in Latin-1, so probe data that is not valid UTF-8 still decodes.
     attributes = F.split(F.decode("probe_data", "ISO-8859-1"), ";")
-    parts = [F.array(F.concat(F.lit("maker:"), maker)), F.transform(host_words, lambda word: F.concat(F.lit("host:"), word))]
+    parts = [
+        F.array(F.concat(F.lit("maker:"), maker)),
+        F.transform(host_words, lambda word: F.concat(F.lit("host:"), word)),
+    ]
     return F.flatten(F.array_compact(F.array(*parts, attributes)))
 
 

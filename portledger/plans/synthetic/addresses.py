@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portledger.functions import mac
+from portledger.functions import computed_once, mac
 from portledger.functions.draws import Permutation
 from portledger.operators.joins import lookup_join
 from portledger.workspace import materialize
@@ -19,7 +19,7 @@ _FLAGS_AT = 40
 
 @dataclass(frozen=True)
 class AddressSpace:
-    """The addresses that have `width` bits set to `value`, starting `shift` bits from the right, in a shuffled order."""
+    """The addresses with `width` bits fixed at `value`, starting `shift` bits from the right, in shuffled order."""
 
     value: int = 0
     width: int = 0
@@ -36,11 +36,11 @@ class AddressSpace:
         above = F.shiftleft(F.shiftright(free, self.shift), self.shift + self.width)
         return F.lpad(F.hex(above + (self.value << self.shift) + free % (1 << self.shift)), mac.DIGITS, "0")
 
-    def index(self, normalized: Column, seed: int) -> Column:
-        """The index of a normalized address; null if it is not in this space."""
-        number = F.when(mac.is_complete(normalized), F.conv(normalized, 16, 10).cast("bigint"))
+    def index(self, number: Column, seed: int) -> Column:
+        """The index of the address with this numeric value; null if it is not in this space."""
         free = F.shiftleft(F.shiftright(number, self.shift + self.width), self.shift) + number % (1 << self.shift)
-        return F.when(F.shiftright(number, self.shift) % (1 << self.width) == self.value, self._order(seed).invert(free))
+        fixed = F.shiftright(number, self.shift) % (1 << self.width)
+        return F.when(fixed == self.value, self._order(seed).invert(free))
 
     def _order(self, seed: int) -> Permutation:
         return Permutation(ADDRESS_BITS - self.width, F.xxhash64(F.lit(f"{seed}/{self.width}/{self.value}")))
@@ -78,9 +78,13 @@ def unused_addresses(existing: DataFrame, count: int, seed: int, space: AddressS
     Existing addresses are turned back into indexes to find the rows that must move; no other row is shuffled.
     """
     index = F.col("index")
-    taken = existing.select(F.explode(F.array(mac.normalize("mac_address"))).alias("address"))
-    taken = taken.select(F.explode(F.array(space.index(F.col("address"), seed))).alias("index")).dropna().distinct()
-    taken = taken.withColumn("n", index % max(count, 1) + 1)
+    taken = (
+        existing.select(computed_once(mac.as_number(mac.normalize("mac_address"))).alias("number"))
+        .select(computed_once(space.index(F.col("number"), seed)).alias("index"))
+        .dropna()
+        .distinct()
+        .withColumn("n", index % max(count, 1) + 1)
+    )
     blocked = taken.join(taken.where(index < count).select("n"), "n", "left_semi")
     free = blocked.withColumn("index", index + count).join(blocked, ["n", "index"], "left_anti")
     moved = materialize(free.groupBy("n").agg(F.min("index").alias("index")))

@@ -85,7 +85,8 @@ def assets(vendors: DataFrame, count: int, seed: int, as_of: datetime, narrow: b
         return _with_vendor_address(owners, vendors, count, seed).withColumns(common).select(*NARROW_FIELDS)
 
     system = draws.choice("os", SYSTEMS)
-    place = draws.choice("site", [(site, f"{number + 1:02d}") for site, total in SITES.items() for number in range(total)])
+    buildings = [(site, f"{number + 1:02d}") for site, total in SITES.items() for number in range(total)]
+    place = draws.choice("site", buildings)
     network_type = draws.choice("network_type", NETWORK_TYPES)
     static_ip = F.concat_ws(".", F.lit("10"), *[draws.below(f"octet/{octet}", 254) + 1 for octet in range(3)])
     details = {
@@ -125,13 +126,14 @@ def _iso(time: Column) -> Column:
 def _choices(options: DataFrame) -> tuple[DataFrame, int]:
     """The rows numbered as `choice` from 0, in the order of the first column, and how many there are."""
     stored, total = materialize_counting(options)
-    numbered = ordered_groups(stored, [], stored.columns[:1]).number("choice").result()
+    numbered = ordered_groups(stored, [], stored.columns[:1], row_count=total).number("choice").result()
     return materialize(numbered.withColumn("choice", F.col("choice") - 1)), total
 
 
 def _with_vendor_address(rows: DataFrame, vendors: DataFrame, count: int, seed: int) -> DataFrame:
     """Rows take the registered prefixes in turn, and each prefix hands out its suffixes in an order of its own."""
-    prefixes, total = _choices(vendors.select(F.upper("oui").alias("oui")).where(r"oui RLIKE '^[0-9A-F]{6}$'").distinct())
+    well_formed = vendors.where(mac.is_hex("oui") & (F.length("oui") == mac.OUI_DIGITS))
+    prefixes, total = _choices(well_formed.select(F.upper("oui").alias("oui")).distinct())
     if count > total << NIC_BITS:
         raise ValueError(f"The registry's {total} prefixes cannot give {count} addresses.")
     order = Permutation(NIC_BITS, F.xxhash64(F.lit(seed), "choice"))

@@ -5,8 +5,11 @@ from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from portledger.functions.periods import within
 from portledger.functions.text import reason_code, reason_message
@@ -93,7 +96,8 @@ def describe(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:
         for position, field in enumerate(view.schema, 1)
     ]
     schema = "view_name string, column_name string, position int, data_type string, nullable boolean"
-    return spark.createDataFrame(sorted(columns), schema)
+    listing = pd.DataFrame(sorted(columns), columns=StructType.fromDDL(schema).names)
+    return spark.createDataFrame(pa.Table.from_pandas(listing), schema)
 
 
 def _derivations(as_of: datetime) -> dict[str, _Derivation]:

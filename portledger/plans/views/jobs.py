@@ -85,7 +85,7 @@ def saved_sql_to_csv(
     as_of: datetime = DEFAULT_AS_OF,
     output: str | None = None,
 ) -> DataFrame:
-    """Run SQL text or a `.sql` file and save the result as CSV at `output`. By default, export configuration changes."""
+    """Run SQL text or a `.sql` file, by default one on configuration changes, and save it as CSV at `output`."""
     views = Views(spark, data_dir, as_of)
     if sql is None:
         with resources.as_file(resources.files(__package__) / "saved" / "configuration_changes.sql") as file:

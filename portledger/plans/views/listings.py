@@ -116,7 +116,7 @@ def browse(views: Views, name: str, where: Column | str | None = None, limit: in
 def write_listings(
     views: Views, names: Sequence[str], path: str, where: Column | str | None = None, limit: int | None = None
 ) -> DataFrame:
-    """Write each preset's listing, with all columns of its view, to `path/<preset>`, and return an index of the rows."""
+    """Write each preset's rows, with all columns of its view, to `path/<preset>`, and return an index of them."""
 
     def write(name: str) -> DataFrame:
         preset, rows, order = _prepare(views, name, where)

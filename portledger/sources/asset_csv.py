@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portledger.functions import computed_once
 from portledger.functions.text import empty_as_null, strip
 
 # The header of an export, in order.
@@ -29,12 +30,11 @@ def parse_asset_lines(lines: DataFrame) -> DataFrame:
     """
     schema = ", ".join(f"`{name}` string" for name in [*FIELDS, _MALFORMED])
     content = lines.where((strip("line") != "") & ~F.col("line").startswith("#"))
-    # A generator keeps later filters from being pushed below the parse, where each would repeat it.
-    parsed = content.select("*", F.inline(F.array(F.from_csv("line", schema, _OPTIONS))))
+    parsed = content.withColumn("fields", computed_once(F.from_csv("line", schema, _OPTIONS)))
     cleaned = parsed.select(
         *lines.columns,
-        *[empty_as_null(strip(name)).alias(name) for name in FIELDS],
-        F.col(_MALFORMED).isNull().alias("is_complete"),
+        *[empty_as_null(strip(f"fields.{name}")).alias(name) for name in FIELDS],
+        F.col("fields")[_MALFORMED].isNull().alias("is_complete"),
     )
     return cleaned.where(~F.col(FIELDS[0]).eqNullSafe(HEADER[0]))
 

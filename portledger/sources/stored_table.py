@@ -26,19 +26,38 @@ class _Commit(NamedTuple):
     is_snapshot: bool
     label: str
 
+    def marker(self) -> str:
+        return f"{self.folder}.{'snapshot' if self.is_snapshot else 'batch'}.{quote(self.label, safe='')}"
+
+    @classmethod
+    def from_marker(cls, name: str) -> "_Commit":
+        folder, kind, label = name.split(".", 2)
+        return cls(folder, kind == "snapshot", unquote(label))
+
 
 class StoredTable:
     """With `keys`, a batch's rows for a key replace all earlier rows of that key. Without, batches are appended.
 
-    A table that is given its `schema` reads as empty before the first batch.
+    A table that is given its `schema` reads as empty before the first batch. Once a read would open more than
+    `max_folders` folders, the current rows are written out as one snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        schema: str | None = None,
+        max_folders: int = 256,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
+        self.max_folders = max_folders
         self._file_schema = None
+        # Known once this object has written, because it is then the table's only writer.
+        self._own_commits: list[_Commit] | None = None
 
     def labels(self) -> list[str]:
         """The labels of the batches applied so far, oldest first."""
@@ -55,30 +74,27 @@ class StoredTable:
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             changes = stack([changes, removed.select(*self.keys).withColumn(_REMOVED, F.lit(True))])
-        self._write(changes, f"batch.{quote(label, safe='')}")
-
-    def compact(self) -> None:
-        """Write the current rows as one snapshot, so that readers can skip all earlier batches."""
-        self._write(self.read().withColumn(_REMOVED, F.lit(False)), "snapshot.all")
+        self._write(changes, label, is_snapshot=False)
+        if len(self._live_commits()) > self.max_folders:
+            self._write(self.read().withColumn(_REMOVED, F.lit(False)), label, is_snapshot=True)
 
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows.
 
-        Both filters apply while the files are scanned, so only the wanted rows are shuffled. `matching` holds
+        Both filters apply before versions are compared, so only the wanted rows are sorted. `matching` holds
         distinct values of some of the key columns. `where` must stay true for a key once it has become true.
         """
-        commits = self._commits()
+        commits = self._live_commits()
         if not commits and self.schema:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         if not commits:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        start = max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        rows = self._scan(commits[start:])
+        rows = self._scan(commits)
         if where is not None:
             rows = rows.where(where | F.col(_REMOVED))
         if matching is not None:
             rows = lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
-        if self.keys and len(commits) - start > 1:
+        if self.keys and len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         return rows.where(~F.col(_REMOVED)).drop("_age", _VERSION, _REMOVED)
@@ -89,8 +105,14 @@ class StoredTable:
         return self._scan(commits).where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
 
     def _commits(self) -> list[_Commit]:
-        markers = (name.split(".", 2) for name in list_folder(self.spark, f"{self.path}/commits"))
-        return [_Commit(folder, kind == "snapshot", unquote(label)) for folder, kind, label in markers if folder]
+        if self._own_commits:
+            return self._own_commits
+        markers = list_folder(self.spark, f"{self.path}/commits")
+        return [_Commit.from_marker(name) for name in markers if not name.startswith(".")]
+
+    def _live_commits(self) -> list[_Commit]:
+        commits = self._commits()
+        return commits[max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(self._file_schema) if self._file_schema else self.spark.read
@@ -98,10 +120,11 @@ class StoredTable:
         self._file_schema = rows.schema
         return rows
 
-    def _write(self, changes: DataFrame, description: str) -> None:
-        version = len(self._commits()) + 1
-        folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, changes: DataFrame, label: str, is_snapshot: bool) -> None:
+        earlier = self._commits()
+        version = len(earlier) + 1
+        commit = _Commit(f"{version:010d}-{uuid.uuid4().hex[:12]}", is_snapshot, label)
         versioned = changes.withColumn(_VERSION, F.lit(version))
-        versioned.write.parquet(f"{self.path}/data/{folder}")
-        create_marker(self.spark, f"{self.path}/commits/{folder}.{description}")
-        self._file_schema = versioned.schema
+        versioned.write.parquet(f"{self.path}/data/{commit.folder}")
+        create_marker(self.spark, f"{self.path}/commits/{commit.marker()}")
+        self._file_schema, self._own_commits = versioned.schema, [*earlier, commit]

@@ -1,4 +1,4 @@
-"""Plain text files as a table of numbered lines, the form in which registries and CSV exports are parsed."""
+"""Hand-kept text files as tables."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,12 @@ from portledger.operators.joins import lookup_join
 from portledger.workspace import materialize
 
 
+def read_padded_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header, `#` comment lines and padding around its fields. Every column is text."""
+    padding = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+    return spark.read.csv(path, header=True, comment="#", escape='"', enforceSchema=False, mode="FAILFAST", **padding)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`line_id` (over all files in name order), `file_name`, `line_no` (in its file) and `line`.
 

@@ -1,22 +1,23 @@
 """Accounting counts and session states, kept current as messages arrive."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portledger.functions.periods import older_than
-from portledger.functions.times import instant, truncate
+from portledger.functions.times import GRAIN_SECONDS, instant, truncate, whole_seconds
 from portledger.plans.accounting.codes import EXPIRE_AFTER, GHOST_AFTER, INTERIM, STOP, session_messages
 from portledger.plans.accounting.messages import message_mix
 from portledger.sources.stored_table import StoredTable
-from portledger.streaming.runtime import Pace, maintain
+from portledger.streaming.runtime import Pace, for_each_batch, skip_if_stored, store_once
 from portledger.workspace import materialize
 
-_COUNTS_SCHEMA = """
-    hour timestamp_ntz, starts bigint, stops bigint, stop_to_start double, interims bigint,
-    interim_to_total double, others bigint, total bigint
+_MIX_SCHEMA = """
+    starts bigint, stops bigint, stop_to_start double, interims bigint, interim_to_total double, others bigint,
+    total bigint
 """
 _STATES_SCHEMA = """
     acct_session_id string, state string, first_seen timestamp_ntz, last_seen timestamp_ntz, events bigint,
@@ -24,17 +25,29 @@ _STATES_SCHEMA = """
 """
 
 
-class HourlyCounts:
-    """The message mix per hour. The state is one row per hour, and a batch stores only the hours it changed."""
+class MessageCounts:
+    """The message mix per period. The state is one row per period, and a batch stores only those it changed.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With `lateness`, a period's state is freed once the stream is that far past it, and later rows are ignored.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, grain: str = "hour", lateness: timedelta | None = None):
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/counts", ["hour"], _COUNTS_SCHEMA)
+        self.grain = grain
+        self.lateness = lateness
+        self.table = StoredTable(spark, f"{folder}/counts", [grain], f"{grain} timestamp_ntz, {_MIX_SCHEMA}")
 
     def start(self, accounting: DataFrame, pace: Pace) -> StreamingQuery:
         """Begin or resume counting a stream of messages."""
-        counts = accounting.groupBy(truncate("timestamp", "hour").alias("hour")).agg(*message_mix())
-        return maintain(self.table, counts, self.table.commit, self.folder, pace)
+        period = truncate("timestamp", self.grain)
+        # A watermark needs a zoned time.
+        event_time = F.timestamp_seconds(whole_seconds(period) - whole_seconds(instant(datetime(1970, 1, 1))))
+        timed = accounting.withColumns({self.grain: period, "event_time": event_time})
+        if self.lateness is not None:
+            delay = int(self.lateness.total_seconds()) + GRAIN_SECONDS[self.grain]
+            timed = timed.withWatermark("event_time", f"{delay} seconds")
+        counts = timed.groupBy(self.grain, "event_time").agg(*message_mix()).drop("event_time")
+        return for_each_batch(counts, partial(store_once, self.table), self.folder, pace)
 
     def read(self) -> DataFrame:
         """The current counts."""
@@ -55,7 +68,9 @@ class SessionStates:
     def start(self, accounting: DataFrame, pace: Pace) -> StreamingQuery:
         """Begin or resume tracking a stream of messages."""
         code = F.col("syslog_message_code")
-        heard = F.when(F.bool_or(code == STOP), "stopped").when(F.bool_or(code == INTERIM), "interim").otherwise("started")
+        heard = (
+            F.when(F.bool_or(code == STOP), "stopped").when(F.bool_or(code == INTERIM), "interim").otherwise("started")
+        )
         totals = (
             session_messages(accounting)
             .groupBy("acct_session_id")
@@ -66,13 +81,15 @@ class SessionStates:
                 F.count("*").alias("events"),
             )
         )
-        return maintain(self.table, totals, self._apply, self.folder, pace)
+        return for_each_batch(totals, self._apply, self.folder, pace)
 
     def read(self) -> DataFrame:
         """The current states."""
         return self.table.read().drop("clock")
 
     def _apply(self, label: str, batch: DataFrame) -> None:
+        if skip_if_stored(self.table, label, batch):
+            return
         changed = materialize(batch)
         latest = changed.agg(F.max("last_seen")).first()[0]
         if latest is None:

@@ -11,7 +11,7 @@ from portledger.functions.times import instant, whole_seconds
 from portledger.operators.joins import lookup_join
 from portledger.plans.authentication.outcomes import FAIL
 from portledger.sources.stored_table import StoredTable
-from portledger.streaming.runtime import Pace, maintain
+from portledger.streaming.runtime import Pace, for_each_batch, store_once
 from portledger.workspace import materialize
 
 MAX_PAUSE = timedelta(minutes=5)
@@ -37,7 +37,11 @@ def bursts(failures: DataFrame) -> DataFrame:
     per_user = materialize(
         failures.distinct()
         .groupBy("mac", cell, "username")
-        .agg(F.min("timestamp").alias("first_failed"), F.max("timestamp").alias("last_failed"), F.count("*").alias("failures"))
+        .agg(
+            F.min("timestamp").alias("first_failed"),
+            F.max("timestamp").alias("last_failed"),
+            F.count("*").alias("failures"),
+        )
     )
     in_order = Window.partitionBy("mac").orderBy("cell")
     after_pause = F.col("first_failed") > F.lag("last_failed").over(in_order) + MAX_PAUSE
@@ -70,14 +74,14 @@ class FailureBursts:
 
     def start(self, authentications: DataFrame, pace: Pace) -> StreamingQuery:
         """Begin or resume watching a stream of attempts."""
-        return maintain(self.table, failures_of(authentications), self._apply, self.folder, pace)
+        return for_each_batch(failures_of(authentications), self._apply, self.folder, pace)
 
     def read(self) -> DataFrame:
         """The current bursts, those still going on included."""
         return self.table.read()
 
     def _apply(self, label: str, batch: DataFrame) -> None:
-        self.failures.commit(label, batch)
+        store_once(self.failures, label, batch)
         if not self.table.exists():
             self.table.commit(label, bursts(self.failures.read()))
             return
@@ -87,7 +91,9 @@ class FailureBursts:
         touched = self.failures.read_batch(label).groupBy("mac").agg((F.min("timestamp") - reach).alias("since"))
         stored = self.table.read(matching=touched.select("mac"))
         reopened_at = F.when(F.col("last_failed") >= F.col("since"), F.col("first_failed"))
-        redo = touched.join(stored, "mac", "left").groupBy("mac").agg(F.min(F.least("since", reopened_at)).alias("since"))
+        redo = (
+            touched.join(stored, "mac", "left").groupBy("mac").agg(F.min(F.least("since", reopened_at)).alias("since"))
+        )
         redo = materialize(redo)
         earliest = redo.agg(F.min("since")).first()[0]
         if earliest is None:

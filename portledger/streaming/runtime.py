@@ -77,19 +77,26 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
-def maintain(
-    table: StoredTable, changes: DataFrame, apply: Callable[[str, DataFrame], None], folder: str, pace: Pace
+def for_each_batch(
+    changes: DataFrame, apply: Callable[[str, DataFrame], None], folder: str, pace: Pace
 ) -> StreamingQuery:
-    """Call `apply(label, batch)` for each micro-batch. It must end by committing that label to `table`.
+    """Call `apply(label, batch)` with the rows that each micro-batch changed. A batch keeps its label when replayed."""
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, number: apply(str(number), batch))
+    return start(changes.sparkSession, writer, folder, pace)
 
-    After a stop Spark delivers the last batch again. If the table has it, it is not applied twice.
+
+def skip_if_stored(table: StoredTable, label: str, batch: DataFrame) -> bool:
+    """Whether `table` has this batch already, as it may after a stop.
+
+    If so the batch is still run to its end, because stateful operators save their state only then.
     """
+    if label not in table.labels():
+        return False
+    batch.write.format("noop").mode("append").save()
+    return True
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in table.labels():
-            # Stateful operators save their state only when their output is consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            apply(str(batch_id), batch)
 
-    return start(table.spark, changes.writeStream.outputMode("update").foreachBatch(on_batch), folder, pace)
+def store_once(table: StoredTable, label: str, batch: DataFrame) -> None:
+    """Commit a micro-batch to `table`, unless it is there."""
+    if not skip_if_stored(table, label, batch):
+        table.commit(label, batch)

@@ -1,9 +1,13 @@
 import os
+import re
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from portledger import workspace
 from portledger.session import build_session, overridden
+from portledger.sources import stored_table
 from tests.rough_data import write_empty_copy, write_rough_copy
 
 pytest.register_assert_rewrite("tests.support")
@@ -17,6 +21,7 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -52,3 +57,21 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
     target = tmp_path_factory.mktemp("empty")
     write_empty_copy(Path(small_dir), target)
     return str(target)
+
+
+@pytest.fixture
+def stop_at_marker(monkeypatch):
+    """Inside `with stop_at_marker(pattern)`, a batch dies between writing its rows and a marker that matches."""
+
+    @contextmanager
+    def stopping(pattern: str):
+        def create_marker(spark, file):
+            if re.search(pattern, file):
+                raise InterruptedError(file)
+            workspace.create_marker(spark, file)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(stored_table, "create_marker", create_marker)
+            yield
+
+    return stopping

@@ -1,11 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import io
+import json
 import math
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +48,55 @@ def log(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return table(spark, name, [{"id": place, "timestamp": at("30 11:30")} | row for place, row in enumerate(rows, 1)])
 
 
+def write_table(folder: Path, name: str, rows: list, part: str = "part-0") -> None:
+    """Add a file of rows to a table of a data folder."""
+    path = folder / f"{name}.parquet"
+    path.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), path / f"{part}.parquet")
+
+
+def python_rows(data_dir: str, name: str) -> list[dict]:
+    """A table of a data folder, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def part_files(folder: Path) -> list[Path]:
+    """The data files that Spark wrote into a folder, in order."""
+    return sorted(folder.glob("part-*"))
+
+
+def csv_records(folder: Path) -> list[dict]:
+    """The records of all CSV files in a folder, each file read with its own header."""
+    texts = [file.read_bytes().decode() for file in part_files(folder)]
+    return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]
+
+
+def json_lines(folder: Path) -> list:
+    """The documents on the lines of all files in a folder."""
+    return [json.loads(line) for file in part_files(folder) for line in file.read_bytes().splitlines()]
+
+
+def responses(spark: SparkSession, calls: list[tuple]) -> DataFrame:
+    """Saved REST calls from `(resource, body)` or `(resource, body, status)`. A body that isn't text is encoded."""
+    rows = [
+        {
+            "response_id": place,
+            "host": "node",
+            "resource": resource,
+            "path": f"/config/{resource}",
+            "status": status[0] if status else 200,
+            "body": body if body is None or isinstance(body, str) else json.dumps(body),
+        }
+        for place, (resource, body, *status) in enumerate(calls, 1)
+    ]
+    return table(spark, "api_responses", rows)
+
+
+def list_page(*entries: tuple, total: int = 0) -> dict:
+    """The body of a list page with `(id, name)` entries."""
+    return {"SearchResult": {"total": total, "resources": [{"id": key, "name": name} for key, name in entries]}}
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Plain tuples, in the order of the result."""
     return [tuple(row[name] for name in columns) if columns else tuple(row) for row in result.collect()]
