@@ -12,6 +12,7 @@ from portledger.job_index import Job, all_jobs
 from portledger.session import build_session
 from portledger.sources.exports import FORMATS, export
 from portledger.sources.tables import FilteredFolder
+from portledger.workspace import passing_stages
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days", "w": "weeks"}
 
@@ -20,11 +21,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print or save its result."""
     given = build_parser().parse_args(arguments)
     options = {name: getattr(given, name) for name in _options(given.job) if hasattr(given, name)}
-    result = given.job(build_session(), FilteredFolder(given.data_dir, given.only), **options)
-    if given.save:
-        export(result, given.save, given.save_format)
-    else:
-        result.show(given.rows, truncate=False)
+    spark = build_session()
+    with passing_stages(spark):
+        result = given.job(spark, FilteredFolder(given.data_dir, given.only), **options)
+        if given.save:
+            export(result, given.save, given.save_format)
+        else:
+            result.show(given.rows, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -61,9 +61,9 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the columns of its key's latest event at or before the row's time, or nulls.
 
-    Among events of one instant the highest integer `event_id` wins, and identical rows come back once. Both
-    sides are merged into one timeline per key and events are carried forward, so the cost is a sort and never
-    a row-by-event product.
+    `rows` must be distinct; events may repeat. Among events of one instant the highest integer `event_id`
+    wins. Both sides are merged into one timeline per key and events are carried forward, so the cost is a sort
+    and never a row-by-event product.
     """
     row_columns = [name for name in rows.columns if name != on]
     event_columns = [name for name in events.columns if name != on]
@@ -82,7 +82,7 @@ def as_of_join(
         F.struct(*event_columns).alias("_event"),
     )
     timelines = ordered_groups(stack([asking, answering]), [on], ["_time", "_asks", "_tie"])
-    answered = timelines.distinct().previous("_match", F.col("_event")).result()
+    answered = timelines.thinned().previous("_match", F.col("_event")).result()
     match = F.col("_match")
     if tolerance is not None:
         match = F.when(match[event_time] >= F.col("_time") - tolerance, match)

@@ -41,13 +41,14 @@ def ordered_groups(
     group = F.xxhash64(*keys) if keys else F.lit(0)
     cuts = _sample_cuts(rows, rows.count() if row_count is None else row_count, group, keys + order)
     if not cuts:
-        return OrderedGroups(rows, keys, order, descending, is_cut=None)
+        return OrderedGroups(rows, keys, order, descending)
 
     schema = ArrayType(rows.select(*keys, *order).schema)
     points = F.sort_array(F.from_json(F.lit(f"[{','.join(cut.point for cut in cuts)}]"), schema, _EXACT_TIMES))
     is_cut = group.isin(sorted({cut.group for cut in cuts}))
     place = _count_below(points, len(cuts), F.struct(*keys, *order))
-    return OrderedGroups(rows.withColumn(_SLICE, F.when(is_cut, place).otherwise(0)), keys, order, descending, is_cut)
+    sliced = rows.withColumn(_SLICE, F.when(is_cut, place).otherwise(0))
+    return OrderedGroups(sliced, keys, order, descending, is_cut, has_many_copies=len(set(cuts)) < len(cuts))
 
 
 @dataclass(frozen=True)
@@ -58,14 +59,14 @@ class OrderedGroups:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     descending: bool
-    is_cut: Column | None
+    # Whether a row's group is sliced; `None` if no group is.
+    is_cut: Column | None = None
+    # Whether the rows of one point alone would fill a slice. No cut can divide those.
+    has_many_copies: bool = False
 
-    def distinct(self) -> OrderedGroups:
-        """Keep one of each set of identical rows."""
-        if self.is_cut is None and self.keys:
-            # No group is large, so no set of copies is, and this can share the window's shuffle.
-            return replace(self, rows=self.rows.repartition(*self.keys).distinct())
-        return replace(self, rows=self.rows.distinct())
+    def thinned(self) -> OrderedGroups:
+        """For calculations to which repeats make no difference: drop them if there are enough to overload a task."""
+        return replace(self, rows=self.rows.distinct()) if self.has_many_copies else self
 
     def running_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of the integer `value` over this row and the earlier ones of its group."""
@@ -97,12 +98,14 @@ class OrderedGroups:
     def _direction(self, name: str) -> Column:
         return F.desc(name) if self.descending else F.asc(name)
 
+    def _parts(self) -> tuple[str, ...]:
+        return self.keys if self.is_cut is None else (*self.keys, _SLICE)
+
     def _window(self) -> WindowSpec:
-        parts = self.keys if self.is_cut is None else (*self.keys, _SLICE)
-        return Window.partitionBy(*parts).orderBy(*map(self._direction, self.order))
+        return Window.partitionBy(*self._parts()).orderBy(*map(self._direction, self.order))
 
     def _with_carry(self, within_slice: Column, across_slices: Column) -> DataFrame:
-        parts = (*self.keys, _SLICE)
+        parts = self._parts()
         earlier = Window.partitionBy(*self.keys).orderBy(self._direction(_SLICE))
         carries = (
             self.rows.where(self.is_cut)

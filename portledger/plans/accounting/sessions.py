@@ -98,8 +98,14 @@ def sessions(accounting: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def active_sessions(accounting: DataFrame, as_of: datetime, limit: int = 50) -> DataFrame:
-    """The most recently begun sessions whose greatest code is not Stop."""
-    newest = _newest(_labelled_sessions(accounting, as_of).where(F.col("code") != STOP), limit)
+    """The most recently begun sessions whose greatest code is not Stop.
+
+    They are picked by time and code alone, and only those `limit` sessions are then rebuilt in full.
+    """
+    running = session_facts(_without_restarts(accounting)).where(F.col("code_max") != STOP)
+    picked = _newest(running, limit).select(F.col("acct_session_id").alias("picked"))
+    their_messages = accounting.join(picked, F.col("acct_session_id").eqNullSafe(F.col("picked")), "left_semi")
+    newest = _newest(_labelled_sessions(their_messages, as_of), limit)
     stopped = F.col("updated").alias("stopped")
     return newest.select("acct_session_id", "started", stopped, "code", "num", "state", "time", *_DETAILS)
 

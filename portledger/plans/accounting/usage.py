@@ -79,7 +79,7 @@ def traffic_per_user_day(accounting: DataFrame) -> DataFrame:
     readings = accounting.select("acct_session_id", *order, *counters, "username")
     for needed in ("acct_session_id", "acct_session_time", *counters):
         readings = readings.where(F.col(needed).isNotNull())
-    steps = ordered_groups(readings, ["acct_session_id"], order).distinct().previous("before", F.struct(*counters))
+    steps = ordered_groups(readings, ["acct_session_id"], order).thinned().previous("before", F.struct(*counters))
 
     def traffic(counter: str) -> Column:
         step = F.col(counter) - F.coalesce(F.col("before")[counter], F.lit(0))
@@ -101,13 +101,14 @@ def address_history(accounting: DataFrame) -> DataFrame:
     sightings = accounting.where(F.col("acct_session_id").isNotNull() & F.col("framed_ip_address").isNotNull()).select(
         "acct_session_id", "timestamp", "id", F.col("framed_ip_address").alias("ip"), "calling_station_id"
     )
-    opens_stretch = ~F.col("ip").eqNullSafe(F.col("previous_ip"))
+    opens_stretch = ~F.col("ip").eqNullSafe(F.col("before.ip"))
     numbered = (
         ordered_groups(sightings, ["acct_session_id"], ["timestamp", "id"])
-        .distinct()
-        .previous("previous_ip", F.col("ip"))
+        .thinned()
+        .previous("before", F.struct("id", "ip"))
         .running_sum("own_stretch", opens_stretch.cast("int"))
         .result()
+        .where(~F.col("id").eqNullSafe(F.col("before.id")))
     )
     # The row that opens a stretch also visits the one before, to tell it when it was replaced.
     own = F.col("own_stretch").cast("int")

@@ -46,7 +46,7 @@ def export_csv(
     path: str,
     show: Sequence[str] = (),
     hide: Sequence[str] = (),
-    records_per_file: int = 1_000_000,
+    records_per_file: int = 100_000,
 ) -> DataFrame:
     """Write CSV under `path/resource=…`, headed by all keys of that resource's records in the order first seen.
 

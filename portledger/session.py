@@ -19,6 +19,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _CONCURRENT_ACTIONS = 8
+_WORTH_SPREADING_BYTES = 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,9 +48,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """Before costly per-row work, share out a table that is too small to give every core a file split."""
     spark = rows.sparkSession
     tasks = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= tasks * _sql_settings(spark).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(tasks, key)
+    if _WORTH_SPREADING_BYTES <= estimated_bytes(rows) < tasks * _sql_settings(spark).filesMaxPartitionBytes():
+        return rows.repartition(tasks, key)
+    return rows
 
 
 def _sql_settings(spark: SparkSession):

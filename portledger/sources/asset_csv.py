@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from portledger.functions import computed_once
 from portledger.functions.text import empty_as_null, strip
+from portledger.session import spread
 
 # The header of an export, in order.
 HEADER = (
@@ -30,7 +31,7 @@ def parse_asset_lines(lines: DataFrame) -> DataFrame:
     """
     schema = ", ".join(f"`{name}` string" for name in [*FIELDS, _MALFORMED])
     content = lines.where((strip("line") != "") & ~F.col("line").startswith("#"))
-    parsed = content.withColumn("fields", computed_once(F.from_csv("line", schema, _OPTIONS)))
+    parsed = spread(content, "line_id").withColumn("fields", computed_once(F.from_csv("line", schema, _OPTIONS)))
     cleaned = parsed.select(
         *lines.columns,
         *[empty_as_null(strip(f"fields.{name}")).alias(name) for name in FIELDS],

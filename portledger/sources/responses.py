@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.documents import OBJECT, parse_document
+from portledger.session import spread
 
 OK = 200
 # The key under which every record points to itself. It says nothing about the record and is dropped.
@@ -56,9 +57,7 @@ def id_of(responses: DataFrame, resource: str, name: str) -> Column:
     return listed(responses, resource).where(F.col("name") == name).agg(F.min("id")).scalar()
 
 
-def records(
-    responses: DataFrame, *resources: str, without: Sequence[str] = (), key_order: bool = False
-) -> DataFrame:
+def records(responses: DataFrame, without: Sequence[str] = (), key_order: bool = False) -> DataFrame:
     """One row per record: `response_id`, `resource`, its `position` in the body, and `record`.
 
     `record` maps each top-level key, other than those in `without`, to a variant. Variants keep no key order,
@@ -79,7 +78,7 @@ def records(
         columns.append(F.array_except(F.json_object_keys("col.text"), dropped).alias("keys"))
 
     objects = F.filter(F.arrays_zip(*parts), lambda element: element["object"].isNotNull())
-    found = documents(responses, *resources).select("response_id", "resource", F.posexplode(objects))
+    found = documents(spread(responses, "response_id")).select("response_id", "resource", F.posexplode(objects))
     return found.select("response_id", "resource", (F.col("pos") + 1).alias("position"), *columns)
 
 

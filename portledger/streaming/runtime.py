@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from portledger.session import overridden, parallelism
 from portledger.sources.stored_table import StoredTable
 from portledger.sources.tables import narrowed, read_table, table_path
-from portledger.workspace import create_marker, is_file, list_folder
+from portledger.workspace import create_marker, is_file, list_folder, passing_stages
 
 MIN_PERIOD = timedelta(seconds=5)
 
@@ -81,8 +81,12 @@ def for_each_batch(
     changes: DataFrame, apply: Callable[[str, DataFrame], None], folder: str, pace: Pace
 ) -> StreamingQuery:
     """Call `apply(label, batch)` with the rows that each micro-batch changed. A batch keeps its label when replayed."""
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, number: apply(str(number), batch))
-    return start(changes.sparkSession, writer, folder, pace)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        with passing_stages(batch.sparkSession):
+            apply(str(number), batch)
+
+    return start(changes.sparkSession, changes.writeStream.outputMode("update").foreachBatch(on_batch), folder, pace)
 
 
 def skip_if_stored(table: StoredTable, label: str, batch: DataFrame) -> bool:

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -28,7 +33,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 
     The result outlives any executor, has no lineage to recompute, and has a true size for join planning.
     """
-    path = path or new_folder(rows.sparkSession, "stage")
+    path = path or _new_stage(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -39,6 +44,30 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, free the working folders that `materialize` made for itself inside it.
+
+    For steps that store their result before they end. Without it, an endless stream would fill the storage.
+    """
+    made_here = []
+    token = _stages.set(made_here)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for stage in made_here:
+            system, path = _locate(spark, stage)
+            system.delete(path, True)
+
+
+def _new_stage(spark: SparkSession) -> str:
+    stage, open_block = new_folder(spark, "stage"), _stages.get()
+    if open_block is not None:
+        open_block.append(stage)
+    return stage
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether `location` is a file rather than a folder."""
     system, path = _locate(spark, location)

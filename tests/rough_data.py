@@ -1,4 +1,7 @@
-"""Variants of the sample tables that are harder than the samples: with holes, copies and hot keys, or empty."""
+"""Variants of the sample tables that are harder than the samples: with holes, copies and hot keys, or empty.
+
+The damage is made up for the tests.
+"""
 
 import random
 from pathlib import Path

@@ -25,6 +25,7 @@ def test_parsing_agrees_with_the_csv_module(spark, data_dir):
 
 
 def test_bad_lines_are_set_aside_with_a_reason(spark, tmp_path):
+    # The damaged lines are made up for the test.
     lines = [
         "# comment",
         ", ".join(HEADER),

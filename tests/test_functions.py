@@ -150,7 +150,8 @@ class TestText:
 
     def test_csv_lines(self, spark):
         fields = [["a", None, 'say "hi"', "x,y", "two\nlines", " b "], [None]]
-        assert evaluate(spark, text.csv_line("x"), fields, "array<string>") == ['a,,"say ""hi""","x,y","two\nlines", b ', '""']
+        lines = evaluate(spark, text.csv_line("x"), fields, "array<string>")
+        assert lines == ['a,,"say ""hi""","x,y","two\nlines", b ', '""']
 
 
 class TestPatterns:
@@ -185,6 +186,7 @@ class TestPatterns:
 
 
 def test_only_wholly_valid_json_is_a_document(spark):
+    # The damaged bodies are made up for the test.
     broken = [
         '{"a": 1} x',
         '{"a": 1}{"b": 2}',

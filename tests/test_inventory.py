@@ -7,6 +7,7 @@ from portledger.plans.inventory.cloud import DeviceFilter
 from tests import brute_force
 from tests.support import csv_records, json_lines, list_page, part_files, python_rows, responses, rows_of, unordered
 
+# The responses, the damaged and refused ones included, are made up for the tests.
 SHAPES = [
     ("array", [{"id": "1", "link": {}}, 3, '{"id": "text"}', None, [{"id": "nested"}], {}, {"z": None, "A": [1.5]}]),
     ("page", {"SearchResult": {"resources": [{"id": "2", "name": "é", "deep": {"link": "stays"}}]}, "response": [{}]}),
@@ -89,6 +90,7 @@ class TestCsvExport:
 
 
 def test_totals_are_never_added_up(spark):
+    # The failed and cut-off calls are made up for the test.
     calls = [
         ("paged", list_page(total=7)),
         ("paged", list_page(total=9)),
@@ -135,7 +137,8 @@ def test_listed_devices_get_their_latest_details(spark):
         {"NetworkDevice": {"id": "unlisted"}},
     ]
     devices = resources.listed_devices(responses(spark, [("networkdevice", body) for body in bodies]))
-    assert sorted(rows_of(devices, "listed_as", "has_details", "description", "ip_masks", "location", "device_type")) == [
+    shown = ("listed_as", "has_details", "description", "ip_masks", "location", "device_type")
+    assert sorted(rows_of(devices, *shown)) == [
         ("core", False, None, None, None, None),
         ("edge", True, None, ["10.0.0.1/32"], "All#EU", ""),
     ]

@@ -53,6 +53,7 @@ def test_resolution_changes_nothing_else(base, href, url):
     assert resolve(base, href) == url
 
 
+# The markup, the broken pieces included, is made up for the test.
 @pytest.mark.parametrize(
     ("html", "expected"),
     [

@@ -26,6 +26,14 @@ class TestWorkspace:
         (file,) = workspace.materialize(spark.range(0, 3, 1, 1)).inputFiles()
         assert workspace.shared_folder(spark).removeprefix("file:") in file
 
+    def test_only_stages_made_inside_a_block_are_freed(self, spark, tmp_path):
+        rows = spark.range(0, 3, 1, 1)
+        before = workspace.materialize(rows)
+        with workspace.passing_stages(spark):
+            stage, result = workspace.materialize(rows), workspace.materialize(rows, f"{tmp_path}/result")
+            folder = stage.inputFiles()[0].rpartition("/")[0]
+        assert (before.count(), result.count(), workspace.list_folder(spark, folder)) == (3, 3, [])
+
     def test_a_cluster_must_name_a_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -210,6 +218,12 @@ class TestDatabase:
                 database.extract_view(spark, database.Database(url), "SYSTEM_SUMMARY", f"{tmp_path}/out")
             assert not (tmp_path / "out").exists()
 
+    def test_an_earlier_extract_is_not_added_to(self, spark, url, tmp_path):
+        ingest.pull_view(spark, str(tmp_path), url=url, view="SYSTEM_SUMMARY")
+        with pytest.raises(FileExistsError):
+            ingest.pull_view(spark, str(tmp_path), url=url, view="SYSTEM_SUMMARY")
+
     def test_a_view_name_cannot_carry_sql(self, spark, url):
+        # The hostile name is made up for the test.
         with pytest.raises(ValueError):
             database.scan_view(spark, database.Database(url), "SYSTEM_SUMMARY; DROP TABLE SYSTEM_SUMMARY")

@@ -82,6 +82,7 @@ class TestSavedSql:
         assert (result.columns, rows_of(result)) == (["recent"], [(True,)])
 
     def test_parameters_are_values_and_never_sql(self, views):
+        # The hostile value is made up for the test.
         hostile = "x' OR '1' = '1"
         assert rows_of(
             run_sql(views, "SELECT count(*), :name FROM admin_audit_log WHERE admin_name = :name", {"name": hostile})
