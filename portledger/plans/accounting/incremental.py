@@ -7,6 +7,7 @@ from portledger.operators.shaping import stack
 from portledger.plans.accounting.codes import START, STOP, session_messages
 from portledger.sources.schemas import SCHEMAS, conform
 from portledger.sources.stored_table import StoredTable
+from portledger.sources.tables import append_to
 from portledger.workspace import list_folder, materialize
 
 # A daily extract with its late rows touches no more days than this.
@@ -36,7 +37,7 @@ class DailyLog:
         if len(days) > FEW_DAYS:
             # Or every task would write a sliver of every day. A day too large for one task is still split.
             new = new.hint("rebalance", "day")
-        new.write.mode("append").partitionBy("day").parquet(self.path)
+        append_to(new, self.path, ["day"])
 
     def read(self) -> DataFrame:
         """The stored log, with every extra column that some extract brought."""

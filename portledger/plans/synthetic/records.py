@@ -1,6 +1,7 @@
 """Invented endpoints, users and asset records."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from portledger.operators.usernames import assign_usernames
 from portledger.plans.assets import provisioning
 from portledger.plans.assets.provisioning import EMPLOYEE_GROUP, MAIL_DOMAIN, UNKNOWN_GROUP
 from portledger.plans.synthetic.addresses import NIC_BITS, row_numbers, unused_addresses
+from portledger.session import run_together
 from portledger.sources.asset_csv import FIELDS, HEADER
 from portledger.sources.responses import id_of
 from portledger.workspace import materialize, materialize_counting
@@ -51,16 +53,21 @@ def new_endpoints(
     existing: DataFrame, responses: DataFrame, count: int, seed: int, group: str = UNKNOWN_GROUP
 ) -> DataFrame:
     """Endpoints with addresses that `existing` lacks, all in one `group` or each in a `random` listed one."""
-    rows = unused_addresses(existing, count, seed)
-    groups, choices = _choices(provisioning.endpoint_groups(responses)) if group == RANDOM_GROUP else (None, 0)
-    if choices:
-        rows = lookup_join(rows.withColumn("choice", Draws(seed, F.col("n")).below("group", choices)), groups, "choice")
+    make_addresses = partial(unused_addresses, existing, count, seed)
+    if group != RANDOM_GROUP:
+        rows = _in_group(make_addresses(), group, responses)
     else:
-        name = UNKNOWN_GROUP if group == RANDOM_GROUP else group
-        rows = rows.withColumns({"group_name": F.lit(name), "group_id": id_of(responses, "endpointgroup", name)})
+        number_groups = partial(_choices, provisioning.endpoint_groups(responses))
+        rows, (groups, total) = run_together(existing.sparkSession, [make_addresses, number_groups])
+        drawn = rows.withColumn("choice", Draws(seed, F.col("n")).below("group", total))
+        rows = lookup_join(drawn, groups, "choice") if total else _in_group(rows, UNKNOWN_GROUP, responses)
     return rows.select("n", *provisioning.as_endpoint(F.col("mac"), F.lit("")))
 
 
+def _in_group(rows: DataFrame, name: str, responses: DataFrame) -> DataFrame:
+    return rows.withColumns({"group_name": F.lit(name), "group_id": id_of(responses, "endpointgroup", name)})
+
+
 def people(spark: SparkSession, count: int, seed: int) -> DataFrame:
     """`n` with an invented `first_name` and `last_name`."""
     draws = Draws(seed, F.col("n"))

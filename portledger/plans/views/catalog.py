@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,14 +89,15 @@ class Views:
 
 def describe(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:
     """One row per view and top-level column, with its place, Spark SQL type and nullability."""
-    columns = [
+    schema = StructType.fromDDL(
+        "view_name string, column_name string, position int, data_type string, nullable boolean"
+    )
+    columns = sorted(
         (name, field.name, position, field.dataType.simpleString().lower(), field.nullable)
         for name, view in views.items()
         for position, field in enumerate(view.schema, 1)
-    ]
-    schema = "view_name string, column_name string, position int, data_type string, nullable boolean"
-    listing = pd.DataFrame(sorted(columns), columns=StructType.fromDDL(schema).names)
-    return spark.createDataFrame(pa.Table.from_pandas(listing), schema)
+    )
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in columns]), schema)
 
 
 def _derivations(as_of: datetime) -> dict[str, _Derivation]:

@@ -1,6 +1,7 @@
 """A data folder holds one Parquet file or folder per table, called `<table>.parquet`."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,17 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return narrowed(rows if is_lower_case else conform(rows, None), data_dir, name)
 
 
+def append_to(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add Parquet files to a folder in which an earlier write may have been killed.
+
+    Hadoop publishes every finished task that it finds under the attempt's number, whichever job left it there.
+    Spark always uses attempt 0, so this write takes a number of its own.
+    """
+    attempt = uuid.uuid4().int % 2**31
+    writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
+    writer.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def id_ranges(log: DataFrame, count: int) -> list[tuple[int, int]]:
     """Up to `count` successive ranges of `id`, both ends included, that cover a log. Ids rise with arrival."""
     if count < 1:

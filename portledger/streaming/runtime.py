@@ -15,6 +15,8 @@ from portledger.sources.tables import narrowed, read_table, table_path
 from portledger.workspace import create_marker, is_file, list_folder, passing_stages
 
 MIN_PERIOD = timedelta(seconds=5)
+# Bounds a batch when there is a long backlog, and with it the work that a stop can lose.
+MAX_FILES_PER_TASK = 8
 
 # State on local disk, saved as a change log, so that its size is limited by neither heap nor checkpoint time.
 _STATE_DEFAULTS = {
@@ -51,11 +53,12 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, pac
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if is_file(spark, path):
         path = _pieces(table, f"{folder}/input", pace.batches)
-    reader = spark.readStream.schema(table.schema)
+    batch_files = MAX_FILES_PER_TASK * parallelism(spark)
     if not pace.follow:
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-        reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(files / pace.batches)))
-    return narrowed(reader.parquet(path), data_dir, name)
+        batch_files = min(batch_files, max(1, math.ceil(files / pace.batches)))
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", batch_files).parquet(path)
+    return narrowed(stream, data_dir, name)
 
 
 def _pieces(table: DataFrame, folder: str, count: int) -> str:

@@ -163,6 +163,14 @@ class TestDailyLog:
             f"day=2024-01-{day}" for day in (28, 29, 30)
         ]
 
+    def test_the_leftovers_of_a_killed_load_are_not_published(self, spark, tmp_path):
+        rows = accounting(spark, [message("a", START, "28 12:00")])
+        finished_task = tmp_path / "_temporary/0/task_202401300000_0001_m_000000/day=2024-01-28"
+        rows.write.parquet(str(finished_task))
+        stored = incremental.DailyLog(spark, str(tmp_path))
+        stored.load(rows)
+        assert stored.read().count() == 1
+
     def test_the_job_offers_the_log_as_a_view(self, spark, small_dir):
         days = jobs.accounting_log_load(spark, small_dir, view="loaded")
         assert spark.table("loaded").count() == sum(records for (records,) in rows_of(days, "records"))
