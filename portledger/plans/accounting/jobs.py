@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.clock import DEFAULT_AS_OF
-from portledger.functions.periods import between
-from portledger.plans.accounting import incremental, messages, sessions, usage
+from portledger.operators.time_ranges import in_range
+from portledger.plans.accounting import messages, sessions, usage
+from portledger.plans.accounting.session_table import SessionTable, session_rows
+from portledger.sources.daily_log import DailyLog
 from portledger.sources.tables import id_ranges, read_as_stored, read_table
 from portledger.workspace import new_folder
 
@@ -121,7 +123,7 @@ def acct_status_log(
     inclusive: bool = True,
 ) -> DataFrame:
     """Lay out all messages, or those of a time range, session by session with a status sign."""
-    return messages.status_log(_accounting(spark, data_dir).where(between("timestamp", since, until, inclusive)))
+    return messages.status_log(in_range(_accounting(spark, data_dir), since, until, inclusive))
 
 
 def license_peak_by_day(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -151,11 +153,11 @@ def accounting_log_load(
     spark: SparkSession, data_dir: str, *, output: str | None = None, view: str = "accounting_log"
 ) -> DataFrame:
     """Load an extract into the day-partitioned log at `output`, offer it as `view`, and summarize each day."""
-    log = incremental.DailyLog(spark, output or new_folder(spark, "accounting-log"))
+    log = DailyLog(spark, output or new_folder(spark, "accounting-log"))
     log.load(read_as_stored(spark, data_dir, "radius_accounting"))
     stored = log.read()
     stored.createOrReplaceTempView(view)
-    return incremental.day_contents(stored)
+    return messages.day_contents(stored)
 
 
 def session_table_merge(
@@ -163,8 +165,8 @@ def session_table_merge(
 ) -> DataFrame:
     """Merge the log, in successive ranges of id, into the session table at `output`, and return that table."""
     accounting = _accounting(spark, data_dir)
-    table = incremental.SessionTable(spark, output or new_folder(spark, "sessions"))
+    table = SessionTable(spark, output or new_folder(spark, "sessions"))
     for first_id, last_id in id_ranges(accounting, extracts):
         table.merge(accounting, first_id, last_id)
-    current = table.read() if table.merged_ranges() else incremental.session_rows(accounting)
+    current = table.read() if table.merged_ranges() else session_rows(accounting)
     return current.fillna({"session_time": 0})

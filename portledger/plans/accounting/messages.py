@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.numbers import ratio
-from portledger.functions.periods import same_period, within
 from portledger.functions.times import time_text, truncate
+from portledger.operators.time_ranges import in_last, in_period
 from portledger.plans.accounting.codes import INTERIM, sign_of
 from portledger.plans.accounting.sessions import UNKNOWN_SIGN
 
@@ -37,7 +37,7 @@ def counts_by_time(accounting: DataFrame, grain: str = "day") -> DataFrame:
 def counts_by_device(accounting: DataFrame, as_of: datetime, lookback: timedelta = timedelta(days=30)) -> DataFrame:
     """The message mix per network device, most Starts first."""
     device = ["nas_ip_address", "device_name"]
-    recent = accounting.where(within("timestamp", lookback, as_of))
+    recent = in_last(accounting, lookback, as_of)
     return recent.groupBy(*device).agg(*message_mix()).orderBy(F.desc("starts"), *device)
 
 
@@ -52,6 +52,20 @@ def starts_per_hour(accounting: DataFrame) -> DataFrame:
     )
 
 
+def day_contents(daily_log: DataFrame) -> DataFrame:
+    """What each `day` of a stored log holds."""
+    return (
+        daily_log.groupBy("day")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("acct_session_id").alias("sessions"),
+            F.min("timestamp").alias("first_time"),
+            F.max("timestamp").alias("last_time"),
+        )
+        .orderBy("day")
+    )
+
+
 def event_types(accounting: DataFrame) -> DataFrame:
     """Messages per code, with the code's status text."""
     # A maximum over text makes Spark sort its input, so the log is first counted down to a handful of rows.
@@ -76,7 +90,7 @@ def _headline() -> list[Column]:
 def recent_messages(accounting: DataFrame, as_of: datetime, lookback: timedelta = timedelta(hours=1)) -> DataFrame:
     """The look-back's messages with their traffic counters, oldest first."""
     return (
-        accounting.where(within("timestamp", lookback, as_of))
+        in_last(accounting, lookback, as_of)
         .orderBy("timestamp", "id")
         .select(
             *_headline(),
@@ -95,7 +109,8 @@ def recent_messages(accounting: DataFrame, as_of: datetime, lookback: timedelta
 def latest_stops(accounting: DataFrame, as_of: datetime, period: str = "day", limit: int = 10) -> DataFrame:
     """The latest Stops, with their causes, of the day, hour, minute or second that holds `as_of`."""
     return (
-        accounting.where((F.col("acct_status_type") == "Stop") & same_period("timestamp", period, as_of))
+        in_period(accounting, period, as_of)
+        .where(F.col("acct_status_type") == "Stop")
         .orderBy(F.desc("timestamp"), F.desc("id"))
         .limit(limit)
         .select(

@@ -1,66 +1,12 @@
-"""Stored tables that take accounting extracts one after another: the log by day, and the session table."""
+"""A stored table of sessions that takes accounting extracts one after another."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.operators.shaping import stack
 from portledger.plans.accounting.codes import START, STOP, session_messages
-from portledger.sources.schemas import SCHEMAS, conform
 from portledger.sources.stored_table import StoredTable
-from portledger.sources.tables import append_to
-from portledger.workspace import list_folder, materialize
-
-# A daily extract with its late rows touches no more days than this.
-FEW_DAYS = 5
-
-
-class DailyLog:
-    """The accounting log as plain Parquet in one folder per `day`, holding each record id once."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def load(self, extract: DataFrame) -> None:
-        """Add the records that are not stored yet.
-
-        Files are only ever added, and an extract is checked against the stored days that it touches. So late
-        rows join their day, and loading again after a stop adds exactly what is missing.
-        """
-        records = conform(extract, SCHEMAS["radius_accounting"], empty_is_null=True)
-        records = records.withColumn("day", F.col("timestamp").cast("date"))
-        days = records.agg(F.collect_set("day")).first()[0]
-        new = records.distinct()
-        if self._has_days():
-            known = self.spark.read.schema("id bigint, day date").parquet(self.path).where(F.col("day").isin(days))
-            new = new.join(known, "id", "left_anti")
-        if len(days) > FEW_DAYS:
-            # Or every task would write a sliver of every day. A day too large for one task is still split.
-            new = new.hint("rebalance", "day")
-        append_to(new, self.path, ["day"])
-
-    def read(self) -> DataFrame:
-        """The stored log, with every extra column that some extract brought."""
-        if not self._has_days():
-            return self.spark.createDataFrame([], SCHEMAS["radius_accounting"] + ", day date")
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path)
-
-    def _has_days(self) -> bool:
-        return any(name.startswith("day=") for name in list_folder(self.spark, self.path))
-
-
-def day_contents(log: DataFrame) -> DataFrame:
-    """What each day of a `DailyLog` holds."""
-    return (
-        log.groupBy("day")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_distinct("acct_session_id").alias("sessions"),
-            F.min("timestamp").alias("first_time"),
-            F.max("timestamp").alias("last_time"),
-        )
-        .orderBy("day")
-    )
+from portledger.workspace import materialize
 
 
 class SessionTable:

@@ -15,6 +15,7 @@ from portledger.functions.periods import older_than, within
 from portledger.functions.times import age_seconds, duration_text, time_text
 from portledger.operators.aggregates import maxima
 from portledger.operators.ranking import page, top_with_ties
+from portledger.operators.time_ranges import in_last
 from portledger.plans.accounting.codes import (
     DEVICE_OFF,
     DEVICE_ON,
@@ -133,9 +134,11 @@ def session_states(
 ) -> DataFrame:
     """Sessions as seen through each look-back, from one scan. Only a look-back beyond `expire_after` shows `⛝`."""
     seen_by = [F.when(within("timestamp", timedelta(days), as_of), days) for days in sorted(set(lookback_days))]
-    recent = accounting.where(
-        (F.col("syslog_message_code") < DEVICE_ON) & within("timestamp", timedelta(max(lookback_days)), as_of)
-    ).withColumn("lookback_days", F.explode(F.array(*seen_by)))
+    recent = (
+        in_last(accounting, timedelta(max(lookback_days)), as_of)
+        .where(F.col("syslog_message_code") < DEVICE_ON)
+        .withColumn("lookback_days", F.explode(F.array(*seen_by)))
+    )
     state = (
         F.when(F.col("code_max") == STOP, SIGNS[STOP])
         .when(older_than("last_time", expire_after, as_of), EXPIRED_SIGN)
@@ -171,7 +174,7 @@ def session_status(
     accounting: DataFrame, as_of: datetime, lookback: timedelta = timedelta(days=1), limit: int = 20
 ) -> DataFrame:
     """The newest sessions of the look-back with the sign of their greatest code, device restarts included."""
-    facts = _listed(session_facts(accounting.where(within("timestamp", lookback, as_of))))
+    facts = _listed(session_facts(in_last(accounting, lookback, as_of)))
     status = F.coalesce(sign_of("code_max"), F.lit(UNKNOWN_SIGN)).alias("status")
     return _newest(facts, limit).select(
         "acct_session_id", "logs", status, "started", "code_min", "code_max", "updated", "mac", "session_time"

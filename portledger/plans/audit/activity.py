@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.periods import within
 from portledger.functions.text import shorten
 from portledger.functions.times import time_text
 from portledger.operators.aggregates import maxima
 from portledger.operators.shaping import sort_keys
 from portledger.operators.subqueries import where_any
+from portledger.operators.time_ranges import in_last
 
 LOGINS = "administrator_logins"
 CHANGES = "change_configuration_audit"
@@ -65,7 +65,7 @@ def changes(
     audit: DataFrame, as_of: datetime, lookback: timedelta = timedelta(days=1), admin: str | None = None
 ) -> DataFrame:
     """The look-back's configuration changes, oldest first."""
-    return of_kind(audit, CHANGES, admin).where(within("timestamp", lookback, as_of)).orderBy("timestamp", "id")
+    return in_last(of_kind(audit, CHANGES, admin), lookback, as_of).orderBy("timestamp", "id")
 
 
 def changed_object_types(audit: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def api_calls(audit: DataFrame, admin: str | None = None) -> DataFrame:
 
 def actions(audit: DataFrame, as_of: datetime, lookback: timedelta = timedelta(days=7)) -> DataFrame:
     """Changes and API calls in one layout, of all accounts that have ever logged in."""
-    recent = audit.where(F.col("source_view").isin(CHANGES, API_CALLS) & within("timestamp", lookback, as_of))
+    recent = in_last(audit, lookback, as_of).where(F.col("source_view").isin(CHANGES, API_CALLS))
 
     def by_kind(for_change: str, for_call: str) -> Column:
         return F.when(F.col("source_view") == CHANGES, F.col(for_change)).otherwise(F.col(for_call))

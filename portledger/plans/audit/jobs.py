@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.clock import DEFAULT_AS_OF
-from portledger.functions.periods import within
+from portledger.operators.time_ranges import in_last
 from portledger.plans.audit import activity
 from portledger.sources.tables import read_table
 from portledger.workspace import new_folder
@@ -65,4 +65,4 @@ def api_operations(
 ) -> DataFrame:
     """List the calls made to the management API, with their status and duration."""
     audit = _audit(spark, data_dir)
-    return activity.api_calls(audit if lookback is None else audit.where(within("timestamp", lookback, as_of)), admin)
+    return activity.api_calls(audit if lookback is None else in_last(audit, lookback, as_of), admin)

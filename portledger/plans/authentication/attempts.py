@@ -11,6 +11,7 @@ from portledger.functions.times import time_text
 from portledger.operators.ranking import page
 from portledger.operators.shaping import sort_keys
 from portledger.operators.subqueries import where_all
+from portledger.operators.time_ranges import in_last
 from portledger.plans.authentication.outcomes import FAIL
 
 # What the appliance logs in place of a username that it does not want to disclose.
@@ -27,7 +28,7 @@ def _time() -> Column:
 
 
 def _recent_in_order(authentications: DataFrame, as_of: datetime, lookback: timedelta) -> DataFrame:
-    return authentications.where(within("timestamp", lookback, as_of)).orderBy("timestamp", "id")
+    return in_last(authentications, lookback, as_of).orderBy("timestamp", "id")
 
 
 def recent(authentications: DataFrame, as_of: datetime, lookback: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -96,7 +97,7 @@ def slower_than_before(
     authentications: DataFrame, as_of: datetime, lookback: timedelta, baseline: timedelta
 ) -> DataFrame:
     """The look-back's attempts that took longer than every attempt in the `baseline` period before it."""
-    timed = authentications.where(F.col("response_time").isNotNull() & within("timestamp", lookback + baseline, as_of))
+    timed = in_last(authentications, lookback + baseline, as_of).where(F.col("response_time").isNotNull())
     is_recent = within("timestamp", lookback, as_of)
     return where_all(timed.where(is_recent), "response_time", ">", timed.where(~is_recent).select("response_time"))
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.clock import DEFAULT_AS_OF
-from portledger.functions.periods import within
+from portledger.operators.time_ranges import in_last
 from portledger.plans.authentication import attempts, identities, last_seen, outcomes
 from portledger.sources.tables import read_table
 from portledger.workspace import materialize
@@ -71,7 +71,7 @@ def auths_by_security_group(
     output: str | None = None,
 ) -> DataFrame:
     """Store an hourly summary at `output`, and report each security group's failures and latency from it."""
-    recent = _authentications(spark, data_dir).where(within("timestamp", lookback, as_of))
+    recent = in_last(_authentications(spark, data_dir), lookback, as_of)
     return outcomes.by_security_group(materialize(outcomes.hourly_summary(recent), output))
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.numbers import number_text, percent_text, ratio, rounded_quotient
-from portledger.functions.periods import within
 from portledger.functions.text import path_ancestors, path_segment
 from portledger.functions.times import time_text, truncate
 from portledger.operators.aggregates import counts_with_median, value_counts
+from portledger.operators.time_ranges import in_last
 
 PASS = "Pass"
 FAIL = "Fail"
@@ -106,7 +106,7 @@ def by_policy(
         "authorization_rule",
         "authorization_profiles",
     ]
-    recent = authentications.where(within("timestamp", lookback, as_of))
+    recent = in_last(authentications, lookback, as_of)
     if location_like:
         recent = recent.where(F.col("location").like(location_like))
     # A maximum over text makes Spark sort its input, so the log is first counted down by hashing.
@@ -145,7 +145,7 @@ def by_policy(
 def by_user(authentications: DataFrame, as_of: datetime, lookback: timedelta = timedelta(days=1)) -> DataFrame:
     """Verdict counts and the time of the latest attempt per username, as spelled."""
     return (
-        authentications.where(within("timestamp", lookback, as_of))
+        in_last(authentications, lookback, as_of)
         .groupBy("username")
         .agg(*verdict_counts(), time_text(F.max("timestamp")).alias("last_auth"))
         .orderBy(F.asc_nulls_last("username"))

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.clock import DEFAULT_AS_OF
-from portledger.functions.periods import within
+from portledger.operators.time_ranges import in_last
 from portledger.plans.health import load
 from portledger.sources.tables import read_table
 
@@ -27,5 +27,5 @@ def node_metrics_last_day(
 ) -> DataFrame:
     """Set each node's request rate and latency beside its CPU load, hour by hour."""
     tables = ("radius_authentications", "radius_accounting", "system_summary")
-    recent = [read_table(spark, data_dir, name).where(within("timestamp", lookback, as_of)) for name in tables]
+    recent = [in_last(read_table(spark, data_dir, name), lookback, as_of) for name in tables]
     return load.hourly_metrics(*recent).orderBy("logged_time", "node_name")

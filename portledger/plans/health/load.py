@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.numbers import number_text
-from portledger.functions.periods import within
 from portledger.functions.times import GRAIN_SECONDS, time_text, truncate
 from portledger.operators.shaping import stack
+from portledger.operators.time_ranges import in_last
 
 _DISKS = {
     "root_disk": "diskspace_root",
@@ -42,7 +42,7 @@ def daily_use(samples: DataFrame) -> DataFrame:
 def recent_samples(samples: DataFrame, as_of: datetime, lookback: timedelta = timedelta(hours=1)) -> DataFrame:
     """The look-back's samples as percentages for display, oldest first. `memory_disk` is the memory in use."""
     return (
-        samples.where(within("timestamp", lookback, as_of))
+        in_last(samples, lookback, as_of)
         .orderBy("timestamp", "node_name")
         .select(
             time_text("timestamp").alias("timestamp"),

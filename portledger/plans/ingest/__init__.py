@@ -1 +1 @@
-"""Getting data into a data folder, from a database or from text files."""
+"""Getting data into a data folder, from a database, extracts or text files."""

@@ -1,9 +1,10 @@
-"""Jobs that add a table to the data folder. None replaces a table that is there."""
+"""Jobs that add to the data folder. None replaces anything that is there."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portledger.sources.daily_log import DailyLog
 from portledger.sources.database import Database, extract_view, plain_name
 from portledger.sources.schemas import SCHEMAS, conform
 from portledger.sources.tables import table_path
@@ -26,6 +27,13 @@ def pull_view(
     return extract_view(spark, database, view, table_path(data_dir, plain_name(view)), time_column)
 
 
+def load_log(spark: SparkSession, data_dir: str, *, extract: str, table: str) -> DataFrame:
+    """Add a Parquet extract to a log that is kept by day, each record once, and count the records of each day."""
+    log = DailyLog(spark, table_path(data_dir, table), table)
+    log.load(spark.read.parquet(extract))
+    return log.read().groupBy("day").count().orderBy("day")
+
+
 def import_csv(spark: SparkSession, data_dir: str, *, files: str, table: str) -> DataFrame:
     """Store CSV files, which may have `#` comments and padding, as a table with its declared types if it has any."""
     return materialize(conform(read_padded_csv(spark, files), SCHEMAS.get(table)), table_path(data_dir, table))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from portledger.functions.periods import within
 from portledger.functions.text import reason_code, reason_message
+from portledger.operators.time_ranges import in_last
 from portledger.plans.audit.activity import OWN_COLUMNS, of_kind
 from portledger.plans.authentication.outcomes import DIMENSIONS, FAIL, hourly_summary
 from portledger.plans.health.load import hourly_metrics
@@ -102,8 +102,7 @@ def describe(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:
 
 def _derivations(as_of: datetime) -> dict[str, _Derivation]:
     def last_days(log: DataFrame, days: int) -> DataFrame:
-        time = "timestamp" if "timestamp" in log.columns else "logged_time"
-        return log.where(within(time, timedelta(days), as_of))
+        return in_last(log, timedelta(days), as_of, "timestamp" if "timestamp" in log.columns else "logged_time")
 
     def summary(authentications: DataFrame) -> DataFrame:
         return hourly_summary(last_days(authentications, _SUMMARY_DAYS), _SUMMARY_KEYS)

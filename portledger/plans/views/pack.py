@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portledger.functions.periods import within
 from portledger.functions.times import instant
+from portledger.operators.time_ranges import in_last
 from portledger.plans.audit.activity import changed_object_types, changes
 from portledger.plans.inventory.resources import current_entries
 from portledger.session import run_together
@@ -37,13 +37,12 @@ def standard_extracts(
     as_of: datetime,
 ) -> dict[str, DataFrame]:
     """The thirteen extracts by name, all under one clock. The responses are parsed once for all inventories."""
-    last_hour = within("timestamp", timedelta(hours=1), as_of)
     inventory = materialize(current_entries(responses, *INVENTORY_RESOURCES))
     return {
         "object_types": changed_object_types(audit),
         "config_audit": changes(audit, as_of),
-        "authentications": authentications.where(last_hour),
-        "accounting": accounting.where(last_hour),
+        "authentications": in_last(authentications, timedelta(hours=1), as_of),
+        "accounting": in_last(accounting, timedelta(hours=1), as_of),
         "endpoints": endpoints,
         **{name: inventory.where(F.col("resource") == name).drop("resource") for name in INVENTORY_RESOURCES},
     }

@@ -70,6 +70,14 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# The tables whose rows have an `id` and a `timestamp`. Rows with the same id are copies of one record.
+LOG_TABLES = (
+    "radius_accounting",
+    "radius_authentications",
+    "profiled_endpoints_summary",
+    "posture_assessments",
+    "admin_audit_log",
+)
 # Everything but the web crawl describes one deployment and is offered as a named view.
 DEPLOYMENT_TABLES = tuple(name for name in SCHEMAS if name != "pages")
 

@@ -4,8 +4,10 @@ from datetime import date, datetime, time, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from portledger.plans.accounting import incremental, jobs, messages, sessions, usage
+from portledger.plans.accounting import jobs, messages, sessions, usage
 from portledger.plans.accounting.codes import DEVICE_ON, INTERIM, START, STOP
+from portledger.plans.accounting.session_table import SessionTable, session_rows
+from portledger.sources.daily_log import DailyLog
 from tests.support import at, log, rows_of, unordered
 
 NOON = at("30 12:00")
@@ -149,7 +151,7 @@ class TestDailyLog:
         rows = accounting(
             spark, [message(name, START, f"{day} 12:00") for name, day in zip(["a", "b", "", "c"], (28, 29, 30, 28))]
         )
-        stored = incremental.DailyLog(spark, str(tmp_path / "log"))
+        stored = DailyLog(spark, str(tmp_path / "log"))
         stored.load(rows.where("id >= 3").withColumn("SITE", F.lit("north")))
         stored.load(rows.where("id <= 3").union(rows.where("id = 1")).toDF(*[name.upper() for name in rows.columns]))
         stored.load(rows)
@@ -167,7 +169,7 @@ class TestDailyLog:
         rows = accounting(spark, [message("a", START, "28 12:00")])
         finished_task = tmp_path / "_temporary/0/task_202401300000_0001_m_000000/day=2024-01-28"
         rows.write.parquet(str(finished_task))
-        stored = incremental.DailyLog(spark, str(tmp_path))
+        stored = DailyLog(spark, str(tmp_path))
         stored.load(rows)
         assert stored.read().count() == 1
 
@@ -179,11 +181,11 @@ class TestDailyLog:
 def test_the_session_table_takes_overlapping_repeated_and_interrupted_extracts(
     spark, histories, tmp_path, stop_at_marker
 ):
-    incremental.SessionTable(spark, str(tmp_path)).merge(histories, 3, 6)
+    SessionTable(spark, str(tmp_path)).merge(histories, 3, 6)
     with stop_at_marker("5_99"), pytest.raises(InterruptedError):
-        incremental.SessionTable(spark, str(tmp_path)).merge(histories, 5, 99)
-    resumed = incremental.SessionTable(spark, str(tmp_path))
+        SessionTable(spark, str(tmp_path)).merge(histories, 5, 99)
+    resumed = SessionTable(spark, str(tmp_path))
     for extract in [(3, 6), (5, 99), (1, 4), (1, 99)]:
         resumed.merge(histories.union(histories), *extract)
     assert resumed.merged_ranges() == [(3, 6), (5, 99), (1, 4)]
-    assert unordered(resumed.read().collect()) == unordered(incremental.session_rows(histories).collect())
+    assert unordered(resumed.read().collect()) == unordered(session_rows(histories).collect())
