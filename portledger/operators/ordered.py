@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ def ordered_groups(
     """
     keys, order = tuple(keys), tuple(order)
     group = F.xxhash64(*keys) if keys else F.lit(0)
-    cuts = _sample_cuts(rows, rows.count() if row_count is None else row_count, group, keys + order)
+    marks = _even_points(rows, rows.count() if row_count is None else row_count, group, keys + order)
+    cuts = [mark for earlier, mark in pairwise(marks) if mark.group == earlier.group]
     if not cuts:
         return OrderedGroups(rows, keys, order, descending)
 
@@ -48,7 +49,7 @@ def ordered_groups(
     is_cut = group.isin(sorted({cut.group for cut in cuts}))
     place = _count_below(points, len(cuts), F.struct(*keys, *order))
     sliced = rows.withColumn(_SLICE, F.when(is_cut, place).otherwise(0))
-    return OrderedGroups(sliced, keys, order, descending, is_cut, has_many_copies=len(set(cuts)) < len(cuts))
+    return OrderedGroups(sliced, keys, order, descending, is_cut, has_many_copies=len(set(marks)) < len(marks))
 
 
 @dataclass(frozen=True)
@@ -120,21 +121,20 @@ class OrderedGroups:
         return self.rows.join(F.broadcast(carries), F.struct(*parts) == F.col("_part"), "left").drop("_part")
 
 
-def _sample_cuts(rows: DataFrame, total: int, group: Column, columns: Sequence[str]) -> list[Row]:
-    """Every `SAMPLES_PER_SLICE`-th point of each group in a sample whose size depends only on the task count."""
+def _even_points(rows: DataFrame, total: int, group: Column, columns: Sequence[str]) -> list[Row]:
+    """Sampled points about one slice apart in the order of `columns`. Their number follows the task count."""
     slice_rows = max(MIN_SLICE_ROWS, total / (SLICES_PER_TASK * parallelism(rows.sparkSession)))
     if total <= slice_rows:
         return []
-    sample = (
+    return (
         rows.select(*columns)
         .sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
         .repartition(1)
         .sortWithinPartitions(*columns)
+        .where(F.monotonically_increasing_id() % SAMPLES_PER_SLICE == 0)
         .select(group.alias("group"), F.to_json(F.struct(*columns), _EXACT_TIMES).alias("point"))
         .collect()
     )
-    by_group = (list(points) for _, points in groupby(sample, key=lambda point: point.group))
-    return [cut for points in by_group for cut in points[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
 
 
 def _count_below(ascending: Column, length: int, value: Column) -> Column:

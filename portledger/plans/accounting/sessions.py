@@ -1,7 +1,7 @@
 """Sessions rebuilt from accounting messages. A session is all messages with one `acct_session_id`.
 
 Two rules are in use. The console reports (`sessions`, `active_sessions`, `session_states`, `session_status`)
-judge a session by its greatest code, so an update outranks a Stop. The licensing rule (`open_sessions`) asks
+label a session by its greatest code, so an update outranks a Stop. The licensing rule (`open_sessions`) asks
 whether there is a Stop at all.
 """
 

@@ -1,4 +1,4 @@
-"""The fate of links, judged from a link checker's saved fetches. Nothing is fetched here."""
+"""The fate of links, worked out from a link checker's saved fetches. Nothing is fetched here."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

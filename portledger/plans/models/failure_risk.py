@@ -7,7 +7,7 @@ and sees whether it failed in the horizon that followed. So nothing from the cut
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +21,21 @@ TRAINING_HORIZONS = 2
 def failure_risks(authentications: DataFrame, cut: datetime, horizon: timedelta = timedelta(days=7)) -> DataFrame:
     """Each address seen before `cut`, with its `risk` of failing within `horizon` and whether it `failed_later`."""
     histories = materialize(_histories(authentications, cut, horizon))
-    described = histories.withColumns({"features": _features(horizon), "label": F.col("failed_later").cast("double")})
     is_current = F.col("seen_from") == instant(cut)
-    past, current = described.where(~is_current), described.where(is_current)
-
+    features = _features(horizon)
+    past = histories.where(~is_current).select(
+        array_to_vector(F.array(*features)).alias("features"), F.col("failed_later").cast("double").alias("label")
+    )
     if 0 < (past.agg(F.avg("label")).first()[0] or 0) < 1:
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-3).fit(past)
-        scored = model.transform(current).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        log_odds = sum(
+            (feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept
+        )
+        risk = 1 / (1 + F.exp(-log_odds))
     else:
         # The past shows only one outcome, so the endpoint's own smoothed failure rate is all there is to go on.
-        scored = current.withColumn("risk", (F.col("past_failures") + 1) / (F.col("attempts") + 2))
-    return scored.select("mac", "past_failures", "failed_later", F.round("risk", 6).alias("risk"))
+        risk = (F.col("past_failures") + 1) / (F.col("attempts") + 2)
+    return histories.where(is_current).select("mac", "past_failures", "failed_later", F.round(risk, 6).alias("risk"))
 
 
 def _histories(authentications: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:
@@ -59,8 +63,8 @@ def _histories(authentications: DataFrame, cut: datetime, horizon: timedelta) ->
     )
 
 
-def _features(horizon: timedelta) -> Column:
+def _features(horizon: timedelta) -> list[Column]:
     silence = (whole_seconds("seen_from") - whole_seconds("last_attempt")) / horizon.total_seconds()
     passes = F.col("attempts") - F.col("past_failures")
     amounts = [passes, "past_failures", "recent_attempts", "recent_failures", silence]
-    return array_to_vector(F.array(*map(F.log1p, amounts), F.col("past_failures") / (F.col("attempts") + 1)))
+    return [*map(F.log1p, amounts), F.col("past_failures") / (F.col("attempts") + 1)]
