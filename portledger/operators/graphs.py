@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join
 from portledger.operators.shaping import stack
-from portledger.workspace import materialize, materialize_counting
+from portledger.workspace import materialize, materialize_counting, materialize_split
 
 # A graph that has been contracted to this many edges is cheaper to finish in one task than in a dozen more passes.
 REMAINDER_EDGES = 100_000
@@ -21,11 +21,11 @@ def follow_chains(links: DataFrame, max_hops: int | None = None) -> DataFrame:
     Returns `node`, the `end` reached and the `hops` taken. Both are null for a chain that never ends or is
     longer than `max_hops`. Every pass doubles the distance that each unfinished node has covered.
     """
-    unfinished = ~F.col("done")
-    first_hop = links.select("node", F.col("next").alias("end"), F.lit(1).cast("bigint").alias("hops"))
-    walking, left = materialize_counting(first_hop.withColumn("done", F.lit(False)))
+    walking = links.select("node", F.col("next").alias("end")).withColumns(
+        {"hops": F.lit(1).cast("bigint"), "done": F.lit(False)}
+    )
     finished, settled_hops = [], 0
-    while left and (max_hops is None or settled_hops < max_hops):
+    while walking is not None and (max_hops is None or settled_hops < max_hops):
         onward = stack([walking, *finished]).select(
             F.col("node").alias("via"), F.struct("end", "hops", "done").alias("onward")
         )
@@ -35,16 +35,15 @@ def follow_chains(links: DataFrame, max_hops: int | None = None) -> DataFrame:
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.done", F.lit(True)).alias("done"),
         )
-        advanced = materialize(advanced)
-        still_left = advanced.where(unfinished).count()
-        if still_left == left:
+        arrived, still_walking = materialize_split(advanced, F.col("done"))
+        if arrived is None:
             # The unfinished node nearest to an end would have reached it, so only loops remain.
             break
-        finished.append(advanced.where("done"))
-        walking, left, settled_hops = advanced.where(unfinished), still_left, 2 * settled_hops + 1
+        finished.append(arrived)
+        walking, settled_hops = still_walking, 2 * settled_hops + 1
 
     ended = F.col("done") if max_hops is None else F.col("done") & (F.col("hops") <= max_hops)
-    return stack([walking, *finished]).select(
+    return stack(finished if walking is None else [walking, *finished]).select(
         "node", F.when(ended, F.col("end")).alias("end"), F.when(ended, F.col("hops")).alias("hops")
     )
 

@@ -7,6 +7,7 @@ marked is not applied again. Nothing is ever rewritten or deleted. A table has o
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -93,7 +94,9 @@ class StoredTable:
         if where is not None:
             rows = rows.where(where | F.col(_REMOVED))
         if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
+            # A whole key cannot be hot, and a plain join leaves the rows partitioned for the window below.
+            join = rows.join if matching.columns == self.keys else partial(lookup_join, rows)
+            rows = join(matching, matching.columns, "left_semi").select(*rows.columns)
         if self.keys and len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)

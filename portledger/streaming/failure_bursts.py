@@ -91,10 +91,8 @@ class FailureBursts:
         touched = self.failures.read_batch(label).groupBy("mac").agg((F.min("timestamp") - reach).alias("since"))
         stored = self.table.read(matching=touched.select("mac"))
         reopened_at = F.when(F.col("last_failed") >= F.col("since"), F.col("first_failed"))
-        redo = (
-            touched.join(stored, "mac", "left").groupBy("mac").agg(F.min(F.least("since", reopened_at)).alias("since"))
-        )
-        redo = materialize(redo)
+        affected = touched.join(stored, "mac", "left").select("mac", F.least("since", reopened_at).alias("since"))
+        redo = materialize(affected.groupBy("mac").agg(F.min("since").alias("since")))
         earliest = redo.agg(F.min("since")).first()[0]
         if earliest is None:
             return

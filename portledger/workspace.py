@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
 
@@ -44,6 +45,18 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def materialize_split(rows: DataFrame, condition: Column) -> tuple[DataFrame | None, DataFrame | None]:
+    """Materialize, in one pass, the rows that meet `condition` and the others. A side without rows is `None`."""
+    spark, path = rows.sparkSession, _new_stage(rows.sparkSession)
+    rows.withColumn("side", F.when(condition, "met").otherwise("unmet")).write.partitionBy("side").parquet(path)
+    written = list_folder(spark, path)
+    met, unmet = (
+        spark.read.schema(rows.schema).parquet(f"{path}/{side}") if side in written else None
+        for side in ("side=met", "side=unmet")
+    )
+    return met, unmet
+
+
 @contextmanager
 def passing_stages(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, free the working folders that `materialize` made for itself inside it.
