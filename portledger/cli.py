@@ -11,7 +11,7 @@ from types import NoneType, UnionType
 from portledger.job_index import Job, all_jobs
 from portledger.session import build_session
 from portledger.sources.exports import FORMATS, export
-from portledger.sources.tables import FilteredFolder
+from portledger.sources.tables import FilteredFolder, stored_tables
 from portledger.workspace import passing_stages
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days", "w": "weeks"}
@@ -19,9 +19,12 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days", "w": "weeks
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print or save its result."""
-    given = build_parser().parse_args(arguments)
+    parser = build_parser()
+    given = parser.parse_args(arguments)
     options = {name: getattr(given, name) for name in _options(given.job) if hasattr(given, name)}
     spark = build_session()
+    for table in given.only.keys() - stored_tables(spark, given.data_dir):
+        parser.error(f"--only names {table!r}, which is not in {given.data_dir}")
     with passing_stages(spark):
         result = given.job(spark, FilteredFolder(given.data_dir, given.only), **options)
         if given.save:

@@ -10,7 +10,7 @@ from portledger.functions.times import time_text
 from portledger.operators.aggregates import maxima
 from portledger.operators.shaping import sort_keys
 from portledger.operators.subqueries import where_any
-from portledger.operators.time_ranges import in_last
+from portledger.operators.time_ranges import DAY, in_last
 
 LOGINS = "administrator_logins"
 CHANGES = "change_configuration_audit"
@@ -65,7 +65,7 @@ def changes(
     audit: DataFrame, as_of: datetime, lookback: timedelta = timedelta(days=1), admin: str | None = None
 ) -> DataFrame:
     """The look-back's configuration changes, oldest first."""
-    return in_last(of_kind(audit, CHANGES, admin), lookback, as_of).orderBy("timestamp", "id")
+    return in_last(of_kind(audit, CHANGES, admin), lookback, as_of).drop(DAY).orderBy("timestamp", "id")
 
 
 def changed_object_types(audit: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ def run_duckdb(sql: str, data_dir: str):
     """Run SQL over the tables of a data folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        files = path / "**/*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files), hive_partitioning=True).create_view(path.stem)
     relation = connection.sql(sql)
     return list(zip(relation.columns, map(str, relation.types))), relation.fetchall()
 
