@@ -24,6 +24,9 @@ IMPORT_HEADER = (
     "StaticAssignment",
     "StaticGroupAssignment",
 )
+# The keys under which the REST API expects an endpoint and a user.
+ENDPOINT_KEY = "ERSEndPoint"
+USER_KEY = "InternalUser"
 EMPLOYEE_GROUP = "Employee"
 MAIL_DOMAIN = "corp.example"
 PASSWORD_STORE = "Internal Users"
@@ -93,7 +96,7 @@ def write_endpoint_payloads(endpoints: DataFrame, path: str) -> None:
         "staticProfileAssignment": "static_profile_assignment",
         "staticProfileAssignmentDefined": "static_profile_assignment",
     }
-    write_payloads(endpoints, "ERSEndPoint", fields, path)
+    write_payloads(endpoints, ENDPOINT_KEY, fields, path)
 
 
 def write_endpoint_files(endpoints: DataFrame, path: str) -> None:
@@ -137,4 +140,4 @@ def write_account_payloads(accounts: DataFrame, path: str) -> None:
         "expiryDateEnabled": F.lit(False),
         "passwordNeverExpires": F.lit(True),
     }
-    write_payloads(accounts, "InternalUser", fields, path)
+    write_payloads(accounts, USER_KEY, fields, path)

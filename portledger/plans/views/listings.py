@@ -27,7 +27,7 @@ class Preset:
     time_as_text: bool = False
 
 
-# Any view that is not named here is browsed with `Preset()`: ten rows, all columns.
+# The customary order, limit and columns for the appliance's views. Any other view shows ten rows, all columns.
 PRESETS = {
     "aaa_diagnostics": Preset(
         "timestamp desc",

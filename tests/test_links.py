@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from portledger.plans.links import health, jobs
+from portledger.plans.links import extraction, health, jobs
 from portledger.plans.links.markup import resolve, tags_with_href
 from tests import brute_force
 from tests.support import csv_records, python_rows, rows_of, table, unordered
@@ -77,6 +77,12 @@ def test_tags(html, expected):
     assert [(tag.attributes, tag.text) for tag in tags_with_href(html)] == expected
 
 
+def test_pages_without_links_give_no_rows(spark):
+    pages = table(spark, "pages", [(1, "http://h/", "<p>text</p>"), (2, "http://h/", ""), (3, None, "<a href=x>")])
+    assert rows_of(extraction.links(pages, "page_id", require_target=False)) == []
+    assert rows_of(extraction.attribute_usage(pages, "page_id", require_target=False)) == []
+
+
 def latest_fetches(folder: str) -> dict[str, dict]:
     return {row["url"]: row for row in sorted(python_rows(folder, "web_fetches"), key=lambda row: row["fetch_id"])}
 
