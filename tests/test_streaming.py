@@ -5,12 +5,14 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from portledger.job_index import equivalent_sql
 from portledger.plans.accounting.codes import INTERIM, START, STOP
 from portledger.sources.stored_table import StoredTable
 from portledger.streaming import jobs
-from portledger.streaming.accounting import MessageCounts
+from portledger.streaming.accounting import MessageCounts, SessionStates
+from portledger.streaming.failure_bursts import FailureBursts
 from portledger.streaming.runtime import Pace, table_stream
-from tests.support import at, rows_of, write_table
+from tests.support import assert_matches_sql, at, rows_of, write_table
 
 
 @pytest.fixture
@@ -148,3 +150,15 @@ def test_a_late_failure_fuses_bursts_or_completes_one(deliver, stop_at_marker):
     with stop_at_marker("/bursts/commits/"), pytest.raises(StreamingQueryException):
         run(failures("a", 150, 150, 159) + failures("b", 20))
     assert run([]) == [untouched, ("a", moment(100), moment(159), 16, 3), ("b", moment(0), moment(20), 5, 3)]
+
+
+@pytest.mark.parametrize(
+    ("keeper_class", "job"), [(SessionStates, jobs.stream_session_state), (FailureBursts, jobs.stream_failure_bursts)]
+)
+def test_rows_in_random_order_across_snapshots_give_the_same_table(spark, rough_dir, tmp_path, keeper_class, job):
+    pace, keeper = Pace(batches=5), keeper_class(spark, str(tmp_path))
+    keeper.table.max_folders = 2
+    name = "radius_accounting" if keeper_class is SessionStates else "radius_authentications"
+    keeper.start(table_stream(spark, rough_dir, name, keeper.folder, pace), pace).awaitTermination()
+    assert list(tmp_path.glob("*/commits/*.snapshot.*"))
+    assert assert_matches_sql(keeper_class(spark, str(tmp_path)).read(), equivalent_sql(job), rough_dir) > 0
