@@ -23,7 +23,6 @@ SELF_LINK = "link"
 
 LIST_PAGE = "$.SearchResult.resources"
 RESPONSE_ARRAY = "$.response"
-_ARRAY_PATHS = ("$", LIST_PAGE, RESPONSE_ARRAY)
 
 
 def with_document(responses: DataFrame) -> DataFrame:
