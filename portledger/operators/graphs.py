@@ -3,7 +3,6 @@
 Each pass is written to shared storage, so plans stay short and a lost executor costs part of one pass.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +10,6 @@ from portledger.operators.joins import lookup_join
 from portledger.operators.shaping import stack
 from portledger.workspace import materialize, materialize_counting, materialize_split
 
-# A graph that has been contracted to this many edges is cheaper to finish in one task than in a dozen more passes.
-REMAINDER_EDGES = 100_000
-
 
 def follow_chains(links: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Follow `links` (`node`, `next`; one row per node) until a node has no link.
@@ -48,53 +44,35 @@ def follow_chains(links: DataFrame, max_hops: int | None = None) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected `edges` (`a`, `b`) so that connected nodes share one `component`.
 
     The label is one of the component's nodes. A node linked only to itself is left out. This is randomised
     contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or itself, with the
-    least hash. Each pass removes a constant share of the nodes on average, also on long paths, and passes go
-    on until a count shows that at most `remainder_edges` are left.
+    least hash, until no edge is left. Each pass removes a constant share of the nodes on average, also on long
+    paths. The first pass goes by the nodes themselves, which settles a star around its least node at once.
     """
-    edges, merges = materialize(_simple_edges(edges)), []
-    while True:
+    edges, merges, left = materialize(_simple_edges(edges)), [], True
+    while left:
         merge = materialize(_merge_targets(edges, attempt=len(merges)))
         merges.append(merge)
         edges, left = materialize_counting(_simple_edges(_relabel(_relabel(edges, "a", merge), "b", merge)))
-        if left <= remainder_edges:
-            break
 
-    labels = _label_remainder(edges) if left else merges.pop()
-    for merge in reversed(merges):
-        labels = _relabel(merge, "component", materialize(labels))
+    labels = merges.pop()
+    while merges:
+        labels = _relabel(merges.pop(), "component", labels)
+        labels = materialize(labels) if merges else labels
     return labels
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches):
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in batch.itertuples(index=False):
-                parents[root(a)] = root(b)
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
-
-    return edges.coalesce(1).mapInPandas(union_find, edges.toDF("node", "component").schema)
-
-
 def _simple_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merge_targets(edges: DataFrame, attempt: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(attempt), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+    ranks = {end: F.xxhash64(F.lit(attempt), end) if attempt else F.lit(0) for end in "ab"}
+    ranked = [F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 

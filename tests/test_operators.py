@@ -179,12 +179,11 @@ class TestGraphs:
         chains = graphs.follow_chains(table(spark, "node int, next int", list(links.items())), max_hops)
         assert unordered(chains.collect()) == unordered(expected)
 
-    @pytest.mark.parametrize("remainder_edges", [0, 1000])
-    def test_components_agree_with_merging_sets(self, spark, remainder_edges):
+    def test_components_agree_with_merging_sets(self, spark):
         chance = random.Random(4)
         path, star = [(n, n + 1) for n in range(40)], [(100, n) for n in range(101, 150)]
         edges = path + star + [(chance.randrange(200, 280), chance.randrange(280, 360)) for _ in range(60)] + path[:3]
-        labelled = graphs.connected_components(table(spark, "a int, b int", [*edges, (999, 999)]), remainder_edges)
+        labelled = graphs.connected_components(table(spark, "a int, b int", [*edges, (999, 999)]))
         found = defaultdict(set)
         for node, component in labelled.collect():
             found[component].add(node)
