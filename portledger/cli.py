@@ -17,9 +17,9 @@ from portledger.workspace import passing_stages
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days", "w": "weeks"}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and print or save its result."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     given = parser.parse_args(arguments)
     options = {name: getattr(given, name) for name in _options(given.job) if hasattr(given, name)}
     spark = build_session()
@@ -33,11 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(given.rows, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job. `@file` reads arguments from a file, which keeps passwords out of `ps`."""
     parser = argparse.ArgumentParser("portledger", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary, description=summary, allow_abbrev=False)
         command.set_defaults(job=job)

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portledger.session import overridden
+
+# Otherwise shuffle files stay on the executors until their plan happens to be garbage collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
 
 
@@ -74,6 +79,19 @@ def passing_stages(spark: SparkSession) -> Iterator[None]:
             system.delete(path, True)
 
 
+def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of several steps run at once, store its result, and free what it needed on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        result = _new_stage(spark)
+        with passing_stages(spark), overridden(spark, _FREE_SHUFFLES):
+            return materialize(operator(rows, *arguments, **options), result)
+
+    return run
+
+
 def _new_stage(spark: SparkSession) -> str:
     stage, open_block = new_folder(spark, "stage"), _stages.get()
     if open_block is not None:
@@ -81,6 +99,12 @@ def _new_stage(spark: SparkSession) -> str:
     return stage
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` as a full URI, which means the same to a task as to Spark."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether `location` is a file rather than a folder."""
     system, path = _locate(spark, location)
