@@ -10,7 +10,9 @@ import numpy as np
 
 from portledger.llm.fitting import sigmoid
 
-_STEPS = 60
+# The correlation that a dependency needs, step by step. While the classes are still blurred all good voters
+# seem to depend on each other, so at first only near copies count.
+_MIN_CORRELATIONS = [0.5] * 40 + [0.1] * 20
 # Before any text is seen, a voter is taken to vote on these shares of clean and of toxic texts.
 _PRIOR_RATES = np.array([0.01, 0.3])
 _PRIOR_TOXIC_SHARE = 0.1
@@ -43,8 +45,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     if known.any() and counts[~known].sum() > counts[known].sum():
         counts = np.where(known, counts, counts * counts[known].sum() / counts[~known].sum())
     toxic = np.where(known, labels, np.where(votes.any(axis=1), 0.9, 0.01))
-    for _ in range(_STEPS):
-        model = _most_likely(votes, np.stack([counts * (1 - toxic), counts * toxic]))
+    for min_correlation in _MIN_CORRELATIONS:
+        model = _most_likely(votes, np.stack([counts * (1 - toxic), counts * toxic]), min_correlation)
         toxic = np.where(known, labels, model.posterior(votes))
     return model
 
@@ -53,30 +55,30 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return votes[:, parents] * (parents != np.arange(len(parents)))
 
 
-def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _most_likely(votes: np.ndarray, weights: np.ndarray, min_correlation: float) -> LabelModel:
     """The best model if each row of votes is seen `weights[class]` times in each class."""
     sides = np.stack([1.0 - votes, votes])
     together = np.array([[[(a.T * weight) @ b for b in sides] for a in sides] for weight in weights])
-    parents = _strongest_dependencies(together)
-    voters = np.arange(len(parents))
+    totals, voted = weights.sum(axis=1), weights @ votes
+    covariance = together[:, 1, 1].sum(axis=0) - (voted.T / np.maximum(totals, 1e-12)) @ voted
+    spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-12))
+    correlations = covariance / np.outer(spread, spread)
+
+    parents = _strongest_dependencies(together, np.abs(correlations) >= min_correlation)
     given = _parent_votes(votes, parents)
     chances = np.stack([weights @ (given == vote) for vote in (0, 1)], axis=-1)
     cast = np.stack([weights @ (votes * (given == vote)) for vote in (0, 1)], axis=-1)
     rates = (cast + _PRIOR_RATES[:, None, None]) / (chances + 1)
-
-    totals, voted = weights.sum(axis=1), weights @ votes
-    covariance = together[:, 1, 1].sum(axis=0) - (voted.T / np.maximum(totals, 1e-12)) @ voted
-    spread = np.sqrt(np.maximum(covariance[voters, voters], 1e-12))
     return LabelModel(
         toxic_share=(totals[1] + _PRIOR_TOXIC_SHARE) / (totals.sum() + 1),
         parents=parents,
         rates=rates.swapaxes(0, 1),
         accuracies=(voted[1] + 0.5) / (voted.sum(axis=0) + 1),
-        correlations=covariance / np.outer(spread, spread),
+        correlations=correlations,
     )
 
 
-def _strongest_dependencies(together: np.ndarray) -> np.ndarray:
+def _strongest_dependencies(together: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     """Each voter's parent in the forest that gains most likelihood, from counts by (class, vote, vote, voter, voter).
 
     An edge must pay for its two parameters by the Bayesian information criterion.
@@ -84,7 +86,8 @@ def _strongest_dependencies(together: np.ndarray) -> np.ndarray:
     counts = together + 1e-9
     totals = counts.sum(axis=(1, 2), keepdims=True)
     independent = counts.sum(axis=1, keepdims=True) * counts.sum(axis=2, keepdims=True) / totals
-    gains = (counts * np.log(counts / independent)).sum(axis=(0, 1, 2)) - np.log(totals[..., 0, 0].sum() + 2)
+    penalty = np.log(totals[..., 0, 0].sum() + 2)
+    gains = allowed * (counts * np.log(counts / independent)).sum(axis=(0, 1, 2)) - penalty
     parents = np.arange(len(gains))
     attached = parents == 0
     while not attached.all():

@@ -19,7 +19,8 @@ from portledger.llm.corpus import labelled_sample, plain_words, sliding, using
 from portledger.llm.fitting import minimize, sigmoid
 from portledger.llm.label_model import LabelModel, fit_label_model
 from portledger.llm.voters import STANDARD_VOTERS, Voter, term_array
-from portledger.workspace import materialize, passing_stages
+from portledger.session import spread
+from portledger.workspace import passing_stages, staged
 
 # Bounds the distinct rows of votes, which the label model is fitted on, at about four million.
 MAX_VOTERS = 22
@@ -27,11 +28,17 @@ MAX_TERMS = 2000
 STEM_LETTERS = 5
 
 # Mined lexicons by the log-likelihood ratio that a term needs for them, and into how many voters each is dealt.
-_MINED_TIERS = (("firm", 12.0, 3), ("likely", 8.0, 2), ("possible", 5.0, 1))
+_MINED_TIERS = (("firm", 12.0, 3), ("likely", 8.0, 2))
 _MIN_PRECISION = 0.7
+# Among thousands of terms, chance alone gives some a ratio up to the second of these. They can only nudge a score.
+_MIN_EVIDENCE = 3.0
+_CHANCE_EVIDENCE = 8.0
 _PRIOR_BIAS = -3.0
 _PRIOR_VOTER_WEIGHT = 5.0
 _PRIOR_STRENGTH = 0.1
+_DOUBTFUL_STRENGTH = 3.0
+# Against labelled documents with the very same votes, the label model counts as this many of them.
+_MODEL_AS_LABELS = 2
 
 
 @dataclass(frozen=True)
@@ -61,30 +68,17 @@ def fit_toxicity_model(
     """
     if len(voters) + sum(parts for *_, parts in _MINED_TIERS) > MAX_VOTERS:
         raise ValueError(f"With the mined ones, there can be at most {MAX_VOTERS} voters.")
-    text = F.col("text")
     with passing_stages(docs.sparkSession):
-        examples = materialize(_examples(docs, labels, max_examples))
+        examples = _examples(docs, labels, max_examples)
         labelled = examples.where(F.col("label").isNotNull())
         panel = [*voters, *_mined_voters(_telling_terms(labelled))]
-
-        unknown = F.lit(None).cast("double").alias("label")
-        ballots = docs.select(_ballot(_terms(text), text, panel), unknown).union(
-            labelled.select(_ballot(F.col("terms"), text, panel), "label")
-        )
-        tally = ballots.groupBy("ballot", "label").count().toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
-        votes = tally["ballot"].to_numpy()[:, None] >> np.arange(len(panel)) & 1
-        label_model = fit_label_model(votes, tally["count"].to_numpy(), tally["label"].to_numpy())
-
-        posteriors = tally.select(["ballot"]).append_column("posterior", [label_model.posterior(votes)])
-        lookup = docs.sparkSession.createDataFrame(posteriors.filter(tally["label"].is_null()))
+        label_model, posteriors = _weigh_votes(docs, labelled, panel)
         weakly_labelled = (
-            examples.select("*", _ballot(F.col("terms"), text, panel))
-            .join(F.broadcast(lookup), "ballot", "left")
+            examples.select("*", _ballot(F.col("terms"), F.col("text"), panel))
+            .join(F.broadcast(posteriors), "ballot", "left")
             .withColumn("label", F.coalesce("label", "posterior"))
         )
-        prior = dict.fromkeys(_telling_terms(weakly_labelled), 0.0)
-        for voter in voters:
-            prior |= dict.fromkeys([_pattern_name(voter)] if voter.pattern else voter.terms, _PRIOR_VOTER_WEIGHT)
+        prior = _prior(_telling_terms(weakly_labelled), voters)
         return ToxicityModel(*_fit_classifier(weakly_labelled, prior, panel), panel, label_model)
 
 
@@ -93,7 +87,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only the text decides. Null and empty texts, null ids and repeated rows are all scored.
     """
-    scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
+    scored = spread(docs, "doc_id").select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -102,7 +96,8 @@ def _terms(text: Column) -> Column:
 
     def with_stems(words: Column) -> Column:
         longer = F.filter(words, lambda word: F.length(word) > STEM_LETTERS)
-        return F.array_union(words, F.transform(longer, lambda word: F.concat(F.left(word, F.lit(STEM_LETTERS)), F.lit("-"))))
+        stems = F.transform(longer, lambda word: F.concat(F.substring(word, 1, STEM_LETTERS), F.lit("-")))
+        return F.array_union(words, stems)
 
     return using(F.array_distinct(plain_words(text)), with_stems)
 
@@ -136,6 +131,7 @@ def _features(terms: Column, text: Column, names: Sequence[str], voters: Sequenc
     return F.sort_array(_among(using(found, with_patterns), names))
 
 
+@staged
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Sampled `text`, `terms` and `label`. Near copies count once, or all their words would seem to tell the label."""
     given = labels.select("doc_id", (F.col("label") > 0).cast("double").alias("label")).dropna()
@@ -158,7 +154,7 @@ def _telling_terms(examples: DataFrame) -> dict[str, float]:
         counted.agg(F.count("*").alias("examples"), F.avg("label").alias("share"))
         .where(share >= _MIN_PRECISION)
         .select("term", F.round(F.col("examples") * divergence, 6).alias("evidence"))
-        .where(F.col("evidence") >= _MINED_TIERS[-1][1])
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
         .limit(MAX_TERMS)
         .collect()
@@ -174,8 +170,38 @@ def _mined_voters(evidence: Mapping[str, float]) -> list[Voter]:
     return voters
 
 
+def _weigh_votes(docs: DataFrame, labelled: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
+    """The label model for the votes on all documents, and the `posterior` chance of toxicity for each `ballot`."""
+    text = F.col("text")
+    unknown = F.lit(None).cast("double").alias("label")
+    everyone = spread(docs, "doc_id").select(_ballot(_terms(text), text, voters), unknown)
+    ballots = everyone.union(labelled.select(_ballot(F.col("terms"), text, voters), "label"))
+    tally = ballots.groupBy("ballot", "label").count().toArrow().to_pandas().sort_values(["ballot", "label"])
+    votes = tally["ballot"].to_numpy()[:, None] >> np.arange(len(voters)) & 1
+    model = fit_label_model(votes, tally["count"].to_numpy(), tally["label"].to_numpy())
+
+    known = tally["label"].notna()
+    weights = tally["count"].where(known, _MODEL_AS_LABELS)
+    opinions = tally.assign(weight=weights, toxic=weights * tally["label"].where(known, model.posterior(votes)))
+    pooled = opinions.groupby("ballot", as_index=False).sum()
+    posteriors = pa.table({"ballot": pooled["ballot"], "posterior": pooled["toxic"] / pooled["weight"]})
+    return model, docs.sparkSession.createDataFrame(posteriors)
+
+
+def _prior(evidence: Mapping[str, float], voters: Sequence[Voter]) -> dict[str, tuple[float, float]]:
+    """The classifier's features, each with the weight that it starts from and the strength that holds it there."""
+    prior = {
+        term: (0.0, _PRIOR_STRENGTH if ratio >= _CHANCE_EVIDENCE else _DOUBTFUL_STRENGTH)
+        for term, ratio in evidence.items()
+    }
+    for voter in voters:
+        names = [_pattern_name(voter)] if voter.pattern else voter.terms
+        prior |= dict.fromkeys(names, (_PRIOR_VOTER_WEIGHT, _PRIOR_STRENGTH))
+    return prior
+
+
 def _fit_classifier(
-    examples: DataFrame, prior: Mapping[str, float], voters: Sequence[Voter]
+    examples: DataFrame, prior: Mapping[str, tuple[float, float]], voters: Sequence[Voter]
 ) -> tuple[float, dict[str, float]]:
     """Logistic regression on soft labels, under a normal prior. Examples with the same features are added up first."""
     names = list(prior)
@@ -186,13 +212,13 @@ def _fit_classifier(
     rows = pc.list_parent_indices(features).to_numpy()
     columns = pc.index_in(features.flatten(), pa.array(names, pa.string())).to_numpy()
     counts, toxic = table["examples"].to_numpy(), table["toxic"].to_numpy()
-    start = np.array([*prior.values(), _PRIOR_BIAS])
+    start, strengths = np.array([*prior.values(), (_PRIOR_BIAS, _PRIOR_STRENGTH)]).T
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
         scores = weights[-1] + np.bincount(rows, weights[columns], len(counts))
         errors, shift = counts * sigmoid(scores) - toxic, weights - start
-        loss = counts @ np.logaddexp(0, scores) - toxic @ scores + _PRIOR_STRENGTH * shift @ shift / 2
-        return loss, np.append(np.bincount(columns, errors[rows], len(names)), errors.sum()) + _PRIOR_STRENGTH * shift
+        loss = counts @ np.logaddexp(0, scores) - toxic @ scores + (strengths * shift) @ shift / 2
+        return loss, np.append(np.bincount(columns, errors[rows], len(names)), errors.sum()) + strengths * shift
 
     *weights, bias = minimize(loss_and_gradient, start).tolist()
     return bias, dict(zip(names, weights))
