@@ -6,7 +6,6 @@ Only subtrees as wide as a passage matter, and a text of n tokens has about 2n /
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 from portledger.llm.sequences import Sequences, coverage, ranges
@@ -21,14 +20,18 @@ _UNSCRAMBLE = np.uint64(pow(0x9E3779B1, -1, 2**32))
 
 
 def compact_windows(texts: Sequences, width: int, hashes: int) -> Sequences:
-    """The windows of each sequence of hashed tokens, for passages of `width` tokens and `hashes` hash functions."""
+    """The windows of each sequence of hashed tokens, for passages of `width` tokens and `hashes` hash functions.
+
+    Tokens are ranked by their lower 32 bits, so the trees stay the same if only those are kept.
+    """
+    halves = texts.values & _LOW_HALF
     tie_breaks = np.arange(len(texts.values), dtype=np.uint64) * _SCRAMBLE & _LOW_HALF
     found = []
     for function in range(hashes):
-        hashed = texts.values * np.uint64(xxh3_64_intdigest(b"", seed=function) | 1)
-        low, pivot, high = _wide_subtrees(hashed & ~_LOW_HALF | tie_breaks, texts.bounds, width)
+        multiplier = np.uint64(xxh3_64_intdigest(b"", seed=function) | 1)
+        low, pivot, high = _wide_subtrees(halves * multiplier & ~_LOW_HALF | tie_breaks, texts.bounds, width)
         windows = np.empty(len(pivot), WINDOW)
-        windows["signature"], windows["pivot"] = hashed[pivot], pivot
+        windows["signature"], windows["pivot"] = texts.values[pivot] * multiplier, pivot
         windows["first"], windows["last"] = np.maximum(low, pivot - width + 1), np.minimum(pivot, high - width)
         found.append(_merge_ties(windows, width))
 
@@ -92,11 +95,6 @@ def agreeing_passages(ours: np.ndarray, theirs: np.ndarray, min_agreeing: int) -
     return passages, passages + shifts[best[passages], 0]
 
 
-def passage_rows(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """One row of tokens per start. Half a hash is plenty to tell apart the tokens of two passages."""
-    return sliding_window_view(tokens.astype(np.uint32), width)[starts]
-
-
 def similarities(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of each row of `ours` with the same row of `theirs`."""
     result = np.ones(len(ours))

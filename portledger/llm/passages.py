@@ -6,6 +6,8 @@
    makes a million pairs, not their square.
 3. Within a pair, an interval join of all their windows finds the passages that agree in enough hashes, and
    their exact similarity decides.
+4. A first holder with only part of a passage can stand between two whole copies of it. So the suspect passages
+   that remain unmatched are also compared with each other, by a hash of all their words.
 """
 
 from collections.abc import Iterator
@@ -14,10 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.llm.compact_windows import agreeing_passages, compact_windows, passage_rows, similarities
+from portledger.llm.compact_windows import agreeing_passages, compact_windows, similarities
 from portledger.llm.frequencies import with_commonness
 from portledger.llm.sequences import Sequences, coverage, portions, ranges, shingle_hashes, word_hashes
 from portledger.llm.spans import merged, spaced_words, without_spans
@@ -59,7 +62,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
     Columns: `doc_id`, `source_doc_id`, the half-open range of words from `start` to `stop`, and the least
     `similarity` among its passages. Overlapping matches with one source are merged and trimmed to the words in
-    common at their ends; a stretch has at least `min_words`. Repeats within one document don't count.
+    common at their ends. A stretch has at least `min_words` and lies within no other. Repeats within one
+    document don't count.
 
     Words lie between ASCII white space, and A to Z are lower-cased. Null and short texts have no passages. Rows
     without a `doc_id` are left out, of rows that share one the greatest text counts, and other columns are ignored.
@@ -68,19 +72,24 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     pairs = materialize(_with_first_holders(pieces))
     tokens = pieces.select("piece", "tokens")
     sources = tokens.toDF("source", "source_tokens")
-    matches = lookup_join(pairs, sources, "source", "inner").join(tokens.hint("shuffle_hash"), "piece")
-    return _stretches(matches.mapInArrow(lambda batches: _verify(batches, search), _MATCH), search.min_words)
+    paired = lookup_join(pairs, sources, "source", "inner").join(tokens.hint("shuffle_hash"), "piece")
+    found = materialize(_stretches(paired.mapInArrow(lambda rows: _verify(rows, search), _MATCH), search.min_words))
+    complete = _stretches(found.unionByName(_hidden_copies(tokens, found, search)), search.min_words)
+    return _outermost(complete, "doc_id")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """`docs` with the words of `passages`, and the white space after them, cut out of `text`. Nothing else changes."""
-    spans = passages.groupBy("doc_id").agg(merged(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
+    joined = docs.select("doc_id", F.struct("*").alias("row")).join(_spans_by_document(passages), "doc_id", "left")
     rest = F.array_join(without_spans(spaced_words("row.text"), F.col("spans")), "")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(rest)
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _spans_by_document(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("doc_id").agg(merged(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+
+
 def _suspect_pieces(docs: DataFrame, search: PassageSearch) -> DataFrame:
     def analyse(texts: pa.Array) -> tuple[Sequences, tuple[Sequences, Sequences]]:
         tokens = shingle_hashes(word_hashes(pc.ascii_lower(texts)), search.shingle_words)
@@ -98,7 +107,8 @@ def _suspect_pieces(docs: DataFrame, search: PassageSearch) -> DataFrame:
         return pa.table(
             {
                 "piece": pa.StructArray.from_arrays([ids[owners], starts - tokens.bounds[owners]], ["doc_id", "start"]),
-                "tokens": pieces.pack(),
+                # Half a hash is plenty to tell apart the tokens of two passages.
+                "tokens": Sequences(pieces.values.astype(np.uint32), pieces.bounds).pack(),
                 "signatures": signatures.as_lists(np.int64),
             }
         )
@@ -131,7 +141,7 @@ def _with_first_holders(pieces: DataFrame) -> DataFrame:
 
 def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
     for pairs in (batch[rows] for batch in batches for rows in portions(batch["source_tokens"], _PORTION_BYTES)):
-        ours, theirs = (Sequences.unpack(pairs[side], np.uint64) for side in ("tokens", "source_tokens"))
+        ours, theirs = (Sequences.unpack(pairs[side], np.uint32) for side in ("tokens", "source_tokens"))
         our_windows, their_windows = (compact_windows(side, search.width, search.hashes) for side in (ours, theirs))
         matches = []
         for n, (piece, source) in enumerate(zip(pairs["piece"].to_pylist(), pairs["source"].to_pylist())):
@@ -151,7 +161,8 @@ def _matching_runs(
     """The words, and the least similarity, of each run of consecutive candidates that reach the threshold."""
     if not len(starts):
         return
-    passages, partners = passage_rows(ours, starts, search.width), passage_rows(theirs, their_starts, search.width)
+    passages = sliding_window_view(ours, search.width)[starts]
+    partners = sliding_window_view(theirs, search.width)[their_starts]
     similarity = similarities(passages, partners)
     matching = np.flatnonzero(similarity >= search.threshold)
     for run in np.split(matching, np.flatnonzero(np.diff(starts[matching]) > 1) + 1) if len(matching) else ():
@@ -161,11 +172,48 @@ def _matching_runs(
         yield starts[first] + lead, starts[last] + search.min_words - trail, similarity[run].min()
 
 
-def _stretches(matches: DataFrame, min_words: int) -> DataFrame:
-    in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", "stop")
+def _hidden_copies(pieces: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """Matches between equal passages of `pieces` that lie in nothing `found` so far."""
+
+    def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[rows] for batch in batches for rows in portions(batch["tokens"], _PORTION_BYTES)):
+            hashes = shingle_hashes(Sequences.unpack(rows["tokens"], np.uint32), search.width)
+            ids, origins = (rows["piece"].field(name).to_numpy() for name in ("doc_id", "start"))
+            matched, piece = rows["spans"].flatten(), pc.list_parent_indices(rows["spans"]).to_numpy()
+            starts, stops = (matched.field(edge).to_numpy() - origins[piece] for edge in ("start", "stop"))
+            first, after = (
+                hashes.bounds[piece] + np.clip(place, 0, hashes.lengths[piece])
+                for place in (starts, stops - search.min_words + 1)
+            )
+            columns = [ids[hashes.owners], ranges(origins, hashes.lengths), hashes.values.view(np.int64)]
+            passages = pa.record_batch(columns, ["doc_id", "start", "hash"])
+            yield passages.filter(coverage(first, after, len(hashes.values)) == 0)
+
+    spans = _spans_by_document(found).hint("shuffle_hash")
+    marked = pieces.withColumn("doc_id", F.col("piece.doc_id")).join(spans, "doc_id", "left")
+    passages = materialize(marked.mapInArrow(unmatched, "doc_id bigint, start bigint, hash bigint"))
+    holders = passages.groupBy("hash").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
+    repeated = materialize(holders.where(F.col("source_doc_id") < F.col("last")))
+    return (
+        lookup_join(passages, repeated, "hash", "inner")
+        .where(F.col("source_doc_id") < F.col("doc_id"))
+        .withColumns({"stop": F.col("start") + search.min_words, "similarity": F.lit(1.0)})
+        .drop("hash", "last")
+    )
+
+
+def _outermost(matches: DataFrame, *keys: str) -> DataFrame:
+    """The matches that lie within no other of the same `keys`. Of equal ones, the most similar and earliest stays."""
+    in_order = Window.partitionBy(*keys).orderBy("start", F.desc("stop"), F.desc("similarity"), "source_doc_id")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return matches.withColumn("reached", reached).where(F.col("stop") > F.coalesce("reached", F.lit(0))).drop("reached")
+
+
+def _stretches(matches: DataFrame, min_words: int) -> DataFrame:
+    in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("start")
     return (
-        matches.withColumn("after_gap", F.col("start") > reached)
+        _outermost(matches, "doc_id", "source_doc_id")
+        .withColumn("after_gap", F.col("start") > F.lag("stop").over(in_order))
         .withColumn("stretch", F.count_if("after_gap").over(in_order))
         .groupBy("doc_id", "source_doc_id", "stretch")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("similarity").alias("similarity"))
