@@ -96,25 +96,22 @@ def _extract(page: Outline, shares: Mapping[int, float], recurrence: Recurrence)
         needed = recurrence.min_share_in_article if element in article else recurrence.min_share
         return shares.get(element.digest, -1) >= needed
 
+    template = _subtrees(page, is_template)
+    chars = _chars_within(page, [block for block in blocks if block.element not in template])
+    # What recurs but holds most of the remaining text is an article that the host has published again.
+    protected = article | _subtrees(page, lambda element: element.digest in shares and 2 * chars[element] > chars[None])
+
     def is_box(element: Element) -> bool:
-        return element.digest in shares and element.tag not in PROSE_TAGS and element not in article
+        return element.digest in shares and element.tag not in PROSE_TAGS and element not in protected
 
-    template, boxes = _subtrees(page, is_template), _subtrees(page, is_box)
-    blocks = [block for block in blocks if block.element not in template]
-    # Boxes that hold most of what is left are no template, but an article that the host has published again.
-    if sum(len(block.text) * (1 if block.element in boxes else -1) for block in blocks) < 0:
-        template |= boxes
+    template |= _subtrees(page, is_box)
     text = "\n".join(block.text for block in blocks if block.element not in template)
     return text, sum(block.element in template for block in page.blocks)
 
 
 def _marked_content(page: Outline) -> tuple[list[Block], set[Element]]:
     """The blocks that the markup allows to be main text, and the elements of the article, if one is marked."""
-    chars = Counter()
-    for block in page.blocks:
-        chars[block.element] += len(block.text)
-    for element in reversed(page.elements):
-        chars[element.parent] += chars[element]
+    chars = _chars_within(page, page.blocks)
     titled = _with_ancestors(page, lambda element: element.tag == "h1")
     in_landmark = _subtrees(page, lambda element: element.landmark is not None)
 
@@ -138,6 +135,17 @@ def _marked_content(page: Outline) -> tuple[list[Block], set[Element]]:
     return [block for block in blocks if not block.is_link], article
 
 
+def _chars_within(page: Outline, blocks: list[Block]) -> Counter:
+    """The length of the `blocks` inside each element, and under `None` that of all."""
+    chars = Counter()
+    for block in blocks:
+        chars[block.element] += len(block.text)
+    for element in reversed(page.elements):
+        if element in chars:
+            chars[element.parent] += chars[element]
+    return chars
+
+
 def _subtrees(page: Outline, is_root: Callable[[Element], bool]) -> set[Element]:
     found = set()
     for element in page.elements:
