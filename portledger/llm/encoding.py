@@ -1,71 +1,128 @@
 """Batches of text to token ids, with a tokenizer of the `tokenizers` library."""
 
+import os
+from string import ascii_letters
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from portledger.llm.sequences import Sequences, portions
+from portledger.llm.sequences import Sequences, portions, prefix_sums
 
-_CALL_BYTES = 2**16
+_REMEMBERED_BYTES = 64 * 2**20
+_WORDS_PER_RUN = 64
+_CALL_BYTES = 2**14
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACES, _STOPS, _LETTERS = (np.isin(np.arange(256), list(chars.encode())) for chars in (" \n", ".,", ascii_letters))
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer from its JSON text, set to neither truncate nor pad."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> Sequences:
-    """The ids of each text, without special tokens. A null text is an empty one.
+class Encoder:
+    """Gives the same ids as the tokenizer with this JSON `definition`, without special tokens or truncation.
 
-    A byte-level tokenizer never merges across the space before a word, so each distinct word of the batch is
-    encoded once, which is several times faster. Any other tokenizer gets the whole texts.
+    A byte-level tokenizer never merges a word with the space or stop after it. So each distinct word is encoded
+    once and remembered, which is many times faster. Any other tokenizer gets the whole texts.
     """
-    texts = texts.fill_null("").cast(pa.large_string())
-    words, firsts = _cut_before_words(texts) if _encodes_words_alone(tokenizer) else (texts, np.arange(len(texts) + 1))
-    distinct = words.dictionary_encode()
-    calls = (distinct.dictionary[rows] for rows in portions(distinct.dictionary, _CALL_BYTES))
-    ids = pa.concat_arrays([_ids(tokenizer, strings) for strings in calls]).take(distinct.indices)
-    return Sequences(ids.values.to_numpy(), ids.offsets.to_numpy()[firsts])
 
-
-def _ids(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
-    encodings = tokenizer.encode_batch_fast(strings.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
-    return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+    def __init__(self, definition: str):
+        # A task has one core, and the library's threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
+        self.greatest_id = max(vocabulary.values())
+        self._by_word = _encodes_words_alone(self._tokenizer) and vocabulary.keys() >= set(ByteLevel.alphabet())
+        self._token_bytes = np.zeros(self.greatest_id + 1, np.int32)
+        for token, token_id in vocabulary.items():
+            self._token_bytes[token_id] = len(token.encode() if token_id in added else token)
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Sequences:
+        """The ids of each text. A null text is an empty one."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        if not self._by_word:
+            return self._encode_whole(texts)
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        raw = _bytes_of(texts)
+        cuts = _word_bounds(raw)
+        words = _strings(raw.values, cuts).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return Sequences(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, raw.bounds)])
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, encoding only those that are not remembered."""
+        asked_as = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null().to_numpy()] = np.flatnonzero(asked_as.is_valid())
+        is_new = places < 0
+        places[is_new] = len(self._words) + np.arange(is_new.sum())
+        new = words.filter(is_new)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_together(new).as_lists(np.uint32)])
+        return self._ids.take(places)
+
+    def _encode_together(self, words: pa.Array) -> Sequences:
+        """Encode runs of words as one text each, which is cheaper, and part their tokens again by counting bytes."""
+        raw = _bytes_of(words)
+        joined = np.append(_is_word_bound(raw.values, raw.bounds[:-1]), False)
+        joined[::_WORDS_PER_RUN] = False
+        ids = self._encode_whole(_strings(raw.values, raw.bounds[~joined])).values
+        return Sequences(ids, np.searchsorted(prefix_sums(self._token_bytes[ids]), raw.bounds))
+
+    def _encode_whole(self, texts: pa.Array) -> Sequences:
+        calls = (texts[rows].to_pylist() for rows in portions(texts, _CALL_BYTES))
+        ids = [
+            np.array(encoding.ids, np.uint32)
+            for call in calls
+            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
+        ]
+        return Sequences.of_lengths(np.concatenate([np.empty(0, np.uint32), *ids]), np.array([*map(len, ids)], int))
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
     )
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each lone space, without copying them, and the number of each text's first piece."""
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    spaces = bounds[0] + np.flatnonzero(data[bounds[0] : bounds[-1]] == ord(" "))
-    is_cut = np.zeros(bounds[-1] - bounds[0] + 1, bool)
-    is_cut[spaces[~_ends_in_space(data, spaces)] - bounds[0]] = True
-    is_cut[bounds - bounds[0]] = True
-    cuts = bounds[0] + np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pieces, np.searchsorted(cuts, bounds)
-
-
-def _ends_in_space(data: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Whether the character before each position may be white space, going by its first byte."""
-    starts = np.maximum(stops - 1, 0)
-    for _ in range(3):
-        starts -= (data[starts] & 0xC0 == 0x80) & (starts > 0)
-    return _MAY_BEGIN_SPACE[data[starts]]
+def _bytes_of(strings: pa.Array) -> Sequences:
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets or bytes(8), np.int64)[strings.offset :][: len(strings) + 1]
+    return Sequences(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
+def _word_bounds(texts: Sequences) -> np.ndarray:
+    candidates = np.flatnonzero((_SPACES | _STOPS)[texts.values])
+    is_cut = np.zeros(len(texts.values) + 1, bool)
+    is_cut[candidates] = _is_word_bound(texts.values, candidates)
+    is_cut[texts.bounds] = True
+    return np.flatnonzero(is_cut)
+
+
+def _is_word_bound(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Whether each position has a space after what is surely no white space, or a stop after a letter."""
+    before = np.maximum(positions - 1, 0)
+    inside = np.arange(len(before))
+    while len(inside := inside[(data[before[inside]] & 0xC0 == 0x80) & (before[inside] > 0)]):
+        before[inside] -= 1
+    here, previous = data[positions], data[before]
+    return _SPACES[here] & ~_MAY_BEGIN_SPACE[previous] | _STOPS[here] & _LETTERS[previous]

@@ -24,19 +24,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portledger.llm.encoding import encode, load_tokenizer
+from portledger.llm.encoding import Encoder
 from portledger.llm.sequences import Sequences, portions
 from portledger.operators.ordered import ordered_groups
 from portledger.workspace import list_folder, materialize, passing_stages, qualified
 
 _NULL_ID = np.iinfo(np.int64).min
-_PORTION_BYTES = 12 * 2**20
+_PORTION_BYTES = 4 * 2**20
 _ROW_BYTES = 32
 _PART = "part bigint, name string, dtype string, documents bigint, tokens bigint"
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, part_bytes: int = 32 * 2**20
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, part_bytes: int = 64 * 2**20
 ) -> None:
     """Encode `docs` into a new `folder` in ascending order of `doc_id`, each followed by `end_id`.
 
@@ -51,12 +51,12 @@ def write_token_files(
         raise ValueError("The end id must fit an unsigned 32-bit integer.")
     location = qualified(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    dtype = "<u2" if max(end_id, *load_tokenizer(definition.value).get_vocab().values()) < 2**16 else "<u4"
+    dtype = "<u2" if max(end_id, Encoder(definition.value).greatest_id) < 2**16 else "<u4"
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([_write_part(batches, location, definition.value, end_id, dtype)])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     count = max(math.ceil(size / part_bytes), spark.sparkContext.defaultParallelism)
     order = ["doc_id", F.xxhash64("text")]
@@ -105,7 +105,7 @@ def open_part(folder: str, name: str, dtype: str) -> tuple[np.ndarray, Sequences
 
 
 def _write_part(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int, dtype: str) -> dict:
-    number, tokenizer = TaskContext.get().partitionId(), load_tokenizer(definition)
+    number, encoder = TaskContext.get().partitionId(), Encoder(definition)
     part = {"part": number, "name": f"part-{number:07d}", "dtype": dtype, "documents": 0, "tokens": 0}
     with (
         _published(folder, f"{part['name']}.tokens") as token_file,
@@ -114,7 +114,7 @@ def _write_part(batches: Iterator[pa.RecordBatch], folder: str, definition: str,
     ):
         offset_file.write(np.zeros(1, "<u8"))
         for docs in (batch[rows] for batch in batches for rows in portions(batch["text"], _PORTION_BYTES)):
-            encoded = encode(tokenizer, docs["text"])
+            encoded = encoder.encode(docs["text"])
             tokens = np.insert(encoded.values.astype(dtype), encoded.bounds[1:], end_id)
             token_file.write(tokens)
             offset_file.write((part["tokens"] + np.cumsum(encoded.lengths + 1)).astype("<u8"))
