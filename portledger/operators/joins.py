@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from portledger.operators.ordered import ordered_groups
 from portledger.operators.shaping import stack
 from portledger.session import fits_broadcast, parallelism
+from portledger.workspace import materialize
 
 SALTS_PER_TASK = 4
 
@@ -58,12 +59,13 @@ def as_of_join(
     event_time: str,
     event_id: str,
     tolerance: timedelta | None = None,
+    forward: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its key's latest event at or before the row's time, or nulls.
 
-    `rows` must be distinct; events may repeat. Among events of one instant the highest integer `event_id`
-    wins. Both sides are merged into one timeline per key and events are carried forward, so the cost is a sort
-    and never a row-by-event product.
+    Among events of one instant the highest integer `event_id` wins. With `forward`, it is the earliest event
+    strictly after the row's time, and the lowest id. `rows` must be distinct; events may repeat. Both sides are
+    read once into one timeline per key, so the cost is a sort and never a row-by-event product.
     """
     row_columns = [name for name in rows.columns if name != on]
     event_columns = [name for name in events.columns if name != on]
@@ -81,10 +83,11 @@ def as_of_join(
         F.col(event_id).alias("_tie"),
         F.struct(*event_columns).alias("_event"),
     )
-    timelines = ordered_groups(stack([asking, answering]), [on], ["_time", "_asks", "_tie"])
-    answered = timelines.thinned().previous("_match", F.col("_event")).result()
+    merged = materialize(stack([asking, answering.distinct()]))
+    timelines = ordered_groups(merged, [on], ["_time", "_asks", "_tie"], descending=forward)
+    answered = timelines.previous("_match", F.col("_event")).result()
     match = F.col("_match")
     if tolerance is not None:
-        match = F.when(match[event_time] >= F.col("_time") - tolerance, match)
+        match = F.when(match[event_time].between(F.col("_time") - tolerance, F.col("_time") + tolerance), match)
     flat = answered.where("_asks").withColumn("_match", match).select(on, "_row.*", "_match.*")
     return flat.select(*rows.columns, *event_columns)

@@ -10,8 +10,9 @@ The sample decides only how the work is divided. Any choice of cuts gives the sa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -25,7 +26,6 @@ MIN_SLICE_ROWS = 100
 SAMPLES_PER_SLICE = 20
 
 _SLICE = "_slice"
-_CARRY = "_carry"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -35,7 +35,7 @@ def ordered_groups(
     """Prepare `rows` for calculations along `order` within each value of `keys`. No keys means one group.
 
     This samples `rows` at once, and counts them unless given their `row_count`, so materialize an input that
-    is costly to compute.
+    is costly to compute. No cut divides rows that are equal in `order`, so drop or count copies first.
     """
     keys, order = tuple(keys), tuple(order)
     group = F.xxhash64(*keys) if keys else F.lit(0)
@@ -49,7 +49,7 @@ def ordered_groups(
     is_cut = group.isin(sorted({cut.group for cut in cuts}))
     place = _count_below(points, len(cuts), F.struct(*keys, *order))
     sliced = rows.withColumn(_SLICE, F.when(is_cut, place).otherwise(0))
-    return OrderedGroups(sliced, keys, order, descending, is_cut, has_many_copies=len(set(marks)) < len(marks))
+    return OrderedGroups(sliced, keys, order, descending, is_cut)
 
 
 @dataclass(frozen=True)
@@ -62,21 +62,17 @@ class OrderedGroups:
     descending: bool
     # Whether a row's group is sliced; `None` if no group is.
     is_cut: Column | None = None
-    # Whether the rows of one point alone would fill a slice. No cut can divide those.
-    has_many_copies: bool = False
-
-    def thinned(self) -> OrderedGroups:
-        """For calculations to which repeats make no difference: drop them if there are enough to overload a task."""
-        return replace(self, rows=self.rows.distinct()) if self.has_many_copies else self
 
     def running_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of the integer `value` over this row and the earlier ones of its group."""
-        value = F.coalesce(value, F.lit(0))
-        total = F.sum(value).over(self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        if self.is_cut is None:
-            return replace(self, rows=self.rows.withColumn(name, total))
-        carried = self._with_carry(F.sum(value), F.sum(_CARRY))
-        return replace(self, rows=carried.withColumn(name, total + F.coalesce(_CARRY, F.lit(0))).drop(_CARRY))
+        return self.running_sums(**{name: value})
+
+    def running_sums(self, **values: Column) -> OrderedGroups:
+        """Add several running sums in one pass."""
+        sums = {name: F.sum(F.coalesce(value, F.lit(0))) for name, value in values.items()}
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = {name: total.over(so_far) for name, total in sums.items()}
+        return self._completed(totals, sums, F.sum, lambda total, carry: total + F.coalesce(carry, F.lit(0)))
 
     def number(self, name: str) -> OrderedGroups:
         """Add the row's place in its group, from 1."""
@@ -84,13 +80,11 @@ class OrderedGroups:
 
     def previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the last non-null `value` among the earlier rows of the group."""
-        last = F.last(value, ignorenulls=True).over(self._window().rowsBetween(Window.unboundedPreceding, -1))
-        if self.is_cut is None:
-            return replace(self, rows=self.rows.withColumn(name, last))
+        last = partial(F.last, ignorenulls=True)
+        in_slice = last(value).over(self._window().rowsBetween(Window.unboundedPreceding, -1))
         at_end = F.min_by if self.descending else F.max_by
         closing_value = at_end(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        carried = self._with_carry(closing_value, F.last(_CARRY, ignorenulls=True))
-        return replace(self, rows=carried.withColumn(name, F.coalesce(last, _CARRY)).drop(_CARRY))
+        return self._completed({name: in_slice}, {name: closing_value}, last, F.coalesce)
 
     def result(self) -> DataFrame:
         """The rows with the added columns."""
@@ -105,20 +99,30 @@ class OrderedGroups:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._parts()).orderBy(*map(self._direction, self.order))
 
-    def _with_carry(self, within_slice: Column, across_slices: Column) -> DataFrame:
+    def _completed(
+        self,
+        in_slice: Mapping[str, Column],
+        summaries: Mapping[str, Column],
+        across_slices: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> OrderedGroups:
+        """Add the `in_slice` columns, each combined with what the `summaries` of the earlier slices carry over."""
+        if self.is_cut is None:
+            return replace(self, rows=self.rows.withColumns(in_slice))
         parts = self._parts()
-        earlier = Window.partitionBy(*self.keys).orderBy(self._direction(_SLICE))
+        by_slice = Window.partitionBy(*self.keys).orderBy(self._direction(_SLICE))
+        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.struct(*[across_slices(F.col(name)).over(earlier).alias(name) for name in summaries])
         carries = (
             self.rows.where(self.is_cut)
             .groupBy(*parts)
-            .agg(within_slice.alias(_CARRY))
-            .select(
-                F.struct(*parts).alias("_part"),
-                across_slices.over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias(_CARRY),
-            )
+            .agg(*[summary.alias(name) for name, summary in summaries.items()])
+            .select(F.struct(*parts).alias("_part"), carry.alias("_carry"))
         )
         # At most two rows per cut, and the cuts follow the number of tasks, not the size of the data.
-        return self.rows.join(F.broadcast(carries), F.struct(*parts) == F.col("_part"), "left").drop("_part")
+        joined = self.rows.join(F.broadcast(carries), F.struct(*parts) == F.col("_part"), "left")
+        combined = {name: combine(value, F.col("_carry")[name]) for name, value in in_slice.items()}
+        return replace(self, rows=joined.withColumns(combined).drop("_part", "_carry"))
 
 
 def _even_points(rows: DataFrame, total: int, group: Column, columns: Sequence[str]) -> list[Row]:

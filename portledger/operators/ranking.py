@@ -77,11 +77,20 @@ def page(
 def _deep_page(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool, offset: int, end: int
 ) -> DataFrame:
-    copies = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-    counted = ordered_groups(copies, keys, order, descending).running_sum("_through", F.col("_copies")).result()
+    """Count along the order columns alone, and then fetch only the rows at the points that reach into the page."""
+    point = F.struct(*keys, *order).alias("_point")
+    sizes = materialize(rows.groupBy(*keys, *order).agg(F.count("*").alias("_rows")))
+    counted = ordered_groups(sizes, keys, order, descending).running_sum("_through", F.col("_rows")).result()
+    before = (F.col("_through") - F.col("_rows")).alias("_before")
+    wanted = materialize(counted.where((F.col("_through") > offset) & (before < end)).select(point, before))
+
+    fetched = lookup_join(rows.select("*", point), wanted, "_point", "inner")
+    copies = fetched.groupBy(*fetched.columns).agg(F.count("*").alias("_copies"))
+    tied = Window.partitionBy("_point").orderBy(*rows.columns)
+    placed = copies.withColumn("_through", F.col("_before") + F.sum("_copies").over(tied))
     first = F.greatest(F.col("_through") - F.col("_copies") + 1, F.lit(offset + 1))
     last = F.least("_through", F.lit(end))
-    return counted.where(first <= last).select(*rows.columns, F.explode(F.sequence(first, last)).alias("position"))
+    return placed.where(first <= last).select(*rows.columns, F.explode(F.sequence(first, last)).alias("position"))
 
 
 def top_with_ties(rows: DataFrame, by: str, count: int | None = None, percent: float | None = None) -> DataFrame:

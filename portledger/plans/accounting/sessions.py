@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from portledger.functions.periods import older_than, within
 from portledger.functions.times import age_seconds, duration_text, time_text
 from portledger.operators.aggregates import maxima
+from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import page, top_with_ties
 from portledger.operators.time_ranges import in_last
 from portledger.plans.accounting.codes import (
@@ -89,11 +90,12 @@ def _newest(facts: DataFrame, limit: int) -> DataFrame:
     return facts.orderBy(F.desc("first_time"), F.asc_nulls_last("acct_session_id")).limit(limit)
 
 
-def sessions(accounting: DataFrame, as_of: datetime) -> DataFrame:
-    """Every session, oldest first, as started `▷`, interim `⧖`, stopped `□` or silent for over a day `!`."""
+def sessions(accounting: DataFrame, as_of: datetime, longest_first: bool = False) -> DataFrame:
+    """Every session, oldest or longest first, as started `▷`, interim `⧖`, stopped `□` or silent for over a day `!`."""
+    leading = [F.desc("time")] if longest_first else []
     return (
         _labelled_sessions(accounting, as_of)
-        .orderBy("first_time", F.asc_nulls_last("acct_session_id"))
+        .orderBy(*leading, "first_time", F.asc_nulls_last("acct_session_id"))
         .select("acct_session_id", "state", "started", "updated", "code", "num", "time", *_DETAILS)
     )
 
@@ -133,6 +135,10 @@ def session_states(
     accounting: DataFrame, as_of: datetime, lookback_days: Sequence[int] = (4,), expire_after: timedelta = EXPIRE_AFTER
 ) -> DataFrame:
     """Sessions as seen through each look-back, from one scan. Only a look-back beyond `expire_after` shows `⛝`."""
+    return _states(accounting, as_of, lookback_days, expire_after).drop("stop_time")
+
+
+def _states(accounting: DataFrame, as_of: datetime, lookback_days: Sequence[int], expire_after: timedelta) -> DataFrame:
     seen_by = [F.when(within("timestamp", timedelta(days), as_of), days) for days in sorted(set(lookback_days))]
     recent = (
         in_last(accounting, timedelta(max(lookback_days)), as_of)
@@ -156,15 +162,16 @@ def session_states(
         "code_max",
         "session_time",
         "mac",
+        "stop_time",
     )
 
 
 def live_sessions(accounting: DataFrame, as_of: datetime, lookback_days: int = 4) -> DataFrame:
-    """The active rows of `session_states`, longest silent first: the next to turn into ghosts."""
+    """The active rows of `session_states` that have no Stop, longest silent first: the next to turn into ghosts."""
     return (
-        session_states(accounting, as_of, [lookback_days], timedelta(lookback_days))
-        .where("active")
-        .drop("lookback_days", "active")
+        _states(accounting, as_of, [lookback_days], timedelta(lookback_days))
+        .where(F.col("active") & F.col("stop_time").isNull())
+        .drop("lookback_days", "active", "stop_time")
         .fillna({"session_time": 0})
         .orderBy("updated", F.asc_nulls_last("mac"), F.asc_nulls_last("acct_session_id"))
     )
@@ -182,11 +189,15 @@ def session_status(
 
 
 def open_sessions(accounting: DataFrame, as_of: datetime) -> DataFrame:
-    """Sessions that hold a license: started, never stopped, and heard from before they expired."""
-    is_open = F.col("start_time").isNotNull() & F.col("stop_time").isNull() & within("last_time", EXPIRE_AFTER, as_of)
+    """Sessions that hold a license: started, never stopped, and heard from before they expired.
+
+    The last days alone name the candidates. Only those are traced through the whole log, for old Starts and Stops.
+    """
+    messages, unstopped = session_messages(accounting), F.col("stop_time").isNull()
+    candidates = session_facts(in_last(messages, EXPIRE_AFTER, as_of)).where(unstopped).select("acct_session_id")
     return (
-        session_facts(session_messages(accounting))
-        .where(is_open)
+        session_facts(lookup_join(messages, candidates, "acct_session_id", "left_semi"))
+        .where(F.col("start_time").isNotNull() & unstopped)
         .select(
             "acct_session_id",
             F.col("first_time").alias("started"),

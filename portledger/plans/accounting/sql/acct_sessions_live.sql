@@ -4,6 +4,7 @@ WITH facts AS (
     FROM radius_accounting
     WHERE syslog_message_code < 3003 AND timestamp > TIMESTAMP '2024-01-30 23:59:59' - INTERVAL 4 DAY
     GROUP BY ALL
+    HAVING NOT bool_or(syslog_message_code = 3001)
 )
 SELECT acct_session_id, logs,
        CASE WHEN last_time < TIMESTAMP '2024-01-30 23:59:59' - INTERVAL 1 DAY THEN '∅'
@@ -11,4 +12,4 @@ SELECT acct_session_id, logs,
        strftime(first_time, '%Y-%m-%d %H:%M:%S') AS started, strftime(last_time, '%Y-%m-%d %H:%M:%S') AS updated,
        code_max, coalesce(seconds, 0) AS session_time, mac
 FROM facts
-WHERE code_max <> 3001 AND state IS NOT NULL
+WHERE state IS NOT NULL

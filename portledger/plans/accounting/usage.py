@@ -16,6 +16,8 @@ from portledger.workspace import materialize
 
 # Octet counters have 32 bits and then start again from zero.
 COUNTER_RANGE = 2**32
+COUNTERS = ("acct_input_octets", "acct_output_octets")
+READING_ORDER = ("acct_session_time", "timestamp", "id")
 
 
 def license_peaks(accounting: DataFrame, as_of: datetime) -> DataFrame:
@@ -72,18 +74,22 @@ def _fold_changes(spans: DataFrame, grain: str) -> DataFrame:
     )
 
 
+def counter_step(reading: Column, before: Column) -> Column:
+    """How far an octet counter has run since its reading `before`, or since zero. One that fell has wrapped."""
+    step = reading - F.coalesce(before, F.lit(0))
+    return F.when(step < 0, step + COUNTER_RANGE).otherwise(step)
+
+
 def traffic_per_user_day(accounting: DataFrame) -> DataFrame:
     """Octets per user and day, from the steps between a session's successive counter readings."""
-    order = ["acct_session_time", "timestamp", "id"]
-    counters = ["acct_input_octets", "acct_output_octets"]
-    readings = accounting.select("acct_session_id", *order, *counters, "username")
-    for needed in ("acct_session_id", "acct_session_time", *counters):
+    readings = accounting.select("acct_session_id", *READING_ORDER, *COUNTERS, "username")
+    for needed in ("acct_session_id", "acct_session_time", *COUNTERS):
         readings = readings.where(F.col(needed).isNotNull())
-    steps = ordered_groups(readings, ["acct_session_id"], order).thinned().previous("before", F.struct(*counters))
+    sessions = ordered_groups(materialize(readings.distinct()), ["acct_session_id"], READING_ORDER)
+    steps = sessions.previous("before", F.struct(*COUNTERS))
 
     def traffic(counter: str) -> Column:
-        step = F.col(counter) - F.coalesce(F.col("before")[counter], F.lit(0))
-        return F.sum(F.when(step < 0, step + COUNTER_RANGE).otherwise(step))
+        return F.sum(counter_step(F.col(counter), F.col("before")[counter]))
 
     return (
         steps.result()
@@ -101,14 +107,12 @@ def address_history(accounting: DataFrame) -> DataFrame:
     sightings = accounting.where(F.col("acct_session_id").isNotNull() & F.col("framed_ip_address").isNotNull()).select(
         "acct_session_id", "timestamp", "id", F.col("framed_ip_address").alias("ip"), "calling_station_id"
     )
-    opens_stretch = ~F.col("ip").eqNullSafe(F.col("before.ip"))
+    opens_stretch = ~F.col("ip").eqNullSafe(F.col("ip_before"))
     numbered = (
-        ordered_groups(sightings, ["acct_session_id"], ["timestamp", "id"])
-        .thinned()
-        .previous("before", F.struct("id", "ip"))
+        ordered_groups(materialize(sightings.distinct()), ["acct_session_id"], ["timestamp", "id"])
+        .previous("ip_before", F.col("ip"))
         .running_sum("own_stretch", opens_stretch.cast("int"))
         .result()
-        .where(~F.col("id").eqNullSafe(F.col("before.id")))
     )
     # The row that opens a stretch also visits the one before, to tell it when it was replaced.
     own = F.col("own_stretch").cast("int")
@@ -145,4 +149,4 @@ def admissions(
         "authorization_profiles",
         "security_group",
     )
-    return as_of_join(materialize(first_starts), passes, "mac", "started", "auth_time", "auth_id", tolerance)
+    return as_of_join(first_starts, passes, "mac", "started", "auth_time", "auth_id", tolerance)

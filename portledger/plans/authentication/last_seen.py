@@ -13,6 +13,7 @@ from portledger.functions import mac
 from portledger.functions.periods import older_than
 from portledger.functions.times import age_days, time_text, truncate
 from portledger.operators.aggregates import maxima
+from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import latest_per_key
 from portledger.operators.shaping import sort_keys
 from portledger.plans.authentication.outcomes import PASS
@@ -73,7 +74,10 @@ def idle_endpoints(authentications: DataFrame, as_of: datetime, idle: timedelta
         "location",
         "endpoint_profile",
     )
-    return latest_per_key(attempts, ["mac"], ["timestamp", "id"]).where(older_than("timestamp", idle, as_of))
+    last_times = attempts.groupBy("mac").agg(F.max("timestamp").alias("timestamp"))
+    silent = last_times.where(older_than("timestamp", idle, as_of))
+    finals = lookup_join(attempts, silent, ["mac", "timestamp"], "left_semi").select(*attempts.columns)
+    return latest_per_key(finals, ["mac"], ["id"])
 
 
 def group_members(authentications: DataFrame, limit: int = 10) -> DataFrame:

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions import mac
 from portledger.functions.times import age_days, time_text, truncate
 from portledger.operators.joins import lookup_join
+from portledger.operators.ordered import ordered_groups
 from portledger.operators.shaping import sort_keys
+from portledger.workspace import materialize
 
 # The policy of an endpoint that profiling could not classify.
 UNKNOWN_POLICY = "Unknown"
@@ -71,25 +73,20 @@ def unprofiled(endpoints: DataFrame) -> DataFrame:
 
 
 def growth(endpoints: DataFrame, grains: Sequence[str] = GROWTH_GRAINS) -> DataFrame:
-    """New endpoints per calendar period of each grain, with a running total.
-
-    The table is reduced to minutes first. The running total then orders at most one row per minute of the
-    calendar, however many endpoints there are.
-    """
+    """New endpoints per calendar period of each grain, with a running total. The table is reduced to minutes first."""
     if not set(grains) <= set(GROWTH_GRAINS):
         raise ValueError(f"Choose grains from {', '.join(GROWTH_GRAINS)}.")
     minutes = endpoints.groupBy(truncate("create_time", "minute").alias("minute")).agg(
         F.count("*").alias("created"), F.count_if(mac.is_random("mac_address")).alias("random_macs")
     )
     periods = [F.struct(F.lit(grain).alias("grain"), truncate("minute", grain).alias("period")) for grain in grains]
-    so_far = Window.partitionBy("grain").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
+    counts = materialize(
         minutes.select("created", "random_macs", F.inline(F.array(*periods)))
         .groupBy("grain", "period")
         .agg(F.sum("created").alias("created"), F.sum("random_macs").alias("random_macs"))
-        .withColumn("cumulative", F.sum("created").over(so_far))
-        .withColumn("period", time_text("period"))
     )
+    totals = ordered_groups(counts, ["grain"], ["period"]).running_sum("cumulative", F.col("created")).result()
+    return totals.withColumn("period", time_text("period"))
 
 
 def by_logical_profile(endpoints: DataFrame, logical_profiles: DataFrame) -> DataFrame:

@@ -54,18 +54,16 @@ class TestOrderedGroups:
         ).number("n")
         assert largest_task_share(spark, numbered.result()) < 0.3
 
-    def test_only_a_crowd_of_copies_is_thinned(self, spark, readings):
-        def rows_left(rows):
-            groups = ordered_groups(table(spark, "key string, step int, value int", rows), ["key"], ["step"])
-            return groups.thinned().result().count()
-
-        assert rows_left(readings + readings[:1] * 2) == len(readings) + 2
-        assert rows_left(readings + readings[:1] * 2000) == len(readings)
+    @pytest.mark.parametrize("copies", [2, 2000])
+    def test_copies_stay_however_many_they_are(self, spark, readings, copies):
+        rows = table(spark, "key string, step int, value int", readings + readings[:1] * copies)
+        numbered = ordered_groups(rows, ["key"], ["step"]).number("n").result()
+        assert numbered.select("key", "n").distinct().count() == len(readings) + copies
 
     def test_even_groups_need_one_shuffle_and_no_join(self, spark):
         rows = spark.range(5000).select((F.col("id") % 2500).alias("key"), "id")
         plan = (
-            ordered_groups(rows, ["key"], ["id"]).thinned().number("n").result()._jdf.queryExecution().simpleString()
+            ordered_groups(rows, ["key"], ["id"]).number("n").result()._jdf.queryExecution().simpleString()
         )
         assert plan.count("Exchange") == 1 and "Join" not in plan
 
