@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join
+from portledger.operators.ordered import ordered_groups
 from portledger.operators.shaping import stack
+from portledger.plans.accounting.usage import COUNTERS, READING_ORDER, counter_step
 from portledger.plans.authentication.outcomes import FAIL
 from portledger.plans.endpoints.behaviour import by_address
 from portledger.plans.endpoints.listings import UNKNOWN_POLICY
@@ -12,8 +14,8 @@ from portledger.workspace import materialize
 
 _MEANS = ("octets_per_session", "seconds_per_session")
 MEASURES = ("sessions", *_MEANS, "failures")
-# With fewer active endpoints than this, a profile has no norm to depart from.
-MIN_PEERS = 5
+# An endpoint with this many others in its profile is held to a norm halfway between theirs and everyone's.
+PRIOR_PEERS = 2
 # On the log scale. Where nearly all peers are alike, this keeps a trivial difference from scoring high.
 MIN_SPREAD = 0.5
 # A mean over this many sessions is trusted halfway, so that a single odd session raises no alarm.
@@ -26,39 +28,44 @@ def anomaly_scores(endpoints: DataFrame, accounting: DataFrame, authentications:
     """Every endpoint that occurs in a log, with its `MEASURES`, a robust z-score for each, and a total `score`.
 
     Measures are compared on a log scale with the median and quartiles of the endpoint's `peers`, which a few
-    outliers cannot drag along. `score` is the length of the vector of z-scores, and `reason` its largest part.
+    outliers cannot drag along. The fewer the peers, the more their norm gives way to that of all endpoints.
+    `score` is the length of the vector of z-scores, and `reason` its largest part.
     """
     known = by_address(endpoints.fillna({"endpoint_policy": UNKNOWN_POLICY}), "mac_address")
     measured = known.join(_behaviour(accounting, authentications), "address")
     measured = materialize(measured.select("mac_address", "endpoint_policy", *MEASURES))
-    norms = measured.groupBy("endpoint_policy").agg(
-        F.count("*").alias("peers"),
-        *[F.percentile_approx(F.log1p(name), [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in MEASURES],
-    )
+    quartiles = F.struct(*[F.percentile_approx(F.log1p(name), [0.25, 0.5, 0.75]).alias(name) for name in MEASURES])
+    norms = measured.groupBy("endpoint_policy").agg(F.count("*").alias("peers"), quartiles.alias("of_peers"))
+    norms = norms.withColumn("of_all", measured.agg(quartiles).scalar())
     compared = lookup_join(measured, materialize(norms), "endpoint_policy").select(
         "mac_address", "endpoint_policy", "peers", *MEASURES, *[_z_score(name).alias(f"{name}_z") for name in MEASURES]
     )
     sizes = {name: F.coalesce(F.abs(f"{name}_z"), F.lit(0.0)) for name in MEASURES}
     largest = F.greatest(*[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()])
-    score = F.when(F.col("peers") >= MIN_PEERS, F.round(F.sqrt(sum(size * size for size in sizes.values())), 3))
+    score = F.round(F.sqrt(sum(size * size for size in sizes.values())), 3)
     return compared.withColumns({"score": score, "reason": F.when(largest["size"] > 0, largest["name"])}).orderBy(
-        F.desc_nulls_last("score"), "mac_address"
+        F.desc("score"), "mac_address"
     )
 
 
+def _sessions(accounting: DataFrame) -> DataFrame:
+    """Each session's length and traffic. Its counters may wrap, and either may be missing from a reading."""
+    session = ["address", "acct_session_id"]
+    messages = by_address(accounting.where(F.col("acct_session_id").isNotNull()))
+    readings = materialize(messages.select(*session, *READING_ORDER, *COUNTERS).distinct())
+    steps = ordered_groups(readings, session, READING_ORDER)
+    for counter in COUNTERS:
+        steps = steps.previous(f"{counter}_before", F.col(counter))
+    received, sent = (F.sum(counter_step(F.col(counter), F.col(f"{counter}_before"))) for counter in COUNTERS)
+    octets = F.coalesce(received + sent, received, sent).alias("octets")
+    return steps.result().groupBy(*session).agg(octets, F.max("acct_session_time").alias("seconds"))
+
+
 def _behaviour(accounting: DataFrame, authentications: DataFrame) -> DataFrame:
-    sessions = (
-        by_address(accounting.where(F.col("acct_session_id").isNotNull()))
-        .groupBy("address", "acct_session_id")
-        .agg(
-            (F.max("acct_input_octets") + F.max("acct_output_octets")).alias("octets"),
-            F.max("acct_session_time").alias("seconds"),
-        )
-    )
     failure_id = F.when(F.col("passed") == FAIL, F.col("id")).alias("failure_id")
     attempts = by_address(authentications).select("address", failure_id).distinct()
     return (
-        stack([sessions, attempts])
+        stack([_sessions(accounting), attempts])
         .groupBy("address")
         .agg(
             F.count("acct_session_id").alias("sessions"),
@@ -70,7 +77,9 @@ def _behaviour(accounting: DataFrame, authentications: DataFrame) -> DataFrame:
 
 
 def _z_score(name: str) -> Column:
-    lower, median, upper = (F.col(f"{name}_quartiles")[place] for place in range(3))
+    doubt = F.pow(0.5, (F.col("peers") - 1) / PRIOR_PEERS)
+    of_peers, of_all = F.col("of_peers")[name], F.col("of_all")[name]
+    lower, median, upper = ((1 - doubt) * of_peers[place] + doubt * of_all[place] for place in range(3))
     spread = F.greatest((upper - lower) / _NORMAL_IQR, F.lit(MIN_SPREAD))
     trust = F.col("sessions") / (F.col("sessions") + PRIOR_SESSIONS) if name in _MEANS else F.lit(1)
-    return F.when(F.col("peers") >= MIN_PEERS, F.round(trust * (F.log1p(name) - median) / spread, 3))
+    return F.round(trust * (F.log1p(name) - median) / spread, 3)

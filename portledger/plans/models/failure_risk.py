@@ -1,9 +1,10 @@
 """The chance that an endpoint will fail to authenticate soon.
 
-The model learns by looking back: it describes each endpoint as it was one and two horizons before the cut,
+The model learns by looking back: it describes each endpoint as it was one or more horizons before the cut,
 and sees whether it failed in the horizon that followed. So nothing from the cut on can affect a risk.
 """
 
+import warnings
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,12 +16,15 @@ from portledger.functions.times import instant, whole_seconds
 from portledger.plans.authentication.outcomes import FAIL
 from portledger.workspace import materialize
 
-TRAINING_HORIZONS = 2
 
+def failure_risks(
+    authentications: DataFrame, cut: datetime, horizon: timedelta = timedelta(days=7), training_horizons: int = 2
+) -> DataFrame:
+    """Each address seen before `cut`, with its `risk` of failing within `horizon` and whether it `failed_later`.
 
-def failure_risks(authentications: DataFrame, cut: datetime, horizon: timedelta = timedelta(days=7)) -> DataFrame:
-    """Each address seen before `cut`, with its `risk` of failing within `horizon` and whether it `failed_later`."""
-    histories = materialize(_histories(authentications, cut, horizon))
+    Every address gives one labelled example for each of the last `training_horizons` horizons before the cut.
+    """
+    histories = materialize(_histories(authentications, cut, horizon, training_horizons))
     is_current = F.col("seen_from") == instant(cut)
     features = _features(horizon)
     past = histories.where(~is_current).select(
@@ -33,18 +37,18 @@ def failure_risks(authentications: DataFrame, cut: datetime, horizon: timedelta
         )
         risk = 1 / (1 + F.exp(-log_odds))
     else:
-        # The past shows only one outcome, so the endpoint's own smoothed failure rate is all there is to go on.
+        warnings.warn("The past shows only one outcome; risks are smoothed failure rates, not a model.", stacklevel=2)
         risk = (F.col("past_failures") + 1) / (F.col("attempts") + 2)
     return histories.where(is_current).select("mac", "past_failures", "failed_later", F.round(risk, 6).alias("risk"))
 
 
-def _histories(authentications: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:
+def _histories(authentications: DataFrame, cut: datetime, horizon: timedelta, horizons_back: int) -> DataFrame:
     attempts = (
         authentications.where(F.col("calling_station_id").isNotNull() & (F.col("timestamp") < instant(cut + horizon)))
         .select(F.col("calling_station_id").alias("mac"), "id", "timestamp", (F.col("passed") == FAIL).alias("failure"))
         .distinct()
     )
-    viewpoints = F.array(*[instant(cut - back * horizon) for back in range(TRAINING_HORIZONS + 1)])
+    viewpoints = F.array(*[instant(cut - back * horizon) for back in range(horizons_back + 1)])
     time, failure, seen_from = F.col("timestamp"), F.col("failure"), F.col("seen_from")
     past = time < seen_from
     recent = past & (time >= seen_from - horizon)

@@ -17,10 +17,16 @@ def endpoint_profile_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def auth_failure_risk(
-    spark: SparkSession, data_dir: str, *, cut: datetime = _DEFAULT_CUT, horizon: timedelta = timedelta(days=7)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cut: datetime = _DEFAULT_CUT,
+    horizon: timedelta = timedelta(days=7),
+    training_horizons: int = 2,
 ) -> DataFrame:
     """Estimate which endpoints are about to have trouble getting on the network."""
-    return failure_risk.failure_risks(read_table(spark, data_dir, "radius_authentications"), cut, horizon)
+    authentications = read_table(spark, data_dir, "radius_authentications")
+    return failure_risk.failure_risks(authentications, cut, horizon, training_horizons)
 
 
 def node_cpu_forecast(spark: SparkSession, data_dir: str, *, cut: datetime = _DEFAULT_CUT) -> DataFrame:
