@@ -34,7 +34,7 @@ def generate_endpoints(
     *,
     count: int | None = None,
     seed: int = 1,
-    group: str = records.RANDOM_GROUP,
+    group: str = provisioning.UNKNOWN_GROUP,
     output: str | None = None,
 ) -> DataFrame:
     """Invent endpoints that the appliance doesn't have, and prepare their import files under `output`."""
@@ -45,6 +45,13 @@ def generate_endpoints(
     return endpoints
 
 
+def generate_grouped_endpoints(
+    spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = 1, output: str | None = None
+) -> DataFrame:
+    """Invent endpoints that are spread evenly over the appliance's identity groups."""
+    return generate_endpoints(spark, data_dir, count=count, seed=seed, group=records.RANDOM_GROUP, output=output)
+
+
 def generate_users(
     spark: SparkSession,
     data_dir: str,

@@ -58,8 +58,12 @@ class TestAddresses:
 
 
 class TestEndpoints:
+    def test_the_default_group_is_unknown(self, spark, small_dir):
+        made = jobs.generate_endpoints(spark, small_dir, count=5)
+        assert rows_of(made, "group_name", "static_group_assignment") == [("Unknown", False)] * 5
+
     def test_random_groups_are_drawn_evenly_and_the_files_agree(self, spark, data_dir, tmp_path):
-        made = jobs.generate_endpoints(spark, data_dir, output=str(tmp_path)).collect()
+        made = jobs.generate_grouped_endpoints(spark, data_dir, output=str(tmp_path)).collect()
         groups = brute_force.listed(python_rows(data_dir, "api_responses"), "endpointgroup")
         lowest_ids = {
             entry["name"]: entry["id"] for entry in sorted(groups, key=lambda entry: entry["id"], reverse=True)
