@@ -1,25 +1,35 @@
-"""A Parquet table that incremental jobs update batch by batch.
+"""A partitioned Parquet table that incremental jobs update batch by batch.
 
-A batch writes only the rows it changes, into a folder of its own, and then creates an empty marker file.
-Readers see marked folders only, so a batch that was cut short leaves no trace, and one whose label is already
-marked is not applied again. Nothing is ever rewritten or deleted. A table has one writer at a time.
+A batch writes only the rows it changes, into a folder of its own in each partition that it touches, and then
+creates an empty marker file. Readers see marked folders only, so a batch that was cut short leaves no trace,
+and one whose label is already marked is not applied again. Nothing is ever overwritten or deleted. A table has
+one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
+from portledger.functions.times import instant
 from portledger.operators.joins import lookup_join
 from portledger.operators.shaping import stack
-from portledger.workspace import create_marker, list_folder
+from portledger.session import parallelism
+from portledger.sources.tables import append_to
+from portledger.workspace import create_marker, find_paths, list_folder, read_text, write_text
 
 _VERSION = "_version"
 _REMOVED = "_removed"
+_PART = "_part"
+_COMMIT = "_commit"
+_EPOCH = date(1970, 1, 1)
 
 
 class _Commit(NamedTuple):
@@ -36,11 +46,30 @@ class _Commit(NamedTuple):
         return cls(folder, kind == "snapshot", unquote(label))
 
 
+class _Layout(NamedTuple):
+    """Fixed by a table's first batch."""
+
+    schema: StructType
+    column: str | None
+    buckets: int
+
+    def is_by_day(self) -> bool:
+        return self.column is not None and self.schema[self.column].dataType == TimestampNTZType()
+
+    def partition(self) -> Column:
+        if self.is_by_day():
+            return F.coalesce(F.unix_date(F.col(self.column).cast("date")), F.lit(0))
+        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)) if self.column else F.lit(0)
+
+
 class StoredTable:
     """With `keys`, a batch's rows for a key replace all earlier rows of that key. Without, batches are appended.
 
-    A table that is given its `schema` reads as empty before the first batch. Once a read would open more than
-    `max_folders` folders, the current rows are written out as one snapshot.
+    `partition_by` names a column: a time divides the table into days, anything else into hash buckets, one per
+    task. In a table with keys it must be a key, or a time that never goes back from one version to the next.
+    Once a partition has more than `max_folders` folders, it alone is written out as one snapshot.
+
+    A table that is given its `schema` reads as empty before the first batch.
     """
 
     def __init__(
@@ -49,14 +78,16 @@ class StoredTable:
         path: str,
         keys: Sequence[str] = (),
         schema: str | None = None,
+        partition_by: str | None = None,
         max_folders: int = 256,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
+        self.partition_by = partition_by
         self.max_folders = max_folders
-        self._file_schema = None
+        self._known_layout: _Layout | None = None
         # Known once this object has written, because it is then the table's only writer.
         self._own_commits: list[_Commit] | None = None
 
@@ -69,43 +100,76 @@ class StoredTable:
         return bool(self._commits())
 
     def commit(self, label: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Apply a batch, unless one with this label has been. Keys in `removed` go, unless `rows` has them."""
+        """Apply a batch, unless one with this label has been. The keys of `removed` rows go, unless `rows` has them."""
         if label in self.labels():
             return
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
-            changes = stack([changes, removed.select(*self.keys).withColumn(_REMOVED, F.lit(True))])
-        self._write(changes, label, is_snapshot=False)
-        if len(self._live_commits()) > self.max_folders:
-            self._write(self.read().withColumn(_REMOVED, F.lit(False)), label, is_snapshot=True)
-
-    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows.
-
-        Both filters apply before versions are compared, so only the wanted rows are sorted. `matching` holds
-        distinct values of some of the key columns. `where` must stay true for a key once it has become true.
+            changes = stack([changes, removed.withColumn(_REMOVED, F.lit(True))])
+        batch = self._write(changes.withColumn(_VERSION, F.lit(len(self._commits()) + 1)), label)
+        if len(self._commits()) > self.max_folders:
+            touched = self._live_folders(self._folders(commit=batch.folder))
+            crowded = {part: folders for part, folders in touched.items() if len(folders) > self.max_folders}
+            if crowded:
+                self._write(self._newest(self._scan(crowded)), label, replaces=list(crowded))
+
+    def remove_through(self, time: datetime) -> None:
+        """Take the rows up to and including `time` out of a table kept by day. At most one day is written again."""
+        column, days = self._layout().column, self._live_folders(self._days(None, time))
+        rows = self._scan(days)
+        if not rows.where(F.col(column) <= instant(time)).isEmpty():
+            self._write(rows.where(F.col(column) > instant(time)), time.isoformat(), replaces=list(days))
+
+    def read(
+        self, matching: DataFrame | None = None, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        """The current rows. Only the partitions that can hold them are opened, and only their versions compared.
+
+        `matching` holds distinct values of some of the key columns, or of any columns if there are no keys.
+        `since` and `until`, both included, bound the time by which the table is partitioned.
         """
-        commits = self._live_commits()
-        if not commits and self.schema:
+        if not self.exists() and self.schema:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        if not commits:
-            raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        rows = self._scan(commits)
-        if where is not None:
-            rows = rows.where(where | F.col(_REMOVED))
+        rows = self._versions(matching, since, until)
         if matching is not None:
             # A whole key cannot be hot, and a plain join leaves the rows partitioned for the window below.
             join = rows.join if matching.columns == self.keys else partial(lookup_join, rows)
             rows = join(matching, matching.columns, "left_semi").select(*rows.columns)
-        if self.keys and len(commits) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-        return rows.where(~F.col(_REMOVED)).drop("_age", _VERSION, _REMOVED)
+        return _visible(self._newest(rows))
+
+    def read_versions(self, since: datetime, until: datetime) -> DataFrame:
+        """The rows stored with a time in this range, whether or not later ones have replaced them."""
+        return _visible(self._versions(None, since, until))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """All rows of an appended table that lie in the partitions in which `rows` would."""
+        return _visible(self._versions(rows, None, None))
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that one batch wrote."""
-        commits = [commit for commit in self._commits() if commit.label == label and not commit.is_snapshot]
-        return self._scan(commits).where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
+        (batch,) = (commit for commit in self._commits() if commit.label == label and not commit.is_snapshot)
+        return _visible(self._scan(self._folders(commit=batch.folder)))
+
+    def retired_folders(self) -> list[str]:
+        """The folders that snapshots have replaced. Their owner may delete them once another batch has followed."""
+        live = self._live_folders()
+        return self._paths({part: commits[: -len(live[part])] for part, commits in self._folders().items()})
+
+    def _versions(self, near: DataFrame | None, since: datetime | None, until: datetime | None) -> DataFrame:
+        layout, parts = self._layout(), None
+        if since or until:
+            parts = self._days(since, until)
+        elif near is not None and layout.column in near.columns:
+            parts = near.agg(F.collect_set(layout.partition())).first()[0]
+        rows = self._scan(self._live_folders(parts))
+        rows = rows.where(F.col(layout.column) >= instant(since)) if since else rows
+        return rows.where(F.col(layout.column) <= instant(until)) if until else rows
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.keys or len(self._commits()) == 1:
+            return rows
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
+        return rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
     def _commits(self) -> list[_Commit]:
         if self._own_commits:
@@ -113,21 +177,62 @@ class StoredTable:
         markers = list_folder(self.spark, f"{self.path}/commits")
         return [_Commit.from_marker(name) for name in markers if not name.startswith(".")]
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self._file_schema) if self._file_schema else self.spark.read
-        rows = reader.parquet(*[f"{self.path}/data/{commit.folder}" for commit in commits])
-        self._file_schema = rows.schema
-        return rows
-
-    def _write(self, changes: DataFrame, label: str, is_snapshot: bool) -> None:
+    def _layout(self) -> _Layout:
+        if not self._known_layout:
+            if not self.exists():
+                raise FileNotFoundError(f"No table has been stored at {self.path}.")
+            schema, *rest = json.loads(read_text(self.spark, f"{self.path}/layout/{self._commits()[0].folder}.json"))
+            self._known_layout = _Layout(StructType.fromJson(schema), *rest)
+        return self._known_layout
+
+    def _days(self, since: datetime | None, until: datetime | None) -> list[int]:
+        if not self._layout().is_by_day():
+            raise ValueError(f"The table at {self.path} is not kept by day.")
+        first, last = ((time.date() - _EPOCH).days for time in (since or datetime.min, until or datetime.max))
+        names = list_folder(self.spark, f"{self.path}/data")
+        stored = [int(name.removeprefix(f"{_PART}=")) for name in names if name.startswith(f"{_PART}=")]
+        return [day for day in stored if first <= day <= last]
+
+    def _folders(self, parts: Iterable[int] | None = None, commit: str = "*") -> dict[int, list[_Commit]]:
+        """Per partition, the marked commits that have a folder in it, oldest first."""
+        marked, found = {commit.folder: commit for commit in self._commits()}, {}
+        wanted = "*" if parts is None else "{" + ",".join(map(str, parts)) + "}"
+        for path in find_paths(self.spark, f"{self.path}/data/{_PART}={wanted}/{_COMMIT}={commit}"):
+            part, folder = (name.partition("=")[2] for name in path.split("/")[-2:])
+            if folder in marked:
+                found.setdefault(int(part), []).append(marked[folder])
+        return found
+
+    def _live_folders(self, parts: Iterable[int] | None = None) -> dict[int, list[_Commit]]:
+        return {
+            part: commits[max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
+            for part, commits in self._folders(parts).items()
+        }
+
+    def _paths(self, folders: dict[int, list[_Commit]]) -> list[str]:
+        data = f"{self.path}/data"
+        return [f"{data}/{_PART}={part}/{_COMMIT}={commit.folder}" for part in folders for commit in folders[part]]
+
+    def _scan(self, folders: dict[int, list[_Commit]]) -> DataFrame:
+        return self.spark.read.schema(self._layout().schema).parquet(*self._paths(folders))
+
+    def _write(self, rows: DataFrame, label: str, replaces: Sequence[int] = ()) -> _Commit:
         earlier = self._commits()
-        version = len(earlier) + 1
-        commit = _Commit(f"{version:010d}-{uuid.uuid4().hex[:12]}", is_snapshot, label)
-        versioned = changes.withColumn(_VERSION, F.lit(version))
-        versioned.write.parquet(f"{self.path}/data/{commit.folder}")
+        commit = _Commit(f"{len(earlier) + 1:010d}-{uuid.uuid4().hex[:12]}", bool(replaces), label)
+        layout = self._layout() if earlier else _Layout(rows.schema, self.partition_by, parallelism(self.spark))
+        if not earlier:
+            described = json.dumps([layout.schema.jsonValue(), *layout[1:]])
+            write_text(self.spark, f"{self.path}/layout/{commit.folder}.json", described)
+
+        placed = rows.withColumns({_PART: layout.partition(), _COMMIT: F.lit(commit.folder)})
+        append_to(placed.hint("rebalance", _PART) if layout.column else placed, f"{self.path}/data", [_PART, _COMMIT])
+        # A snapshot needs its folder even in a partition that it leaves empty.
+        for folder in self._paths(dict.fromkeys(replaces, [commit])):
+            write_text(self.spark, f"{folder}/_SNAPSHOT", "")
         create_marker(self.spark, f"{self.path}/commits/{commit.marker()}")
-        self._file_schema, self._own_commits = versioned.schema, [*earlier, commit]
+        self._known_layout, self._own_commits = layout, [*earlier, commit]
+        return commit
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)

@@ -72,3 +72,9 @@ def id_ranges(log: DataFrame, count: int) -> list[tuple[int, int]]:
         return []
     edges = sorted({least + (greatest + 1 - least) * step // count for step in range(count + 1)})
     return [(first, following - 1) for first, following in pairwise(edges)]
+
+
+def fingerprint(extract: DataFrame) -> str:
+    """A name for the records in an extract of a log. A range of ids is none, as records may fill its gaps later."""
+    checksum = F.sum(F.xxhash64("id").cast("decimal(38,0)"))
+    return "_".join(map(str, extract.agg(F.min("id"), F.max("id"), F.count("*"), checksum).first()))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from portledger.functions.periods import older_than
 from portledger.functions.times import GRAIN_SECONDS, instant, truncate, whole_seconds
+from portledger.operators.shaping import stack
 from portledger.plans.accounting.codes import EXPIRE_AFTER, GHOST_AFTER, INTERIM, STOP, session_messages
 from portledger.plans.accounting.messages import message_mix
 from portledger.sources.stored_table import StoredTable
@@ -63,7 +64,7 @@ class SessionStates:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/states", ["acct_session_id"], _STATES_SCHEMA)
+        self.table = StoredTable(spark, f"{folder}/states", ["acct_session_id"], _STATES_SCHEMA, "last_seen")
 
     def start(self, accounting: DataFrame, pace: Pace) -> StreamingQuery:
         """Begin or resume tracking a stream of messages."""
@@ -97,12 +98,17 @@ class SessionStates:
         earlier_clock = self._clock()
         clock = max(latest, earlier_clock or datetime.min)
         if earlier_clock and clock > earlier_clock:
-            # Sessions that had expired already cannot change, and Parquet statistics let the scan skip them.
-            live = self.table.read(where=~older_than("last_seen", EXPIRE_AFTER, earlier_clock)).drop("clock")
-            aged = live.where(_state_at(clock) != F.col("state"))
+            aged = self._aged(earlier_clock, clock)
             changed = changed.unionByName(aged.join(changed, "acct_session_id", "left_anti"))
         self.table.commit(label, changed.withColumns({"state": _state_at(clock), "clock": instant(clock)}))
 
+    def _aged(self, earlier_clock: datetime, clock: datetime) -> DataFrame:
+        """The stored sessions whose silence has crossed a limit between the two clocks."""
+        crossing = stack(self.table.read_versions(earlier_clock - age, clock - age) for age in (GHOST_AFTER, EXPIRE_AFTER))
+        ids = crossing.where(F.col("state") != "stopped").select("acct_session_id").distinct()
+        current = self.table.read(matching=ids, since=earlier_clock - EXPIRE_AFTER).drop("clock")
+        return current.where(_state_at(clock) != F.col("state"))
+
     def _clock(self) -> datetime | None:
         labels = self.table.labels()
         return self.table.read_batch(labels[-1]).select("clock").first()[0] if labels else None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portledger.functions.numbers import quotient
-from portledger.functions.times import instant, whole_seconds
+from portledger.functions.times import whole_seconds
 from portledger.operators.joins import lookup_join
 from portledger.plans.authentication.outcomes import FAIL
 from portledger.sources.stored_table import StoredTable
@@ -69,8 +69,8 @@ class FailureBursts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.failures = StoredTable(spark, f"{folder}/failures")
-        self.table = StoredTable(spark, f"{folder}/bursts", ["mac", "first_failed"], _SCHEMA)
+        self.failures = StoredTable(spark, f"{folder}/failures", partition_by="timestamp")
+        self.table = StoredTable(spark, f"{folder}/bursts", ["mac", "first_failed"], _SCHEMA, "last_failed")
 
     def start(self, authentications: DataFrame, pace: Pace) -> StreamingQuery:
         """Begin or resume watching a stream of attempts."""
@@ -89,17 +89,15 @@ class FailureBursts:
         # A run that is too short to be a stored burst, but that a new failure can join, began within this reach.
         reach = (MIN_FAILURES - 1) * MAX_PAUSE
         touched = self.failures.read_batch(label).groupBy("mac").agg((F.min("timestamp") - reach).alias("since"))
-        stored = self.table.read(matching=touched.select("mac"))
-        reopened_at = F.when(F.col("last_failed") >= F.col("since"), F.col("first_failed"))
-        affected = touched.join(stored, "mac", "left").select("mac", F.least("since", reopened_at).alias("since"))
-        redo = materialize(affected.groupBy("mac").agg(F.min("since").alias("since")))
-        earliest = redo.agg(F.min("since")).first()[0]
+        earliest = touched.agg(F.min("since")).first()[0]
         if earliest is None:
             return
+        reopened = materialize(_from_since(self.table.read(since=earliest), touched, "last_failed"))
+        affected = touched.union(reopened.select("mac", "first_failed"))
+        redo = materialize(affected.groupBy("mac").agg(F.min("since").alias("since")))
+        recent = self.failures.read(since=redo.agg(F.min("since")).first()[0])
+        self.table.commit(label, bursts(_from_since(recent, redo, "timestamp")), removed=reopened)
 
-        def from_since(table: StoredTable, time: str) -> DataFrame:
-            candidates = table.read(where=F.col(time) >= instant(earliest))
-            return lookup_join(candidates, redo, "mac", "inner").where(F.col(time) >= F.col("since")).drop("since")
 
-        found = bursts(from_since(self.failures, "timestamp"))
-        self.table.commit(label, found, removed=from_since(self.table, "first_failed"))
+def _from_since(rows: DataFrame, endpoints: DataFrame, time: str) -> DataFrame:
+    return lookup_join(rows, endpoints, "mac", "inner").where(F.col(time) >= F.col("since")).drop("since")

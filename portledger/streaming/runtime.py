@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from portledger.session import overridden, parallelism
 from portledger.sources.stored_table import StoredTable
 from portledger.sources.tables import narrowed, read_table, table_path
-from portledger.workspace import create_marker, is_file, list_folder, passing_stages
+from portledger.workspace import file_version, is_file, list_folder, passing_stages, publish
 
 MIN_PERIOD = timedelta(seconds=5)
 # Bounds a batch when there is a long backlog, and with it the work that a stop can lose.
@@ -26,7 +26,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_READY = "_READY"
+# By default Spark ignores a file dated a week before the newest one, as copied or restored files often are.
+_MAX_FILE_AGE = "365000d"
 
 
 @dataclass(frozen=True)
@@ -44,32 +45,43 @@ class Pace:
             raise ValueError("At least one batch is needed.")
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, pace: Pace) -> DataFrame:
-    """A table as a stream of its files, in the order of their arrival.
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, folder: str, pace: Pace, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Some `columns` of a table as a stream of its files, in the order of their dates. No file is too old.
 
-    A folder is read in place, and files added to it later are picked up. A table that is a single file cannot
-    grow; it is cut into pieces under `folder`, once, and those are read.
+    A folder is read in place, and files added to it later are picked up. A table that is a single file is cut
+    into pieces under `folder`. Whenever a run finds that file replaced, it adds the rows that are new in it, so
+    `columns` must tell records apart.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if is_file(spark, path):
-        path = _pieces(table, f"{folder}/input", pace.batches)
+    if not is_file(spark, path):
+        return narrowed(_file_stream(table, path, pace), data_dir, name).select(*columns)
+    if pace.follow:
+        raise ValueError(f"{path} is a single file and cannot be followed. Run the job whenever it is replaced.")
+    rows = table.select(*columns)
+    return _file_stream(rows, _pieces(rows, file_version(spark, path), f"{folder}/input", pace.batches), pace)
+
+
+def _file_stream(table: DataFrame, path: str, pace: Pace) -> DataFrame:
+    spark = table.sparkSession
     batch_files = MAX_FILES_PER_TASK * parallelism(spark)
     if not pace.follow:
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
         batch_files = min(batch_files, max(1, math.ceil(files / pace.batches)))
-    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", batch_files).parquet(path)
-    return narrowed(stream, data_dir, name)
-
-
-def _pieces(table: DataFrame, folder: str, count: int) -> str:
-    spark = table.sparkSession
-    for attempt in list_folder(spark, folder):
-        if _READY in list_folder(spark, f"{folder}/{attempt}"):
-            return f"{folder}/{attempt}"
-    path = f"{folder}/{uuid.uuid4().hex}"
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / count)).parquet(path)
-    create_marker(spark, f"{path}/{_READY}")
-    return path
+    reader = spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge=_MAX_FILE_AGE)
+    return reader.schema(table.schema).parquet(path)
+
+
+def _pieces(table: DataFrame, version: str, folder: str, count: int) -> str:
+    spark, pieces = table.sparkSession, f"{folder}/versions/*"
+    seen = list_folder(spark, f"{folder}/versions")
+    if version not in seen:
+        new = table.exceptAll(spark.read.schema(table.schema).parquet(pieces)) if seen else table
+        draft = f"{folder}/drafts/{uuid.uuid4().hex}"
+        new.write.option("maxRecordsPerFile", math.ceil(table.count() / count)).parquet(draft)
+        publish(spark, draft, f"{folder}/versions/{version}")
+    return pieces
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:

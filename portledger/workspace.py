@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -119,10 +119,44 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a Hadoop glob."""
+    system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+
+
+def file_version(spark: SparkSession, file: str) -> str:
+    """A name that changes when a file is replaced: its time of modification and its size."""
+    system, path = _locate(spark, file)
+    status = system.getFileStatus(path)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def publish(spark: SparkSession, draft: str, folder: str) -> None:
+    """Give a folder that has just been written its final name, under which readers look for it."""
+    system, path = _locate(spark, folder)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(_locate(spark, draft)[1], path):
+        raise OSError(f"{draft} could not become {folder}.")
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
+    system, path = _locate(spark, file)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file, failing if it is there already."""
+    system, path = _locate(spark, file)
+    with closing(system.create(path, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, failing if it is there already."""
-    system, path = _locate(spark, file)
-    system.create(path, False).close()
+    write_text(spark, file, "")
 
 
 def _locate(spark: SparkSession, location: str):
