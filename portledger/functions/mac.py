@@ -12,6 +12,8 @@ OUI_DIGITS = 6
 RANDOM_DIGITS = "26AE"
 # Lengths of the bare, dotted and paired spellings.
 SPELLING_LENGTHS = (12, 14, 17)
+# The digits in a group, by style: ungrouped, one byte, two bytes, and the standard's own.
+STYLES = {"0": 12, "1b": 2, "2b": 4, "ieee": 2}
 
 
 def normalize(address: ColumnOrName) -> Column:
@@ -37,6 +39,12 @@ def is_complete(normalized: ColumnOrName) -> Column:
     return column(normalized).rlike(r"^[0-9A-F]{12}\z")
 
 
+def valid_digits(address: ColumnOrName) -> Column:
+    """The normalized form of an address with a usual length, twelve hex digits and otherwise punctuation; else null."""
+    well_formed = column(address).rlike(r"^\p{Punct}*(?:\p{XDigit}\p{Punct}*){12}\z")
+    return F.when(F.length(address).isin(*SPELLING_LENGTHS) & well_formed, normalize(address))
+
+
 def as_number(normalized: ColumnOrName) -> Column:
     """The 48-bit value of a complete normalized address, else null."""
     return F.when(is_complete(normalized), F.conv(normalized, 16, 10).cast("bigint"))
@@ -75,3 +83,15 @@ def regroup(normalized: ColumnOrName, separator: str = "-", group: int = 2) -> C
         raise ValueError(f"A group of {group} does not divide {DIGITS} digits.")
     groups = [F.substring(normalized, start + 1, group) for start in range(0, DIGITS, group)]
     return F.when(column(normalized).isNotNull(), F.concat_ws(separator, *groups))
+
+
+def check_style(style: str) -> None:
+    """Refuse anything but one of the `STYLES`."""
+    if style not in STYLES:
+        raise ValueError(f"Unknown style {style!r}; choose from {', '.join(STYLES)}.")
+
+
+def respell(address: ColumnOrName, style: str = "ieee", separator: str = "-") -> Column:
+    """A MAC in upper case and one of the `STYLES`. Any other value, such as an IP address, stays as it is."""
+    check_style(style)
+    return F.when(is_mac(address), regroup(normalize(address), separator, STYLES[style])).otherwise(column(address))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portledger.clock import DEFAULT_AS_OF
 from portledger.operators.time_ranges import in_range
-from portledger.plans.accounting import messages, sessions, usage
+from portledger.plans.accounting import incidents, messages, sessions, usage
 from portledger.plans.accounting.session_table import SessionTable, session_rows
 from portledger.sources.daily_log import DailyLog
 from portledger.sources.tables import id_ranges, read_as_stored, read_table
@@ -18,9 +18,11 @@ def _accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "radius_accounting")
 
 
-def acct_sessions(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def acct_sessions(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, longest_first: bool = False
+) -> DataFrame:
     """Rebuild every session from its messages and show what state it is in."""
-    return sessions.sessions(_accounting(spark, data_dir), as_of)
+    return sessions.sessions(_accounting(spark, data_dir), as_of, longest_first)
 
 
 def acct_sessions_active(
@@ -149,6 +151,16 @@ def sessions_with_authentication(
     return usage.admissions(_accounting(spark, data_dir), authentications, tolerance)
 
 
+def cloned_mac_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sessions whose address was in use on another network device at the same time, which suggests a copy."""
+    return incidents.cloned(_accounting(spark, data_dir))
+
+
+def sessions_cut_by_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain sessions that lack a Stop by the restart of their network device."""
+    return incidents.cut_by_restart(_accounting(spark, data_dir))
+
+
 def accounting_log_load(
     spark: SparkSession, data_dir: str, *, output: str | None = None, view: str = "accounting_log"
 ) -> DataFrame:
@@ -167,6 +179,6 @@ def session_table_merge(
     accounting = _accounting(spark, data_dir)
     table = SessionTable(spark, output or new_folder(spark, "sessions"))
     for first_id, last_id in id_ranges(accounting, extracts):
-        table.merge(accounting, first_id, last_id)
-    current = table.read() if table.merged_ranges() else session_rows(accounting)
+        table.merge(accounting.where(accounting["id"].between(first_id, last_id)))
+    current = table.read() if table.table.exists() else session_rows(accounting)
     return current.fillna({"session_time": 0})

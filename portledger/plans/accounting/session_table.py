@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from portledger.operators.shaping import stack
 from portledger.plans.accounting.codes import START, STOP, session_messages
 from portledger.sources.stored_table import StoredTable
+from portledger.sources.tables import fingerprint
 from portledger.workspace import materialize
 
 
@@ -16,48 +17,41 @@ class SessionTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, keys=["acct_session_id"])
+        self.table = StoredTable(spark, f"{path}/sessions", ["acct_session_id"], partition_by="acct_session_id")
+        self.merged = StoredTable(spark, f"{path}/merged", partition_by="started")
 
-    def merged_ranges(self) -> list[tuple[int, int]]:
-        """The id ranges of the extracts that are done."""
-        return [(int(first), int(last)) for first, last in (label.split("_") for label in self.table.labels())]
+    def merge(self, extract: DataFrame) -> None:
+        """Merge the records that no earlier extract had, so extracts may overlap, repeat or come in any order.
 
-    def merge(self, extract: DataFrame, first_id: int, last_id: int) -> None:
-        """Merge an extract that holds every record from `first_id` to `last_id`.
-
-        Ids that an earlier extract covered are skipped, so extracts may overlap, repeat or come in any order.
+        The merged ids are kept by day. They are stored before the sessions, and count once those are too.
         """
-        unseen = F.col("id").between(first_id, last_id)
-        for first, last in _joined(self.merged_ranges()):
-            if first <= first_id and last_id <= last:
-                return
-            if first <= last_id and first_id <= last:
-                unseen &= ~F.col("id").between(first, last)
-        changed = session_rows(extract.where(unseen))
-        if self.table.exists():
-            changed = materialize(changed)
-            changed = _combine(stack([changed, self.table.read(matching=changed.select("acct_session_id"))]))
-        self.table.commit(f"{first_id}_{last_id}", changed)
+        label = fingerprint(extract)
+        if label in self.table.labels():
+            return
+        messages = _single_messages(extract)
+        new = messages.distinct()
+        if self.merged.exists():
+            unfinished = set(self.merged.labels()) - set(self.table.labels())
+            known = self.merged.read_near(messages).where(~F.col("extract").isin(*unfinished))
+            new = new.join(known.select("id"), "id", "left_anti")
+        new = materialize(new)
+        self.merged.commit(label, new.select("id", "started", F.lit(label).alias("extract")))
+        stored = [self.table.read(matching=new.select("acct_session_id").distinct())] if self.table.exists() else []
+        self.table.commit(label, _combine(stack([new, *stored])))
 
     def read(self) -> DataFrame:
         """The current session rows."""
         return self.table.read()
 
 
-def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    joined = []
-    for first, last in sorted(ranges):
-        if joined and first <= joined[-1][1] + 1:
-            joined[-1] = (joined[-1][0], max(joined[-1][1], last))
-        else:
-            joined.append((first, last))
-    return joined
-
-
 def session_rows(accounting: DataFrame) -> DataFrame:
     """The rows of a `SessionTable` for these messages alone."""
+    return _combine(_single_messages(accounting).distinct())
+
+
+def _single_messages(accounting: DataFrame) -> DataFrame:
     code = F.col("syslog_message_code")
-    single_messages = session_messages(accounting).select(
+    return session_messages(accounting).select(
         "id",
         "acct_session_id",
         F.col("timestamp").alias("started"),
@@ -70,7 +64,6 @@ def session_rows(accounting: DataFrame) -> DataFrame:
         "username",
         "device_name",
     )
-    return _combine(single_messages.distinct())
 
 
 def _combine(parts: DataFrame) -> DataFrame:

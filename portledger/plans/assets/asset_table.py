@@ -31,15 +31,15 @@ class AssetTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.lines = StoredTable(spark, f"{path}/lines")
+        self.lines = StoredTable(spark, f"{path}/lines", partition_by="file_name")
         self.rejected = StoredTable(spark, f"{path}/rejected")
-        self.assets = StoredTable(spark, f"{path}/assets", keys=["inventory_id"])
+        self.assets = StoredTable(spark, f"{path}/assets", ["inventory_id"], partition_by="inventory_id")
 
     def load(self, lines: DataFrame) -> None:
-        """Upsert the assets on these lines, skipping lines of a file that were loaded before."""
-        lines = lines.withColumn("line_no", F.col("line_no").cast("bigint"))
+        """Upsert the assets on these lines, skipping those loaded before with the same file, number and content."""
+        lines = lines.withColumns({"line_no": F.col("line_no").cast("bigint"), "line_hash": F.xxhash64("line")})
         if self.lines.exists():
-            lines = lines.join(self.lines.read().select(*_LINE), _LINE, "left_anti")
+            lines = lines.join(self.lines.read_near(lines), [*_LINE, "line_hash"], "left_anti")
         checked = checked_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         self.lines.commit(str(len(self.lines.labels())), checked)
         for label in self.lines.labels()[len(self.assets.labels()) :]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portledger.plans.assets import provisioning
+from portledger.plans.assets import provisioning, reconciliation
 from portledger.plans.assets.asset_table import AssetTable
 from portledger.sources.asset_csv import asset_records
 from portledger.sources.tables import read_table
@@ -36,6 +36,12 @@ def asset_csv_load(spark: SparkSession, data_dir: str, *, output: str | None = N
     return table.assets.read().select(*_SUMMARY_COLUMNS)
 
 
+def asset_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the asset inventory against the endpoints and the log, to find strangers, leftovers and missing devices."""
+    tables = ("asset_csv_lines", "endpoints_data", "radius_authentications")
+    return reconciliation.reconcile(*[read_table(spark, data_dir, name) for name in tables])
+
+
 def endpoint_import_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Prepare import files under `output` for the assets that are not yet endpoints."""
     new = provisioning.unknown_assets(

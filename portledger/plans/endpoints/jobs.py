@@ -2,15 +2,27 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portledger.clock import DEFAULT_AS_OF
+from portledger.functions import exact_column, mac
+from portledger.operators.shaping import stack
 from portledger.plans.endpoints import behaviour, listings, profiling, vendors
+from portledger.session import run_together
 from portledger.sources.registry import read_vendor_csv, read_vendors, write_vendor_csv
-from portledger.sources.tables import id_ranges, read_table
-from portledger.workspace import new_folder
-
+from portledger.sources.tables import id_ranges, read_as_stored, read_table, table_path
+from portledger.workspace import materialize, new_folder
+
+# Table, column, style and separator.
+_STANDARD_REWRITES = (
+    ("radius_accounting", "calling_station_id", "ieee", "-"),
+    ("radius_authentications", "orig_calling_station_id", "1b", ":"),
+    ("posture_assessments", "endpoint_mac_address", "2b", "."),
+    ("profiled_endpoints_summary", "endpoint_id", "0", ""),
+)
 _WATCHED_PROFILES = (
     "Netrova-Device",
     "Pelmora-Workstation",
@@ -65,10 +77,36 @@ def oui_registry_load(spark: SparkSession, data_dir: str, *, output: str | None
     return read_vendor_csv(spark, output)
 
 
-def mac_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check and standardize each way in which network devices spelled an address."""
-    authentications = read_table(spark, data_dir, "radius_authentications")
-    return vendors.cleanse(authentications, "orig_calling_station_id", read_vendors(spark, data_dir))
+def mac_cleansing(
+    spark: SparkSession, data_dir: str, *, table: str = "radius_authentications", column: str = "orig_calling_station_id"
+) -> DataFrame:
+    """Check and standardize each spelling of an address in a column, by default those that network devices sent."""
+    return vendors.cleanse(read_as_stored(spark, data_dir, table), column, read_vendors(spark, data_dir))
+
+
+def mac_column_rewrite(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str | None = None,
+    column: str = "calling_station_id",
+    style: str = "ieee",
+    separator: str = "-",
+    output: str | None = None,
+) -> DataFrame:
+    """Copy a table into the data folder `output` with one column's addresses respelled. Without one, copy four logs."""
+    output = output or new_folder(spark, "respelled")
+    mac.check_style(style)
+
+    def rewrite(name: str, column: str, style: str, separator: str) -> DataFrame:
+        rows = read_as_stored(spark, data_dir, name)
+        rows = rows.withColumn(column, mac.respell(exact_column(column), style, separator))
+        copy = materialize(rows, table_path(output, name))
+        ids = ["id"] if "id" in copy.columns else []
+        return copy.select(F.lit(name).alias("view_name"), *ids, exact_column(column).alias("mac"))
+
+    rewrites = [(table, column, style, separator)] if table else _STANDARD_REWRITES
+    return stack(run_together(spark, [partial(rewrite, *arguments) for arguments in rewrites]))
 
 
 def unknown_endpoints_with_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +166,5 @@ def endpoint_profile_upsert(
     table = profiling.EndpointTable(spark, output or new_folder(spark, "endpoints"))
     table.start(_endpoints(spark, data_dir))
     for first_id, last_id in id_ranges(verdicts, batches):
-        table.merge(f"{first_id}_{last_id}", verdicts.where(verdicts["id"].between(first_id, last_id)))
+        table.merge(verdicts.where(verdicts["id"].between(first_id, last_id)))
     return table.read().select("mac_address", "endpoint_policy", "update_time", "change")

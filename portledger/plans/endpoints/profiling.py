@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from portledger.operators.aggregates import value_counts
 from portledger.operators.ranking import latest_per_key
 from portledger.sources.stored_table import StoredTable
+from portledger.sources.tables import fingerprint
 from portledger.workspace import materialize
 
 
@@ -30,15 +31,16 @@ class EndpointTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, keys=["mac_address"])
+        self.table = StoredTable(spark, path, ["mac_address"], partition_by="mac_address")
 
     def start(self, snapshot: DataFrame) -> None:
         """Store the snapshot, unless the table has one."""
         untouched = {"verdict_id": F.lit(None).cast("bigint"), "change": F.lit("kept")}
         self.table.commit("snapshot", snapshot.withColumns(untouched))
 
-    def merge(self, label: str, verdicts: DataFrame) -> None:
+    def merge(self, verdicts: DataFrame) -> None:
         """Apply each endpoint's newest verdict if it is newer than the row. Static assignments never change."""
+        label = fingerprint(verdicts)
         if label in self.table.labels():
             return
         named = verdicts.where(F.col("endpoint_id").isNotNull() & F.col("endpoint_profile").isNotNull()).select(

@@ -4,7 +4,7 @@ from datetime import date, datetime, time, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from portledger.plans.accounting import jobs, messages, sessions, usage
+from portledger.plans.accounting import incidents, jobs, messages, sessions, usage
 from portledger.plans.accounting.codes import DEVICE_ON, INTERIM, START, STOP
 from portledger.plans.accounting.session_table import SessionTable, session_rows
 from portledger.sources.daily_log import DailyLog
@@ -181,11 +181,63 @@ class TestDailyLog:
 def test_the_session_table_takes_overlapping_repeated_and_interrupted_extracts(
     spark, histories, tmp_path, stop_at_marker
 ):
-    SessionTable(spark, str(tmp_path)).merge(histories, 3, 6)
-    with stop_at_marker("5_99"), pytest.raises(InterruptedError):
-        SessionTable(spark, str(tmp_path)).merge(histories, 5, 99)
+    def extract(first, last):
+        return histories.union(histories).where(F.col("id").between(first, last))
+
+    SessionTable(spark, str(tmp_path)).merge(extract(3, 6))
+    with stop_at_marker("sessions/commits/"), pytest.raises(InterruptedError):
+        SessionTable(spark, str(tmp_path)).merge(extract(5, 99))
     resumed = SessionTable(spark, str(tmp_path))
-    for extract in [(3, 6), (5, 99), (1, 4), (1, 99)]:
-        resumed.merge(histories.union(histories), *extract)
-    assert resumed.merged_ranges() == [(3, 6), (5, 99), (1, 4)]
+    for ids in [(3, 6), (1, 9), (5, 99)]:
+        resumed.merge(extract(*ids))
+    assert [label.partition("_")[0] for label in resumed.table.labels()] == ["3", "1", "5"]
     assert unordered(resumed.read().collect()) == unordered(session_rows(histories).collect())
+
+
+def test_a_session_that_was_updated_and_then_stopped_is_not_live(histories):
+    live = [name for (name,) in rows_of(sessions.live_sessions(histories, NOON), "acct_session_id")]
+    assert live == ["ghost", "exactly a day", None, "updated", "just started", "start lost"]
+
+
+def test_sessions_can_be_listed_longest_first(spark):
+    lengths = {"short": 5, "unknown": None, "long": 50}
+    rows = [{"acct_session_id": name, "syslog_message_code": STOP, "acct_session_time": n} for name, n in lengths.items()]
+    listed = sessions.sessions(accounting(spark, rows), NOON, longest_first=True)
+    assert rows_of(listed, "acct_session_id") == [("long",), ("short",), ("unknown",)]
+
+
+def test_the_first_restart_within_five_days_cuts_a_session(spark):
+    events = [
+        ("cut", INTERIM, "10 00:00"),
+        ("expired", START, "09 23:59:59"),
+        ("stopped", STOP, "12 00:00"),
+        ("same instant", START, "15 00:00"),
+        *[(None, DEVICE_ON, when) for when in ("16 00:00", "15 00:00", "15 00:00")],
+    ]
+    rows = [
+        {"nas_ip_address": "switch", "acct_session_id": name, "syslog_message_code": code, "timestamp": at(when)}
+        for name, code, when in events
+    ]
+    cut = incidents.cut_by_restart(accounting(spark, [*rows, rows[0] | {"nas_ip_address": "another"}]))
+    assert sorted(rows_of(cut, "acct_session_id", "restart_id")) == [("cut", 6), ("same instant", 5)]
+
+
+def test_clashes_equal_comparing_all_pairs_of_sessions(spark):
+    chance, spans = random.Random(8), {}
+    for number in range(300):
+        start = NOON + timedelta(minutes=chance.randrange(400))
+        session = (chance.choice("AAB") * 12, f"device {chance.randrange(9)}", str(number))
+        spans[session] = (start, start + timedelta(minutes=chance.choice([0, 1, 2, 3, 5, 70])))
+    expected = []
+    for session, (start, end) in spans.items():
+        clashes = [
+            (max(start, other_start), device)
+            for (address, device, _), (other_start, other_end) in spans.items()
+            if address == session[0] and device != session[1] and max(start, other_start) < min(end, other_end)
+        ]
+        if clashes:
+            expected.append((*session, start, end, len(clashes), len({name for _, name in clashes}), min(clashes)[0]))
+
+    names = ("calling_station_id", "nas_ip_address", "acct_session_id", "timestamp", "syslog_message_code")
+    rows = [dict(zip(names, (*session, when, INTERIM))) for session, span in spans.items() for when in span]
+    assert sorted(rows_of(incidents.cloned(accounting(spark, rows)))) == sorted(expected)

@@ -6,7 +6,7 @@ import pytest
 
 from portledger.plans.endpoints import behaviour, jobs, listings, profiling, vendors
 from portledger.plans.posture import compliance
-from tests.support import at, log, python_rows, rows_of, table, unordered
+from tests.support import at, log, python_rows, rows_of, table, unordered, write_table
 
 
 def endpoints(spark, rows: list[dict]):
@@ -86,10 +86,10 @@ def test_verdicts_give_the_same_table_however_they_are_batched(spark, tmp_path,
         {"endpoint_id": address, "endpoint_profile": profile, "timestamp": at("20 00:00")}
         for address, profile in verdicts
     ]
-    for label, batch in enumerate(batches):
+    for batch in batches:
         stored = profiling.EndpointTable(spark, str(tmp_path))
         stored.start(endpoints(spark, snapshot))
-        stored.merge(str(label), log(spark, "profiled_endpoints_summary", rows).where(batch))
+        stored.merge(log(spark, "profiled_endpoints_summary", rows).where(batch))
     assert sorted(rows_of(stored.read(), "mac_address", "endpoint_policy", "change")) == [
         ("current", None, "kept"),
         ("new", "B", "inserted"),
@@ -120,3 +120,27 @@ def test_only_the_latest_assessment_can_flag_a_session(spark):
         at("30 12:00"),
     )
     assert rows_of(flagged, "acct_session_id", "mac") == [("relapsed", "AA01")]
+
+
+@pytest.mark.parametrize(
+    ("options", "respelled"),
+    [
+        ({}, "00-1A-2B-3C-4D-5E"),
+        ({"style": "1b", "separator": ":"}, "00:1A:2B:3C:4D:5E"),
+        ({"style": "2b", "separator": "."}, "001A.2B3C.4D5E"),
+        ({"style": "0"}, "001A2B3C4D5E"),
+    ],
+)
+def test_any_column_can_be_respelled_in_a_copy(spark, tmp_path, options, respelled):
+    others = [" 001a2b3c4d5e", "10.1.2.3", None]
+    rows = [{"id": str(n), "hostname": value, "version": "v"} for n, value in enumerate(["001a.2b3c.4d5e", *others])]
+    write_table(tmp_path, "endpoints_data", rows)
+    job_options = {"table": "endpoints_data", "column": "hostname", "output": f"{tmp_path}/out"}
+    jobs.mac_column_rewrite(spark, str(tmp_path), **job_options, **options)
+    copy = python_rows(f"{tmp_path}/out", "endpoints_data")
+    assert [(row["hostname"], row["version"]) for row in copy] == [(value, "v") for value in (respelled, *others)]
+
+
+def test_an_unknown_style_is_refused(spark, small_dir):
+    with pytest.raises(ValueError, match="Unknown style"):
+        jobs.mac_column_rewrite(spark, small_dir, style="3b")
