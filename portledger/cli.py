@@ -27,6 +27,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
         parser.error(f"--only names {table!r}, which is not in {given.data_dir}")
     with passing_stages(spark):
         result = given.job(spark, FilteredFolder(given.data_dir, given.only), **options)
+        result = result if given.first is None else result.limit(given.first)
         if given.save:
             export(result, given.save, given.save_format)
         else:
@@ -48,6 +49,9 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
         common.add_argument(
             "--only", action=_Pairs, nargs="+", default={}, metavar="TABLE=CONDITION", help="filter the input"
         )
+        # A job whose limit is part of its logic has an option of that name itself.
+        limit_flags = ["--first"] if "limit" in _options(job) else ["--first", "--limit"]
+        common.add_argument(*limit_flags, type=int, metavar="N", help="keep only the first rows of the result")
         common.add_argument("--save", metavar="FOLDER", help="write the result here instead of printing it")
         common.add_argument("--save-format", choices=FORMATS, default="csv")
         common.add_argument("--rows", type=int, default=50, help="how many rows to print")

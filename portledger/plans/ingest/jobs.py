@@ -1,13 +1,16 @@
 """Jobs that add to the data folder. None replaces anything that is there."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portledger.operators.shaping import stack
+from portledger.plans.audit.activity import API_CALLS, CHANGES, LOGINS
+from portledger.plans.ingest.appliance_views import audit_records, posture_records
 from portledger.sources.daily_log import DailyLog
 from portledger.sources.database import Database, extract_view, plain_name
 from portledger.sources.schemas import SCHEMAS, conform
-from portledger.sources.tables import table_path
+from portledger.sources.tables import stored_tables, table_path
 from portledger.sources.text_files import read_lines, read_padded_csv
 from portledger.workspace import materialize
 
@@ -31,6 +34,41 @@ def load_log(spark: SparkSession, data_dir: str, *, extract: str, table: str) ->
     """Add a Parquet extract to a log that is kept by day, each record once, and count the records of each day."""
     log = DailyLog(spark, table_path(data_dir, table), table)
     log.load(spark.read.parquet(extract))
+    return _day_counts(log)
+
+
+def load_audit_views(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    logins: Sequence[str] = (),
+    changes: Sequence[str] = (),
+    api_calls: Sequence[str] = (),
+) -> DataFrame:
+    """Merge Parquet extracts of the three audit views, or else the views as pulled, into `admin_audit_log`."""
+    extracts = {LOGINS: logins, CHANGES: changes, API_CALLS: api_calls}
+    if not any(extracts.values()):
+        extracts = {view: [table_path(data_dir, view)] for view in extracts if view in stored_tables(spark, data_dir)}
+    if not extracts:
+        raise FileNotFoundError(f"No extract is given, and no audit view has been pulled into {data_dir}.")
+    records = stack(audit_records(view, spark.read.parquet(path)) for view in extracts for path in extracts[view])
+    log = DailyLog(spark, table_path(data_dir, "admin_audit_log"), "admin_audit_log")
+    log.add(records, key=records.columns)
+    return _day_counts(log)
+
+
+def load_posture_views(
+    spark: SparkSession, data_dir: str, *, by_endpoint: str | None = None, by_condition: str | None = None
+) -> DataFrame:
+    """Join Parquet extracts of the two posture views, or else the views as pulled, into `posture_assessments`."""
+    assessments = spark.read.parquet(by_endpoint or table_path(data_dir, "posture_assessment_by_endpoint"))
+    conditions = spark.read.parquet(by_condition or table_path(data_dir, "posture_assessment_by_condition"))
+    log = DailyLog(spark, table_path(data_dir, "posture_assessments"), "posture_assessments")
+    log.add(posture_records(assessments, conditions))
+    return _day_counts(log)
+
+
+def _day_counts(log: DailyLog) -> DataFrame:
     return log.read().groupBy("day").count().orderBy("day")
 
 

@@ -15,7 +15,7 @@ from portledger.operators.time_ranges import in_last
 from portledger.plans.audit.activity import OWN_COLUMNS, of_kind
 from portledger.plans.authentication.outcomes import DIMENSIONS, FAIL, hourly_summary
 from portledger.plans.health.load import hourly_metrics
-from portledger.plans.inventory.resources import current_entries
+from portledger.plans.inventory.resources import current_entries, device_view, policy_set_view, versions
 from portledger.session import run_together
 from portledger.sources.tables import read_as_stored, stored_tables
 
@@ -25,9 +25,6 @@ _CONFIGURATION_VIEWS = {
     "endpoint_identity_groups": ("endpointgroup", "name"),
     "network_access_users": ("internaluser", "username"),
     "network_device_groups": ("networkdevicegroup", "name"),
-    "network_devices": ("networkdevice", "name"),
-    "node_list": ("node", "hostname"),
-    "policy_sets": ("policyset", "policyset_name"),
     "security_group_acls": ("sgacl", "name"),
     "security_groups": ("sgt", "name"),
     "user_identity_groups": ("identitygroup", "name"),
@@ -112,6 +109,9 @@ def _derivations(as_of: datetime) -> dict[str, _Derivation]:
         "radius_authentication_summary": _Derivation(["radius_authentications"], summary),
         "posture_assessment_by_endpoint": _Derivation(["posture_assessments"], lambda rows: rows.drop("conditions")),
         "posture_assessment_by_condition": _Derivation(["posture_assessments"], _conditions),
+        "network_devices": _Derivation(["api_responses"], _devices),
+        "node_list": _Derivation(["api_responses"], _nodes),
+        "policy_sets": _Derivation(["api_responses"], policy_set_view),
         "key_performance_metrics": _Derivation(
             ["radius_authentications", "radius_accounting", "system_summary"], hourly_metrics
         ),
@@ -134,5 +134,15 @@ def _conditions(assessments: DataFrame) -> DataFrame:
     return assessments.select("*", F.inline("conditions")).drop("conditions")
 
 
+def _devices(responses: DataFrame) -> DataFrame:
+    return _configured(responses, "networkdevice", "name").join(device_view(responses).drop("name"), "id", "left")
+
+
+def _nodes(responses: DataFrame) -> DataFrame:
+    reported = versions(responses).dropna(subset="version").groupBy(F.substring_index("host", ".", 1).alias("hostname"))
+    patches = reported.agg(F.max_by("patch", "response_id").alias("patch_version"))
+    return _configured(responses, "node", "hostname").join(patches, "hostname", "left")
+
+
 def _configured(responses: DataFrame, resource: str, name: str) -> DataFrame:
     return current_entries(responses, resource).drop("resource").withColumnRenamed("name", name)

@@ -1,7 +1,8 @@
 """Jobs on whole views."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from portledger.plans.endpoints.listings import SHORT_NAMES
 from portledger.plans.views import listings, pack
 from portledger.plans.views.catalog import Views, describe
 from portledger.plans.views.saved_sql import run_sql
+from portledger.session import run_together
 from portledger.sources import exports
+from portledger.sources.retained_log import RetainedLog
 from portledger.sources.schemas import DEPLOYMENT_TABLES
 from portledger.sources.tables import read_as_stored, read_table
 from portledger.workspace import new_folder
@@ -142,3 +145,25 @@ def report_pack(
     tables = [read_table(spark, data_dir, name) for name in _PACK_TABLES]
     pack.write_pack(pack.standard_extracts(*tables, as_of), as_of, output, file_format)
     return pack.read_manifest(spark, output).select("report", "row_count")
+
+
+def log_retention(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    logs: Sequence[str] = ("radius_accounting", "radius_authentications"),
+    as_of: datetime = DEFAULT_AS_OF,
+    retention_days: Sequence[int] = (30, 7),
+    output: str | None = None,
+) -> DataFrame:
+    """Add new records to the logs kept at `output`, archive what each retention expires, and count both tiers' days."""
+    output = output or new_folder(spark, "retained-logs")
+
+    def keep(name: str) -> DataFrame:
+        log = RetainedLog(spark, f"{output}/{name}")
+        log.load(read_as_stored(spark, data_dir, name))
+        for days in retention_days:
+            log.expire(as_of, timedelta(days))
+        return log.days().select(F.lit(name).alias("view_name"), "*")
+
+    return stack(run_together(spark, [partial(keep, name) for name in logs]))

@@ -1,5 +1,6 @@
 """Browsing views through presets, each of which fixes a view's order, row limit and columns."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -51,6 +52,7 @@ PRESETS = {
     ),
     "failure_code_cause": Preset("failure_code", None, "failure_code, failure_cause"),
     "guest_accounting": Preset("logged_at"),
+    "guest_sponsor_login_and_audit": Preset("timestamp", view="sponsor_login_and_audit"),
     "logical_profiles": Preset(
         "logical_profile, assigned_policies", None, "logical_profile, assigned_policies, description, system_type"
     ),
@@ -92,6 +94,8 @@ PRESETS = {
     "tacacs_authentication_summary": Preset("logged_time"),
     "tacacs_authorizations": Preset("logged_time"),
     "tacacs_command_accounting": Preset("logged_time"),
+    "tcnac_adapter_status": Preset("logged_at", view="adapter_status"),
+    "tcnac_vulnerability_assessment_failures": Preset("logged_at", view="vulnerability_assessment_failures"),
     "user_identity_groups": Preset("update_time desc"),
     "user_password_changes": Preset("timestamp"),
     "vulnerability_assessment_failures": Preset("logged_at"),
@@ -105,7 +109,7 @@ _INDEX_COLUMNS = {"timestamp": "timestamp_ntz", "id": "bigint", "node": "string"
 def browse(views: Views, name: str, where: Column | str | None = None, limit: int | None = None) -> DataFrame:
     """A preset's listing, of the rows that meet `where`. `limit` replaces the preset's own.
 
-    Extracts often hold only some of a view's columns. One that is missing shows as null and doesn't sort.
+    Extracts often hold only some of a view's columns. One that is missing is left out, with a warning.
     """
     preset, rows, order = _prepare(views, name, where)
     limit = preset.limit if limit is None else limit
@@ -136,6 +140,8 @@ def _prepare(views: Views, name: str, where: Column | str | None) -> tuple[Prese
     preset = PRESETS.get(name, Preset())
     rows = views[preset.view or name]
     keys = [key for key in (*_items(preset.order), *_TIE_BREAKERS) if key.removesuffix(" desc") in rows.columns]
+    if preset.order and not set(keys) & set(_items(preset.order)):
+        warnings.warn(f"{name} cannot be ordered by {preset.order}: the data has no such column.", stacklevel=3)
     return preset, rows if where is None else rows.where(where), sort_keys(keys)
 
 
@@ -143,9 +149,11 @@ def _project(rows: DataFrame, preset: Preset) -> DataFrame:
     if preset.time_as_text:
         rows = rows.withColumn("timestamp", time_text("timestamp"))
     wanted = [item.partition(" as ") for item in _items(preset.columns)]
-    missing = {source: F.lit(None).cast("string") for source, _, _ in wanted if source not in rows.columns}
-    chosen = [F.col(source).alias(alias or source) for source, _, alias in wanted]
-    return rows.withColumns(missing).select(*chosen) if chosen else rows
+    missing = [source for source, _, _ in wanted if source not in rows.columns]
+    if missing:
+        warnings.warn(f"The data lacks these columns of the listing: {', '.join(missing)}.", stacklevel=3)
+    chosen = [F.col(source).alias(alias or source) for source, _, alias in wanted if source not in missing]
+    return rows.select(*chosen) if chosen else rows
 
 
 def _column_or_null(rows: DataFrame, name: str, kind: str) -> Column:

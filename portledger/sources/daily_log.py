@@ -1,5 +1,7 @@
 """A log kept by day, into which overlapping extracts are loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +25,22 @@ class DailyLog:
         self.schema = SCHEMAS[table]
 
     def load(self, extract: DataFrame) -> None:
-        """Add the records that are not stored yet.
+        """Bring a raw extract to the log's types, with empty text as null, and `add` it."""
+        self.add(conform(extract, self.schema, empty_is_null=True))
+
+    def add(self, records: DataFrame, key: Sequence[str] = ("id",)) -> None:
+        """Add the records whose `key` is not stored yet.
 
-        Files are only ever added, and an extract is checked against the stored days that it touches. So late
-        rows join their day, and loading again after a stop adds exactly what is missing.
+        Files are only ever added, and records are checked against the stored days that they touch. So late
+        rows join their day, and adding again after a stop adds exactly what is missing.
         """
-        records = conform(extract, self.schema, empty_is_null=True).withColumn(DAY, F.col("timestamp").cast("date"))
+        records = records.withColumn(DAY, F.col("timestamp").cast("date"))
         days = records.agg(F.collect_set(DAY)).first()[0]
-        new = records.distinct()
+        new, identity = records.distinct(), F.struct(*key).alias("_key")
         if self._has_days():
-            known = self.spark.read.schema(f"id bigint, {DAY} date").parquet(self.path).where(F.col(DAY).isin(days))
-            new = new.join(known, "id", "left_anti")
+            stored = self.spark.read.schema(f"{self.schema}, {DAY} date").parquet(self.path)
+            known = stored.where(F.col(DAY).isin(days) | F.col(DAY).isNull()).select(identity)
+            new = new.select("*", identity).join(known, "_key", "left_anti").drop("_key")
         if len(days) > FEW_DAYS:
             # Or every task would write a sliver of every day. A day too large for one task is still split.
             new = new.hint("rebalance", DAY)

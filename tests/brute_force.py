@@ -106,3 +106,27 @@ def links(url: str, html: str, require_target: bool) -> dict[str, tuple[str, str
     """Text and target by absolute URL."""
     tags = link_tags(html, require_target)
     return {urljoin(url, attributes["href"]): (text, attributes.get("target", "")) for attributes, text in tags}
+
+
+def field_changes(calls: list[dict]) -> list[tuple]:
+    """Replay the responses in order and note every field of a record that differs from its last copy."""
+    wrappers, known, changes = {"networkdevice": "NetworkDevice", "internaluser": "InternalUser"}, {}, []
+    for call, body in documents(sorted(calls, key=lambda call: call["response_id"])):
+        resource = call["resource"]
+        key_name = "serial" if resource == "devices" else "id"
+        found = body if isinstance(body, list) else [body.get(wrappers.get(resource)) or {}]
+        for key, record in {record[key_name]: record for record in found if isinstance(record.get(key_name), str)}.items():
+            new = {field: _text(value) for field, value in record.items() if field != "link"}
+            old, known[resource, key] = known.get((resource, key), new), new
+            changes += [
+                (resource, key, call["response_id"], field, call["fetched_at"], old.get(field), new.get(field))
+                for field in old | new
+                if old.get(field) != new.get(field)
+            ]
+    return changes
+
+
+def _text(value) -> str | None:
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)

@@ -76,9 +76,9 @@ def json_lines(folder: Path) -> list:
     return [json.loads(line) for file in part_files(folder) for line in file.read_bytes().splitlines()]
 
 
-def responses(spark: SparkSession, calls: list[tuple]) -> DataFrame:
+def call_rows(calls: list[tuple]) -> list[dict]:
     """Saved REST calls from `(resource, body)` or `(resource, body, status)`. A body that isn't text is encoded."""
-    rows = [
+    return [
         {
             "response_id": place,
             "host": "node",
@@ -89,7 +89,11 @@ def responses(spark: SparkSession, calls: list[tuple]) -> DataFrame:
         }
         for place, (resource, body, *status) in enumerate(calls, 1)
     ]
-    return table(spark, "api_responses", rows)
+
+
+def responses(spark: SparkSession, calls: list[tuple]) -> DataFrame:
+    """`call_rows` as a table."""
+    return table(spark, "api_responses", call_rows(calls))
 
 
 def list_page(*entries: tuple, total: int = 0) -> dict:

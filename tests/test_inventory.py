@@ -1,11 +1,24 @@
 import json
+from collections import Counter
+from ipaddress import ip_address, ip_network
 
 import pytest
 
-from portledger.plans.inventory import cloud, jobs, record_files, resources
+from portledger.plans.inventory import cloud, history, jobs, record_files, resources, usage
 from portledger.plans.inventory.cloud import DeviceFilter
+from portledger.session import overridden
 from tests import brute_force
-from tests.support import csv_records, json_lines, list_page, part_files, python_rows, responses, rows_of, unordered
+from tests.support import (
+    csv_records,
+    json_lines,
+    list_page,
+    log,
+    part_files,
+    python_rows,
+    responses,
+    rows_of,
+    unordered,
+)
 
 # The responses, the damaged and refused ones included, are made up for the tests.
 SHAPES = [
@@ -184,3 +197,57 @@ class TestCloud:
         found = rows_of(cloud.search_devices(inventory, "North*", searches), "search", "serial")
         assert unordered(found) == [("both", "AAAA-BBBB-0001"), ("listed", "AAAA-BBBB-0002")]
         assert "'toaster'" in caplog.text and "'0001'" in caplog.text
+
+
+def test_a_repeated_key_is_readable_whatever_the_session_says(spark):
+    calls = responses(spark, [("sgt", '{"response": [{"id": "1", "name": "first", "name": "last"}]}')])
+    with overridden(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        assert rows_of(resources.current_entries(calls, "sgt"), "name") == [("last",)]
+
+
+class TestChangeHistory:
+    def test_the_sample_agrees_with_replaying_the_responses(self, spark, data_dir):
+        expected = brute_force.field_changes(python_rows(data_dir, "api_responses"))
+        assert expected and unordered(jobs.inventory_change_history(spark, data_dir).collect()) == unordered(expected)
+
+    def test_only_changes_of_content_count(self, spark):
+        first = [{"id": "n", "same": {"b": 1, "a": "é"}, "gone": True, "none": None, "link": 1}, {"id": 7, "name": "x"}]
+        second = [{"id": "n", "name": "overruled"}, {"id": "n", "same": {"a": "é", "b": 1}, "new": ["a b"], "link": 2}]
+        changes = history.field_changes(responses(spark, [("networks", first), ("networks", [*second, {"id": 7}])]))
+        assert sorted(rows_of(changes, "field", "old_value", "new_value")) == [("gone", "true", None), ("new", None, '["a b"]')]
+
+
+class TestSenderDevices:
+    def test_the_narrowest_range_wins(self, spark):
+        ranges = {"all": ("0.0.0.0", 0), "b": ("10.1.2.9", 24), "a": ("10.1.2.0", 24), "one": ("10.1.2.3", 32)}
+        ranges |= {"padded": ("010.1.2.4", 32), "too long": ("10.1.2.4", 33)}
+        calls = [
+            ("networkdevice", {"NetworkDevice": {"id": key, "NetworkDeviceIPList": [{"ipaddress": ip, "mask": mask}]}})
+            for key, (ip, mask) in ranges.items()
+        ]
+        expected = {"10.1.2.3": "one", "10.1.2.4": "a", "255.1.2.3": "all", "10.1.2.03": None, "switch": None}
+        senders = log(spark, "radius_accounting", [{"nas_ip_address": address} for address in [*expected, None]])
+        found = usage.sender_devices(responses(spark, calls), senders, senders.union(senders))
+        assert dict(rows_of(found.where("messages = 2"), "nas_ip_address", "device_id")) == expected
+
+    def test_the_sample_agrees_with_trying_every_range(self, spark, data_dir):
+        calls = sorted(python_rows(data_dir, "api_responses"), key=lambda call: call["response_id"])
+        bodies = [body["NetworkDevice"] for _, body in brute_force.documents(calls) if "NetworkDevice" in body]
+        ranges = sorted(
+            (-entry["mask"], key, ip_network((entry["ipaddress"], entry["mask"]), strict=False))
+            for key, device in {body["id"]: body for body in bodies}.items()
+            for entry in device.get("NetworkDeviceIPList", [])
+        )
+        senders = Counter(
+            address
+            for name in ("radius_accounting", "radius_authentications")
+            for address, _ in {(row["nas_ip_address"], row["id"]) for row in python_rows(data_dir, name)}
+            if address
+        )
+        expected = [
+            (address, count, next((key for _, key, network in ranges if ip_address(address) in network), None))
+            for address, count in senders.items()
+        ]
+        found = jobs.sender_device_lookup(spark, data_dir, view="switches", type_like="%Switch%")
+        assert sorted(rows_of(found, "nas_ip_address", "messages", "device_id")) == sorted(expected)
+        assert 0 < spark.table("switches").count() < len(ranges)

@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 
 import pytest
@@ -65,18 +66,26 @@ def test_resolution_changes_nothing_else(base, href, url):
         ("<!-- <a href=x> --><script>'<a href=x></p>'</SCRIPT><style><a href=x></style>", []),
         ('<area href=x>after<a href="y"/>after', [({"href": "x"}, ""), ({"href": "y"}, "")]),
         ("<li><a href=x>in</i>side</li>after", [({"href": "x"}, "inside")]),
-        ("<p href=x>a<p href=y>b</p>c", [({"href": "x"}, "abc"), ({"href": "y"}, "b")]),
+        ("<div href=x>a<p href=y>b</p>c", [({"href": "x"}, "abc"), ({"href": "y"}, "b")]),
+        ("<a href=1>one<a href=2>two</a><p>rest", [({"href": "1"}, "one"), ({"href": "2"}, "two")]),
+        ("<a href='?q&region=eu&copy=2&lt;&copy'>&copy=2", [({"href": "?q&region=eu&copy=2<©"}, "©=2")]),
         (
             "<![odd]><img title='<a href=x>' data-href=x><a href=y>&#" + "9" * 5000 + "<a href='cut",
             [({"href": "y"}, "�")],
         ),
     ],
-    ids=["attributes", "text", "hidden", "void", "unclosed", "nested", "broken"],
+    ids=["attributes", "text", "hidden", "void", "unclosed", "nested", "reopened", "query", "broken"],
 )
 def test_tags(html, expected):
     assert [(tag.attributes, tag.text) for tag in tags_with_href(html)] == expected
 
 
+def test_unclosed_anchors_take_linear_time():
+    started = time.process_time()
+    assert [tag.text for tag in tags_with_href("<a href=x><b>name " * 50_000)] == ["name"] * 50_000
+    assert time.process_time() - started < 10
+
+
 def test_pages_without_links_give_no_rows(spark):
     pages = table(spark, "pages", [(1, "http://h/", "<p>text</p>"), (2, "http://h/", ""), (3, None, "<a href=x>")])
     assert rows_of(extraction.links(pages, "page_id", require_target=False)) == []

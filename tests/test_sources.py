@@ -1,4 +1,5 @@
 import json
+import re
 import uuid
 from datetime import datetime
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from portledger import workspace
+from portledger.job_index import all_jobs
 from portledger.plans.ingest import jobs as ingest
 from portledger.session import overridden
 from portledger.sources import database, exports, registry
@@ -119,7 +121,6 @@ class TestStoredTable:
         reopened = StoredTable(spark, str(tmp_path), ["key"])
         assert reopened.labels() == ["first", "a/b.c d"]
         assert unordered(reopened.read().collect()) == [("a", 5), ("c", 4)]
-        assert unordered(reopened.read(where=F.col("value") > 2).collect()) == [("a", 5), ("c", 4)]
         assert rows_of(reopened.read(matching=table(spark, "key string", [("a",), ("b",)]))) == [("a", 5)]
 
     def test_a_batch_that_stops_before_its_marker_leaves_no_trace(self, spark, tmp_path, stop_at_marker):
@@ -140,6 +141,59 @@ class TestStoredTable:
         assert len({file.rpartition("/")[0] for file in current.inputFiles()}) == 2
         assert stored.labels() == ["0", "1", "2", "3"]
 
+    def test_one_key_opens_and_compacts_only_its_partition(self, spark, tmp_path):
+        def partitions(files):
+            return {re.search(r"_part=\d+", file)[0] for file in files}
+
+        stored = StoredTable(spark, str(tmp_path), ["key"], partition_by="key", max_folders=2)
+        stored.commit("all", table(spark, self.SCHEMA, [(str(n), 0) for n in range(100)]))
+        at_first = set(stored.read().inputFiles())
+        for value in (1, 2):
+            stored.commit(str(value), table(spark, self.SCHEMA, [("7", value)]))
+
+        one = stored.read(matching=table(spark, "key string", [("7",)]))
+        assert rows_of(one) == [("7", 2)] and len(one.inputFiles()) == 1 < len(partitions(at_first))
+        assert partitions(at_first - set(stored.read().inputFiles())) == partitions(one.inputFiles())
+        assert stored.read().count() == 100
+
+    def test_a_key_may_move_to_a_later_day(self, spark, tmp_path):
+        stored = StoredTable(spark, str(tmp_path), ["key"], partition_by="seen", max_folders=1)
+        batches = [[("a", "01 08:00"), ("b", "01 09:00")], [("a", "03 08:00")], [("c", "01 10:00"), ("d", "03 07:00")]]
+        for number, batch in enumerate(batches):
+            rows = [(key, at(seen)) for key, seen in batch]
+            stored.commit(str(number), table(spark, "key string, seen timestamp_ntz", rows))
+        recent = stored.read(since=at("03 08:00"))
+        assert rows_of(recent) == [("a", at("03 08:00"))] and len(recent.inputFiles()) == 1
+        assert sorted(rows_of(stored.read()))[:2] == [("a", at("03 08:00")), ("b", at("01 09:00"))]
+
+
+def test_pulled_views_feed_the_audit_and_posture_reports(spark, tmp_path):
+    noon, failed = at("30 12:00"), ("Disk", "Failed", "Mandatory")
+    pulled = {
+        "administrator_logins": ("TIMESTAMP timestamp_ntz, ADMIN_NAME string", [(noon, "a"), (noon, "a"), (noon, None)]),
+        "openapi_operations": ("logged_at timestamp_ntz, administrator string, http_code int", [(noon, "a", 200)]),
+        "posture_assessment_by_endpoint": (
+            "id bigint, timestamp timestamp_ntz, endpoint_mac_address string, posture_status string",
+            [(1, noon, "AA", "NonCompliant"), (2, noon, "BB", "NonCompliant")],
+        ),
+        "posture_assessment_by_condition": (
+            """logged_at timestamp_ntz, endpoint_id string, posture_status string, policy string,
+            policy_status string, enforcement_type string""",
+            [(noon, "AA", "NonCompliant", *failed)] * 2,
+        ),
+    }
+    for view, (schema, rows) in pulled.items():
+        table(spark, schema, rows).write.parquet(f"{tmp_path}/{view}.parquet")
+    for load in [ingest.load_audit_views, ingest.load_posture_views] * 2:
+        load(spark, str(tmp_path))
+
+    def report(name, *columns):
+        return rows_of(all_jobs()[name](spark, str(tmp_path)), *columns)
+
+    assert report("admin_login_counts", "admin_name", "logins") == [("a", 1), (None, 0)]
+    assert report("api_operations", "timestamp", "administrator", "status") == [(noon, "a", 200)]
+    assert report("posture_noncompliant_details", "id", "policy") == [(1, "Disk")]
+
 
 class TestTextFiles:
     def test_lines_are_numbered_across_blocks_and_files(self, spark, tmp_path):

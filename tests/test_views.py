@@ -1,5 +1,8 @@
+import random
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -9,12 +12,41 @@ from portledger.operators.shaping import stack
 from portledger.plans.audit.jobs import admin_activity_last_week
 from portledger.plans.views import jobs, pack
 from portledger.plans.views.catalog import Views
-from portledger.plans.views.listings import PRESETS, browse
+from portledger.plans.views.listings import PRESETS, Preset, browse
 from portledger.plans.views.saved_sql import run_sql
 from portledger.sources.schemas import DEPLOYMENT_TABLES
 from tests import brute_force
 from tests.support import arrow_table, at, csv_records, json_lines, part_files, python_rows, rows_of, unordered
 
+pytestmark = pytest.mark.filterwarnings("ignore:The data lacks", "ignore:.* cannot be ordered")
+
+# The listings that have each first sort column and row limit.
+LISTINGS = {
+    (None, None): "authorization_profiles network_access_users posture_grace_period primary_guest",
+    (None, 10): """admin_users endpoints_data guest_devicelogin_audit misconfigured_nas_view pxgrid_direct_data
+        posture_assessment_by_condition posture_assessment_by_endpoint registered_endpoints security_group_acls""",
+    ("timestamp", 1): "radius_errors_view",
+    ("timestamp", 10): """guest_sponsor_login_and_audit radius_accounting radius_authentications
+        radius_authentications_week system_diagnostics_view user_password_changes""",
+    ("timestamp", 50): "radius_authentication_summary radius_auths_summary system_summary",
+    ("timestamp desc", 10): """aaa_diagnostics misconfigured_supplicants_view profiled_endpoints_summary
+        radius_accounting_week""",
+    ("timestamp desc", 100): "aaa_diagnostics_view",
+    ("logged_at", None): "adapter_status",
+    ("logged_at", 10): "guest_accounting tcnac_adapter_status tcnac_vulnerability_assessment_failures",
+    ("logged_time", 10): """tacacs_accounting tacacs_accounting_last_two_days tacacs_authentication_summary
+        tacacs_authorizations tacacs_command_accounting""",
+    ("name", None): """endpoint_identity_groups network_device_groups network_devices radius_authorization_profiles
+        security_groups""",
+    ("endpoint_purge_id", None): "endpoint_purge_view",
+    ("failure_code", None): "failure_code_cause",
+    ("hostname", None): "node_list",
+    ("logical_profile", None): "logical_profiles",
+    ("policyset_name", None): "policy_sets",
+    ("profiling_policy_name", None): "profiling_policies",
+    ("update_time desc", 10): "user_identity_groups",
+}
+
 
 @pytest.fixture
 def views(spark, small_dir):
@@ -47,21 +79,43 @@ def test_a_configuration_view_has_each_listed_object_once(spark, data_dir):
     )
 
 
-def test_presets_apply_to_extracted_views(spark, tmp_path):
+def test_devices_can_be_filtered_by_type_and_policy_sets_have_a_status(spark, data_dir):
+    switches = jobs.browse_view(spark, data_dir, where="type LIKE '%Switch%'").collect()
+    assert 0 < len(switches) < jobs.browse_view(spark, data_dir).count()
+    assert all("/" in device["ip_mask"] and device["location"].startswith("Location#") for device in switches)
+    assert ("enabled",) in rows_of(jobs.browse_view(spark, data_dir, preset="policy_sets"), "policyset_status")
+
+
+def test_every_preset_has_its_order_and_limit(spark, tmp_path):
+    listings = {name: key for key, names in LISTINGS.items() for name in names.split()}
+    columns = sorted({order.split()[0] for order, _ in LISTINGS if order})
+    times = [at("01 00:00") + timedelta(minutes=n) for n in range(120)]
+    extract = pa.table({column: random.Random(column).sample(times, len(times)) for column in columns})
+    for name in listings:
+        pq.write_table(extract, tmp_path / f"{PRESETS.get(name, Preset()).view or name}.parquet")
+    views = Views(spark, str(tmp_path), DEFAULT_AS_OF)
+
+    assert len(listings) == 49
+    for name, (order, limit) in listings.items():
+        rows = browse(views, name).collect()
+        assert len(rows) == (limit or len(times)), name
+        if order:
+            expected = sorted(map(str, times), reverse=order.endswith(" desc"))[:limit]
+            assert [str(row[order.split()[0]]) for row in rows] == expected, name
+
+
+def test_what_an_extract_lacks_is_left_out_with_a_warning(spark, tmp_path):
     rows = [(at(f"{day} 08:00:00.5"), "WARN" if day % 2 else "INFO") for day in range(10, 30)]
-    for name, preset in PRESETS.items():
+    for view in ("aaa_diagnostics_view", "user_identity_groups"):
         extract = arrow_table("TIMESTAMP timestamp_ntz, MESSAGE_SEVERITY string", rows)
-        pq.write_table(extract, tmp_path / f"{preset.view or name}.parquet")
+        pq.write_table(extract, tmp_path / f"{view}.parquet")
     views = Views(spark, str(tmp_path), DEFAULT_AS_OF)
 
-    warnings = browse(views, "aaa_diagnostics", where="message_severity = 'WARN'", limit=2)
-    assert rows_of(warnings, "timestamp", "severity", "info") == [
-        (f"2024-01-{day} 08:00:00", "WARN", None) for day in (29, 27)
-    ]
-    assert [
-        browse(views, name).count() for name in ("radius_errors_view", "guest_accounting", "node_list")
-    ] == [1, 10, 20]
-    assert all(browse(views, name).columns for name in PRESETS)
+    with pytest.warns(UserWarning, match="lacks.*session_id"):
+        listing = browse(views, "aaa_diagnostics", where="message_severity = 'WARN'", limit=2)
+    assert rows_of(listing) == [(f"2024-01-{day} 08:00:00", "WARN") for day in (29, 27)]
+    with pytest.warns(UserWarning, match="cannot be ordered by update_time"):
+        browse(views, "user_identity_groups")
     with pytest.raises(KeyError):
         browse(views, "no_such_view")
 
