@@ -42,8 +42,8 @@ def with_commonness(
     size = identified.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     count = max(parallelism(docs.sparkSession), math.ceil(size / CHUNK_BYTES))
     chunks = (
-        identified.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
-        .repartition("chunk")
+        identified.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
+        .repartitionById(count, "chunk")
         .groupBy("chunk", "doc_id")
         .agg(F.max("text").alias("text"))
         .groupBy("chunk")
@@ -59,9 +59,10 @@ def with_commonness(
         _, places = np.unique(hashes.values, return_inverse=True)
         return finish(chunk["doc_id"].to_numpy(), details, commonness[places])
 
-    questions = chunks.applyInArrow(ask, "asker bigint, bucket bigint, hashes binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_answers, "asker bigint, bucket bigint, commonness binary")
-    return chunks.cogroup(answers.groupBy("asker")).applyInArrow(resume, schema)
+    questions = chunks.applyInArrow(ask, "asker int, bucket int, hashes binary, counts binary")
+    buckets = questions.repartitionById(count, "bucket").groupBy("bucket")
+    answers = buckets.applyInArrow(_answers, "asker int, bucket int, commonness binary")
+    return chunks.cogroup(answers.repartitionById(count, "asker").groupBy("asker")).applyInArrow(resume, schema)
 
 
 def _questions(chunk: pa.Scalar, hashes: Sequences, bucket_count: int) -> pa.Table:
@@ -71,7 +72,7 @@ def _questions(chunk: pa.Scalar, hashes: Sequences, bucket_count: int) -> pa.Tab
     return pa.table(
         {
             "asker": pa.repeat(chunk, len(buckets)),
-            "bucket": buckets.astype(np.int64),
+            "bucket": buckets.astype(np.int32),
             "hashes": Sequences.of_lengths(distinct.astype(np.uint32), lengths).pack(),
             "counts": Sequences.of_lengths(counts.astype(np.uint32), lengths).pack(),
         }

@@ -50,7 +50,8 @@ def similarity_classes(
     bound = Fraction(threshold).limit_denominator(10**6)
     matrix = materialize(_incidence(docs, bound, shingle_words))
     rows = materialize(_distinct_rows_in_blocks(matrix, block_rows))
-    tiles = materialize(_tile_members(matrix.select("doc_id", "probes").join(rows, "doc_id"), bound))
+    probes = matrix.select("doc_id", "probes").dropna().join(rows.hint("shuffle_hash"), "doc_id")
+    tiles = materialize(_tile_members(probes, bound)).hint("shuffle_hash")
     products = materialize(
         tiles.join(matrix.select("doc_id", "columns").dropna(), "doc_id")
         .groupBy("low_block", "high_block")
