@@ -10,7 +10,8 @@ documents. Most of it is never computed:
    A row goes only to those tiles, or pairs of blocks, in which both bounds leave it a partner.
 4. Each pair lies in one tile, which multiplies its rows and returns a count and one edge per row, never pairs.
 
-A group of g different near copies still costs g²/2 cells, but in dense tiles that spread over the cluster.
+Counting the links in a group of g different near copies takes g²/2 cells, in dense tiles that spread over the
+cluster. Finding only the classes does not: rows that a first pass has connected are never compared.
 """
 
 from fractions import Fraction
@@ -36,9 +37,9 @@ _DENSE_CELLS = 2**22
 
 @staged
 def similarity_classes(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_rows: int = 512
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, count_links: bool = True, block_rows: int = 512
 ) -> DataFrame:
-    """Per document: `doc_id`, `n_shingles`, `component_id` (the least id that links reach) and `n_links`.
+    """Per document: `doc_id`, `n_shingles`, `component_id` (the least id that links reach) and, if asked, `n_links`.
 
     Documents link if the Jaccard similarity of their shingle sets is at least `threshold`. Words lie between
     ASCII white space, A to Z are lower-cased, and shingles are compared by 64-bit hashes. A text shorter than
@@ -49,14 +50,11 @@ def similarity_classes(
         raise ValueError("The threshold must be above 0 and at most 1.")
     bound = Fraction(threshold).limit_denominator(10**6)
     matrix = materialize(_incidence(docs, bound, shingle_words))
-    rows = materialize(_distinct_rows_in_blocks(matrix, block_rows))
-    probes = matrix.select("doc_id", "probes").dropna().join(rows.hint("shuffle_hash"), "doc_id")
-    tiles = materialize(_tile_members(probes, bound)).hint("shuffle_hash")
-    products = materialize(
-        tiles.join(matrix.select("doc_id", "columns").dropna(), "doc_id")
-        .groupBy("low_block", "high_block")
-        .applyInArrow(lambda tile: _multiply(tile, bound), "doc_id bigint, root bigint, links bigint")
-    )
+    rows = materialize(_in_blocks(_distinct_rows(matrix), block_rows))
+    if count_links:
+        products = _products(matrix, rows.withColumn("crowd", F.lit(None).cast("bigint")), bound)
+    else:
+        products = _connecting_products(matrix, rows, bound, block_rows)
 
     sizes, entries = F.col("n_shingles"), F.col("entries")
     own_links = F.when(_reaches(entries, 2 * sizes - entries, bound), F.col("copies") - 1).otherwise(0)
@@ -70,13 +68,14 @@ def similarity_classes(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """The document with the least id of each class, once, with all its columns. Rows without a `doc_id` stay."""
-    firsts = similarity_classes(docs, threshold, shingle_words).where(F.col("doc_id") == F.col("component_id"))
+    classes = similarity_classes(docs, threshold, shingle_words, count_links=False)
+    firsts = classes.where(F.col("doc_id") == F.col("component_id"))
     kept = one_per_id(docs).join(firsts.select("doc_id").hint("merge"), "doc_id", "left_semi")
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
@@ -120,30 +119,61 @@ def _matrix_row(shingles: np.ndarray, commonness: np.ndarray, bound: Fraction) -
     return size - alone, xxh3_128_digest(columns, seed=size), anchor, shingles[alone : may_miss + 1], columns
 
 
-def _distinct_rows_in_blocks(matrix: DataFrame, block_rows: int) -> DataFrame:
-    rows = (
-        matrix.where(F.col("pattern").isNotNull())
-        .groupBy("pattern", "n_shingles", "entries", "anchor")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
+def _distinct_rows(matrix: DataFrame) -> DataFrame:
+    equal = matrix.where(F.col("pattern").isNotNull()).groupBy("pattern", "n_shingles", "entries", "anchor")
+    return equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+
+
+def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Deal each anchor's rows into enough blocks. Adds the `block` and its `number` among those of the anchor."""
     room = F.sum(F.greatest(F.col("entries") / _ROW_ENTRIES, F.lit(1)))
     crowded = rows.groupBy("anchor").agg(F.ceil(room / block_rows).alias("blocks")).where(F.col("blocks") > 1)
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1))))
-    return lookup_join(rows, crowded, "anchor").withColumn("block", block).drop("anchor", "blocks")
+    number = F.pmod(F.xxhash64("anchor", "doc_id"), F.coalesce("blocks", F.lit(1)))
+    numbered = lookup_join(rows, crowded, "anchor").withColumn("number", number).drop("blocks")
+    return numbered.withColumn("block", F.xxhash64("anchor", "number"))
+
+
+def _connecting_products(matrix: DataFrame, rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """Enough of the product to connect all that it would.
+
+    The tiles with an anchor's first block come first. They connect nearly all of a large group, and of the
+    other tiles only the pairs that they left apart remain.
+    """
+    is_later = F.col("number") > 0
+    first = _products(matrix, rows.withColumn("crowd", F.when(is_later, 0)), bound)
+    if rows.where(is_later).isEmpty():
+        return first
+    later = rows.where(is_later).join(_labels(first).toDF("doc_id", "crowd"), "doc_id", "left")
+    regrouped = materialize(_in_blocks(later.withColumn("anchor", F.xxhash64("anchor", "crowd")), block_rows))
+    return first.union(_products(matrix, regrouped, bound))
+
+
+def _products(matrix: DataFrame, rows: DataFrame, bound: Fraction) -> DataFrame:
+    """Multiply `rows` with each other, except those that are in the same `crowd`."""
+    probes = matrix.select("doc_id", "probes").dropna().join(rows.hint("shuffle_hash"), "doc_id")
+    members = materialize(_tile_members(probes, bound)).hint("shuffle_hash")
+    tiles = members.join(matrix.select("doc_id", "columns").dropna(), "doc_id").groupBy("low_block", "high_block")
+    schema = "doc_id bigint, root bigint, links bigint"
+    return materialize(tiles.applyInArrow(lambda tile: _multiply(tile, bound), schema))
 
 
 def _tile_members(rows: DataFrame, bound: Fraction) -> DataFrame:
     """Each row once for every block, its own included, that may hold a partner for it."""
-    probes = rows.select("doc_id", "n_shingles", "copies", "block", F.explode("probes").alias("column"))
-    holders = probes.groupBy("column", F.col("block").alias("other")).agg(
-        F.count("*").alias("holders"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
-    )
     size = F.col("n_shingles")
+    probes = rows.select("doc_id", size, "copies", "crowd", "block", F.explode("probes").alias("column"))
+    holders = (
+        probes.groupBy("column", F.col("crowd").alias("other_crowd"), F.col("block").alias("other"))
+        .agg(F.count("*").alias("holders"), F.min(size).alias("least"), F.max(size).alias("most"))
+        .groupBy("column", "other_crowd")
+        .agg(F.collect_list(F.struct("other", "holders", "least", "most")).alias("blocks"))
+    )
     return (
         lookup_join(probes, holders, "column", "inner")
+        .where(F.coalesce(F.col("crowd") != F.col("other_crowd"), F.lit(True)))
+        .select("doc_id", size, "copies", "block", F.inline("blocks"))
         .where((F.col("other") != F.col("block")) | (F.col("holders") > 1))
         .where(_reaches(F.col("most"), size, bound) & _reaches(size, F.col("least"), bound))
-        .select("doc_id", "n_shingles", "copies", "block", "other")
+        .select("doc_id", size, "copies", "block", "other")
         .distinct()
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .drop("other")
@@ -184,8 +214,11 @@ def _overlaps(rows: Sequences, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return overlaps
 
 
+def _labels(products: DataFrame) -> DataFrame:
+    return connected_components(products.select("doc_id", "root").toDF("a", "b")).withColumnRenamed("node", "doc_id")
+
+
 def _components(products: DataFrame) -> DataFrame:
-    labels = connected_components(products.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     links = products.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    members = materialize(links.join(labels.withColumnRenamed("node", "doc_id"), "doc_id"))
+    members = materialize(links.join(_labels(products), "doc_id"))
     return lookup_join(members, members.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")

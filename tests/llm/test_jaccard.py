@@ -49,6 +49,12 @@ def test_classes_and_links_equal_comparing_all_pairs(spark, percent, block_rows)
     assert sorted(rows_of(found)) == all_pairs(rows, percent)
 
 
+def test_skipping_connected_pairs_loses_no_connection(spark):
+    rows = tricky_corpus()
+    found = similarity_classes(documents(spark, rows), count_links=False, block_rows=3)
+    assert sorted(rows_of(found)) == [row[:3] for row in all_pairs(rows)]
+
+
 def test_odd_rows_without_broadcasts(spark, no_broadcast):
     long_id, long_text = odd_rows()[-1]
     rows = [*odd_rows(), (5, f"{long_text} and more")]
