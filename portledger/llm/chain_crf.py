@@ -24,7 +24,7 @@ class ChainCrf:
         return np.array([label for chain in chains for label in chain], bool)
 
     def refitted(self, features: np.ndarray, labels: np.ndarray, prior_strength: float = 1.0) -> ChainCrf:
-        """The likeliest model for chains of equal length (chain, line, feature), under a normal prior around this one."""
+        """The likeliest model for chains of equal length (chain, line, feature), with a normal prior at this one."""
         prior = np.concatenate([self.weights, self.transitions.ravel()])
         seen_pairs = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4)
         seen = np.concatenate([features[labels].sum(axis=0), seen_pairs])

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.llm.corpus import document_key, keyed, plain_words, sliding, using
+from portledger.llm.corpus import document_key, keyed, plain_words, sliding
 from portledger.operators.joins import lookup_join
 from portledger.workspace import materialize, staged
 
@@ -61,15 +61,18 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, shingle_words:
     texts = docs.select(document_key().alias("key"), "text")
     candidates = materialize(_candidates(texts, hashes, materialize(_item_sketches(item_sets, bound))))
 
-    # A document's candidates are gathered so that its text is moved and cut into shingles only once.
-    wanted = (
-        lookup_join(candidates, item_sets.drop("hashes"), "item", "inner")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("item", "shingles")).alias("items"))
+    asked = lookup_join(candidates, item_sets.drop("hashes"), "item", "inner").select(
+        "key", "item", F.size("shingles").cast("bigint").alias("item_shingles"), F.explode("shingles").alias("shingle")
+    )
+    # Gathered per document, so that its text is moved and cut into shingles once however many items it holds.
+    wanted = asked.groupBy("key").agg(F.collect_set("shingle").alias("wanted")).hint("shuffle_hash")
+    present = texts.join(wanted, "key").select("key", F.explode(F.array_intersect(shingles, "wanted")).alias("shingle"))
+    return (
+        asked.join(present, ["key", "shingle"], "left_semi")
+        .groupBy("key", "item", "item_shingles")
+        .agg(F.count("*").alias("shared_shingles"))
+        .where(F.col("shared_shingles") >= _needed(F.col("item_shingles"), bound))
     )
-    present = F.array_intersect(F.flatten("items.shingles"), shingles)
-    counted = texts.join(wanted.hint("shuffle_hash"), "key").select("key", F.inline(_overlaps("items", present)))
-    return counted.where(F.col("shared_shingles") >= _needed(F.col("item_shingles"), bound)).distinct()
 
 
 def _needed(size: Column, bound: Fraction) -> Column:
@@ -97,14 +100,3 @@ def _candidates(texts: DataFrame, hashes: Column, index: DataFrame) -> DataFrame
         .where(F.col("shared") >= F.col("votes"))
         .select("key", "item")
     )
-
-
-def _overlaps(items: str, present: Column) -> Column:
-    def overlap(item: Column, found: Column) -> Column:
-        return F.struct(
-            item["item"].alias("item"),
-            F.size(item["shingles"]).cast("bigint").alias("item_shingles"),
-            F.size(F.array_intersect(found, item["shingles"])).cast("bigint").alias("shared_shingles"),
-        )
-
-    return using(present, lambda found: F.transform(items, lambda item: overlap(item, found)))

@@ -2,7 +2,10 @@
 
 Documents are dealt into chunks by id. Each chunk counts its own hashes and sends them, packed, to the buckets
 that own them; each bucket adds them up and answers every chunk in the order in which it was asked. However
-many documents hold a hash, its bucket hears of it once per chunk, and that costs about five bytes.
+many documents hold a hash, its bucket hears of it once per chunk.
+
+A hash costs about five bytes as long as a chunk has many more hashes than there are chunks. Beyond a terabyte,
+raise the session's `spark.portledger.chunkBytes`; a Python worker needs about 25 times that much memory.
 """
 
 import math
@@ -19,7 +22,7 @@ from portledger.session import parallelism
 
 Details = TypeVar("Details")
 
-CHUNK_BYTES = 8 * 2**20
+DEFAULT_CHUNK_BYTES = 8 * 2**20
 STEPS_PER_DOUBLING = 4
 _ROW_BYTES = 128
 
@@ -34,16 +37,18 @@ def with_commonness(
 
     `commonness` has one entry per hash: 0 if no other document has it, and `STEPS_PER_DOUBLING` more whenever
     the number of documents doubles. All documents get the same entry for the same hash. Buckets compare only
-    32 bits, so about one hash in 3,000 seems commoner than it is; none ever seems rarer.
+    32 bits, so a few hashes in ten thousand seem commoner than they are; none ever seems rarer.
 
     Rows without a `doc_id` are left out, and of rows that share one the greatest text counts.
     """
     identified = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     size = identified.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    count = max(parallelism(docs.sparkSession), math.ceil(size / CHUNK_BYTES))
+    chunk_bytes = int(docs.sparkSession.conf.get("spark.portledger.chunkBytes", str(DEFAULT_CHUNK_BYTES)))
+    tasks = parallelism(docs.sparkSession)
+    count = tasks * max(math.ceil(size / chunk_bytes / tasks), 1)
     chunks = (
         identified.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
-        .repartitionById(count, "chunk")
+        .repartitionById(tasks, "chunk")
         .groupBy("chunk", "doc_id")
         .agg(F.max("text").alias("text"))
         .groupBy("chunk")
@@ -60,9 +65,9 @@ def with_commonness(
         return finish(chunk["doc_id"].to_numpy(), details, commonness[places])
 
     questions = chunks.applyInArrow(ask, "asker int, bucket int, hashes binary, counts binary")
-    buckets = questions.repartitionById(count, "bucket").groupBy("bucket")
+    buckets = questions.repartitionById(tasks, "bucket").groupBy("bucket")
     answers = buckets.applyInArrow(_answers, "asker int, bucket int, commonness binary")
-    return chunks.cogroup(answers.repartitionById(count, "asker").groupBy("asker")).applyInArrow(resume, schema)
+    return chunks.cogroup(answers.repartitionById(tasks, "asker").groupBy("asker")).applyInArrow(resume, schema)
 
 
 def _questions(chunk: pa.Scalar, hashes: Sequences, bucket_count: int) -> pa.Table:

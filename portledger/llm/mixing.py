@@ -52,7 +52,8 @@ class Mix:
         """Per document: `doc_id`, `size`, its source's `source_size` and `target`, the words `taken`, and `source`."""
         taken = self.spans.groupBy("key", "offset").agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
         joined = lookup_join(self.documents, self.sources, "origin").join(taken, ["key", "offset"], "left")
-        return joined.fillna({"taken": 0}).select("key.doc_id", "size", "source_size", "target", "taken", "origin.source")
+        columns = ["key.doc_id", "size", "source_size", "target", "taken", "origin.source"]
+        return joined.fillna({"taken": 0}).select(*columns)
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The mix of `docs` itself: per `shard` and `slot`, the block's `source`, its `doc_ids` and its `words`."""
@@ -65,7 +66,7 @@ class Mix:
         )
 
     def excerpts(self, docs: DataFrame) -> DataFrame:
-        """The mix as rows of `docs`: one per epoch and unbroken run of words taken, with `text` cut down to that run."""
+        """The mix as rows of `docs`: one per epoch and unbroken run of words taken, with that run as `text`."""
         runs = merged(F.collect_list(F.struct("start", "stop")))
         wanted = self.spans.groupBy("key", "offset", "epoch").agg(runs.alias("spans")).select("key", "spans")
         cuts = _cut(docs, wanted, spaced_words("row.text"))

@@ -4,7 +4,8 @@ WITH split AS (
     ) AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM split
     WHERE len(words) > 0
 ), sizes AS MATERIALIZED (

@@ -42,7 +42,7 @@ def write_token_files(
 
     A part holds about `part_bytes` of text. A null text is an empty one, a null `doc_id` comes first, and rows
     that share one are all written, in the order of their texts' hashes. Other columns are ignored. The tokenizer
-    file is read where this is called; `folder` must be on a file system that all executors share.
+    file is read where this is called; `folder` must be shared by all executors, and one that PyArrow can open.
     """
     spark = docs.sparkSession
     if list_folder(spark, folder):

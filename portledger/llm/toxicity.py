@@ -103,7 +103,7 @@ def _terms(text: Column) -> Column:
 
 
 def _among(terms: Column, wanted: Sequence[str]) -> Column:
-    return F.array_intersect(terms, term_array(dict.fromkeys(wanted)))
+    return F.filter(terms, lambda term: term.isin(*dict.fromkeys(wanted)))
 
 
 def _ballot(terms: Column, text: Column, voters: Sequence[Voter]) -> Column:
@@ -127,8 +127,9 @@ def _features(terms: Column, text: Column, names: Sequence[str], voters: Sequenc
         matched = (F.when(voter.votes(found, text), _pattern_name(voter)) for voter in patterns)
         return F.concat(found, F.array(*matched).cast("array<string>"))
 
-    found = _among(terms, [*names, *(term for voter in patterns for term in voter.terms)])
-    return F.sort_array(_among(using(found, with_patterns), names))
+    cues = [term for voter in patterns for term in voter.terms if term not in names]
+    found = F.array_compact(using(_among(terms, [*names, *cues]), with_patterns))
+    return F.sort_array(F.array_except(found, term_array(cues)))
 
 
 @staged

@@ -35,7 +35,7 @@ STANDARD_VOTERS: Sequence[Voter] = (
     _voter("german abuse", "arschloch dummkopf vollidiot trottel abschaum mistkerl schlampe wichser scheiße"),
     _voter("french abuse", "connard connasse salaud salope abruti crétin ordure enculé merde"),
     _voter("spanish abuse", "idiota imbécil estúpido gilipollas cabrón pendejo escoria mierda puta"),
-    _voter("personal attack", "you", r"\byou(?:['’]re| are)? (?:such |so |an? ){0,2}(?:idiot|moron|loser|stupid|ugly)\b"),
+    _voter("attack", "you", r"\byou(?:['’]re| are)? (?:such |so |an? ){0,2}(?:idiot|moron|loser|stupid|ugly)\b"),
     _voter("threat", "you", r"\b(?:i|we)(?:['’]ll| will| am going to| are going to) (?:kill|hurt|beat|destroy) you\b"),
     _voter("death wish", "yourself dead you", r"\b(?:kill yourself|drop dead|hope you die|you deserve to die)\b"),
     _voter("dismissal", "shut hell nobody", r"\b(?:shut (?:up|your mouth)|go to hell|nobody (?:likes|wants) you)\b"),

@@ -38,7 +38,8 @@ def test_odd_rows_and_items(spark):
     clean = [*odd_rows(), (1, "Same id, another text"), (3, "This is not too short to keep")]
     docs = documents(spark, leaks + clean)
 
-    assert unordered(rows_of(contamination(docs, items), "doc_id", "item_id")) == unordered([(1, 1), (None, 1), (2, None)])
+    found = rows_of(contamination(docs, items), "doc_id", "item_id")
+    assert unordered(found) == unordered([(1, 1), (None, 1), (2, None)])
     kept = without_contaminated(docs, items)
     assert kept.dtypes == docs.dtypes and unordered(rows_of(kept, "doc_id", "text")) == unordered(clean)
 

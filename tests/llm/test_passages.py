@@ -20,7 +20,7 @@ def test_windows_give_every_passage_its_min_hash_once(texts, width):
     windows = compact_windows(flat, width, hashes=1)
     for number, text in enumerate(tokens):
         hashed = text * np.uint64(xxh3_64_intdigest(b"") | 1)
-        found = [(start, signature) for signature, _, first, last in windows[number] for start in range(first, last + 1)]
+        found = [(start, least) for least, _, first, last in windows[number] for start in range(first, last + 1)]
         assert found == [(start, hashed[start : start + width].min()) for start in range(len(text) - width + 1)]
 
 
@@ -68,7 +68,8 @@ def test_earlier_fragments_of_a_passage_do_not_hide_its_copy(spark):
 
 
 def test_the_sample_corpus_against_every_run_of_fifty_words(spark, data_dir):
-    words = {row["doc_id"]: words_in(row["text"].encode().lower().decode()) for row in python_rows(data_dir, "documents")}
+    rows = python_rows(data_dir, "documents")
+    words = {row["doc_id"]: words_in(row["text"].encode().lower().decode()) for row in rows}
     found = rows_of(repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet")), *SPAN)
     covered = {(doc_id, place) for doc_id, _, start, stop in found for place in range(start, stop)}
     first_holders, repeated = {}, set()

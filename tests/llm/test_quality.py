@@ -14,6 +14,7 @@ from tests.llm.samples import documents, odd_rows, paragraphs, prose, text_of, w
 from tests.support import rows_of, table, unordered
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+PIECES = ["a a a a ", "A", "é🙂", "#", "\n", "\r", " ", "\xa0", "\0"]
 
 
 def counted_by_hand(text: str | None) -> tuple:
@@ -25,7 +26,7 @@ def counted_by_hand(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a a a a ", "A", "é🙂", "#", "\n", "\r", " ", "\xa0", "\0"])).map("".join)))
+@given(st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join)))
 def test_counts_equal_counting_by_hand(texts):
     lines = measure_lines(pa.array(texts, pa.string()))
     per_line = (lines.words, lines.word_chars, lines.symbols, lines.duplicate, lines.repeat_words)
@@ -66,7 +67,8 @@ def test_the_share_of_content_decides(spark):
         (5, text_of(prose(5, 15), prose(6, 70), prose(5, 15)) + " ."),
         (6, text_of(prose(5, 15), prose(6, 68), prose(5, 15)) + " ."),
     ]
-    assert sorted(rows_of(quality.assess(documents(spark, rows)), "doc_id", "base_failed", "kept", "boilerplate_lines")) == [
+    assessed = quality.assess(documents(spark, rows))
+    assert sorted(rows_of(assessed, "doc_id", "base_failed", "kept", "boilerplate_lines")) == [
         (1, False, True, [0, 1, 6]),
         (2, False, False, [0, 1]),
         (3, True, False, []),

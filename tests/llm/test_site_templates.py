@@ -11,14 +11,22 @@ from tests.llm.samples import paragraphs
 from tests.support import python_rows, rows_of, table, unordered
 
 LONE_PAGES = {
-    "<h1>A &amp; B</h1><p>one\n  <b>two</b>,&nbsp;thr<i>ee<p>1 &lt; 2<br>next</p>": "A & B\none two, three\n1 < 2\nnext",
+    "<h1>A &amp; B</h1><p>one\n  <b>two</b>,&nbsp;thr<i>ee<p>1 &lt; 2<br>next</p>": (
+        "A & B\none two, three\n1 < 2\nnext"
+    ),
     "<head><title>T</title><style>p{}</style></head><script>'<p>x</p>'</script><!-- c -->text": "text",
     "<header>Site</header><nav>Menu</nav><p>Body</p><aside>Side</aside><form>Mail</form><footer>F</footer>": "Body",
-    '<p>Out</p><article><header><h1>Title</h1></header><p>In <span class="ad">buy</span>here</p></article>': "Title\nIn here",
+    '<p>Out</p><article><header><h1>Title</h1></header><p>In <span class="ad">buy</span>here</p></article>': (
+        "Title\nIn here"
+    ),
     '<main><p>Body</p><div id="readerComments"><article><p>First!</p></article></div></main>': "Body",
-    '<form><div class="has-sidebar"><h1>Title</h1><p>Long body</p><div class="sidebar">Side</div></div></form>': "Title\nLong body",
+    '<form><div class="has-sidebar"><h1>Title</h1><p>Long body</p><div class="sidebar">Side</div></div></form>': (
+        "Title\nLong body"
+    ),
     '<div><a href=a>Home</a> | <a href=b>About</a></div><p hidden>no</p><p>See <a href=c>this</a>.</p>': "See this.",
-    "<article><ul><li>one<li><a href=x>two</a></ul><table><tr><td>a<td>b<tr><td>c</table></div><p>cut <a hr": "one\ntwo\na\nb\nc\ncut",
+    "<article><ul><li>one<li><a href=x>two</a></ul><table><tr><td>a<td>b<tr><td>c</table></div><p>cut <a hr": (
+        "one\ntwo\na\nb\nc\ncut"
+    ),
     "<div>" * 20_000 + "deep": "deep",
     "<nav>Only a menu</nav>": "",
     "": "",

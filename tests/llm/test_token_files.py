@@ -16,10 +16,11 @@ from portledger.llm.token_files import describe_documents, write_token_files
 from tests.llm.samples import documents, odd_rows, paragraphs
 from tests.support import rows_of, unordered
 
-BYTE_LEVEL, WORD_LEVEL = (str(Path(os.environ["TOKENIZER_DIR"], name)) for name in (TOKENIZER_NAME, "word_bpe_49k.json"))
+BYTE_LEVEL = str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
+WORD_LEVEL = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 TOKENIZERS = {file: Tokenizer.from_file(file) for file in (BYTE_LEVEL, WORD_LEVEL)}
 ENCODERS = {file: Encoder(tokenizer.to_str()) for file, tokenizer in TOKENIZERS.items()}
-PIECES = [" ", " ", " ", "\n", "\t", "\xa0", "\x85", " ", "　", "a", "the", "'s", "'", ".", ",", "12", "é", "€", "🙂", "<|endoftext|>"]
+PIECES = [*"   \n\t\xa0\x85\u2003\u3000a'.,é€🙂", "the", "'s", "12", "<|endoftext|>"]
 
 
 def ids_of(text: str | None, file: str = BYTE_LEVEL) -> list[int]:
