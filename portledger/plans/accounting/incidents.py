@@ -16,12 +16,11 @@ _SESSION = ["mac", _DEVICE, "acct_session_id"]
 
 
 def cut_by_restart(accounting: DataFrame) -> DataFrame:
-    """Sessions without a Stop, each with the first restart of its device after its last message and before it expired."""
+    """Sessions without a Stop, each with the first restart of its device between its last message and expiry."""
     messages = accounting.where(F.col(_DEVICE).isNotNull())
     unstopped = session_facts(session_messages(messages), _DEVICE).where(F.col("stop_time").isNull())
-    silent = unstopped.select(
-        _DEVICE, "acct_session_id", "mac", F.col("first_time").alias("first_seen"), F.col("last_time").alias("last_seen")
-    )
+    seen = [F.col(f"{end}_time").alias(f"{end}_seen") for end in ("first", "last")]
+    silent = unstopped.select(_DEVICE, "acct_session_id", "mac", *seen)
     restarts = messages.where(F.col("syslog_message_code").isin(DEVICE_ON, DEVICE_OFF)).select(
         _DEVICE,
         F.col("id").alias("restart_id"),

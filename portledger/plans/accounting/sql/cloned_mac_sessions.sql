@@ -1,5 +1,6 @@
 WITH sessions AS (
-    SELECT CASE WHEN length(raw) IN (12, 14, 17) AND regexp_full_match(raw, '[[:punct:]]*([[:xdigit:]][[:punct:]]*){12}')
+    SELECT CASE WHEN length(raw) IN (12, 14, 17)
+                 AND regexp_full_match(raw, '[[:punct:]]*([[:xdigit:]][[:punct:]]*){12}')
                 THEN upper(regexp_replace(raw, '[[:punct:]]', '', 'g')) END AS mac,
            nas_ip_address, acct_session_id, min(timestamp) AS started, max(timestamp) AS ended
     FROM (SELECT *, calling_station_id AS raw FROM radius_accounting)

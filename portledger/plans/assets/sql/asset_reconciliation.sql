@@ -7,7 +7,8 @@ WITH split_lines AS (
     FROM asset_csv_lines
     WHERE NOT starts_with(line, '#')
 ), current_assets AS (
-    SELECT f[17] AS raw, f[1] AS inventory_id, f[4] AS status, try_strptime(f[6], '%Y-%m-%dT%H:%M:%S') AS updated, line_id
+    SELECT f[17] AS raw, f[1] AS inventory_id, f[4] AS status,
+           try_strptime(f[6], '%Y-%m-%dT%H:%M:%S') AS updated, line_id
     FROM split_lines
     WHERE len(f) = 24 AND f[1] IS NOT NULL AND length(f[6]) = 19 AND updated IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY updated DESC, line_id DESC) = 1
@@ -16,7 +17,8 @@ WITH split_lines AS (
     UNION ALL BY NAME SELECT mac_address AS raw, true AS endpoint FROM endpoints_data
     UNION ALL BY NAME SELECT calling_station_id AS raw, timestamp FROM radius_authentications WHERE passed = 'Pass'
 ), addresses AS (
-    SELECT CASE WHEN length(raw) IN (12, 14, 17) AND regexp_full_match(raw, '[[:punct:]]*([[:xdigit:]][[:punct:]]*){12}')
+    SELECT CASE WHEN length(raw) IN (12, 14, 17)
+                 AND regexp_full_match(raw, '[[:punct:]]*([[:xdigit:]][[:punct:]]*){12}')
                 THEN upper(regexp_replace(raw, '[[:punct:]]', '', 'g')) END AS mac,
            count(line_id) AS assets,
            first(inventory_id ORDER BY updated DESC NULLS LAST, line_id DESC) AS inventory_id,

@@ -78,7 +78,11 @@ def oui_registry_load(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def mac_cleansing(
-    spark: SparkSession, data_dir: str, *, table: str = "radius_authentications", column: str = "orig_calling_station_id"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "radius_authentications",
+    column: str = "orig_calling_station_id",
 ) -> DataFrame:
     """Check and standardize each spelling of an address in a column, by default those that network devices sent."""
     return vendors.cleanse(read_as_stored(spark, data_dir, table), column, read_vendors(spark, data_dir))

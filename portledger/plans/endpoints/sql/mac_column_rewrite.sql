@@ -7,7 +7,8 @@ WITH spellings (view_name, id, raw, grouping_pattern, separator) AS (
 SELECT view_name, id,
        CASE WHEN length(raw) IN (12, 14, 17) AND regexp_full_match(raw, '[[:xdigit:]]([:.-]*[[:xdigit:]]){11}')
             THEN replace(
-                array_to_string(regexp_extract_all(upper(translate(raw, ':.-', '')), grouping_pattern), ' '), ' ', separator
+                array_to_string(regexp_extract_all(upper(translate(raw, ':.-', '')), grouping_pattern), ' '),
+                ' ', separator
             )
             ELSE raw END AS mac
 FROM spellings

@@ -1,6 +1,7 @@
 WITH readable AS MATERIALIZED (
     SELECT * FROM api_responses
-    WHERE status = 200 AND json_valid(body) AND resource IN ('policyset', 'sgt', 'endpointgroup', 'authorizationprofile')
+    WHERE status = 200 AND json_valid(body)
+      AND resource IN ('policyset', 'sgt', 'endpointgroup', 'authorizationprofile')
 ), lists AS (
     SELECT *, json_extract(body, '$.SearchResult.resources[*]') || json_extract(body, '$.response[*]') AS entries
     FROM readable

@@ -62,7 +62,8 @@ def sender_devices(responses: DataFrame, *logs: DataFrame) -> DataFrame:
 
 def _network(address: str) -> Column:
     """The first `mask` bits of a dotted IPv4 address; null for any other text."""
-    number = F.aggregate(F.split(address, r"\."), F.lit(0).cast("bigint"), lambda high, low: high * 256 + low.cast("int"))
+    octets = F.split(address, r"\.").cast("array<int>")
+    number = F.aggregate(octets, F.lit(0).cast("bigint"), lambda high, low: high * 256 + low)
     return F.when(F.col(address).rlike(_ADDRESS), F.call_function("shiftright", number, _ADDRESS_BITS - F.col("mask")))
 
 

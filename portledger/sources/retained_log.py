@@ -32,10 +32,8 @@ class RetainedLog:
 
     def days(self) -> DataFrame:
         """Per `tier` and `day`, the number of `records` and their `first_time` and `last_time`."""
-        tiers = {"live": self.live, "archive": self.archive}
-        times = stack(
-            table.read().select(F.lit(tier).alias("tier"), "timestamp") for tier, table in tiers.items() if table.exists()
-        )
+        tiers = {name: table for name, table in (("live", self.live), ("archive", self.archive)) if table.exists()}
+        times = stack(table.read().select(F.lit(name).alias("tier"), "timestamp") for name, table in tiers.items())
         return times.groupBy("tier", F.col("timestamp").cast("date").alias("day")).agg(
             F.count("*").alias("records"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
         )

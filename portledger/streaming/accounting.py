@@ -104,7 +104,8 @@ class SessionStates:
 
     def _aged(self, earlier_clock: datetime, clock: datetime) -> DataFrame:
         """The stored sessions whose silence has crossed a limit between the two clocks."""
-        crossing = stack(self.table.read_versions(earlier_clock - age, clock - age) for age in (GHOST_AFTER, EXPIRE_AFTER))
+        limits = (GHOST_AFTER, EXPIRE_AFTER)
+        crossing = stack(self.table.read_versions(earlier_clock - limit, clock - limit) for limit in limits)
         ids = crossing.where(F.col("state") != "stopped").select("acct_session_id").distinct()
         current = self.table.read(matching=ids, since=earlier_clock - EXPIRE_AFTER).drop("clock")
         return current.where(_state_at(clock) != F.col("state"))

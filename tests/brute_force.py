@@ -115,7 +115,8 @@ def field_changes(calls: list[dict]) -> list[tuple]:
         resource = call["resource"]
         key_name = "serial" if resource == "devices" else "id"
         found = body if isinstance(body, list) else [body.get(wrappers.get(resource)) or {}]
-        for key, record in {record[key_name]: record for record in found if isinstance(record.get(key_name), str)}.items():
+        last_copies = {record[key_name]: record for record in found if isinstance(record.get(key_name), str)}
+        for key, record in last_copies.items():
             new = {field: _text(value) for field, value in record.items() if field != "link"}
             old, known[resource, key] = known.get((resource, key), new), new
             changes += [

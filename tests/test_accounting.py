@@ -201,7 +201,7 @@ def test_a_session_that_was_updated_and_then_stopped_is_not_live(histories):
 
 def test_sessions_can_be_listed_longest_first(spark):
     lengths = {"short": 5, "unknown": None, "long": 50}
-    rows = [{"acct_session_id": name, "syslog_message_code": STOP, "acct_session_time": n} for name, n in lengths.items()]
+    rows = [{"acct_session_id": key, "syslog_message_code": STOP, "acct_session_time": n} for key, n in lengths.items()]
     listed = sessions.sessions(accounting(spark, rows), NOON, longest_first=True)
     assert rows_of(listed, "acct_session_id") == [("long",), ("short",), ("unknown",)]
 

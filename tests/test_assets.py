@@ -111,7 +111,8 @@ def test_owners_get_the_names_that_trying_in_turn_gives(spark, data_dir, tmp_pat
 
 def test_a_new_export_under_an_old_file_name_updates_its_assets(spark, tmp_path):
     for version in (line(name="old", updated="2023-01-01T00:00:00"), line(name="new")):
-        write_table(tmp_path, "asset_csv_lines", [(1, "assets.csv", 1, version), (2, "assets.csv", 2, line(inventory_id="b"))])
+        lines = [(1, "assets.csv", 1, version), (2, "assets.csv", 2, line(inventory_id="b"))]
+        write_table(tmp_path, "asset_csv_lines", lines)
         assets = jobs.asset_csv_load(spark, str(tmp_path), output=f"{tmp_path}/out")
     assert sorted(rows_of(assets, "inventory_id", "name", "lines")) == [("a", "new", 2), ("b", None, 1)]
 
@@ -121,10 +122,11 @@ def test_each_address_gets_the_first_finding_that_fits(spark):
     assets += [("5", "e", "Issued"), ("5", "d", "Issued"), ("6", "x", "Issued")]
     lines = [line(inventory_id=key, mac=digit * 12, operational_status=status) for key, digit, status in assets]
     attempts = [("AA:AA:AA:AA:AA:AA", "Pass"), ("bbbb.bbbb.bbbb", "Pass"), ("C" * 12, "Fail"), ("E" * 12, "Pass")]
+    rows = [{"calling_station_id": mac, "passed": result} for mac, result in attempts]
     found = reconciliation.reconcile(
         export_file(spark, "f", lines),
         table(spark, "endpoints_data", [{"mac_address": "DD_DD_DD_DD_DD_DD"}]),
-        log(spark, "radius_authentications", [{"calling_station_id": mac, "passed": result} for mac, result in attempts]),
+        log(spark, "radius_authentications", rows),
     )
     assert [(mac[0], *rest) for mac, *rest in sorted(rows_of(found, "mac", "inventory_id", "finding"))] == [
         ("A", "2", "shared_mac"),

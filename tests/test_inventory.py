@@ -214,7 +214,10 @@ class TestChangeHistory:
         first = [{"id": "n", "same": {"b": 1, "a": "é"}, "gone": True, "none": None, "link": 1}, {"id": 7, "name": "x"}]
         second = [{"id": "n", "name": "overruled"}, {"id": "n", "same": {"a": "é", "b": 1}, "new": ["a b"], "link": 2}]
         changes = history.field_changes(responses(spark, [("networks", first), ("networks", [*second, {"id": 7}])]))
-        assert sorted(rows_of(changes, "field", "old_value", "new_value")) == [("gone", "true", None), ("new", None, '["a b"]')]
+        assert sorted(rows_of(changes, "field", "old_value", "new_value")) == [
+            ("gone", "true", None),
+            ("new", None, '["a b"]'),
+        ]
 
 
 class TestSenderDevices:

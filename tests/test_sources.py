@@ -170,7 +170,7 @@ class TestStoredTable:
 def test_pulled_views_feed_the_audit_and_posture_reports(spark, tmp_path):
     noon, failed = at("30 12:00"), ("Disk", "Failed", "Mandatory")
     pulled = {
-        "administrator_logins": ("TIMESTAMP timestamp_ntz, ADMIN_NAME string", [(noon, "a"), (noon, "a"), (noon, None)]),
+        "administrator_logins": ("TIMESTAMP timestamp_ntz, ADMIN_NAME string", [(noon, "a"), (noon, None)] * 2),
         "openapi_operations": ("logged_at timestamp_ntz, administrator string, http_code int", [(noon, "a", 200)]),
         "posture_assessment_by_endpoint": (
             "id bigint, timestamp timestamp_ntz, endpoint_mac_address string, posture_status string",
