@@ -1,5 +1,7 @@
 """From raw documents to token files that are ready for training."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.llm import stages
@@ -13,6 +15,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean, deduplicate, decontaminate, mix and encode the documents of a data folder; list what was written."""
-    return stages.run_stages(spark, sf_dir, [stage for _, stage in STAGES])
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Clean, deduplicate, decontaminate, mix and encode the documents of a data folder; list what was written.
+
+    The token files go to `output`, or to a new folder under `spark.checkpoint.dir`.
+    """
+    *preparing, encoding = (stage for _, stage in STAGES)
+    return stages.run_stages(spark, sf_dir, [*preparing, partial(encoding, output=output) if output else encoding])
