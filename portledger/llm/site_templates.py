@@ -60,33 +60,33 @@ def main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFr
 def _recurring_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
     """Per `page`, the `digest` of each of its subtrees that recurs on its host, and on what `share` of the pages."""
     hosted = pages.withColumn("host", F.regexp_extract(F.lower("url"), _HOST, 1)).where(F.col("host") != "")
-    surveyed = hosted.select("page", F.xxhash64("host").alias("host"), _survey("html").alias("survey"))
-    surveys = materialize(surveyed.select("page", "host", "survey.*"))
+    summarized = hosted.select("page", F.xxhash64("host").alias("host"), _summary("html").alias("summary"))
+    summaries = materialize(summarized.select("page", "host", "summary.*"))
 
-    originals = surveys.groupBy("host", "content").agg(F.min("digests").alias("digests"))
+    originals = summaries.groupBy("host", "content").agg(F.min("digests").alias("digests"))
     counted = originals.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").count()
     sizes = originals.groupBy("host").agg(F.count("*").alias("pages"))
     recurring = lookup_join(counted.where(F.col("count") >= min_pages), sizes, "host", "inner")
     templates = materialize(recurring.select("host", "digest", (F.col("count") / F.col("pages")).alias("share")))
 
-    subtrees = surveys.select("page", "host", F.explode("digests").alias("digest"))
+    subtrees = summaries.select("page", "host", F.explode("digests").alias("digest"))
     matched = lookup_join(subtrees, templates, ["host", "digest"], "inner")
     return matched.groupBy("page").agg(F.collect_set(F.struct("digest", "share")).alias("recurring"))
 
 
-def _survey(html: str) -> Column:
+def _summary(html: str) -> Column:
     """A hash of what a page says, by which copies are known, and the digests of its subtrees."""
 
-    def survey(page: Outline) -> tuple[int, list[int]]:
+    def summary(page: Outline) -> tuple[int, list[int]]:
         content = "\n".join(block.text for block in _marked_content(page)[0])
         return xxh3_64_intdigest(content.encode()) >> 1, sorted({element.digest for element in page.elements} - {None})
 
     @F.arrow_udf("content bigint, digests array<bigint>")
-    def survey_pages(htmls: pa.Array) -> pa.Array:
+    def summarize_pages(htmls: pa.Array) -> pa.Array:
         kind = pa.struct({"content": pa.int64(), "digests": pa.list_(pa.int64())})
-        return pa.array([survey(Outline(page.as_py())) for page in htmls], kind)
+        return pa.array([summary(Outline(page.as_py())) for page in htmls], kind)
 
-    return survey_pages(html)
+    return summarize_pages(html)
 
 
 def _extract(page: Outline, shares: Mapping[int, float], recurrence: Recurrence) -> tuple[str, int]:
@@ -105,10 +105,21 @@ def _extract(page: Outline, shares: Mapping[int, float], recurrence: Recurrence)
         return element.digest in shares and element.tag not in PROSE_TAGS and element not in protected
 
     template |= _subtrees(page, is_box)
-    text = "\n".join(block.text for block in blocks if block.element not in template)
+    blocks = [block for block in blocks if block.element not in template]
+    text = "\n".join(block.text for block in (blocks if article else _around_the_title(page, blocks)))
     return text, sum(block.element in template for block in page.blocks)
 
 
+def _around_the_title(page: Outline, blocks: list[Block]) -> list[Block]:
+    """Where no article is marked, it is the smallest element that has the title and most of the other text."""
+    titles = {block.element for block in blocks if block.element.tag == "h1"}
+    chars = _chars_within(page, [block for block in blocks if block.element not in titles])
+    holders = [element for element in _with_ancestors(page, titles.__contains__) if 2 * chars[element] > chars[None]]
+    smallest = min(filter(None, holders), key=chars.get, default=page.elements[0])
+    inside = _subtrees(page, lambda element: element is smallest)
+    return [block for block in blocks if block.element in inside or block.element in titles]
+
+
 def _marked_content(page: Outline) -> tuple[list[Block], set[Element]]:
     """The blocks that the markup allows to be main text, and the elements of the article, if one is marked."""
     chars = _chars_within(page, page.blocks)

@@ -27,6 +27,7 @@ LONE_PAGES = {
     "<article><ul><li>one<li><a href=x>two</a></ul><table><tr><td>a<td>b<tr><td>c</table></div><p>cut <a hr": (
         "one\ntwo\na\nb\nc\ncut"
     ),
+    "<div><div><h1>Title</h1></div><p>The body</p></div><div><p>Nice!</p></div>": "Title\nThe body",
     "<div>" * 20_000 + "deep": "deep",
     "<nav>Only a menu</nav>": "",
     "": "",
