@@ -1,10 +1,11 @@
 """Finding benchmark items inside documents by MinHash containment. Only DataFrame functions are used.
 
 Signatures of one length estimate Jaccard similarity, which is near zero for a sentence in a book however
-completely the book holds it. So sketches are sized by partition instead. Items are partitioned by their number
-of shingles, and each partition keeps as many least hashes per item as its largest member may lack, plus a few.
-A document's sketch is all its hashes up to the greatest of those, and so grows with its length. A document that
-contains an item must share a known number of hashes with the item's sketch, which makes the search lose nothing.
+completely the book holds it. So items and documents are partitioned by their number of shingles, and sketches
+are sized to fit. A partition of items keeps as many least hashes per item as its largest member may lack, plus a
+few. A document's sketch is all its hashes up to the greatest of those, and it meets only the items that a
+document of its partition has room for. A document that contains an item must share a known number of hashes with
+the item's sketch, which makes the search lose nothing.
 """
 
 from fractions import Fraction
@@ -80,21 +81,30 @@ def _needed(size: Column, bound: Fraction) -> Column:
     return F.ceil(size.cast("bigint") * bound.numerator / bound.denominator)
 
 
+def _partition(size: Column) -> Column:
+    """The partition of a set with `size` members, named by the greatest size in it."""
+    return F.ceil(F.pow(2, F.ceil(F.log2(size) * _PARTITIONS_PER_DOUBLING) / _PARTITIONS_PER_DOUBLING))
+
+
 def _item_sketches(item_sets: DataFrame, bound: Fraction) -> DataFrame:
-    """The index: a row per `hash` of each item's sketch, with the `votes` that a containing document must give it."""
+    """The index: a row per `hash` of each item's sketch, with the `votes` and `room` that containing it takes."""
     size = F.size("hashes")
-    partition = F.ceil(F.log2(size) * _PARTITIONS_PER_DOUBLING)
-    largest = F.ceil(F.pow(2, partition / _PARTITIONS_PER_DOUBLING))
+    largest, room = _partition(size), _needed(size, bound)
     sketch = F.slice("hashes", 1, largest - _needed(largest, bound) + _MIN_SHARED)
-    votes = F.size(sketch) - (size - _needed(size, bound))
-    return item_sets.where(size > 0).select("item", votes.alias("votes"), F.explode(sketch).alias("hash"))
+    votes = (F.size(sketch) - (size - room)).alias("votes")
+    return item_sets.where(size > 0).select("item", votes, room.alias("room"), F.explode(sketch).alias("hash"))
 
 
 def _candidates(texts: DataFrame, hashes: Column, index: DataFrame) -> DataFrame:
-    ceiling = index.agg(F.max("hash")).scalar()
-    sketches = texts.select("key", F.explode(hashes).alias("hash")).where(F.col("hash") <= ceiling)
+    sketches = (
+        texts.select("key", hashes.alias("hashes"))
+        .withColumn("partition", _partition(F.size("hashes")))
+        .select("key", "partition", F.explode_outer("hashes").alias("hash"))
+        .where(F.col("hash") <= index.agg(F.max("hash")).scalar())
+    )
     return (
         lookup_join(sketches, index, "hash", "inner")
+        .where(F.col("partition") >= F.col("room"))
         .groupBy("key", "item", "votes")
         .agg(F.count_distinct("hash").alias("shared"))
         .where(F.col("shared") >= F.col("votes"))

@@ -66,7 +66,8 @@ def test_the_decisions_of_every_stage_reach_the_token_files(spark, tmp_path):
     assert all(text in clean[doc_id][1] and length == len(text) for doc_id, text, _, length in rows)
     expected = unordered((doc_id, checksum([*ids_of(text), 2])) for doc_id, text, *_ in rows)
     assert unordered(rows_of(tokens, "doc_id", "ids_crc32")) == expected
-    assert sorted(rows_of(corpus_pipeline.run(spark, folder))) == sorted(rows_of(tokens))
+    assert sorted(rows_of(corpus_pipeline.run(spark, folder, f"{tmp_path}/out"))) == sorted(rows_of(tokens))
+    assert list(tmp_path.glob("out/*.tokens"))
 
 
 def test_every_stage_takes_odd_rows(spark, tmp_path):
