@@ -10,7 +10,7 @@ from portledger.operators.joins import lookup_join
 from portledger.operators.shaping import check_show_or_hide, stack
 from portledger.session import parallelism, run_together
 from portledger.sources.exports import write_csv
-from portledger.sources.responses import field_text, problems, records
+from portledger.sources.responses import field_text, records, records_and_problems
 from portledger.workspace import materialize
 
 
@@ -20,8 +20,8 @@ def export_json(responses: DataFrame, path: str, resource: str | None = None, dr
     Returns the records with their `id`, `name`, sorted `fields` and JSON text.
     """
     calls = responses if resource is None else responses.where(F.col("resource") == resource)
-    flat = materialize(
-        records(calls, without=["id"] if drop_ids else []).select(
+    parsed = materialize(
+        records_and_problems(calls, without=["id"] if drop_ids else []).select(
             "response_id",
             "position",
             "resource",
@@ -29,13 +29,15 @@ def export_json(responses: DataFrame, path: str, resource: str | None = None, dr
             field_text(F.col("record"), "name").alias("name"),
             F.sort_array(F.map_keys("record")).alias("fields"),
             F.to_json("record").alias("record"),
+            "problem",
         )
     )
+    flat = parsed.where(F.col("problem").isNull()).drop("problem")
     run_together(
         responses.sparkSession,
         [
             lambda: flat.select("resource", "record").write.partitionBy("resource").text(f"{path}/records"),
-            lambda: write_csv(problems(calls), f"{path}/problems"),
+            lambda: write_csv(parsed.where(F.col("problem").isNotNull()).select("problem.*"), f"{path}/problems"),
         ],
     )
     return flat

@@ -67,6 +67,12 @@ def records(responses: DataFrame, without: Sequence[str] = (), key_order: bool =
     `record` maps each top-level key, other than those in `without`, to a variant. Variants keep no key order,
     so `key_order` reads the text a second time and adds `keys`, in the order of the body.
     """
+    successful = responses.where(F.col("status") == OK)
+    return records_and_problems(successful, without, key_order).where(F.col("problem").isNull()).drop("problem")
+
+
+def records_and_problems(responses: DataFrame, without: Sequence[str] = (), key_order: bool = False) -> DataFrame:
+    """`records`, and from the same parse one row for each of the `problems`, which it holds as a struct."""
     body = at_path("$", OBJECT)
     only_value = F.when(F.size(body) == 1, F.get(F.map_values(body), 0).try_cast(OBJECT))
     arrays = {path: at_path(path, f"array<{OBJECT}>") for path in ("$", LIST_PAGE, RESPONSE_ARRAY)}
@@ -82,8 +88,13 @@ def records(responses: DataFrame, without: Sequence[str] = (), key_order: bool =
         columns.append(F.array_except(F.json_object_keys("col.text"), dropped).alias("keys"))
 
     objects = F.filter(F.arrays_zip(*parts), lambda element: element["object"].isNotNull())
-    found = documents(spread(responses, "response_id")).select("response_id", "resource", F.posexplode(objects))
-    return found.select("response_id", "resource", (F.col("pos") + 1).alias("position"), *columns)
+    return (
+        with_document(spread(responses, "response_id"))
+        .select("response_id", "resource", _problem().alias("problem"), objects.alias("objects"))
+        .select("response_id", "resource", "problem", F.posexplode_outer("objects"))
+        .where(F.col("pos").isNotNull() | F.col("problem").isNotNull())
+        .select("response_id", "resource", (F.col("pos") + 1).alias("position"), *columns, "problem")
+    )
 
 
 def field_text(record: Column, key: Column | str) -> Column:
@@ -93,9 +104,9 @@ def field_text(record: Column, key: Column | str) -> Column:
 
 def problems(responses: DataFrame) -> DataFrame:
     """The calls that gave no document, and why."""
-    problem = F.when(F.col("status") == OK, "unreadable body").otherwise("failed call")
-    return (
-        with_document(responses)
-        .where(F.col("document").isNull())
-        .select("response_id", "host", "resource", "path", "status", problem.alias("problem"))
-    )
+    return with_document(responses).select(F.inline(F.array_compact(F.array(_problem()))))
+
+
+def _problem() -> Column:
+    kind = F.when(F.col("status") == OK, "unreadable body").otherwise("failed call").alias("problem")
+    return F.when(F.col("document").isNull(), F.struct("response_id", "host", "resource", "path", "status", kind))
