@@ -100,10 +100,8 @@ def similarities(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     result = np.ones(len(ours))
     differ = (ours != theirs).any(axis=1)
     ours, theirs = ours[differ], theirs[differ]
-    union = _set_sizes(np.hstack([ours, theirs]))
-    result[differ] = (_set_sizes(ours) + _set_sizes(theirs) - union) / union
+    # With the side in the lowest bit, neighbours in sorted order that differ in only that bit are a shared token.
+    both = np.sort(np.hstack([ours << 1, theirs << 1 | 1]), axis=1)
+    changes = both[:, 1:] ^ both[:, :-1]
+    result[differ] = (changes == 1).sum(axis=1) / (1 + (changes > 1).sum(axis=1))
     return result
-
-
-def _set_sizes(rows: np.ndarray) -> np.ndarray:
-    return 1 + np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from portledger.llm.sequences import Sequences, portions, prefix_sums
+from portledger.llm.sequences import Sequences, bytes_of, portions, prefix_sums
 
 _REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_RUN = 64
@@ -48,7 +48,7 @@ class Encoder:
             return self._encode_whole(texts)
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        raw = _bytes_of(texts)
+        raw = bytes_of(texts)
         cuts = _word_bounds(raw)
         words = _strings(raw.values, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
@@ -71,7 +71,7 @@ class Encoder:
 
     def _encode_together(self, words: pa.Array) -> Sequences:
         """Encode runs of words as one text each, which is cheaper, and part their tokens again by counting bytes."""
-        raw = _bytes_of(words)
+        raw = bytes_of(words)
         joined = np.append(_is_word_bound(raw.values, raw.bounds[:-1]), False)
         joined[::_WORDS_PER_RUN] = False
         ids = self._encode_whole(_strings(raw.values, raw.bounds[~joined])).values
@@ -100,12 +100,6 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _bytes_of(strings: pa.Array) -> Sequences:
-    _, offsets, data = strings.buffers()
-    bounds = np.frombuffer(offsets or bytes(8), np.int64)[strings.offset :][: len(strings) + 1]
-    return Sequences(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
-
-
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 

@@ -1,12 +1,13 @@
 """What can be counted on each line of a batch of texts."""
 
+from collections.abc import Callable, Container
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from portledger.llm.sequences import Sequences, coverage, hash_strings, ranges, shingle_hashes, word_hashes
+from portledger.llm.sequences import Sequences, bytes_of, coverage, hash_ranges, ranges, shingle_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 8
@@ -43,11 +44,12 @@ def measure_lines(texts: pa.Array) -> Lines:
     lines, by_line = split.values.filter(filled), Sequences.of_lengths(all_words.values, all_words.lengths[filled])
     words = by_line.lengths
 
-    counts = _byte_counts(lines)
+    raw = bytes_of(lines)
+    counts = _byte_counts(raw)
     capitals, letters = counts(range(0x41, 0x5B)), counts([*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)])
     word_chars = counts([*range(0x09), *range(0x0E, 0x20), *range(0x21, 0x80), *range(0xC0, 0x100)])
     symbols = counts(SYMBOLS)
-    duplicate = _seen_before(Sequences(hash_strings(lines), numbers.bounds))
+    duplicate = _seen_before(Sequences(hash_ranges(raw.values, raw.bounds[:-1], raw.lengths), numbers.bounds))
     repeat_words = by_line.sums(_in_repeated_window(Sequences(by_line.values, by_line.bounds[numbers.bounds])))
     notice = np.zeros(len(words), bool)
     notice[words <= _NOTICE_WORDS] = pc.match_substring_regex(lines.filter(words <= _NOTICE_WORDS), _NOTICE)
@@ -67,14 +69,13 @@ def measure_lines(texts: pa.Array) -> Lines:
     return Lines(numbers, words, word_chars, symbols, duplicate, repeat_words, features)
 
 
-def _byte_counts(lines: pa.Array):
+def _byte_counts(lines: Sequences) -> Callable[[Container[int]], np.ndarray]:
     """A function that counts, per line, the bytes that are among some given ones."""
-    data = Sequences.unpack(lines.cast(pa.large_binary()), np.uint8)
-    raw = data.values.tobytes()
+    raw = lines.values.tobytes()
 
-    def count(wanted) -> np.ndarray:
+    def count(wanted: Container[int]) -> np.ndarray:
         marks = np.frombuffer(raw.translate(bytes(byte in wanted for byte in range(256))), np.uint8)
-        return np.add.reduceat(marks, data.bounds[:-1], dtype=np.uint32).astype(np.int64)
+        return np.add.reduceat(marks, lines.bounds[:-1], dtype=np.uint32).astype(np.int64)
 
     return count
 

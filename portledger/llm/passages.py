@@ -28,7 +28,8 @@ from portledger.operators.joins import lookup_join
 from portledger.workspace import materialize, staged
 
 _PIECE_PASSAGES = 1024
-_PORTION_BYTES = 2**20
+_PORTION_BYTES = 2**19
+_COMPARED_AT_ONCE = 2048
 _MATCH = "doc_id bigint, source_doc_id bigint, start bigint, stop bigint, similarity double"
 
 
@@ -121,11 +122,16 @@ def _signatures(windows: Sequences) -> Sequences:
     return Sequences(windows.values["signature"], windows.bounds)
 
 
+def _runs(positions: np.ndarray, max_step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The index of the first and of the last position in each run of close ones."""
+    apart = np.ones(len(positions) + 1, bool)
+    apart[1:-1] = np.diff(positions) > max_step
+    return np.flatnonzero(apart[:-1]), np.flatnonzero(apart[1:])
+
+
 def _cut_into_pieces(passages: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of runs of tokens that hold the given passages, each of them whole in one run."""
-    apart = np.ones(len(passages) + 1, bool)
-    apart[1:-1] = np.diff(passages) >= width
-    first, last = passages[apart[:-1]], passages[apart[1:]]
+    first, last = (passages[end] for end in _runs(passages, max_step=width - 1))
     counts = (last - first) // _PIECE_PASSAGES + 1
     starts = first.repeat(counts) + ranges(np.zeros_like(counts), counts) * _PIECE_PASSAGES
     return starts, np.minimum(last.repeat(counts) - starts, _PIECE_PASSAGES - 1) + width
@@ -143,33 +149,37 @@ def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
     for pairs in (batch[rows] for batch in batches for rows in portions(batch["source_tokens"], _PORTION_BYTES)):
         ours, theirs = (Sequences.unpack(pairs[side], np.uint32) for side in ("tokens", "source_tokens"))
         our_windows, their_windows = (compact_windows(side, search.width, search.hashes) for side in (ours, theirs))
-        matches = []
-        for n, (piece, source) in enumerate(zip(pairs["piece"].to_pylist(), pairs["source"].to_pylist())):
-            candidates = agreeing_passages(our_windows[n], their_windows[n], search.min_agreeing)
-            matches += [
-                (piece["doc_id"], source["doc_id"], piece["start"] + start, piece["start"] + stop, similarity)
-                for start, stop, similarity in _matching_runs(ours[n], theirs[n], *candidates, search)
-            ]
-        if matches:
-            names = ["doc_id", "source_doc_id", "start", "stop", "similarity"]
-            yield pa.record_batch([pa.array(column) for column in zip(*matches)], names)
+        candidates = [
+            np.add(agreeing_passages(our_windows[n], their_windows[n], search.min_agreeing), [[start], [their_start]])
+            for n, (start, their_start) in enumerate(zip(ours.bounds[:-1], theirs.bounds))
+        ]
+        starts, stops, similarity = _matching_runs(ours.values, theirs.values, *np.hstack(candidates), search)
+        pair = np.searchsorted(ours.bounds, starts, "right") - 1
+        piece, source = pairs["piece"].take(pair), pairs["source"].take(pair)
+        origins = piece.field("start").to_numpy() - ours.bounds[pair]
+        columns = [piece.field("doc_id"), source.field("doc_id"), origins + starts, origins + stops, similarity]
+        yield pa.record_batch(columns, ["doc_id", "source_doc_id", "start", "stop", "similarity"])
 
 
 def _matching_runs(
     ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, their_starts: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, int, float]]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words, and the least similarity, of each run of consecutive candidates that reach the threshold."""
-    if not len(starts):
-        return
-    passages = sliding_window_view(ours, search.width)[starts]
-    partners = sliding_window_view(theirs, search.width)[their_starts]
-    similarity = similarities(passages, partners)
-    matching = np.flatnonzero(similarity >= search.threshold)
-    for run in np.split(matching, np.flatnonzero(np.diff(starts[matching]) > 1) + 1) if len(matching) else ():
-        first, last = run[0], run[-1]
-        lead = (passages[first, :, None] == partners[first]).any(axis=1).argmax()
-        trail = (passages[last, ::-1, None] == partners[last]).any(axis=1).argmax()
-        yield starts[first] + lead, starts[last] + search.min_words - trail, similarity[run].min()
+    passages, partners = sliding_window_view(ours, search.width), sliding_window_view(theirs, search.width)
+    similarity = np.empty(len(starts))
+    for at in range(0, len(starts), _COMPARED_AT_ONCE):
+        some = slice(at, at + _COMPARED_AT_ONCE)
+        similarity[some] = similarities(passages[starts[some]], partners[their_starts[some]])
+    matching = similarity >= search.threshold
+    starts, their_starts = starts[matching], their_starts[matching]
+    first, last = _runs(starts, max_step=1)
+
+    def in_common(end: np.ndarray) -> np.ndarray:
+        return (passages[starts[end], :, None] == partners[their_starts[end], None, :]).any(axis=2)
+
+    lead, trail = in_common(first).argmax(axis=1), in_common(last)[:, ::-1].argmax(axis=1)
+    least = np.minimum.reduceat(similarity[matching], first)
+    return starts[first] + lead, starts[last] + search.min_words - trail, least
 
 
 def _hidden_copies(pieces: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:

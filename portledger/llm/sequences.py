@@ -13,6 +13,7 @@ from xxhash import xxh3_64_intdigest
 
 # The odd 64-bit number nearest to the golden section, a common multiplier for hashing.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -107,18 +108,36 @@ def portions(column: pa.Array, max_bytes: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(column)]))
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string. Equal strings are hashed once."""
-    encoded = strings.cast(pa.large_binary()).dictionary_encode()
-    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[encoded.indices.to_numpy()]
+def bytes_of(strings: pa.Array) -> Sequences:
+    """The UTF-8 bytes of each string, without copying them. A null string has none."""
+    strings = strings.fill_null("").cast(pa.large_string())
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets or bytes(8), np.int64)[strings.offset :][: len(strings) + 1]
+    return Sequences(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes. Up to sixteen bytes, as in nearly all words, are read as two numbers."""
+    padded = data.tobytes() + bytes(16)
+    numbers = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
+    hashes = _scrambled(lengths.astype(np.uint64))
+    for offset in (0, 8):
+        hashes += numbers[starts + offset] & _LOW_BYTES[np.clip(lengths - offset, 0, 8)]
+        hashes = _scrambled(_scrambled(hashes))
+    longer = np.flatnonzero(lengths > 16)
+    spans = zip(starts[longer].tolist(), (starts[longer] + lengths[longer]).tolist())
+    hashes[longer] = np.fromiter((xxh3_64_intdigest(padded[start:stop]) for start, stop in spans), np.uint64)
+    return hashes
 
 
 def word_hashes(texts: pa.Array) -> Sequences:
     """The hashed words of each text. Words are what lies between ASCII white space; a null text has none."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    hashed = Sequences(hash_strings(pieces.values), pieces.offsets.to_numpy())
-    return hashed.where(pc.binary_length(pieces.values).to_numpy() > 0)
+    raw = bytes_of(texts)
+    spaced = np.insert(raw.values, raw.bounds, ord(" "))
+    is_space = (spaced == ord(" ")) | ((spaced >= ord("\t")) & (spaced <= ord("\r")))
+    starts, stops = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T + 1
+    firsts = np.searchsorted(starts, raw.bounds + np.arange(len(raw.bounds)))
+    return Sequences(hash_ranges(spaced, starts, stops - starts), firsts)
 
 
 def shingle_hashes(words: Sequences, width: int) -> Sequences:
@@ -127,8 +146,7 @@ def shingle_hashes(words: Sequences, width: int) -> Sequences:
     rolled = np.zeros(len(words.values), np.uint64)
     for shift in range(width):
         rolled[:count] += words.values[shift : shift + count]
-        rolled *= _SPREAD
-        rolled ^= rolled >> np.uint64(32)
+        rolled = _scrambled(rolled)
     return Sequences(rolled, words.bounds).heads(np.maximum(words.lengths - width + 1, 0))
 
 
@@ -137,3 +155,10 @@ def shingle_sets(words: Sequences, width: int) -> Sequences:
     missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
     padded = np.insert(words.values, np.repeat(words.bounds[1:], missing), 0)
     return shingle_hashes(Sequences.of_lengths(padded, words.lengths + missing), width).distinct()
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Mix the bits of each number in place, one to one."""
+    numbers *= _SPREAD
+    numbers ^= numbers >> np.uint64(32)
+    return numbers
