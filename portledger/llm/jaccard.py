@@ -10,8 +10,9 @@ documents. Most of it is never computed:
    A row goes only to those tiles, or pairs of blocks, in which both bounds leave it a partner.
 4. Each pair lies in one tile, which multiplies its rows and returns a count and one edge per row, never pairs.
 
-Counting the links in a group of g different near copies takes g²/2 cells, in dense tiles that spread over the
-cluster. Finding only the classes does not: rows that a first pass has connected are never compared.
+In a group that fills several blocks, the rows close enough to the group's common columns provably all link, and
+are counted without being compared. Only the others are multiplied with the group, in dense tiles that spread over
+the cluster. Finding only the classes takes still less: rows that a first pass has connected are never compared.
 """
 
 from fractions import Fraction
@@ -51,10 +52,7 @@ def similarity_classes(
     bound = Fraction(threshold).limit_denominator(10**6)
     matrix = materialize(_incidence(docs, bound, shingle_words))
     rows = materialize(_in_blocks(_distinct_rows(matrix), block_rows))
-    if count_links:
-        products = _products(matrix, rows.withColumn("crowd", F.lit(None).cast("bigint")), bound)
-    else:
-        products = _connecting_products(matrix, rows, bound, block_rows)
+    products = (_counting_products if count_links else _connecting_products)(matrix, rows, bound, block_rows)
 
     sizes, entries = F.col("n_shingles"), F.col("entries")
     own_links = F.when(_reaches(entries, 2 * sizes - entries, bound), F.col("copies") - 1).otherwise(0)
@@ -133,6 +131,61 @@ def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     return numbered.withColumn("block", F.xxhash64("anchor", "number"))
 
 
+def _counting_products(matrix: DataFrame, rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """All links of the product. Those within a clique follow from its size, and the rest are multiplied out."""
+    if rows.where(F.col("number") > 0).isEmpty():
+        return _products(matrix, rows.withColumn("crowd", F.lit(None).cast("bigint")), bound)
+    cliques = materialize(_cliques(matrix, rows, bound))
+    totals = cliques.groupBy("crowd").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("members"))
+    links = (F.col("members") - F.col("copies")).alias("links")
+    certain = lookup_join(cliques, totals, "crowd", "inner").select("doc_id", "root", links).where(F.col("links") > 0)
+
+    marked = rows.join(cliques.drop("copies"), "doc_id", "left")
+    regrouped = materialize(_in_blocks(marked.withColumn("anchor", F.xxhash64("anchor", "crowd")), block_rows))
+    return certain.union(_products(matrix, regrouped, bound))
+
+
+def _cliques(matrix: DataFrame, rows: DataFrame, bound: Fraction) -> DataFrame:
+    """Rows that are sure to link with all others of their `crowd`, found by one comparison each.
+
+    A row is compared with the heaviest core that holds its anchor. Two rows with a and b of a core's k columns
+    share at least a + b - k. If each would reach the threshold by that bound with a row like itself, they also
+    do with each other. This holds for any core; a poor one only leaves more rows to be multiplied.
+    """
+
+    def near_core(block: pa.Table, handed: pa.Table) -> pa.Table:
+        core, columns = pc.list_flatten(handed["core"]).to_numpy(), Sequences.unpack(block["columns"], np.int64)
+        shared = 2 * columns.sums(np.isin(columns.values, core)) - len(core)
+        is_near = _reaches(shared, 2 * block["n_shingles"].to_numpy() - shared, bound)
+        return block.select(["doc_id", "crowd", "copies"]).filter(is_near)
+
+    cores = materialize(_cores(matrix, rows))
+    offers = cores.select(F.explode("core").alias("anchor"), F.struct("weight", "crowd").alias("offer"))
+    chosen = offers.groupBy("anchor").agg(F.max("offer")["crowd"].alias("crowd"))
+    members = materialize(lookup_join(rows, chosen, "anchor", "inner"))
+    receivers = members.select("crowd", F.col("block").alias("receiver")).distinct()
+    handed = lookup_join(receivers, cores, "crowd", "inner").select("receiver", "core")
+    blocks = _with_columns(matrix, members).groupBy("block").cogroup(handed.groupBy("receiver"))
+    return blocks.applyInArrow(near_core, "doc_id bigint, crowd bigint, copies bigint")
+
+
+def _cores(matrix: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per anchor with several blocks: the columns that most rows of the first have, weighed by the other rows."""
+
+    def common_columns(block: pa.Table) -> pa.Table:
+        columns, holders = np.unique(Sequences.unpack(block["columns"], np.int64).values, return_counts=True)
+        core = pa.array([columns[2 * holders > len(block)]], pa.list_(pa.int64()))
+        return pa.table({"crowd": block["anchor"][:1], "weight": block["count"][:1], "core": core})
+
+    crowded = rows.where(F.col("number") > 0).groupBy("anchor").count()
+    first_blocks = _with_columns(matrix, rows.where(F.col("number") == 0).join(crowded, "anchor")).groupBy("anchor")
+    return first_blocks.applyInArrow(common_columns, "crowd bigint, weight bigint, core array<bigint>")
+
+
+def _with_columns(matrix: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.hint("shuffle_hash").join(matrix.select("doc_id", "columns").dropna(), "doc_id")
+
+
 def _connecting_products(matrix: DataFrame, rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
     """Enough of the product to connect all that it would.
 
@@ -151,8 +204,7 @@ def _connecting_products(matrix: DataFrame, rows: DataFrame, bound: Fraction, bl
 def _products(matrix: DataFrame, rows: DataFrame, bound: Fraction) -> DataFrame:
     """Multiply `rows` with each other, except those that are in the same `crowd`."""
     probes = matrix.select("doc_id", "probes").dropna().join(rows.hint("shuffle_hash"), "doc_id")
-    members = materialize(_tile_members(probes, bound)).hint("shuffle_hash")
-    tiles = members.join(matrix.select("doc_id", "columns").dropna(), "doc_id").groupBy("low_block", "high_block")
+    tiles = _with_columns(matrix, materialize(_tile_members(probes, bound))).groupBy("low_block", "high_block")
     schema = "doc_id bigint, root bigint, links bigint"
     return materialize(tiles.applyInArrow(lambda tile: _multiply(tile, bound), schema))
 

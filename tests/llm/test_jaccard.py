@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from portledger.llm import jaccard
 from portledger.llm.jaccard import similarity_classes, without_near_duplicates
 from tests import brute_force
 from tests.llm.samples import documents, edited, odd_rows, prose, shingles_in, text_of, words_in
@@ -42,13 +43,21 @@ def tricky_corpus() -> list[tuple]:
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("percent", "block_rows"), [(80, 512), (65, 7)])
+@pytest.mark.parametrize(("percent", "block_rows"), [(80, 512), (80, 4), (65, 7)])
 def test_classes_and_links_equal_comparing_all_pairs(spark, percent, block_rows):
     rows = tricky_corpus()
     found = similarity_classes(documents(spark, rows), percent / 100, block_rows=block_rows)
     assert sorted(rows_of(found)) == all_pairs(rows, percent)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_multiplying_any_tile(spark, no_broadcast, monkeypatch):
+    chance, base = random.Random(2), prose(1, 300)
+    rows = [(n, text_of(edited(base, *chance.sample(range(20, 300), 2)))) for n in range(3000)]
+    monkeypatch.setattr(jaccard, "_multiply", None)
+    found = similarity_classes(documents(spark, rows), block_rows=100)
+    assert sorted(rows_of(found)) == [(n, 296, 0, 2999) for n in range(3000)]
+
+
 def test_skipping_connected_pairs_loses_no_connection(spark):
     rows = tricky_corpus()
     found = similarity_classes(documents(spark, rows), count_links=False, block_rows=3)
