@@ -8,6 +8,8 @@
    their exact similarity decides.
 4. A first holder with only part of a passage can stand between two whole copies of it. So the suspect passages
    that remain unmatched are also compared with each other, by a hash of all their words.
+5. It can hide a near copy too. Unmatched passages of which earlier documents have enough tokens are paired with
+   the holders of their probes: a few at first, then ever more, until they match or no holder is left.
 """
 
 from collections.abc import Iterator
@@ -22,15 +24,19 @@ from pyspark.sql import functions as F
 
 from portledger.llm.compact_windows import agreeing_passages, compact_windows, similarities
 from portledger.llm.frequencies import with_commonness
+from portledger.llm.probes import fewest_distinct, probe_places
 from portledger.llm.sequences import Sequences, coverage, portions, ranges, shingle_hashes, word_hashes
 from portledger.llm.spans import merged, spaced_words, without_spans
 from portledger.operators.joins import lookup_join
+from portledger.session import parallelism
 from portledger.workspace import materialize, staged
 
 _PIECE_PASSAGES = 1024
 _PORTION_BYTES = 2**19
 _COMPARED_AT_ONCE = 2048
+_WIDENING = 64
 _MATCH = "doc_id bigint, source_doc_id bigint, start bigint, stop bigint, similarity double"
+_PIECE = "piece struct<doc_id: bigint, start: bigint>"
 
 
 @dataclass(frozen=True)
@@ -70,13 +76,16 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     without a `doc_id` are left out, of rows that share one the greatest text counts, and other columns are ignored.
     """
     pieces = materialize(_suspect_pieces(docs, search))
-    pairs = materialize(_with_first_holders(pieces))
-    tokens = pieces.select("piece", "tokens")
-    sources = tokens.toDF("source", "source_tokens")
-    paired = lookup_join(pairs, sources, "source", "inner").join(tokens.hint("shuffle_hash"), "piece")
-    found = materialize(_stretches(paired.mapInArrow(lambda rows: _verify(rows, search), _MATCH), search.min_words))
-    complete = _stretches(found.unionByName(_hidden_copies(tokens, found, search)), search.min_words)
-    return _outermost(complete, "doc_id")
+    firsts = materialize(_with_first_holders(pieces))
+    found = materialize(_stretches(_verified(firsts, pieces, search), search.min_words))
+    sources = _collapsed(pieces.drop("signatures"))
+    known = _known_tokens(pieces, firsts, sources, found, search)
+    unsettled = materialize(_with_probes(pieces.join(known.hint("shuffle_hash"), "piece"), found, search))
+    if unsettled.isEmpty():
+        return _outermost(found, "doc_id")
+    copies = _hidden_copies(pieces.select("piece", "tokens"), found, search)
+    found = materialize(_stretches(found.unionByName(copies), search.min_words))
+    return _outermost(_with_near_copies(found, unsettled, pieces, sources, search), "doc_id")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -110,11 +119,12 @@ def _suspect_pieces(docs: DataFrame, search: PassageSearch) -> DataFrame:
                 "piece": pa.StructArray.from_arrays([ids[owners], starts - tokens.bounds[owners]], ["doc_id", "start"]),
                 # Half a hash is plenty to tell apart the tokens of two passages.
                 "tokens": Sequences(pieces.values.astype(np.uint32), pieces.bounds).pack(),
+                "upper_halves": Sequences((pieces.values >> 32).astype(np.uint32), pieces.bounds).pack(),
                 "signatures": signatures.as_lists(np.int64),
             }
         )
 
-    schema = "piece struct<doc_id: bigint, start: bigint>, tokens binary, signatures array<bigint>"
+    schema = f"{_PIECE}, tokens binary, upper_halves binary, signatures array<bigint>"
     return with_commonness(docs, analyse, finish, schema)
 
 
@@ -138,11 +148,22 @@ def _cut_into_pieces(passages: np.ndarray, width: int) -> tuple[np.ndarray, np.n
 
 
 def _with_first_holders(pieces: DataFrame) -> DataFrame:
+    """Each `piece` with each earlier `source` that is the first to hold some of its `signatures`."""
     holders = pieces.select("piece", F.explode("signatures").alias("signature"))
     firsts = holders.groupBy("signature").agg(F.min("piece").alias("source"), F.max("piece.doc_id").alias("last"))
     repeated = firsts.where(F.col("source.doc_id") < F.col("last")).drop("last")
-    pairs = lookup_join(holders, repeated, "signature", "inner").select("piece", "source")
-    return pairs.where(F.col("source.doc_id") < F.col("piece.doc_id")).distinct()
+    pairs = lookup_join(holders, repeated, "signature", "inner").where(F.col("source.doc_id") < F.col("piece.doc_id"))
+    return pairs.groupBy("piece", "source").agg(F.collect_list("signature").alias("signatures"))
+
+
+def _verified(pairs: DataFrame, pieces: DataFrame, search: PassageSearch, uneven: bool = False) -> DataFrame:
+    """The matches of each `piece` with its `source`. With `uneven`, one piece may have very many sources."""
+    tokens = pieces.select("piece", "tokens")
+    paired = lookup_join(pairs.select("piece", "source"), tokens.toDF("source", "source_tokens"), "source", "inner")
+    paired = paired.join(tokens.hint("shuffle_hash"), "piece")
+    if uneven:
+        paired = paired.repartition(parallelism(pairs.sparkSession), "piece", "source")
+    return paired.mapInArrow(lambda rows: _verify(rows, search), _MATCH)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -182,26 +203,48 @@ def _matching_runs(
     return starts[first] + lead, starts[last] + search.min_words - trail, least
 
 
+def _collapsed(pieces: DataFrame) -> DataFrame:
+    """The first of each group of equal pieces, with the `last` document that has one."""
+    groups = pieces.groupBy(F.xxhash64("tokens"), F.xxhash64("upper_halves"))
+    firsts = groups.agg(F.min("piece").alias("piece"), F.max("piece.doc_id").alias("last"))
+    return lookup_join(pieces, materialize(firsts.select("piece", "last")), "piece", "inner")
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in portions(batch["tokens"], _PORTION_BYTES))
+
+
+def _whole_tokens(pieces: pa.RecordBatch) -> Sequences:
+    """All 64 bits of the tokens, which it takes to tell them apart across the corpus."""
+    lower, upper = (Sequences.unpack(pieces[half], np.uint32) for half in ("tokens", "upper_halves"))
+    return Sequences(upper.values.astype(np.int64) << 32 | lower.values, lower.bounds)
+
+
+def _with_spans(pieces: DataFrame, found: DataFrame) -> DataFrame:
+    spans = _spans_by_document(found).hint("shuffle_hash")
+    return pieces.withColumn("doc_id", F.col("piece.doc_id")).join(spans, "doc_id", "left")
+
+
+def _within_spans(pieces: pa.RecordBatch, runs: Sequences, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the pieces' spans, the half-open range of the `runs` of so many `words` that lie within it."""
+    spans, piece = pieces["spans"].flatten(), pc.list_parent_indices(pieces["spans"]).to_numpy()
+    origins = pieces["piece"].field("start").to_numpy()[piece]
+    starts, stops = (spans.field(edge).to_numpy() - origins for edge in ("start", "stop"))
+    return tuple(runs.bounds[piece] + np.clip(place, 0, runs.lengths[piece]) for place in (starts, stops - words + 1))
+
+
 def _hidden_copies(pieces: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
     """Matches between equal passages of `pieces` that lie in nothing `found` so far."""
 
     def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[rows] for batch in batches for rows in portions(batch["tokens"], _PORTION_BYTES)):
+        for rows in _in_portions(batches):
             hashes = shingle_hashes(Sequences.unpack(rows["tokens"], np.uint32), search.width)
             ids, origins = (rows["piece"].field(name).to_numpy() for name in ("doc_id", "start"))
-            matched, piece = rows["spans"].flatten(), pc.list_parent_indices(rows["spans"]).to_numpy()
-            starts, stops = (matched.field(edge).to_numpy() - origins[piece] for edge in ("start", "stop"))
-            first, after = (
-                hashes.bounds[piece] + np.clip(place, 0, hashes.lengths[piece])
-                for place in (starts, stops - search.min_words + 1)
-            )
             columns = [ids[hashes.owners], ranges(origins, hashes.lengths), hashes.values.view(np.int64)]
             passages = pa.record_batch(columns, ["doc_id", "start", "hash"])
-            yield passages.filter(coverage(first, after, len(hashes.values)) == 0)
+            yield passages.filter(coverage(*_within_spans(rows, hashes, search.min_words), len(passages)) == 0)
 
-    spans = _spans_by_document(found).hint("shuffle_hash")
-    marked = pieces.withColumn("doc_id", F.col("piece.doc_id")).join(spans, "doc_id", "left")
-    passages = materialize(marked.mapInArrow(unmatched, "doc_id bigint, start bigint, hash bigint"))
+    passages = materialize(_with_spans(pieces, found).mapInArrow(unmatched, "doc_id bigint, start bigint, hash bigint"))
     holders = passages.groupBy("hash").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
     repeated = materialize(holders.where(F.col("source_doc_id") < F.col("last")))
     return (
@@ -212,6 +255,117 @@ def _hidden_copies(pieces: DataFrame, found: DataFrame, search: PassageSearch) -
     )
 
 
+def _held_tokens(sources: DataFrame, search: PassageSearch) -> DataFrame:
+    """A row per `source` and distinct `token`, with the source's `last` and the `fewest` tokens in a passage of it."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_portions(batches):
+            tokens = _whole_tokens(rows)
+            distinct, fewest = tokens.distinct(), np.full(len(rows), search.width)
+            for n in np.flatnonzero(distinct.lengths < tokens.lengths):
+                fewest[n] = fewest_distinct(tokens[n], search.width)
+            columns = [rows["piece"], rows["last"], fewest, distinct.as_lists(np.int64)]
+            yield pa.record_batch(columns, ["source", "last", "fewest", "token"])
+
+    schema = "source struct<doc_id: bigint, start: bigint>, last bigint, fewest bigint, token array<bigint>"
+    return sources.mapInArrow(listed, schema).withColumn("token", F.explode("token"))
+
+
+@staged
+def _known_tokens(
+    pieces: DataFrame, firsts: DataFrame, sources: DataFrame, found: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Per `piece`, the tokens `known` from earlier documents, in unmatched passages that could agree with one."""
+
+    def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_portions(batches):
+            tokens = _whole_tokens(rows)
+            size = len(tokens.values)
+            unsigned = Sequences(tokens.values.view(np.uint64), tokens.bounds)
+            windows = compact_windows(unsigned, search.width, search.hashes)
+            earlier = rows["signatures"].flatten().to_numpy() ^ pc.list_parent_indices(rows["signatures"]).to_numpy()
+            shared = windows.where(np.isin(windows.values["signature"].astype(np.int64) ^ windows.owners, earlier))
+            origins = tokens.bounds[shared.owners]
+            votes = coverage(origins + shared.values["first"], origins + shared.values["last"] + 1, size)
+            starts = np.flatnonzero(votes >= search.min_agreeing)
+            starts = starts[coverage(*_within_spans(rows, tokens, search.min_words), size)[starts] == 0]
+            wanted = tokens.where(coverage(starts, starts + search.width, size) > 0).distinct()
+            yield pa.record_batch([rows["piece"], wanted.as_lists(np.int64)], ["piece", "token"])
+
+    held = firsts.groupBy("piece").agg(F.flatten(F.collect_list("signatures")).alias("signatures"))
+    pieces = pieces.drop("signatures").join(held.hint("shuffle_hash"), "piece")
+    asked = materialize(_with_spans(pieces, found).mapInArrow(unmatched, f"{_PIECE}, token array<bigint>"))
+    counts = (
+        _held_tokens(sources, search)
+        .groupBy("token")
+        .agg(
+            F.min("source.doc_id").alias("first"),
+            F.max("last").alias("last"),
+            F.count("*").alias("holders"),
+            F.min("fewest").alias("fewest"),
+        )
+    )
+    repeated = materialize(counts.where(F.col("first") < F.col("last")).drop("last"))
+    return (
+        lookup_join(asked.withColumn("token", F.explode("token")), repeated, "token", "inner")
+        .where(F.col("first") < F.col("piece.doc_id"))
+        .groupBy("piece")
+        .agg(F.sort_array(F.collect_list(F.struct("token", "holders", "fewest"))).alias("known"))
+    )
+
+
+def _with_probes(pieces: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """The pieces in which a match could still add to what was `found`, with the `probes` that lead to it."""
+    pieces = pieces.select("piece", "tokens", "upper_halves", "known")
+    names = pieces.columns
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_portions(batches):
+            tokens, probes, most = _whole_tokens(rows), [], []
+            first, after = _within_spans(rows, tokens, search.shingle_words)
+            stretches = Sequences(np.zeros_like(tokens.values), tokens.bounds)
+            stretches.values[ranges(first, after - first)] = np.arange(1, len(first) + 1).repeat(after - first)
+            for n, entries in enumerate(rows["known"]):
+                known, holders, fewest = (field.to_numpy() for field in entries.values.flatten())
+                at = np.searchsorted(known, tokens[n]).clip(max=len(known) - 1)
+                holders = np.where(known[at] == tokens[n], holders[at], 0)
+                places = probe_places(tokens[n], holders, fewest[at], stretches[n], search.width, search.threshold)
+                probes.append(np.unique(tokens[n][places]))
+                most.append(holders[places].max(initial=0))
+            columns = [*rows.select(names).columns, pa.array(probes, pa.list_(pa.int64())), pa.array(most, pa.int64())]
+            yield pa.record_batch(columns, [*names, "probes", "most_holders"]).filter(np.greater(most, 0))
+
+    known = "known array<struct<token: bigint, holders: bigint, fewest: bigint>>"
+    schema = f"{_PIECE}, tokens binary, upper_halves binary, {known}, probes array<bigint>, most_holders bigint"
+    return _with_spans(pieces, found).mapInArrow(choose, schema)
+
+
+def _with_near_copies(
+    found: DataFrame, unsettled: DataFrame, pieces: DataFrame, sources: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """`found`, and the stretches that the `unsettled` pieces share with any earlier holder of their probes.
+
+    A pass takes about `reach` holders of each probe, so a common passage is settled long before it has met them
+    all. A piece leaves only when no match could add to it, or after a pass that took all holders of its probes.
+    """
+    known = materialize(unsettled.select(F.inline("known")).select("token", "holders").distinct())
+    held = lookup_join(_held_tokens(sources, search).select("source", "token"), known, "token", "inner")
+    turn = F.floor(F.pmod(F.xxhash64("source"), F.lit(2**40)) / 2**40 * F.col("holders"))
+    holders = materialize(held.select("token", "source", turn.alias("turn")))
+    matches, reach = found, 1
+    while not (unsettled := materialize(_with_probes(unsettled, found, search))).isEmpty():
+        reach *= _WIDENING
+        probes = unsettled.select("piece", F.explode("probes").alias("token"))
+        probes = probes.repartition(parallelism(found.sparkSession), "piece")
+        pairs = lookup_join(probes, holders.where(F.col("turn") < reach), "token", "inner").select("piece", "source")
+        pairs = materialize(pairs.where(F.col("source.doc_id") < F.col("piece.doc_id")).distinct())
+        matches = matches.unionByName(materialize(_verified(pairs, pieces, search, uneven=True)))
+        found = _stretches(matches, search.min_words)
+        if (unsettled := unsettled.where(F.col("most_holders") > reach)).isEmpty():
+            break
+    return found
+
+
 def _outermost(matches: DataFrame, *keys: str) -> DataFrame:
     """The matches that lie within no other of the same `keys`. Of equal ones, the most similar and earliest stays."""
     in_order = Window.partitionBy(*keys).orderBy("start", F.desc("stop"), F.desc("similarity"), "source_doc_id")

@@ -67,6 +67,26 @@ def test_earlier_fragments_of_a_passage_do_not_hide_its_copy(spark):
     assert sorted(found) == [(4 * n + 3, 4 * n + 2, 60, 112) for n in range(40)]
 
 
+def test_earlier_fragments_of_a_passage_do_not_hide_its_near_copy(spark):
+    rows = []
+    for n in range(40):
+        passage = prose(n, 52)
+        shown = [passage[:45], passage[7:], passage, edited(passage, 26)]
+        rows += [(4 * n + k, text_of(prose(1000 + 4 * n + k, 60), part)) for k, part in enumerate(shown)]
+    found = rows_of(repeated_passages(documents(spark, rows)), *SPAN)
+    without_fragments = rows_of(repeated_passages(documents(spark, [row for row in rows if row[0] % 4 > 1])), *SPAN)
+    # At the threshold, about one pair in a hundred agrees in too few min-hashes.
+    assert sorted(found) == sorted(without_fragments) and len(found) >= 38
+    assert set(found) <= {(4 * n + 3, 4 * n + 2, 60, 112) for n in range(40)}
+
+
+def test_a_near_copy_finds_its_one_source_among_many_holders_of_fragments(spark, no_broadcast):
+    passage = prose(1, 52)
+    shown = [*[passage[:40], passage[12:]] * 150, passage, edited(passage, 26)]
+    rows = [(n, text_of(prose(1000 + n, 60), part)) for n, part in enumerate(shown)]
+    assert rows_of(repeated_passages(documents(spark, rows)), *SPAN) == [(301, 300, 60, 112)]
+
+
 def test_the_sample_corpus_against_every_run_of_fifty_words(spark, data_dir):
     rows = python_rows(data_dir, "documents")
     words = {row["doc_id"]: words_in(row["text"].encode().lower().decode()) for row in rows}
