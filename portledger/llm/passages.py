@@ -7,7 +7,7 @@
 3. Within a pair, an interval join of all their windows finds the passages that agree in enough hashes, and
    their exact similarity decides.
 4. A first holder with only part of a passage can stand between two whole copies of it. So the suspect passages
-   that remain unmatched are also compared with each other, by a hash of all their words.
+   that remain unmatched are also looked up among all suspect passages, by a hash of all their words.
 5. It can hide a near copy too. Unmatched passages of which earlier documents have enough tokens are paired with
    the holders of their probes: a few at first, then ever more, until they match or no holder is left.
 """
@@ -83,7 +83,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     unsettled = materialize(_with_probes(pieces.join(known.hint("shuffle_hash"), "piece"), found, search))
     if unsettled.isEmpty():
         return _outermost(found, "doc_id")
-    copies = _hidden_copies(pieces.select("piece", "tokens"), found, search)
+    copies = _hidden_copies(unsettled.select("piece", "tokens"), sources.select("piece", "tokens"), found, search)
     found = materialize(_stretches(found.unionByName(copies), search.min_words))
     return _outermost(_with_near_copies(found, unsettled, pieces, sources, search), "doc_id")
 
@@ -233,25 +233,29 @@ def _within_spans(pieces: pa.RecordBatch, runs: Sequences, words: int) -> tuple[
     return tuple(runs.bounds[piece] + np.clip(place, 0, runs.lengths[piece]) for place in (starts, stops - words + 1))
 
 
-def _hidden_copies(pieces: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
-    """Matches between equal passages of `pieces` that lie in nothing `found` so far."""
+def _hidden_copies(pieces: DataFrame, sources: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """Matches of the passages of `pieces` that lie in nothing `found` so far with their first equal in `sources`."""
 
-    def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch], only_unmatched: bool) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches):
             hashes = shingle_hashes(Sequences.unpack(rows["tokens"], np.uint32), search.width)
             ids, origins = (rows["piece"].field(name).to_numpy() for name in ("doc_id", "start"))
             columns = [ids[hashes.owners], ranges(origins, hashes.lengths), hashes.values.view(np.int64)]
             passages = pa.record_batch(columns, ["doc_id", "start", "hash"])
-            yield passages.filter(coverage(*_within_spans(rows, hashes, search.min_words), len(passages)) == 0)
-
-    passages = materialize(_with_spans(pieces, found).mapInArrow(unmatched, "doc_id bigint, start bigint, hash bigint"))
-    holders = passages.groupBy("hash").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
-    repeated = materialize(holders.where(F.col("source_doc_id") < F.col("last")))
+            if only_unmatched:
+                passages = passages.filter(coverage(*_within_spans(rows, hashes, search.min_words), len(passages)) == 0)
+            yield passages
+
+    schema = "doc_id bigint, start bigint, hash bigint"
+    unmatched = materialize(_with_spans(pieces, found).mapInArrow(lambda rows: hashed(rows, True), schema))
+    wanted = materialize(unmatched.select("hash").distinct())
+    held = lookup_join(sources.mapInArrow(lambda rows: hashed(rows, False), schema), wanted, "hash", "left_semi")
+    firsts = materialize(held.groupBy("hash").agg(F.min("doc_id").alias("source_doc_id")))
     return (
-        lookup_join(passages, repeated, "hash", "inner")
+        lookup_join(unmatched, firsts, "hash", "inner")
         .where(F.col("source_doc_id") < F.col("doc_id"))
         .withColumns({"stop": F.col("start") + search.min_words, "similarity": F.lit(1.0)})
-        .drop("hash", "last")
+        .drop("hash")
     )
 
 

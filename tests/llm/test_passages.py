@@ -87,6 +87,15 @@ def test_a_near_copy_finds_its_one_source_among_many_holders_of_fragments(spark,
     assert rows_of(repeated_passages(documents(spark, rows)), *SPAN) == [(301, 300, 60, 112)]
 
 
+def test_a_copy_across_the_seam_of_two_repeats_is_found(spark):
+    rows, expected = [], []
+    for n in range(0, 400, 4):
+        left, right = prose(n, 80), prose(n + 1, 80)
+        rows += enumerate(map(text_of, [left, right, left + right, left[-25:] + right[:25]]), n)
+        expected += [(n + 2, n, 0, 80), (n + 2, n + 1, 80, 160), (n + 3, n + 2, 0, 50)]
+    assert sorted(rows_of(repeated_passages(documents(spark, rows)), *SPAN)) == expected
+
+
 def test_the_sample_corpus_against_every_run_of_fifty_words(spark, data_dir):
     rows = python_rows(data_dir, "documents")
     words = {row["doc_id"]: words_in(row["text"].encode().lower().decode()) for row in rows}
