@@ -48,21 +48,35 @@ class Mix:
     # What fills each `shard` and `slot`: words `start` to `stop` of a document, in some `epoch` of its source.
     spans: DataFrame
 
-    def usage(self) -> DataFrame:
-        """Per document: `doc_id`, `size`, its source's `source_size` and `target`, the words `taken`, and `source`."""
-        taken = self.spans.groupBy("key", "offset").agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
+    def usage(self, blocks: DataFrame | None = None) -> DataFrame:
+        """Per document: `doc_id`, `size`, its source's `source_size` and `target`, the words `taken`, and `source`.
+
+        The words taken are those that went into `blocks` if these are given, and otherwise those planned.
+        """
+        planned = self.spans.withColumn("length", F.col("stop") - F.col("start"))
+        parts = planned if blocks is None else blocks.select(F.inline("parts"))
+        taken = parts.groupBy("key", "offset").agg(F.sum("length").alias("taken"))
         joined = lookup_join(self.documents, self.sources, "origin").join(taken, ["key", "offset"], "left")
         columns = ["key.doc_id", "size", "source_size", "target", "taken", "origin.source"]
         return joined.fillna({"taken": 0}).select(*columns)
 
     def blocks(self, docs: DataFrame) -> DataFrame:
-        """The mix of `docs` itself: per `shard` and `slot`, the block's `source`, its `doc_ids` and its `words`."""
-        span = F.struct("shard", "slot", "offset", "start", "stop")
+        """The mix of `docs` itself: per `shard` and `slot`, the block's `source`, its `doc_ids` and its `words`.
+
+        Its `parts` give, in order, each document's `key` and `offset` and the `length` of its run of words.
+        """
+        span = F.struct("shard", "slot", "key", "offset", "start", "stop")
         wanted = self.spans.groupBy("key").agg(F.collect_list(span).alias("spans"))
         cuts = _cut(docs, wanted, F.regexp_extract_all("row.text", F.lit(WORD), 0))
-        pieces = F.sort_array(F.collect_list(F.struct("span.offset", "row.doc_id", "words")))
-        return cuts.groupBy("span.shard", "span.slot", "row.source").agg(
-            pieces["doc_id"].alias("doc_ids"), F.flatten(pieces["words"]).alias("words")
+        # As one string, a run of words takes far less room in the shuffle than as an array.
+        piece = F.struct("span.offset", "span.key", F.array_join("words", " ").alias("text"))
+        pieces = F.sort_array(F.collect_list(piece)).alias("pieces")
+        gathered = cuts.groupBy("span.shard", "span.slot", "row.source").agg(pieces)
+        parts = F.zip_with("pieces", "runs", lambda part, run: part.withField("length", F.size(run)).dropFields("text"))
+        return (
+            gathered.withColumn("runs", F.transform("pieces.text", lambda text: F.split(text, " ")))
+            .withColumns({"doc_ids": F.col("pieces.key.doc_id"), "words": F.flatten("runs"), "parts": parts})
+            .drop("pieces", "runs")
         )
 
     def excerpts(self, docs: DataFrame) -> DataFrame:

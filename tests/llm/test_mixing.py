@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from portledger.llm.mixing import Recipe, cycled_weights, mix_sources, permuted
+from portledger.llm import jobs
+from portledger.llm.mixing import Mix, Recipe, cycled_weights, mix_sources, permuted
 from tests.llm.samples import documents, odd_rows, words_in
 from tests.support import rows_of, table, unordered
 
@@ -69,6 +70,17 @@ def test_blocks_and_excerpts_hold_exactly_the_words_taken(mix, docs):
     assert all(text in numbered_words()[doc_id][1] for doc_id, text in excerpts[:50])
 
 
+def test_the_job_counts_the_words_in_the_blocks_that_it_builds(spark, docs, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    usage = jobs.source_mix(spark, str(tmp_path), output=f"{tmp_path}/blocks")
+    words = rows_of(spark.read.parquet(f"{tmp_path}/blocks").select(F.explode("words")))
+    assert Counter(int(word.split(":")[0]) for (word,) in words) == Counter(dict(rows_of(usage, "doc_id", "taken")))
+
+    build = Mix.blocks
+    monkeypatch.setattr(Mix, "blocks", lambda mix, docs: build(mix, docs).where("source = 'big'"))
+    assert set(rows_of(jobs.source_mix(spark, str(tmp_path)).where("taken > 0"), "source")) == {("big",)}
+
+
 def test_shards_are_mixed_and_epochs_follow_each_other(mix):
     spans = mix.spans.where("origin.source = 'big'").orderBy("shard", "slot").collect()
     slots, shards = defaultdict(set), defaultdict(set)
@@ -99,6 +111,7 @@ def test_odd_rows_and_a_source_without_a_weight(spark, no_broadcast):
     mix = mix_sources(docs, table(spark, "source string, weight int", [(None, 1), ("wordless", 1)]), Recipe(volume=3))
     expected = [(doc_id, 2 * len(words_in(text))) for doc_id, text in odd_rows()]
     assert unordered(rows_of(mix.usage(), "doc_id", "taken")) == unordered([*expected, (1, 0), (2, 0)])
+    assert unordered(rows_of(mix.usage(mix.blocks(docs)))) == unordered(rows_of(mix.usage()))
     twice = [row for row in odd_rows() if words_in(row[1])] * 2
     assert unordered(rows_of(mix.excerpts(docs), "doc_id", "text")) == unordered(twice)
 
