@@ -8,6 +8,7 @@ document of its partition has room for. A document that contains an item must sh
 the item's sketch, which makes the search lose nothing.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,8 @@ def contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shi
     """One row per document and item (`item_id`, `text`) of whose distinct shingles it has at least `threshold`.
 
     Columns: `doc_id`, `item_id`, `item_shingles`, `shared_shingles` and their ratio, `containment`. Case and
-    punctuation are ignored. A text shorter than a shingle is one shingle, so an item that short matches only a
-    document that says nothing else. Texts without words match nothing. Rows equal in id and text count once,
+    punctuation are ignored. An item shorter than a shingle is one shingle, and matches every document that has
+    all its words in a row. Texts without words match nothing. Rows equal in id and text count once,
     null ids are reported as they are, and other columns are ignored.
     """
     found = _matches(docs, items, threshold, shingle_words)
@@ -48,17 +49,18 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, shingle_words:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     bound = Fraction(threshold).limit_denominator(10**6)
-    shingles = sliding(plain_words("text"), shingle_words, lambda *words: F.concat_ws(" ", *words))
-    hashes = sliding(plain_words("text"), shingle_words, F.xxhash64)
     item_sets = materialize(
         items.select("item_id", "text")
         .distinct()
         .select(
             F.struct("item_id", F.xxhash64("text").alias("version")).alias("item"),
-            F.array_distinct(shingles).alias("shingles"),
-            F.sort_array(F.array_distinct(hashes)).alias("hashes"),
+            F.least(F.size(plain_words("text")), F.lit(shingle_words)).alias("width"),
+            F.array_distinct(_runs([shingle_words], _phrase)).alias("shingles"),
+            F.sort_array(F.array_distinct(_runs([shingle_words], F.xxhash64))).alias("hashes"),
         )
     )
+    widths = sorted(width for (width,) in item_sets.select("width").distinct().collect() if width) or [shingle_words]
+    shingles, hashes = _runs(widths, _phrase), _runs(widths, F.xxhash64)
     texts = docs.select(document_key().alias("key"), "text")
     candidates = materialize(_candidates(texts, hashes, materialize(_item_sketches(item_sets, bound))))
 
@@ -76,6 +78,16 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, shingle_words:
     )
 
 
+def _runs(widths: list[int], of_run: Callable[..., Column]) -> Column:
+    """`of_run(a, b, ...)` for each run of words in `text`, at each of the `widths`."""
+    runs = [sliding(plain_words("text"), width, of_run) for width in widths]
+    return F.concat(*runs) if len(runs) > 1 else runs[0]
+
+
+def _phrase(*words: Column) -> Column:
+    return F.concat_ws(" ", *words)
+
+
 def _needed(size: Column, bound: Fraction) -> Column:
     """The fewest shingles, of an item with `size`, that reach the threshold."""
     return F.ceil(size.cast("bigint") * bound.numerator / bound.denominator)

@@ -2,11 +2,13 @@ WITH texts (is_item, id, text) AS (
     SELECT false, doc_id, text FROM documents UNION SELECT true, item_id, text FROM benchmark
 ), split AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT is_item, id,
-           unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM split
-    WHERE len(words) > 0
+           unnest([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS shingle
+    FROM split, widths
+    WHERE len(words) >= width AND (NOT is_item OR width = least(len(words), 5))
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS item_shingles FROM shingles WHERE is_item
 )

@@ -35,15 +35,28 @@ def test_odd_rows_and_items(spark):
     question = "What is the capital of the made-up land?"
     items = benchmark(spark, [(1, question), (1, question), (2, None), (3, "?!"), (None, "Too short")])
     leaks = [(1, f"Quiz:\n{question.upper()}"), *[(None, question.replace("-", " "))] * 2, (2, "too short.")]
-    clean = [*odd_rows(), (1, "Same id, another text"), (3, "This is not too short to keep")]
+    leaks.append((3, "This is not too short to keep"))
+    clean = [*odd_rows(), (1, "Same id, another text"), (4, "This is short too, but not too shortened")]
     docs = documents(spark, leaks + clean)
 
     found = rows_of(contamination(docs, items), "doc_id", "item_id")
-    assert unordered(found) == unordered([(1, 1), (None, 1), (2, None)])
+    assert unordered(found) == unordered([(1, 1), (None, 1), (2, None), (3, None)])
     kept = without_contaminated(docs, items)
     assert kept.dtypes == docs.dtypes and unordered(rows_of(kept, "doc_id", "text")) == unordered(clean)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = {size: prose(size, size) for size in range(1, 7)}
+    before, after = prose(100, 20), prose(101, 20)
+    rows = []
+    for size, item in items.items():
+        texts = [item + after, before + item + after, before + item, before + edited(item, size // 2) + after]
+        rows += enumerate(map(text_of, texts), 10 * size)
+    found = contamination(documents(spark, rows), benchmark(spark, [(n, text_of(item)) for n, item in items.items()]))
+    expected = [(10 * size + n, size, 1.0) for size in items for n in range(3)]
+    assert sorted(rows_of(found, "doc_id", "item_id", "containment")) == expected
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, [(1, "some item")])).isEmpty()
     assert without_contaminated(documents(spark, [(1, "some text")]), benchmark(spark, [])).count() == 1
