@@ -36,6 +36,24 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def record(**fields: Column) -> Column:
+    """A struct with these fields."""
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it. Strides that double take n log n steps, where appending takes n²."""
+
+    def widened(totals: Column, power: Column) -> Column:
+        stride = F.pow(2, power).cast("int")
+        return F.transform(totals, lambda own, n: F.when(n < stride, own).otherwise(combine(totals[n - stride], own)))
+
+    def scanned(array: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1))), array, widened)
+
+    return using(values, scanned)
+
+
 def sliding(items: Column, width: int, of_window: Callable[..., Column]) -> Column:
     """`of_window(a, b, ...)` for each run of `width` items. A shorter array is one run, filled up with nulls."""
 

@@ -46,7 +46,7 @@ def test_jobs_match_their_sql(spark, data_dir, name):
 
 def test_the_command_line_offers_every_job():
     given = build_parser(JOBS).parse_args("source_mix data --weights 3 1 --max-epochs 4".split())
-    assert (len(JOBS), given.job, given.weights, given.max_epochs) == (10, jobs.source_mix, [3, 1], 4)
+    assert (len(JOBS), given.job, given.weights, given.max_epochs) == (13, jobs.source_mix, [3, 1], 4)
 
 
 def test_the_decisions_of_every_stage_reach_the_token_files(spark, tmp_path):
