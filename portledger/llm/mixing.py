@@ -45,7 +45,7 @@ class Mix:
     documents: DataFrame
     # One row per source: `origin`, `source_size` and `target`.
     sources: DataFrame
-    # What fills each `shard` and `slot`: words `start` to `stop` of a document, in some `epoch` of its source.
+    # What fills each `shard` and `slot`: words `start` to `stop` of a document, in a `block` and `epoch` of its source.
     spans: DataFrame
 
     def usage(self, blocks: DataFrame | None = None) -> DataFrame:
@@ -63,20 +63,27 @@ class Mix:
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The mix of `docs` itself: per `shard` and `slot`, the block's `source`, its `doc_ids` and its `words`.
 
-        Its `parts` give, in order, each document's `key` and `offset` and the `length` of its run of words.
+        Its `parts` give, in order, each document's `key` and `offset` and the `length` of its run of words. A text
+        moves twice: to its spans, and from there to its blocks, however many slots read those.
         """
-        span = F.struct("shard", "slot", "key", "offset", "start", "stop")
-        wanted = self.spans.groupBy("key").agg(F.collect_list(span).alias("spans"))
+        span = ["block", "key", "offset", "start", "stop"]
+        distinct = self.spans.groupBy(*span).agg(F.collect_list(F.struct("shard", "slot")).alias("readers"))
+        wanted = distinct.groupBy("key").agg(F.collect_list(F.struct(*span, "readers")).alias("spans"))
         cuts = _cut(docs, wanted, F.regexp_extract_all("row.text", F.lit(WORD), 0))
         # As one string, a run of words takes far less room in the shuffle than as an array.
         piece = F.struct("span.offset", "span.key", F.array_join("words", " ").alias("text"))
-        pieces = F.sort_array(F.collect_list(piece)).alias("pieces")
-        gathered = cuts.groupBy("span.shard", "span.slot", "row.source").agg(pieces)
+        gathered = (
+            cuts.select("row.source", "span.block", "span.readers", piece.alias("piece"))
+            .repartition("source", "block")
+            .select("source", "block", "piece", F.inline_outer("readers"))
+            .groupBy("shard", "slot", "source", "block")
+            .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        )
         parts = F.zip_with("pieces", "runs", lambda part, run: part.withField("length", F.size(run)).dropFields("text"))
         return (
             gathered.withColumn("runs", F.transform("pieces.text", lambda text: F.split(text, " ")))
             .withColumns({"doc_ids": F.col("pieces.key.doc_id"), "words": F.flatten("runs"), "parts": parts})
-            .drop("pieces", "runs")
+            .drop("block", "pieces", "runs")
         )
 
     def excerpts(self, docs: DataFrame) -> DataFrame:
@@ -167,7 +174,7 @@ def _spans(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFram
         blocks.join(_slots(sources, recipe).hint("shuffle_hash"), ["origin", "block"])
         .withColumns({"start": F.greatest(begin, F.lit(0)), "stop": F.least(begin + F.col("room"), size)})
         .where(F.col("start") < F.col("stop"))
-        .select("shard", "slot", "origin", "epoch", "key", "offset", "start", "stop")
+        .select("shard", "slot", "origin", "epoch", "block", "key", "offset", "start", "stop")
     )
 
 
@@ -222,9 +229,11 @@ def _cut(docs: DataFrame, wanted: DataFrame, words: Column) -> DataFrame:
         inside = F.slice(array, span["start"] + 1, span["stop"] - span["start"])
         return F.struct(span.alias("span"), inside.alias("words"))
 
-    rows = docs.select(_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # Flat keys let one shuffle serve both steps. Structs that differ in nullability would be cast and shuffled again.
+    flat = {"id": F.xxhash64("key.doc_id"), "version": F.col("key.version")}
+    rows = docs.select(_key(), F.struct("*").alias("row")).withColumns(flat).drop("key").dropDuplicates(list(flat))
     pieces = using(words, lambda array: F.transform("spans", lambda span: piece(array, span)))
     # The text is dropped before its pieces become rows, or each of them would carry a copy of it.
     bare = F.col("row").withField("text", F.lit(None).cast("string"))
-    cut = rows.join(wanted.hint("merge"), "key").select(bare.alias("row"), pieces.alias("pieces"))
-    return cut.select("row", F.inline_outer("pieces"))
+    joined = rows.join(wanted.withColumns(flat).hint("merge"), list(flat))
+    return joined.select(bare.alias("row"), pieces.alias("pieces")).select("row", F.inline_outer("pieces"))
