@@ -1,6 +1,6 @@
 """Strict JSON parsing into Spark's variant type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.functions import ColumnOrName, column
@@ -10,6 +10,14 @@ OBJECT = "map<string,variant>"
 _END_MARK = "end-of-document-7c1e9d52"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """A repeated key is valid JSON, and its last value counts.
+
+    Spark offers that only as a setting of the session, which it consults when a plan runs, so it is left on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: ColumnOrName) -> Column:
     """The JSON value that `text` holds; null unless all of it is exactly one valid value.
 

@@ -4,7 +4,7 @@ Spark's `date_trunc`, `date_format` and `timestampdiff` pass through the session
 time that falls in a daylight-saving gap. These expressions give the same answer in every zone.
 """
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ GRAIN_SECONDS = {"day": 86400, "hour": 3600, "minute": 60, "second": 1}
 # How much of `yyyy-MM-dd HH:mm:ss` each precision shows.
 _TEXT_LENGTHS = {"year": 4, "quarter": 7, "month": 7, "day": 10, "hour": 13, "minute": 16, "second": 19}
 _FRACTION_DIGITS = {"millisecond": 3, "microsecond": 6}
+_EPOCH = datetime(1970, 1, 1)
 
 
 def instant(moment: datetime) -> Column:
@@ -31,6 +32,16 @@ def whole_seconds(time: ColumnOrName) -> Column:
     return (column(time) - instant(datetime.min)).cast("bigint")
 
 
+def epoch_micros(time: ColumnOrName) -> Column:
+    """Microseconds since 1970."""
+    return ((column(time) - instant(_EPOCH)).cast("decimal(19,6)") * 10**6).cast("bigint")
+
+
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """The time so many microseconds after the start of 1970."""
+    return instant(_EPOCH) + F.lit(timedelta(microseconds=1)) * column(micros)
+
+
 def truncate(time: ColumnOrName, grain: str) -> Column:
     """The start of the year, quarter, month, day, hour, minute or second that holds `time`."""
     if grain in CALENDAR_GRAINS:

@@ -12,6 +12,8 @@ from portledger.session import fits_broadcast, parallelism
 from portledger.workspace import materialize
 
 SALTS_PER_TASK = 4
+# The most keys that go into a plan as literals. More are joined, with the same result.
+FEW_KEYS = 200
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -42,6 +44,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return salted.join(copies.drop("_key_hash", "_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value is among `keys`, a table of one column of the same name.
+
+    A few keys become a filter, which reaches the scan and lets it skip what statistics or Bloom filters rule out.
+    """
+    (name,), few = keys.columns, keys.take(FEW_KEYS + 1)
+    if len(few) > FEW_KEYS:
+        return lookup_join(rows, keys, name, "left_semi").select(*rows.columns)
+    return rows.where(F.col(name).isin([key for (key,) in few]))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys that hold over one of `shares` equal parts of the rows: fewer than `shares` of them."""
     shares = SALTS_PER_TASK * parallelism(rows.sparkSession)

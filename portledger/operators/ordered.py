@@ -86,6 +86,11 @@ class OrderedGroups:
         closing_value = at_end(value, F.when(value.isNotNull(), F.struct(*self.order)))
         return self._completed({name: in_slice}, {name: closing_value}, last, F.coalesce)
 
+    def greatest_before(self, name: str, value: Column) -> OrderedGroups:
+        """Add the greatest `value` among the earlier rows of the group."""
+        in_slice = F.max(value).over(self._window().rowsBetween(Window.unboundedPreceding, -1))
+        return self._completed({name: in_slice}, {name: F.max(value)}, F.max, F.greatest)
+
     def result(self) -> DataFrame:
         """The rows with the added columns."""
         return self.rows.drop(_SLICE)

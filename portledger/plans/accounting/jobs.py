@@ -4,13 +4,16 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portledger.clock import DEFAULT_AS_OF
 from portledger.operators.time_ranges import in_range
 from portledger.plans.accounting import incidents, messages, sessions, usage
+from portledger.plans.accounting.session_store import ACCOUNTING, SessionStore
 from portledger.plans.accounting.session_table import SessionTable, session_rows
+from portledger.sources.arrivals import new_extracts
 from portledger.sources.daily_log import DailyLog
-from portledger.sources.tables import id_ranges, read_as_stored, read_table
+from portledger.sources.tables import read_as_stored, read_table
 from portledger.workspace import new_folder
 
 
@@ -58,9 +61,31 @@ def acct_session_timelines(
     as_of: datetime = DEFAULT_AS_OF,
     session_id: str | None = None,
     limit: int = 50,
+    store: str | None = None,
 ) -> DataFrame:
-    """Trace the opening messages of every session, or of one."""
-    return sessions.timelines(_accounting(spark, data_dir), as_of, session_id, limit)
+    """Trace the opening messages of every session, or of one, which is quickest from an indexed `store`."""
+    if store and session_id is None:
+        raise ValueError("A store serves to look up one session; say which.")
+    log = SessionStore(spark, store).messages(_listed(spark, [session_id])) if store else _accounting(spark, data_dir)
+    return sessions.timelines(log, as_of, session_id, limit)
+
+
+def session_trace(
+    spark: SparkSession, data_dir: str, *, session_ids: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
+    """Lay out what the logs say about some sessions, by default each day's last to stop, from an indexed `store`."""
+    stored = SessionStore(spark, store or new_folder(spark, "session-store"))
+    if store is None:
+        stored.catch_up(data_dir)
+    log = stored.logs[ACCOUNTING].records
+    wanted = _listed(spark, session_ids) if session_ids else sessions.last_stopped(log.read())
+    return stored.trace(wanted).orderBy("acct_session_id", "position")
+
+
+def _listed(spark: SparkSession, session_ids: Sequence[str]) -> DataFrame:
+    if isinstance(session_ids, str):
+        raise TypeError("Give session ids as a list, not as one string.")
+    return spark.tvf.explode(F.lit(list(session_ids)))
 
 
 def acct_session_status_last_day(
@@ -175,10 +200,10 @@ def accounting_log_load(
 def session_table_merge(
     spark: SparkSession, data_dir: str, *, output: str | None = None, extracts: int = 3
 ) -> DataFrame:
-    """Merge the log, in successive ranges of id, into the session table at `output`, and return that table."""
-    accounting = _accounting(spark, data_dir)
-    table = SessionTable(spark, output or new_folder(spark, "sessions"))
-    for first_id, last_id in id_ranges(accounting, extracts):
-        table.merge(accounting.where(accounting["id"].between(first_id, last_id)))
-    current = table.read() if table.table.exists() else session_rows(accounting)
+    """Merge the log's new files, in successive ranges of id, into the session table at `output`, and return it."""
+    output = output or new_folder(spark, "sessions")
+    table = SessionTable(spark, output)
+    for extract in new_extracts(spark, data_dir, ACCOUNTING, f"{output}/arrivals", extracts):
+        table.merge(extract.rows)
+    current = table.read() if table.table.exists() else session_rows(_accounting(spark, data_dir))
     return current.fillna({"session_time": 0})

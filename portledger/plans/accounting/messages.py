@@ -14,17 +14,24 @@ from portledger.plans.accounting.sessions import UNKNOWN_SIGN
 
 def message_mix() -> list[Column]:
     """Aggregates that show lost Stops (`stop_to_start` below 1) and chatty devices (a high `interim_to_total`)."""
-    starts, stops, interims = (
-        F.count_if(F.col("acct_status_type") == status) for status in ("Start", "Stop", "Interim-Update")
-    )
+    by_status = [F.count_if(F.col("acct_status_type") == status) for status in ("Start", "Stop", "Interim-Update")]
+    return _mix(*by_status, F.count_if(F.col("syslog_message_code") > INTERIM), F.count("*"))
+
+
+def summed_mix() -> list[Column]:
+    """Aggregates that make one `message_mix` of several."""
+    return _mix(*map(F.sum, ("starts", "stops", "interims", "others", "total")))
+
+
+def _mix(starts: Column, stops: Column, interims: Column, others: Column, total: Column) -> list[Column]:
     return [
         starts.alias("starts"),
         stops.alias("stops"),
         F.coalesce(ratio(stops, starts), F.lit(0.0)).alias("stop_to_start"),
         interims.alias("interims"),
-        ratio(interims, F.count("*")).alias("interim_to_total"),
-        F.count_if(F.col("syslog_message_code") > INTERIM).alias("others"),
-        F.count("*").alias("total"),
+        ratio(interims, total).alias("interim_to_total"),
+        others.alias("others"),
+        total.alias("total"),
     ]
 
 

@@ -167,10 +167,16 @@ def _states(accounting: DataFrame, as_of: datetime, lookback_days: Sequence[int]
 
 
 def live_sessions(accounting: DataFrame, as_of: datetime, lookback_days: int = 4) -> DataFrame:
-    """The active rows of `session_states` that have no Stop, longest silent first: the next to turn into ghosts."""
+    """The active rows of `session_states` that have no Stop, longest silent first: the next to turn into ghosts.
+
+    An update can follow its Stop by days, so the candidates are held against the Stops of the whole log.
+    """
+    states = _states(accounting, as_of, [lookback_days], timedelta(lookback_days))
+    candidates = states.where(F.col("active") & F.col("stop_time").isNull())
+    stops = accounting.where(F.col("syslog_message_code") == STOP).select("acct_session_id")
+    stopped = lookup_join(stops, candidates.select("acct_session_id"), "acct_session_id", "left_semi").distinct()
     return (
-        _states(accounting, as_of, [lookback_days], timedelta(lookback_days))
-        .where(F.col("active") & F.col("stop_time").isNull())
+        candidates.join(stopped, "acct_session_id", "left_anti")
         .drop("lookback_days", "active", "stop_time")
         .fillna({"session_time": 0})
         .orderBy("updated", F.asc_nulls_last("mac"), F.asc_nulls_last("acct_session_id"))
@@ -211,6 +217,13 @@ def open_sessions(accounting: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def last_stopped(accounting: DataFrame) -> DataFrame:
+    """The `acct_session_id` of each day's last Stop."""
+    stops = session_messages(accounting).where(F.col("syslog_message_code") == STOP)
+    last = F.max_by("acct_session_id", F.struct("timestamp", "id")).alias("acct_session_id")
+    return stops.groupBy(F.col("timestamp").cast("date")).agg(last).select("acct_session_id")
+
+
 def timelines(accounting: DataFrame, as_of: datetime, session_id: str | None = None, limit: int = 50) -> DataFrame:
     """The first `limit` messages of every session, or of one, numbered in time order."""
     session = F.col("acct_session_id")

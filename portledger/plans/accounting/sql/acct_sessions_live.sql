@@ -12,4 +12,5 @@ SELECT acct_session_id, logs,
        strftime(first_time, '%Y-%m-%d %H:%M:%S') AS started, strftime(last_time, '%Y-%m-%d %H:%M:%S') AS updated,
        code_max, coalesce(seconds, 0) AS session_time, mac
 FROM facts
+ANTI JOIN (SELECT acct_session_id FROM radius_accounting WHERE syslog_message_code = 3001) USING (acct_session_id)
 WHERE state IS NOT NULL

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from portledger.plans.assets import provisioning, reconciliation
 from portledger.plans.assets.asset_table import AssetTable
 from portledger.sources.asset_csv import asset_records
+from portledger.sources.known_keys import KnownKeys
 from portledger.sources.tables import read_table
-from portledger.workspace import materialize, new_folder
+from portledger.workspace import list_folder, materialize, new_folder
 
 _SUMMARY_COLUMNS = (
     "inventory_id",
@@ -42,11 +43,15 @@ def asset_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile(*[read_table(spark, data_dir, name) for name in tables])
 
 
-def endpoint_import_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Prepare import files under `output` for the assets that are not yet endpoints."""
+def endpoint_import_files(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, index: str | None = None
+) -> DataFrame:
+    """Prepare import files under `output` for the assets that are not yet endpoints, or not in their `index`."""
+    if index and not list_folder(spark, index):
+        raise FileNotFoundError(f"There is no index at {index}; make one with index_endpoints.")
     new = provisioning.unknown_assets(
         asset_records(_lines(spark, data_dir)),
-        read_table(spark, data_dir, "endpoints_data"),
+        KnownKeys(spark, index) if index else read_table(spark, data_dir, "endpoints_data"),
         read_table(spark, data_dir, "api_responses"),
     )
     new = materialize(new)

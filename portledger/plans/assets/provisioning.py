@@ -9,6 +9,7 @@ from portledger.operators.ranking import new_keys_only
 from portledger.operators.usernames import assign_usernames
 from portledger.session import run_together
 from portledger.sources.exports import write_csv, write_payloads
+from portledger.sources.known_keys import KnownKeys
 from portledger.sources.responses import id_of, ids_by_name, listed
 from portledger.workspace import materialize
 
@@ -51,16 +52,26 @@ def endpoint_groups(responses: DataFrame) -> DataFrame:
     return ids_by_name(responses, "endpointgroup").toDF("group_name", "group_id")
 
 
-def unknown_assets(assets: DataFrame, endpoints: DataFrame, responses: DataFrame) -> DataFrame:
-    """A new endpoint for each valid asset address that the appliance lacks, grouped by its hardware type."""
+def addresses(endpoints: DataFrame) -> DataFrame:
+    """The normalized `address` of each endpoint."""
+    return endpoints.select(mac.normalize("mac_address").alias("address"))
+
+
+def unknown_assets(assets: DataFrame, endpoints: DataFrame | KnownKeys, responses: DataFrame) -> DataFrame:
+    """A new endpoint for each valid asset address that the appliance lacks, grouped by its hardware type.
+
+    `endpoints` is their table, or their stored `addresses`, which need neither be normalized nor shuffled again.
+    """
     candidates = assets.select(
         mac.normalize("mac").alias("address"),
         "line_id",
         F.coalesce("hardware_type", F.lit(UNKNOWN_GROUP)).alias("group_name"),
         "description",
     ).where(mac.is_complete("address"))
-    known = endpoints.select(mac.normalize("mac_address").alias("address"))
-    new = new_keys_only(candidates, known, "address", ["line_id"])
+    if isinstance(endpoints, KnownKeys):
+        new = endpoints.new_only(candidates, "address", ["line_id"])
+    else:
+        new = new_keys_only(candidates, addresses(endpoints), "address", ["line_id"])
     grouped = lookup_join(new, materialize(endpoint_groups(responses)), "group_name")
     return grouped.select(*as_endpoint(F.col("address"), F.coalesce("description", F.lit(""))))
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from portledger.clock import DEFAULT_AS_OF
 from portledger.functions import exact_column, mac
 from portledger.operators.shaping import stack
-from portledger.plans.endpoints import behaviour, listings, profiling, vendors
+from portledger.plans.endpoints import attributes, behaviour, listings, profiling, vendors
+from portledger.plans.endpoints.newcomers import Newcomers
 from portledger.session import run_together
+from portledger.sources.arrivals import new_extracts
 from portledger.sources.registry import read_vendor_csv, read_vendors, write_vendor_csv
-from portledger.sources.tables import id_ranges, read_as_stored, read_table, table_path
+from portledger.sources.tables import read_as_stored, read_table, table_path
 from portledger.workspace import materialize, new_folder
 
 # Table, column, style and separator.
@@ -165,10 +167,28 @@ def profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def endpoint_profile_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Store the endpoints at `output`, merge the profiling verdicts in batches, and show what changed."""
-    verdicts = read_table(spark, data_dir, "profiled_endpoints_summary")
-    table = profiling.EndpointTable(spark, output or new_folder(spark, "endpoints"))
+    """Store the endpoints at `output`, merge the new profiling verdicts in batches, and show what changed."""
+    output = output or new_folder(spark, "endpoints")
+    table = profiling.EndpointTable(spark, output)
     table.start(_endpoints(spark, data_dir))
-    for first_id, last_id in id_ranges(verdicts, batches):
-        table.merge(verdicts.where(verdicts["id"].between(first_id, last_id)))
+    for extract in new_extracts(spark, data_dir, "profiled_endpoints_summary", f"{output}/arrivals", batches):
+        table.merge(extract.rows)
     return table.read().select("mac_address", "endpoint_policy", "update_time", "change")
+
+
+def endpoint_attributes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Unpack the endpoints' probe data and custom attributes into a table at `output` that can be searched."""
+    found, output = attributes.attributes(_endpoints(spark, data_dir)), output or new_folder(spark, "attributes")
+    attributes.write_searchable(found, output)
+    return spark.read.schema(found.schema).parquet(output)
+
+
+def endpoints_first_seen(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, extracts: int = 3
+) -> DataFrame:
+    """Keep at `output` the attempt that first brought each address, checking only the log's new files against it."""
+    output = output or new_folder(spark, "newcomers")
+    newcomers = Newcomers(spark, output)
+    for extract in new_extracts(spark, data_dir, "radius_authentications", f"{output}/arrivals", extracts):
+        newcomers.merge(extract.label, extract.rows)
+    return newcomers.read()

@@ -6,7 +6,10 @@ from pyspark.sql.types import StructType
 
 from portledger.operators.joins import lookup_join
 from portledger.plans.audit.activity import API_CALLS
+from portledger.sources.retained_log import RetainedLog
 from portledger.sources.schemas import SCHEMAS, conform
+from portledger.sources.stored_table import StoredTable
+from portledger.workspace import materialize
 
 # What two of the views call columns that the logs know by other names.
 API_CALL_NAMES = {
@@ -33,20 +36,31 @@ def audit_records(view: str, extract: DataFrame) -> DataFrame:
     return rows.withColumn("id", F.coalesce("id", made_id))
 
 
-def posture_records(by_endpoint: DataFrame, by_condition: DataFrame) -> DataFrame:
-    """The rows of `posture_assessments`: each assessment with its distinct conditions nested in it.
+def load_posture(log: RetainedLog, by_endpoint: DataFrame, by_condition: DataFrame) -> None:
+    """Add extracts of the two posture views to `log`: each assessment once, with its distinct conditions nested in it.
 
     Conditions have no id. They belong to every assessment with their time, MAC, session and status, nulls included.
+    The views are pulled separately, so either may be ahead. Conditions are therefore stored beside the log, and the
+    assessments of the days that an extract touches are brought up to date with them.
     """
     schema = SCHEMAS["posture_assessments"]
     fields = StructType.fromDDL(schema)["conditions"].dataType.elementType.names
     assessment = F.struct(*_ASSESSMENT).alias("assessment")
     flat_schema = ", ".join([schema, *(f"{field} string" for field in fields)])
-    conditions = (
-        conform(conform(by_condition, None).withColumnsRenamed(CONDITION_NAMES), flat_schema)
-        .groupBy(assessment)
-        .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("conditions"))
-    )
-    assessments = conform(by_endpoint, schema)
-    joined = lookup_join(assessments.drop("conditions").select("*", assessment), conditions, "assessment")
-    return joined.withColumn("conditions", F.coalesce("conditions", F.array())).select(*assessments.columns)
+    flat = conform(conform(by_condition, None).withColumnsRenamed(CONDITION_NAMES), flat_schema)
+    pulled = flat.select("timestamp", assessment, F.struct(*fields).alias("condition"))
+    conditions = StoredTable(by_condition.sparkSession, f"{log.path}/conditions", partition_by="timestamp")
+    conditions.append(pulled.subtract(conditions.read_near(pulled)) if conditions.exists() else pulled.distinct())
+
+    def with_nested(assessments: DataFrame) -> DataFrame:
+        distinct = F.sort_array(F.collect_set("condition")).alias("nested")
+        nested = conditions.read_near(assessments).groupBy("assessment").agg(distinct)
+        joined = lookup_join(assessments.select("*", assessment), nested, "assessment")
+        return joined.select(*assessments.columns, F.coalesce("nested", F.array()).alias("nested"))
+
+    def up_to_date(assessments: DataFrame) -> DataFrame:
+        return assessments.withColumn("conditions", F.col("nested")).drop("nested")
+
+    for tier in log.tiers().values():
+        tier.replace(up_to_date(with_nested(tier.read_near(pulled)).where("NOT nested <=> conditions")))
+    log.load(materialize(up_to_date(with_nested(conform(by_endpoint, schema)))))

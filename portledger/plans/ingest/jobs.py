@@ -1,17 +1,25 @@
-"""Jobs that add to the data folder. None replaces anything that is there."""
+"""Jobs that add to the data folder and look after its logs. None deletes anything that is there."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from portledger.clock import DEFAULT_AS_OF
 from portledger.operators.shaping import stack
+from portledger.plans.accounting.session_store import SessionStore
+from portledger.plans.assets.provisioning import addresses
 from portledger.plans.audit.activity import API_CALLS, CHANGES, LOGINS
-from portledger.plans.ingest.appliance_views import audit_records, posture_records
+from portledger.plans.ingest.appliance_views import audit_records, load_posture
+from portledger.sources import csv_records
 from portledger.sources.daily_log import DailyLog
 from portledger.sources.database import Database, extract_view, plain_name
+from portledger.sources.known_keys import KnownKeys
+from portledger.sources.parquet_files import read_evolved
 from portledger.sources.schemas import SCHEMAS, conform
-from portledger.sources.tables import stored_tables, table_path
-from portledger.sources.text_files import read_lines, read_padded_csv
+from portledger.sources.tables import plain_table_path, read_table, retained_log, stored_tables, table_path
+from portledger.sources.text_files import file_name, read_lines
 from portledger.workspace import materialize
 
 
@@ -32,8 +40,8 @@ def pull_view(
 
 def load_log(spark: SparkSession, data_dir: str, *, extract: str, table: str) -> DataFrame:
     """Add a Parquet extract to a log that is kept by day, each record once, and count the records of each day."""
-    log = DailyLog(spark, table_path(data_dir, table), table)
-    log.load(spark.read.parquet(extract))
+    log = DailyLog(spark, plain_table_path(spark, data_dir, table), table)
+    log.load(read_evolved(spark, extract))
     return _day_counts(log)
 
 
@@ -51,8 +59,8 @@ def load_audit_views(
         extracts = {view: [table_path(data_dir, view)] for view in extracts if view in stored_tables(spark, data_dir)}
     if not extracts:
         raise FileNotFoundError(f"No extract is given, and no audit view has been pulled into {data_dir}.")
-    records = stack(audit_records(view, spark.read.parquet(path)) for view in extracts for path in extracts[view])
-    log = DailyLog(spark, table_path(data_dir, "admin_audit_log"), "admin_audit_log")
+    records = stack(audit_records(view, read_evolved(spark, path)) for view in extracts for path in extracts[view])
+    log = DailyLog(spark, plain_table_path(spark, data_dir, "admin_audit_log"), "admin_audit_log")
     log.add(records, key=records.columns)
     return _day_counts(log)
 
@@ -61,22 +69,85 @@ def load_posture_views(
     spark: SparkSession, data_dir: str, *, by_endpoint: str | None = None, by_condition: str | None = None
 ) -> DataFrame:
     """Join Parquet extracts of the two posture views, or else the views as pulled, into `posture_assessments`."""
-    assessments = spark.read.parquet(by_endpoint or table_path(data_dir, "posture_assessment_by_endpoint"))
-    conditions = spark.read.parquet(by_condition or table_path(data_dir, "posture_assessment_by_condition"))
-    log = DailyLog(spark, table_path(data_dir, "posture_assessments"), "posture_assessments")
-    log.add(posture_records(assessments, conditions))
-    return _day_counts(log)
+    assessments = read_evolved(spark, by_endpoint or table_path(data_dir, "posture_assessment_by_endpoint"))
+    conditions = read_evolved(spark, by_condition or table_path(data_dir, "posture_assessment_by_condition"))
+    log = retained_log(spark, data_dir, "posture_assessments")
+    load_posture(log, assessments, conditions)
+    return log.days().orderBy("day", "tier")
 
 
 def _day_counts(log: DailyLog) -> DataFrame:
     return log.read().groupBy("day").count().orderBy("day")
 
 
+def load_extract(spark: SparkSession, data_dir: str, *, extract: str, table: str) -> DataFrame:
+    """Add a Parquet extract with any columns to a log that follows its source's upgrades, and count each day."""
+    log = retained_log(spark, data_dir, table)
+    log.load(read_evolved(spark, extract))
+    return log.days().orderBy("day", "tier")
+
+
+def maintain_log(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str,
+    retention: timedelta | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Compact a log that `load_extract` keeps, archive what is older than `retention`, and count each day."""
+    log = retained_log(spark, data_dir, table)
+    if not log.tiers():
+        raise FileNotFoundError(f"No log has been stored at {log.path}.")
+    log.compact()
+    if retention is not None:
+        log.expire(as_of, retention)
+    return log.days().orderBy("day", "tier")
+
+
+def store_sessions(spark: SparkSession, data_dir: str, *, store: str) -> DataFrame:
+    """Add the new files of the logs to the `store` in which sessions are looked up, and count its records."""
+    sessions = SessionStore(spark, store)
+    sessions.catch_up(data_dir)
+    return sessions.sizes()
+
+
+def index_endpoints(spark: SparkSession, data_dir: str, *, index: str, buckets: int | None = None) -> DataFrame:
+    """Add the endpoints' addresses to the bucketed `index` against which imports are checked, and count them."""
+    known = KnownKeys(spark, index, buckets)
+    known.add(addresses(read_table(spark, data_dir, "endpoints_data")), "address")
+    return known.read().agg(F.count("*").alias("addresses"))
+
+
+def load_csv(spark: SparkSession, data_dir: str, *, files: str, table: str, padded: bool = False) -> DataFrame:
+    """Store CSV exports of any size as a typed table, and their broken records as the table `<table>_rejected`."""
+    accepted, rejected = csv_records.read_typed(spark, files, SCHEMAS.get(table), csv_records.Dialect(padded))
+    stored = materialize(accepted, table_path(data_dir, table))
+    rejected.write.parquet(table_path(data_dir, f"{table}_rejected"))
+    return stored
+
+
 def import_csv(spark: SparkSession, data_dir: str, *, files: str, table: str) -> DataFrame:
-    """Store CSV files, which may have `#` comments and padding, as a table with its declared types if it has any."""
-    return materialize(conform(read_padded_csv(spark, files), SCHEMAS.get(table)), table_path(data_dir, table))
+    """Store hand-kept CSV files, which may have `#` comments and padding, as a table, unless a record is broken."""
+    accepted, rejected = csv_records.read_typed(spark, files, SCHEMAS.get(table), csv_records.Dialect(padded=True))
+    _refuse_any(rejected)
+    return materialize(accepted.drop(csv_records.ORIGIN), table_path(data_dir, table))
 
 
 def import_text(spark: SparkSession, data_dir: str, *, files: str, table: str) -> DataFrame:
     """Store text files as numbered lines: the registry as `oui_registry_lines`, exports as `asset_csv_lines`."""
     return materialize(conform(read_lines(spark, files), SCHEMAS.get(table)), table_path(data_dir, table))
+
+
+def import_asset_exports(spark: SparkSession, data_dir: str, *, files: str) -> DataFrame:
+    """Store asset exports whose quoted fields hold line breaks as `asset_csv_lines`, a whole record to a row."""
+    records = csv_records.read_records(spark, files, csv_records.Dialect(padded=True))
+    _refuse_any(records.dropna(subset="reason"))
+    name, line = file_name(F.col("file")).alias("file_name"), F.col("text").alias("line")
+    lines = conform(records.select("line_id", name, "line_no", line), SCHEMAS["asset_csv_lines"])
+    return materialize(lines, table_path(data_dir, "asset_csv_lines"))
+
+
+def _refuse_any(broken: DataFrame) -> None:
+    if first := broken.orderBy("file", "line_no").first():
+        raise ValueError(f"Line {first['line_no']} of {first['file']}: {first['reason']}.")

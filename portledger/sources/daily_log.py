@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from portledger.operators.time_ranges import DAY
-from portledger.sources.schemas import LOG_TABLES, SCHEMAS, conform
-from portledger.sources.tables import append_to
+from portledger.sources.evolution import widest_schema
+from portledger.sources.parquet_files import append_to, read_evolved
+from portledger.sources.schemas import LOG_TABLES, SCHEMAS, SESSION_COLUMNS, conform
 from portledger.workspace import list_folder
 
 # A daily extract with its late rows touches no more days than this.
@@ -15,7 +17,10 @@ FEW_DAYS = 5
 
 
 class DailyLog:
-    """One of the `LOG_TABLES` as plain Parquet in a folder per `day`, holding each record id once."""
+    """One of the `LOG_TABLES` as plain Parquet in a folder per `day`, holding each record id once.
+
+    The column that names a session has Bloom filters, so a search for one reads only the row groups that hold it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, table: str = "radius_accounting"):
         if table not in LOG_TABLES:
@@ -23,10 +28,17 @@ class DailyLog:
         self.spark = spark
         self.path = path
         self.schema = SCHEMAS[table]
+        self.lookup_by = [SESSION_COLUMNS[table]] if table in SESSION_COLUMNS else []
 
     def load(self, extract: DataFrame) -> None:
-        """Bring a raw extract to the log's types, with empty text as null, and `add` it."""
-        self.add(conform(extract, self.schema, empty_is_null=True))
+        """Bring a raw extract to the log's types, with empty text as null, and `add` it.
+
+        An extra column whose type cannot be reconciled with the stored one is refused before anything is written.
+        """
+        records = conform(extract, self.schema, empty_is_null=True)
+        if len(records.columns) > len(StructType.fromDDL(self.schema)):
+            records = records.to(widest_schema([records.schema, self.read().schema]))
+        self.add(records)
 
     def add(self, records: DataFrame, key: Sequence[str] = ("id",)) -> None:
         """Add the records whose `key` is not stored yet.
@@ -44,13 +56,13 @@ class DailyLog:
         if len(days) > FEW_DAYS:
             # Or every task would write a sliver of every day. A day too large for one task is still split.
             new = new.hint("rebalance", DAY)
-        append_to(new, self.path, [DAY])
+        append_to(new, self.path, [DAY], self.lookup_by)
 
     def read(self) -> DataFrame:
         """The stored log, with every extra column that some extract brought."""
         if not self._has_days():
             return self.spark.createDataFrame([], f"{self.schema}, {DAY} date")
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path)
+        return read_evolved(self.spark, self.path)
 
     def _has_days(self) -> bool:
         return any(name.startswith(f"{DAY}=") for name in list_folder(self.spark, self.path))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.documents import OBJECT, parse_document
+from portledger.functions.documents import OBJECT, allow_repeated_keys, parse_document
 from portledger.session import spread
 
 OK = 200
@@ -26,12 +26,8 @@ RESPONSE_ARRAY = "$.response"
 
 
 def with_document(responses: DataFrame) -> DataFrame:
-    """Add `document`: the parsed body, null for a failed call or an unreadable body.
-
-    A repeated key is valid JSON, and its last value counts. Spark offers that only as a setting of the session,
-    which it consults when the plan runs, so this turns the setting on and leaves it so.
-    """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add `document`: the parsed body, null for a failed call or an unreadable body. Keys may repeat."""
+    allow_repeated_keys(responses.sparkSession)
     return responses.withColumn("document", parse_document(F.when(F.col("status") == OK, F.col("body"))))
 
 

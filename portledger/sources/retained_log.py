@@ -1,4 +1,4 @@
-"""A log whose old records move to an archive."""
+"""A log whose columns follow its source, and whose old records move to an archive."""
 
 from datetime import datetime, timedelta
 
@@ -6,19 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.operators.shaping import stack
-from portledger.sources.stored_table import StoredTable
+from portledger.sources.evolution import widest_schema
+from portledger.sources.record_log import RecordLog
+from portledger.sources.schemas import conform
 
 
 class RetainedLog:
-    """Two tables kept by day, `live` and `archive`, that between them hold each record id once."""
+    """Two tables kept by day, `live` and `archive`, that between them hold each record id once.
+
+    No columns are declared. The log has every column that an extract ever brought, named in lower case and with its
+    widest type.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.live = StoredTable(spark, f"{path}/live", partition_by="timestamp")
-        self.archive = StoredTable(spark, f"{path}/archive", partition_by="timestamp")
+        self.path = path
+        self.live = RecordLog(spark, f"{path}/live")
+        self.archive = RecordLog(spark, f"{path}/archive")
 
     def load(self, extract: DataFrame) -> None:
-        """Add the records that neither tier has to the live one."""
-        _add_unseen(self.live, extract, [self.live, self.archive])
+        """Add the records that neither tier has to the live one, and fill in what the others lack where they are.
+
+        So extracts may overlap, repeat or come in any order. One with a type that cannot be widened without loss,
+        or with a record that has no `id` or `timestamp`, is refused before anything is written.
+        """
+        records = conform(extract, None)
+        if "id" not in records.columns or ("timestamp", "timestamp_ntz") not in records.dtypes:
+            raise ValueError("An extract needs an id and a timestamp without a zone.")
+        schema = widest_schema([*(tier.columns() for tier in self.tiers().values()), records.schema])
+        if not records.where(F.col("id").isNull() | F.col("timestamp").isNull()).isEmpty():
+            raise ValueError("The extract has a record without an id or a timestamp.")
+        for tier in self.tiers().values():
+            tier.fill_in(records)
+        self.live.add(self.archive.unseen(records.to(schema)))
+
+    def compact(self) -> None:
+        """Write each day that several loads have added to as one folder."""
+        for tier in self.tiers().values():
+            tier.compact()
 
     def expire(self, as_of: datetime, retention: timedelta) -> None:
         """Move the records that are not strictly after `as_of - retention` to the archive.
@@ -27,20 +51,24 @@ class RetainedLog:
         still to remove. Only the days that expire are read.
         """
         cut = as_of - retention
-        _add_unseen(self.archive, self.live.read(until=cut), [self.archive])
+        self.archive.add(self.live.read(until=cut))
         self.live.remove_through(cut)
 
+    def tiers(self) -> dict[str, RecordLog]:
+        """The tiers that have been stored, by name."""
+        return {name: table for name, table in (("live", self.live), ("archive", self.archive)) if table.exists()}
+
+    def read(self) -> DataFrame:
+        """The `tier` of every `record`, which is a struct of all columns."""
+        schema = widest_schema(tier.columns() for tier in self.tiers().values())
+        return stack(
+            tier.read().to(schema).select(F.lit(name).alias("tier"), F.struct("*").alias("record"))
+            for name, tier in self.tiers().items()
+        )
+
     def days(self) -> DataFrame:
         """Per `tier` and `day`, the number of `records` and their `first_time` and `last_time`."""
-        tiers = {name: table for name, table in (("live", self.live), ("archive", self.archive)) if table.exists()}
-        times = stack(table.read().select(F.lit(name).alias("tier"), "timestamp") for name, table in tiers.items())
+        times = self.read().select("tier", "record.timestamp")
         return times.groupBy("tier", F.col("timestamp").cast("date").alias("day")).agg(
             F.count("*").alias("records"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
         )
-
-
-def _add_unseen(target: StoredTable, records: DataFrame, tiers: list[StoredTable]) -> None:
-    new = records.distinct()
-    for tier in filter(StoredTable.exists, tiers):
-        new = new.join(tier.read_near(records).select("id"), "id", "left_anti")
-    target.commit(str(len(target.labels())), new)

@@ -78,6 +78,12 @@ LOG_TABLES = (
     "posture_assessments",
     "admin_audit_log",
 )
+# The column by which each log names a session. The last two hold the accounting log's `audit_session_id`.
+SESSION_COLUMNS = {
+    "radius_accounting": "acct_session_id",
+    "radius_authentications": "audit_session_id",
+    "posture_assessments": "session_id",
+}
 # Everything but the web crawl describes one deployment and is offered as a named view.
 DEPLOYMENT_TABLES = tuple(name for name in SCHEMAS if name != "pages")
 

@@ -3,7 +3,7 @@
 A batch writes only the rows it changes, into a folder of its own in each partition that it touches, and then
 creates an empty marker file. Readers see marked folders only, so a batch that was cut short leaves no trace,
 and one whose label is already marked is not applied again. Nothing is ever overwritten or deleted. A table has
-one writer at a time.
+one writer at a time. Its columns are the widest that its batches have had.
 """
 
 import json
@@ -22,7 +22,8 @@ from portledger.functions.times import instant
 from portledger.operators.joins import lookup_join
 from portledger.operators.shaping import stack
 from portledger.session import parallelism
-from portledger.sources.tables import append_to
+from portledger.sources.evolution import SchemaConflict, widest_schema
+from portledger.sources.parquet_files import append_to
 from portledger.workspace import create_marker, find_paths, list_folder, read_text, write_text
 
 _VERSION = "_version"
@@ -47,12 +48,18 @@ class _Commit(NamedTuple):
 
 
 class _Layout(NamedTuple):
-    """Fixed by a table's first batch."""
+    """Set by a table's first batch. Later ones can only widen the schema."""
 
     schema: StructType
     column: str | None
     buckets: int
 
+    def widened(self, schema: StructType) -> "_Layout":
+        widest = widest_schema([self.schema, schema])
+        if self.column and widest[self.column].dataType != self.schema[self.column].dataType:
+            raise SchemaConflict(f"The table is divided by {self.column}, whose type therefore cannot change.")
+        return self._replace(schema=widest)
+
     def is_by_day(self) -> bool:
         return self.column is not None and self.schema[self.column].dataType == TimestampNTZType()
 
@@ -69,6 +76,7 @@ class StoredTable:
     task. In a table with keys it must be a key, or a time that never goes back from one version to the next.
     Once a partition has more than `max_folders` folders, it alone is written out as one snapshot.
 
+    Files are sorted by the column `lookup_by`, and carry Bloom filters on it.
     A table that is given its `schema` reads as empty before the first batch.
     """
 
@@ -80,6 +88,7 @@ class StoredTable:
         schema: str | None = None,
         partition_by: str | None = None,
         max_folders: int = 256,
+        lookup_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -87,6 +96,7 @@ class StoredTable:
         self.schema = schema
         self.partition_by = partition_by
         self.max_folders = max_folders
+        self.lookup_by = [lookup_by] if lookup_by else []
         self._known_layout: _Layout | None = None
         # Known once this object has written, because it is then the table's only writer.
         self._own_commits: list[_Commit] | None = None
@@ -99,6 +109,10 @@ class StoredTable:
         """Whether any batch has been applied."""
         return bool(self._commits())
 
+    def columns(self) -> StructType:
+        """The schema of the stored rows."""
+        return StructType([field for field in self._layout().schema if field.name not in (_VERSION, _REMOVED)])
+
     def commit(self, label: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Apply a batch, unless one with this label has been. The keys of `removed` rows go, unless `rows` has them."""
         if label in self.labels():
@@ -108,10 +122,20 @@ class StoredTable:
             changes = stack([changes, removed.withColumn(_REMOVED, F.lit(True))])
         batch = self._write(changes.withColumn(_VERSION, F.lit(len(self._commits()) + 1)), label)
         if len(self._commits()) > self.max_folders:
-            touched = self._live_folders(self._folders(commit=batch.folder))
-            crowded = {part: folders for part, folders in touched.items() if len(folders) > self.max_folders}
-            if crowded:
-                self._write(self._newest(self._scan(crowded)), label, replaces=list(crowded))
+            self._compact(label, self._folders(commit=batch.folder), self.max_folders)
+
+    def append(self, rows: DataFrame) -> None:
+        """Apply a batch that needs no label, because its writer leaves out what is stored."""
+        self.commit(str(len(self.labels())), rows)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the partitions in which they lie."""
+        stamped = rows.withColumns({_REMOVED: F.lit(False), _VERSION: F.lit(len(self._commits()) + 1)})
+        self._write(stamped, "rewritten", replaces=self._parts_of(rows))
+
+    def compact(self) -> None:
+        """Write every partition that has several folders as one snapshot."""
+        self._compact("compacted", None, max_folders=1)
 
     def remove_through(self, time: datetime) -> None:
         """Take the rows up to and including `time` out of a table kept by day. At most one day is written again."""
@@ -137,6 +161,13 @@ class StoredTable:
             rows = join(matching, matching.columns, "left_semi").select(*rows.columns)
         return _visible(self._newest(rows))
 
+    def read_with_day(self, name: str) -> DataFrame:
+        """All rows of an appended table kept by day, with that day as a column. Filters on it leave other days shut."""
+        reader = self.spark.read.schema(self._layout().schema).option("basePath", f"{self.path}/data")
+        paths = self._paths(self._live_folders())
+        day = F.date_from_unix_date(_PART) if paths else F.lit(None).cast("date")
+        return _visible(reader.parquet(*paths).withColumn(name, day).drop(_PART, _COMMIT))
+
     def read_versions(self, since: datetime, until: datetime) -> DataFrame:
         """The rows stored with a time in this range, whether or not later ones have replaced them."""
         return _visible(self._versions(None, since, until))
@@ -160,11 +191,19 @@ class StoredTable:
         if since or until:
             parts = self._days(since, until)
         elif near is not None and layout.column in near.columns:
-            parts = near.agg(F.collect_set(layout.partition())).first()[0]
+            parts = self._parts_of(near)
         rows = self._scan(self._live_folders(parts))
         rows = rows.where(F.col(layout.column) >= instant(since)) if since else rows
         return rows.where(F.col(layout.column) <= instant(until)) if until else rows
 
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self._layout().partition())).first()[0]
+
+    def _compact(self, label: str, parts: Iterable[int] | None, max_folders: int) -> None:
+        crowded = {part: folders for part, folders in self._live_folders(parts).items() if len(folders) > max_folders}
+        if crowded:
+            self._write(self._newest(self._scan(crowded)), label, replaces=list(crowded))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.keys or len(self._commits()) == 1:
             return rows
@@ -181,7 +220,9 @@ class StoredTable:
         if not self._known_layout:
             if not self.exists():
                 raise FileNotFoundError(f"No table has been stored at {self.path}.")
-            schema, *rest = json.loads(read_text(self.spark, f"{self.path}/layout/{self._commits()[0].folder}.json"))
+            marked = {f"{commit.folder}.json" for commit in self._commits()}
+            newest = max(marked.intersection(list_folder(self.spark, f"{self.path}/layout")))
+            schema, *rest = json.loads(read_text(self.spark, f"{self.path}/layout/{newest}"))
             self._known_layout = _Layout(StructType.fromJson(schema), *rest)
         return self._known_layout
 
@@ -219,13 +260,16 @@ class StoredTable:
     def _write(self, rows: DataFrame, label: str, replaces: Sequence[int] = ()) -> _Commit:
         earlier = self._commits()
         commit = _Commit(f"{len(earlier) + 1:010d}-{uuid.uuid4().hex[:12]}", bool(replaces), label)
-        layout = self._layout() if earlier else _Layout(rows.schema, self.partition_by, parallelism(self.spark))
-        if not earlier:
+        before = self._layout() if earlier else _Layout(rows.schema, self.partition_by, parallelism(self.spark))
+        layout = before.widened(rows.schema)
+        if not earlier or layout != before:
             described = json.dumps([layout.schema.jsonValue(), *layout[1:]])
             write_text(self.spark, f"{self.path}/layout/{commit.folder}.json", described)
 
         placed = rows.withColumns({_PART: layout.partition(), _COMMIT: F.lit(commit.folder)})
-        append_to(placed.hint("rebalance", _PART) if layout.column else placed, f"{self.path}/data", [_PART, _COMMIT])
+        placed = placed.hint("rebalance", _PART) if layout.column else placed
+        placed = placed.sortWithinPartitions(_PART, _COMMIT, *self.lookup_by) if self.lookup_by else placed
+        append_to(placed, f"{self.path}/data", [_PART, _COMMIT], self.lookup_by)
         # A snapshot needs its folder even in a partition that it leaves empty.
         for folder in self._paths(dict.fromkeys(replaces, [commit])):
             write_text(self.spark, f"{folder}/_SNAPSHOT", "")

@@ -1,12 +1,15 @@
 """A data folder holds one Parquet file or folder per table, called `<table>.parquet`."""
 
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from portledger.operators.time_ranges import DAY
+from portledger.sources.parquet_files import read_evolved
+from portledger.sources.retained_log import RetainedLog
 from portledger.sources.schemas import SCHEMAS, conform
 from portledger.workspace import list_folder
 
@@ -24,9 +27,14 @@ class FilteredFolder(str):
         return folder
 
 
+def condition_of(data_dir: str, name: str) -> str | None:
+    """The folder's condition for a table."""
+    return data_dir.conditions.get(name) if isinstance(data_dir, FilteredFolder) else None
+
+
 def narrowed(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Apply the folder's condition for this table, if it has one."""
-    condition = data_dir.conditions.get(name) if isinstance(data_dir, FilteredFolder) else None
+    condition = condition_of(data_dir, name)
     return rows.where(condition) if condition else rows
 
 
@@ -40,29 +48,42 @@ def stored_tables(spark: SparkSession, data_dir: str) -> list[str]:
     return [name.removesuffix(_SUFFIX) for name in list_folder(spark, str(data_dir)) if name.endswith(_SUFFIX)]
 
 
+def plain_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies whose files are to be taken or added one by one."""
+    path = table_path(data_dir, name)
+    if RetainedLog(spark, path).live.exists():
+        raise ValueError(f"{path} is a retained log. Its files replace each other and cannot be used one by one.")
+    return path
+
+
+def retained_log(spark: SparkSession, data_dir: str, name: str) -> RetainedLog:
+    """A table as a log that can be amended and archived. Jobs read its live tier like any other table."""
+    path = table_path(data_dir, name)
+    if any(entry.endswith(_SUFFIX) or "=" in entry for entry in list_folder(spark, path)):
+        raise FileExistsError(f"{path} holds plain Parquet, which a retained log would hide. Load it as an extract.")
+    return RetainedLog(spark, path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of a table. No file is opened until an action runs."""
-    return narrowed(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), data_dir, name)
+    """The declared columns of a table. No data file is opened until an action runs."""
+    path, schema = table_path(data_dir, name), SCHEMAS[name]
+    live = RetainedLog(spark, path).live
+    if live.exists():
+        rows = conform(live.read_with_day(DAY), schema).select(*StructType.fromDDL(schema).names, DAY)
+    else:
+        rows = spark.read.schema(schema).parquet(path)
+    return narrowed(rows, data_dir, name)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Any table, declared or not, with all the columns that its files have, named in lower case."""
-    rows = spark.read.parquet(table_path(data_dir, name))
+    """Any table, declared or not, with every column that any of its files has, named in lower case."""
+    path = table_path(data_dir, name)
+    live = RetainedLog(spark, path).live
+    rows = live.read_with_day(DAY) if live.exists() else read_evolved(spark, path)
     is_lower_case = all(column == column.lower() for column in rows.columns)
     return narrowed(rows if is_lower_case else conform(rows, None), data_dir, name)
 
 
-def append_to(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add Parquet files to a folder in which an earlier write may have been killed.
-
-    Hadoop publishes every finished task that it finds under the attempt's number, whichever job left it there.
-    Spark always uses attempt 0, so this write takes a number of its own.
-    """
-    attempt = uuid.uuid4().int % 2**31
-    writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
-    writer.mode("append").partitionBy(*partition_by).parquet(path)
-
-
 def id_ranges(log: DataFrame, count: int) -> list[tuple[int, int]]:
     """Up to `count` successive ranges of `id`, both ends included, that cover a log. Ids rise with arrival."""
     if count < 1:

@@ -1,16 +1,15 @@
 """Hand-kept text files as tables."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join
 from portledger.workspace import materialize
 
 
-def read_padded_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header, `#` comment lines and padding around its fields. Every column is text."""
-    padding = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
-    return spark.read.csv(path, header=True, comment="#", escape='"', enforceSchema=False, mode="FAILFAST", **padding)
+def file_name(path: Column) -> Column:
+    """The last part of a path as Spark reports it, which is URL-encoded."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -25,7 +24,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_serial"),
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            file_name(F.col("_metadata.file_path")).alias("file_name"),
             F.col("value").alias("line"),
         )
     )

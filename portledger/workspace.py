@@ -99,10 +99,11 @@ def _new_stage(spark: SparkSession) -> str:
     return stage
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """`location` as a full URI, which means the same to a task as to Spark."""
+def qualified(spark: SparkSession, location: str, encoded: bool = True) -> str:
+    """`location` as a full URI, which means the same to a task as to Spark. Spark itself wants it not `encoded`."""
     system, path = _locate(spark, location)
-    return system.makeQualified(path).toUri().toASCIIString()
+    full = system.makeQualified(path)
+    return full.toUri().toASCIIString() if encoded else full.toString()
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -199,6 +199,11 @@ def test_a_session_that_was_updated_and_then_stopped_is_not_live(histories):
     assert live == ["ghost", "exactly a day", None, "updated", "just started", "start lost"]
 
 
+def test_a_stop_before_the_look_back_still_ends_a_live_session(spark):
+    rows = [message("old", STOP, "10 08:00"), message("old", INTERIM, "30 08:00"), message("new", START, "30 09:00")]
+    assert rows_of(sessions.live_sessions(accounting(spark, rows), NOON), "acct_session_id") == [("new",)]
+
+
 def test_sessions_can_be_listed_longest_first(spark):
     lengths = {"short": 5, "unknown": None, "long": 50}
     rows = [{"acct_session_id": key, "syslog_message_code": STOP, "acct_session_time": n} for key, n in lengths.items()]

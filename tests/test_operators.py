@@ -38,14 +38,16 @@ class TestOrderedGroups:
     @pytest.mark.parametrize(("keys", "descending"), [(["key"], False), (["key"], True), ([], False)])
     def test_agrees_with_one_pass_in_order(self, spark, readings, keys, descending):
         groups = ordered_groups(table(spark, "key string, step int, value int", readings), keys, ["step"], descending)
-        result = groups.running_sum("total", F.col("value")).previous("before", F.col("value")).result()
+        groups = groups.running_sum("total", F.col("value")).previous("before", F.col("value"))
+        result = groups.greatest_before("peak", F.col("value") % 97).result()
 
-        expected, totals, last = [], defaultdict(int), {}
+        expected, totals, last, peaks = [], defaultdict(int), {}, {}
         for key, step, value in sorted(readings, key=lambda row: row[1], reverse=descending):
             group = key if keys else "all"
             totals[group] += value or 0
-            expected.append((key, step, value, totals[group], last.get(group)))
-            last[group] = last.get(group) if value is None else value
+            expected.append((key, step, value, totals[group], last.get(group), peaks.get(group)))
+            if value is not None:
+                last[group], peaks[group] = value, max(peaks.get(group, 0), value % 97)
         assert unordered(result.collect()) == unordered(expected)
 
     def test_a_hot_group_is_shared_among_tasks(self, spark, readings):
