@@ -1,5 +1,6 @@
 """Continuous jobs on Structured Streaming.
 
-Extracts overlap and rows arrive days late, so by default no job has a watermark: every row counts whenever it
-comes. Each job keeps its checkpoint and its tables under one folder, and resumes from there.
+Extracts overlap and rows arrive days late, so no job lets a watermark drop anything. State covers only what is
+recent, and stored tables answer for the rest. Each job keeps its checkpoint and its tables under one folder, and
+resumes from there.
 """

@@ -1,35 +1,38 @@
 """Accounting counts and session states, kept current as messages arrive."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portledger.functions.periods import older_than
-from portledger.functions.times import GRAIN_SECONDS, instant, truncate, whole_seconds
+from portledger.functions.times import instant, truncate
 from portledger.operators.shaping import stack
-from portledger.plans.accounting.codes import EXPIRE_AFTER, GHOST_AFTER, INTERIM, STOP, session_messages
-from portledger.plans.accounting.messages import message_mix
+from portledger.plans.accounting.codes import EXPIRE_AFTER, GHOST_AFTER
+from portledger.plans.accounting.messages import message_mix, summed_mix
 from portledger.sources.stored_table import StoredTable
-from portledger.streaming.runtime import Pace, for_each_batch, skip_if_stored, store_once
+from portledger.streaming.open_sessions import PROGRESS_NAMES, STOPPED, running_totals
+from portledger.streaming.runtime import Pace, clock_before, for_each_batch, skip_if_stored
 from portledger.workspace import materialize
 
 _MIX_SCHEMA = """
     starts bigint, stops bigint, stop_to_start double, interims bigint, interim_to_total double, others bigint,
     total bigint
 """
+_EPISODE = ["acct_session_id", "episode"]
 _STATES_SCHEMA = """
-    acct_session_id string, state string, first_seen timestamp_ntz, last_seen timestamp_ntz, events bigint,
-    clock timestamp_ntz
+    acct_session_id string, episode bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, events bigint,
+    progress bigint, state string, clock timestamp_ntz
 """
 
 
 class MessageCounts:
-    """The message mix per period. The state is one row per period, and a batch stores only those it changed.
+    """The message mix per period. A batch is added to the stored periods that it touches, so there is no other state.
 
-    With `lateness`, a period's state is freed once the stream is that far past it, and later rows are ignored.
+    With `lateness`, a period is closed once an earlier batch has reached one that begins over that much later. Its
+    counts are then final, and its further rows go to the table `late`. Counted and late rows add up to the input,
+    and the table `batches` has both numbers for every batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "hour", lateness: timedelta | None = None):
@@ -37,56 +40,68 @@ class MessageCounts:
         self.grain = grain
         self.lateness = lateness
         self.table = StoredTable(spark, f"{folder}/counts", [grain], f"{grain} timestamp_ntz, {_MIX_SCHEMA}")
+        self.late = StoredTable(spark, f"{folder}/late", partition_by="timestamp")
+        self.batches = StoredTable(spark, f"{folder}/batches", schema="batch bigint, counted bigint, late bigint")
 
     def start(self, accounting: DataFrame, pace: Pace) -> StreamingQuery:
         """Begin or resume counting a stream of messages."""
-        period = truncate("timestamp", self.grain)
-        # A watermark needs a zoned time.
-        event_time = F.timestamp_seconds(whole_seconds(period) - whole_seconds(instant(datetime(1970, 1, 1))))
-        timed = accounting.withColumns({self.grain: period, "event_time": event_time})
-        if self.lateness is not None:
-            delay = int(self.lateness.total_seconds()) + GRAIN_SECONDS[self.grain]
-            timed = timed.withWatermark("event_time", f"{delay} seconds")
-        counts = timed.groupBy(self.grain, "event_time").agg(*message_mix()).drop("event_time")
-        return for_each_batch(counts, partial(store_once, self.table), self.folder, pace)
+        return for_each_batch(accounting, self._apply, self.folder, pace)
 
     def read(self) -> DataFrame:
         """The current counts."""
         return self.table.read()
 
+    def _apply(self, label: str, batch: DataFrame) -> None:
+        if skip_if_stored(self.table, label, batch):
+            return
+        period = truncate("timestamp", self.grain)
+        if self.lateness is not None:
+            batch = self._without_late(label, materialize(batch), period)
+        counts = materialize(batch.groupBy(period.alias(self.grain)).agg(*message_mix()))
+        stored = self.table.read(matching=counts.select(self.grain))
+        self.table.commit(label, stack([counts, stored]).groupBy(self.grain).agg(*summed_mix()))
+
+    def _without_late(self, label: str, batch: DataFrame, period: Column) -> DataFrame:
+        newest = self.table.read().agg(F.max(self.grain)).first()[0]
+        is_late = older_than(period, self.lateness, newest) if newest else F.lit(False)
+        number = F.lit(int(label)).cast("bigint").alias("batch")
+        self.late.commit(label, batch.where(is_late).select("*", number))
+        account = batch.agg(number, F.count_if(~is_late).alias("counted"), F.count_if(is_late).alias("late"))
+        self.batches.commit(label, account)
+        return batch.where(~is_late)
+
 
 class SessionStates:
     """Every session as started, interim, stopped, ghosted or expired.
 
-    The clock is the latest message time seen. Spark's state store holds a fixed-size record per session. Each
-    batch stores the sessions that got messages, and the silent ones that the clock has moved to another state.
+    The clock is the latest message time seen. Spark's state store holds only the open sessions. Each batch stores
+    the sessions that got messages, and the silent ones that the clock has moved to another state. A session that is
+    heard again after it has left the state gets a further row, which joins its stored ones when they are read. So no
+    batch has to search the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/states", ["acct_session_id"], _STATES_SCHEMA, "last_seen")
+        self.table = StoredTable(spark, f"{folder}/states", _EPISODE, _STATES_SCHEMA, "last_seen")
 
     def start(self, accounting: DataFrame, pace: Pace) -> StreamingQuery:
         """Begin or resume tracking a stream of messages."""
-        code = F.col("syslog_message_code")
-        heard = (
-            F.when(F.bool_or(code == STOP), "stopped").when(F.bool_or(code == INTERIM), "interim").otherwise("started")
-        )
-        totals = (
-            session_messages(accounting)
+        return for_each_batch(running_totals(accounting), self._apply, self.folder, pace)
+
+    def read(self) -> DataFrame:
+        """The current states."""
+        progress, latest = F.max("progress"), F.max_by("state", "last_seen")
+        is_silent = (progress != STOPPED) & ~latest.isin(*PROGRESS_NAMES)
+        return (
+            self.table.read()
             .groupBy("acct_session_id")
             .agg(
-                heard.alias("state"),
-                F.min("timestamp").alias("first_seen"),
-                F.max("timestamp").alias("last_seen"),
-                F.count("*").alias("events"),
+                F.when(is_silent, latest).otherwise(_name_of(progress)).alias("state"),
+                F.min("first_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"),
+                F.sum("events").alias("events"),
             )
         )
-        return for_each_batch(totals, self._apply, self.folder, pace)
-
-    def read(self) -> DataFrame:
-        """The current states."""
-        return self.table.read().drop("clock")
 
     def _apply(self, label: str, batch: DataFrame) -> None:
         if skip_if_stored(self.table, label, batch):
@@ -95,30 +110,32 @@ class SessionStates:
         latest = changed.agg(F.max("last_seen")).first()[0]
         if latest is None:
             return
-        earlier_clock = self._clock()
+        earlier_clock = clock_before(self.table, label)
         clock = max(latest, earlier_clock or datetime.min)
         if earlier_clock and clock > earlier_clock:
-            aged = self._aged(earlier_clock, clock)
-            changed = changed.unionByName(aged.join(changed, "acct_session_id", "left_anti"))
+            changed = changed.unionByName(self._aged(earlier_clock, clock).join(changed, _EPISODE, "left_anti"))
         self.table.commit(label, changed.withColumns({"state": _state_at(clock), "clock": instant(clock)}))
 
     def _aged(self, earlier_clock: datetime, clock: datetime) -> DataFrame:
-        """The stored sessions whose silence has crossed a limit between the two clocks."""
+        """The stored sessions whose silence has crossed a limit between the two clocks.
+
+        Timers would not do for this: they count whole milliseconds, and fire a batch after the clock has moved.
+        """
         limits = (GHOST_AFTER, EXPIRE_AFTER)
         crossing = stack(self.table.read_versions(earlier_clock - limit, clock - limit) for limit in limits)
-        ids = crossing.where(F.col("state") != "stopped").select("acct_session_id").distinct()
-        current = self.table.read(matching=ids, since=earlier_clock - EXPIRE_AFTER).drop("clock")
-        return current.where(_state_at(clock) != F.col("state"))
-
-    def _clock(self) -> datetime | None:
-        labels = self.table.labels()
-        return self.table.read_batch(labels[-1]).select("clock").first()[0] if labels else None
+        episodes = crossing.where(F.col("progress") != STOPPED).select(*_EPISODE).distinct()
+        current = self.table.read(matching=episodes, since=earlier_clock - EXPIRE_AFTER)
+        return current.where(_state_at(clock) != F.col("state")).drop("state", "clock")
 
 
 def _state_at(clock: datetime) -> Column:
+    is_open = F.col("progress") != STOPPED
     return (
-        F.when(F.col("state") == "stopped", "stopped")
-        .when(older_than("last_seen", EXPIRE_AFTER, clock), "expired")
-        .when(older_than("last_seen", GHOST_AFTER, clock), "ghosted")
-        .otherwise(F.col("state"))
+        F.when(is_open & older_than("last_seen", EXPIRE_AFTER, clock), "expired")
+        .when(is_open & older_than("last_seen", GHOST_AFTER, clock), "ghosted")
+        .otherwise(_name_of(F.col("progress")))
     )
+
+
+def _name_of(progress: Column) -> Column:
+    return F.lit(list(PROGRESS_NAMES))[progress]

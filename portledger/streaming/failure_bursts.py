@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from portledger.functions import ColumnOrName, column
 from portledger.functions.numbers import quotient
 from portledger.functions.times import whole_seconds
 from portledger.operators.joins import lookup_join
@@ -18,6 +19,8 @@ MAX_PAUSE = timedelta(minutes=5)
 MIN_FAILURES = 5
 
 _SCHEMA = "mac string, first_failed timestamp_ntz, last_failed timestamp_ntz, failures bigint, usernames bigint"
+_ENDPOINT_DAY = ["mac", "day"]
+_SPAN = ("first_failed", "last_failed")
 
 
 def failures_of(authentications: DataFrame) -> DataFrame:
@@ -26,21 +29,26 @@ def failures_of(authentications: DataFrame) -> DataFrame:
     return failed.select(F.col("calling_station_id").alias("mac"), "id", "timestamp", "username")
 
 
-def bursts(failures: DataFrame) -> DataFrame:
-    """The bursts among `failures`, each id counting once.
+def bursts(failures: DataFrame, having: DataFrame | None = None) -> DataFrame:
+    """The bursts among `failures`, each id counting once; if some of those are given, only the bursts `having` one.
 
     Time is cut into cells as long as the longest pause, so a cell's failures always share a run. Runs are
     found among cells, of which an endpoint has at most 288 a day however fast it fails.
     """
     cell = quotient(whole_seconds("timestamp"), MAX_PAUSE.seconds).alias("cell")
     span = [F.min("first_failed").alias("first_failed"), F.max("last_failed").alias("last_failed")]
+    marked = failures.withColumn("wanted", F.lit(having is None))
+    marked = marked if having is None else marked.unionByName(having.withColumn("wanted", F.lit(True)))
+    wanted = F.bool_or("wanted").alias("wanted")
     per_user = materialize(
-        failures.distinct()
+        marked.groupBy(*failures.columns)
+        .agg(wanted)
         .groupBy("mac", cell, "username")
         .agg(
             F.min("timestamp").alias("first_failed"),
             F.max("timestamp").alias("last_failed"),
             F.count("*").alias("failures"),
+            wanted,
         )
     )
     in_order = Window.partitionBy("mac").orderBy("cell")
@@ -54,17 +62,17 @@ def bursts(failures: DataFrame) -> DataFrame:
     return (
         lookup_join(per_user, runs, ["mac", "cell"], "inner")
         .groupBy("mac", "run")
-        .agg(*span, F.sum("failures").alias("failures"), F.count_distinct("username").alias("usernames"))
-        .where(F.col("failures") >= MIN_FAILURES)
-        .drop("run")
+        .agg(*span, F.sum("failures").alias("failures"), F.count_distinct("username").alias("usernames"), wanted)
+        .where(F.col("wanted") & (F.col("failures") >= MIN_FAILURES))
+        .drop("run", "wanted")
     )
 
 
 class FailureBursts:
     """A table of bursts, kept current from a stream.
 
-    A late failure can extend a burst or fuse two. So failures are stored as well, and for each endpoint in a
-    batch the bursts are worked out again from the earliest time that the batch can affect.
+    A late failure can extend a burst or fuse two. So failures are stored as well, and the bursts that a batch has
+    failures in are worked out again. That opens only the days of those failures and of the bursts next to them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -82,22 +90,31 @@ class FailureBursts:
 
     def _apply(self, label: str, batch: DataFrame) -> None:
         store_once(self.failures, label, batch)
+        new = self.failures.read_batch(label)
         if not self.table.exists():
-            self.table.commit(label, bursts(self.failures.read()))
+            self.table.commit(label, bursts(new))
             return
 
-        # A run that is too short to be a stored burst, but that a new failure can join, began within this reach.
-        reach = (MIN_FAILURES - 1) * MAX_PAUSE
-        touched = self.failures.read_batch(label).groupBy("mac").agg((F.min("timestamp") - reach).alias("since"))
-        earliest = touched.agg(F.min("since")).first()[0]
+        # A run that is too short to be a stored burst, but that a new failure can join, lies within this reach.
+        reach, time = (MIN_FAILURES - 1) * MAX_PAUSE, F.col("timestamp")
+        near = materialize(_on_days(new, time - reach, time + reach).select(*_ENDPOINT_DAY).distinct())
+        earliest = near.agg(F.min("day")).first()[0]
         if earliest is None:
             return
-        reopened = materialize(_from_since(self.table.read(since=earliest), touched, "last_failed"))
-        affected = touched.union(reopened.select("mac", "first_failed"))
-        redo = materialize(affected.groupBy("mac").agg(F.min("since").alias("since")))
-        recent = self.failures.read(since=redo.agg(F.min("since")).first()[0])
-        self.table.commit(label, bursts(_from_since(recent, redo, "timestamp")), removed=reopened)
-
-
-def _from_since(rows: DataFrame, endpoints: DataFrame, time: str) -> DataFrame:
-    return lookup_join(rows, endpoints, "mac", "inner").where(F.col(time) >= F.col("since")).drop("since")
+        stored = _on_days(self.table.read(since=earliest), *_SPAN)
+        reopened = materialize(lookup_join(stored, near, _ENDPOINT_DAY, "left_semi").drop("day").distinct())
+        days = materialize(near.union(_on_days(reopened, *_SPAN).select(*_ENDPOINT_DAY)).distinct())
+        on_those_days = self.failures.read_near(days.withColumnRenamed("day", "timestamp"))
+        failures = lookup_join(_on_days(on_those_days, time, time), days, _ENDPOINT_DAY, "left_semi").drop("day")
+        # On the far days of a reopened burst, other bursts may be cut off. Only those with a new failure are whole.
+        changed = materialize(bursts(failures, having=new))
+        spans = _on_days(changed, *_SPAN).select(*_ENDPOINT_DAY, F.struct(*_SPAN).alias("span"))
+        starts = _on_days(reopened, "first_failed", "first_failed").join(spans, _ENDPOINT_DAY)
+        absorbed = starts.where(F.col("first_failed").between(F.col("span.first_failed"), F.col("span.last_failed")))
+        self.table.commit(label, changed, removed=absorbed.select(*changed.columns))
+
+
+def _on_days(rows: DataFrame, first: ColumnOrName, last: ColumnOrName) -> DataFrame:
+    """Each row once for the start of every `day` from one time to another."""
+    days = F.sequence(column(first).cast("date"), column(last).cast("date")).cast("array<timestamp_ntz>")
+    return rows.withColumn("day", F.explode(days))

@@ -1,18 +1,22 @@
 """Reading a table as a stream, and running streaming queries that resume cleanly."""
 
 import math
+import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from portledger.session import overridden, parallelism
+from portledger.sources.arrivals import new_extracts
 from portledger.sources.stored_table import StoredTable
-from portledger.sources.tables import narrowed, read_table, table_path
-from portledger.workspace import file_version, is_file, list_folder, passing_stages, publish
+from portledger.sources.tables import narrowed, plain_table_path, read_table
+from portledger.streaming.progress import run_recorded
+from portledger.workspace import file_version, find_paths, is_file, list_folder, passing_stages, publish
 
 MIN_PERIOD = timedelta(seconds=5)
 # Bounds a batch when there is a long backlog, and with it the work that a stop can lose.
@@ -24,7 +28,6 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # By default Spark ignores a file dated a week before the newest one, as copied or restored files often are.
 _MAX_FILE_AGE = "365000d"
@@ -45,6 +48,45 @@ class Pace:
             raise ValueError("At least one batch is needed.")
 
 
+class Keeper(Protocol):
+    """Keeps tables under `folder` current from a stream."""
+
+    folder: str
+
+    def start(self, rows: DataFrame, pace: Pace, /) -> StreamingQuery: ...
+
+
+def run(keeper: Keeper, rows: DataFrame, pace: Pace) -> None:
+    """Feed a stream to `keeper` until it ends, and record the progress of its batches."""
+    run_recorded(rows.sparkSession, keeper.folder, lambda: keeper.start(rows, pace))
+
+
+def run_in_id_order(
+    spark: SparkSession, keeper: Keeper, data_dir: str, name: str, pace: Pace, columns: Sequence[str] = ("*",)
+) -> None:
+    """Feed a log to `keeper` as a stream in which each batch has higher ids than the one before.
+
+    Spark orders a stream by the dates of its files, which say little about their ids. So whatever has arrived is cut
+    into ranges of id, and each range is handed to the stream only when it has worked off the one before.
+    """
+    deliveries = f"{keeper.folder}/input/deliveries"
+    is_single_file = is_file(spark, plain_table_path(spark, data_dir, name))
+    while True:
+        for extract in new_extracts(spark, data_dir, name, f"{keeper.folder}/input/arrivals", pace.batches):
+            rows = extract.rows.select(*columns)
+            if extract.label not in list_folder(spark, deliveries):
+                if is_single_file and extract.arrival:
+                    rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(*find_paths(spark, f"{deliveries}/*")))
+                draft = f"{keeper.folder}/input/drafts/{uuid.uuid4().hex}"
+                rows.write.parquet(draft)
+                publish(spark, draft, f"{deliveries}/{extract.label}")
+            reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE).schema(rows.schema)
+            run(keeper, reader.parquet(f"{deliveries}/*"), replace(pace, follow=False))
+        if not pace.follow:
+            return
+        time.sleep(pace.period.total_seconds())
+
+
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, folder: str, pace: Pace, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
@@ -54,7 +96,7 @@ def table_stream(
     into pieces under `folder`. Whenever a run finds that file replaced, it adds the rows that are new in it, so
     `columns` must tell records apart.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    table, path = read_table(spark, data_dir, name), plain_table_path(spark, data_dir, name)
     if not is_file(spark, path):
         return narrowed(_file_stream(table, path, pace), data_dir, name).select(*columns)
     if pace.follow:
@@ -85,11 +127,11 @@ def _pieces(table: DataFrame, version: str, folder: str, count: int) -> str:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
-    """Start a query whose checkpoint lies under `folder`. State settings that the session has made are respected."""
+    """Start a query named after `folder`, with its checkpoint there. The session's own state settings are respected."""
     trigger = {"processingTime": f"{pace.period.total_seconds()} seconds"} if pace.follow else {"availableNow": True}
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
     with overridden(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()}):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.queryName(folder).option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
 def for_each_batch(
@@ -119,3 +161,9 @@ def store_once(table: StoredTable, label: str, batch: DataFrame) -> None:
     """Commit a micro-batch to `table`, unless it is there."""
     if not skip_if_stored(table, label, batch):
         table.commit(label, batch)
+
+
+def clock_before(table: StoredTable, label: str) -> datetime | None:
+    """The `clock` that the rows of the last batch before this one carry."""
+    earlier = [other for other in table.labels() if other != label]
+    return table.read_batch(earlier[-1]).select("clock").first()[0] if earlier else None

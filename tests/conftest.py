@@ -9,8 +9,7 @@ from portledger import workspace
 from portledger.session import build_session, overridden
 from portledger.sources import stored_table
 from tests.rough_data import write_empty_copy, write_rough_copy
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import rows_of, write_table
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +74,17 @@ def stop_at_marker(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """`deliver(job, table, rows)` adds one file, if there are rows, and returns the job's table, sorted."""
+    write_table(tmp_path, "oui_registry_lines", [(1, "00000C (base 16) Maker"), (2, "0A0000 (base 16) ")])
+    parts = iter(range(99))
+
+    def run(job, name, rows, **options):
+        if rows:
+            write_table(tmp_path, name, rows, f"part-{next(parts)}")
+        return sorted(rows_of(job(spark, str(tmp_path), output=f"{tmp_path}/out", **options)))
+
+    return run

@@ -15,20 +15,6 @@ from portledger.streaming.runtime import Pace, table_stream
 from tests.support import assert_matches_sql, at, rows_of, write_table
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """`deliver(job, table, rows)` adds one file, if there are rows, and returns the job's table, sorted."""
-    write_table(tmp_path, "oui_registry_lines", [(1, "00000C (base 16) Maker"), (2, "0A0000 (base 16) ")])
-    parts = iter(range(99))
-
-    def run(job, name, rows, **options):
-        if rows:
-            write_table(tmp_path, name, rows, f"part-{next(parts)}")
-        return sorted(rows_of(job(spark, str(tmp_path), output=f"{tmp_path}/out", **options)))
-
-    return run
-
-
 def endpoint(address: str, created: str = "10 08:00:30") -> dict:
     return {"mac_address": address, "create_time": at(created)}
 
@@ -152,6 +138,20 @@ def test_a_late_failure_fuses_bursts_or_completes_one(deliver, stop_at_marker):
     assert run([]) == [untouched, ("a", moment(100), moment(159), 16, 3), ("b", moment(0), moment(20), 5, 3)]
 
 
+def test_a_late_failure_opens_only_the_days_of_its_own_burst(deliver, tmp_path):
+    def run(*runs):
+        times = [at(start) + timedelta(minutes=minute) for start, count in runs for minute in range(count)]
+        rows = [{"id": int(t.timestamp()), "calling_station_id": "a", "passed": "Fail", "timestamp": t} for t in times]
+        found = deliver(jobs.stream_failure_bursts, "radius_authentications", rows)
+        return [(first, count) for _, first, _, count, _ in found]
+
+    run(("02 23:55", 11), ("03 23:58", 60), ("20 12:00", 5))
+    # The failures of the 20th are overwritten with made-up junk, so opening that day would fail.
+    for file in max(tmp_path.glob("out/failures/data/_part=*")).rglob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert run(("04 01:00", 1)) == [(at("02 23:55"), 11), (at("03 23:58"), 61), (at("20 12:00"), 5)]
+
+
 @pytest.mark.parametrize(
     ("keeper_class", "job"), [(SessionStates, jobs.stream_session_state), (FailureBursts, jobs.stream_failure_bursts)]
 )
