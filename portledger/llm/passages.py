@@ -1,15 +1,14 @@
 """Passages that repeat, exactly or nearly, what an earlier document says.
 
-1. Compact windows give the min-hash signatures of all passages, and a count over the corpus shows which
-   signatures other documents have too. Only stretches with enough of those go on, cut into bounded pieces.
-2. Each piece is paired with the first holder of each of its signatures. A passage in a million documents thus
-   makes a million pairs, not their square.
+1. A count over the corpus shows which shingles other documents have too. Only stretches with enough of those to
+   reach the threshold go on, cut into bounded pieces. Of equal pieces, the earliest stands for the others.
+2. Compact windows give the min-hash signatures of all their passages. Each piece is paired with the pieces that
+   are the first to hold enough of its signatures, so a passage in a million documents makes a million pairs.
 3. Within a pair, an interval join of all their windows finds the passages that agree in enough hashes, and
    their exact similarity decides.
-4. A first holder with only part of a passage can stand between two whole copies of it. So the suspect passages
-   that remain unmatched are also looked up among all suspect passages, by a hash of all their words.
-5. It can hide a near copy too. Unmatched passages of which earlier documents have enough tokens are paired with
-   the holders of their probes: a few at first, then ever more, until they match or no holder is left.
+4. A first holder with only part of a passage can stand between two copies of it. So passages that remain unmatched,
+   though earlier documents have enough of their signatures, are paired with the holders of their probes: a few
+   at first, then ever more, until they match or no holder is left.
 """
 
 from collections.abc import Iterator
@@ -21,11 +20,13 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from portledger.llm.compact_windows import agreeing_passages, compact_windows, similarities
 from portledger.llm.frequencies import with_commonness
-from portledger.llm.probes import fewest_distinct, probe_places
+from portledger.llm.probes import REPETITIVE, SLACK, Passages, bitmap_words
 from portledger.llm.sequences import Sequences, coverage, portions, ranges, shingle_hashes, word_hashes
+from portledger.llm.sieve import Sieve, sieved
 from portledger.llm.spans import merged, spaced_words, without_spans
 from portledger.operators.joins import lookup_join
 from portledger.session import parallelism
@@ -34,9 +35,12 @@ from portledger.workspace import materialize, staged
 _PIECE_PASSAGES = 1024
 _PORTION_BYTES = 2**19
 _COMPARED_AT_ONCE = 2048
-_WIDENING = 64
+_PROBED_AT_ONCE = 16384
+_FIRST_REACH = 3
+_WIDENING = 32
 _MATCH = "doc_id bigint, source_doc_id bigint, start bigint, stop bigint, similarity double"
-_PIECE = "piece struct<doc_id: bigint, start: bigint>"
+_PLACE = "struct<doc_id: bigint, start: bigint>"
+_CONTENT = ("tokens", "upper_halves", "commonness")
 
 
 @dataclass(frozen=True)
@@ -69,30 +73,40 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
     Columns: `doc_id`, `source_doc_id`, the half-open range of words from `start` to `stop`, and the least
     `similarity` among its passages. Overlapping matches with one source are merged and trimmed to the words in
-    common at their ends. A stretch has at least `min_words` and lies within no other. Repeats within one
-    document don't count.
+    common at their ends, so a stretch can be a few words shorter than the passage that matched. It lies within no
+    other stretch. Repeats within one document don't count.
 
-    Words lie between ASCII white space, and A to Z are lower-cased. Null and short texts have no passages. Rows
-    without a `doc_id` are left out, of rows that share one the greatest text counts, and other columns are ignored.
+    Words lie between ASCII white space, and A to Z are lower-cased. Null and short texts have no passages, and long
+    ones are searched to their ends. Rows without a `doc_id` are left out, of rows that share one the greatest text
+    counts, other columns are ignored, and an empty table gives an empty one.
     """
-    pieces = materialize(_suspect_pieces(docs, search))
+    pieces = _distinct_pieces(docs, search)
+    copies = pieces.where(F.col("tokens").isNull()).select(
+        "piece.*", "source_doc_id", "stop", F.lit(1.0).alias("similarity")
+    )
+    originals = pieces.where(F.col("tokens").isNotNull()).select("piece", *_CONTENT)
     firsts = materialize(_with_first_holders(pieces))
-    found = materialize(_stretches(_verified(firsts, pieces, search), search.min_words))
-    sources = _collapsed(pieces.drop("signatures"))
-    known = _known_tokens(pieces, firsts, sources, found, search)
-    unsettled = materialize(_with_probes(pieces.join(known.hint("shuffle_hash"), "piece"), found, search))
-    if unsettled.isEmpty():
-        return _outermost(found, "doc_id")
-    copies = _hidden_copies(unsettled.select("piece", "tokens"), sources.select("piece", "tokens"), found, search)
-    found = materialize(_stretches(found.unionByName(copies), search.min_words))
-    return _outermost(_with_near_copies(found, unsettled, pieces, sources, search), "doc_id")
+    likely = firsts.where(F.size("signatures") >= search.min_agreeing)
+    found = materialize(_stretches(copies.unionByName(_verified(likely, originals, search))))
+
+    earlier = firsts.groupBy("piece").agg(F.flatten(F.collect_list("signatures")).alias("signatures"))
+    return _outermost(_with_hidden_copies(found, earlier, originals, search), "doc_id")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """`docs` with the words of `passages`, and the white space after them, cut out of `text`. Nothing else changes."""
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(_spans_by_document(passages), "doc_id", "left")
+    """`docs` with the words of `passages`, and the white space after them, cut out of `text`. Nothing else changes.
+
+    Where different texts share a `doc_id`, only the greatest is cut, since that is the one that was searched.
+    """
+    shared = docs.groupBy("doc_id").count().where(F.col("count") > 1)
+    rivals = lookup_join(docs.select("doc_id", "text"), materialize(shared), "doc_id", "left_semi")
+    searched = rivals.groupBy("doc_id").agg(F.xxhash64(F.max("text")).alias("version"))
+    cuts = materialize(_spans_by_document(passages).join(searched, "doc_id", "left"))
+
+    joined = lookup_join(docs.select("doc_id", F.struct("*").alias("row")), cuts, "doc_id")
+    is_untouched = F.col("spans").isNull() | (F.col("version") != F.xxhash64("row.text"))
     rest = F.array_join(without_spans(spaced_words("row.text"), F.col("spans")), "")
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(rest)
+    text = F.when(is_untouched, F.col("row.text")).otherwise(rest)
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -100,38 +114,45 @@ def _spans_by_document(passages: DataFrame) -> DataFrame:
     return passages.groupBy("doc_id").agg(merged(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
+@staged
+def _distinct_pieces(docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """Every piece with the first document that has an equal one. Only that document's pieces keep their content."""
+    pieces = materialize(_suspect_pieces(docs, search))
+    earliest = pieces.groupBy("digest").agg(F.min("piece.doc_id").alias("source_doc_id"))
+    is_original = F.col("piece.doc_id") == F.col("source_doc_id")
+    content = [F.when(is_original, F.col(name)).alias(name) for name in (*_CONTENT, "signatures")]
+    return lookup_join(pieces, earliest, "digest", "inner").select("piece", "stop", "source_doc_id", *content)
+
+
 def _suspect_pieces(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    def analyse(texts: pa.Array) -> tuple[Sequences, tuple[Sequences, Sequences]]:
+    def analyse(texts: pa.Array) -> tuple[Sequences, Sequences]:
         tokens = shingle_hashes(word_hashes(pc.ascii_lower(texts)), search.shingle_words)
-        windows = compact_windows(tokens, search.width, search.hashes)
-        return _signatures(windows), (tokens, windows)
-
-    def finish(ids: np.ndarray, details: tuple[Sequences, Sequences], commonness: np.ndarray) -> pa.Table:
-        tokens, shared = details[0], details[1].where(commonness > 0)
-        origins = tokens.bounds[shared.owners]
-        votes = coverage(origins + shared.values["first"], origins + shared.values["last"] + 1, len(tokens.values))
-        starts, lengths = _cut_into_pieces(np.flatnonzero(votes >= search.min_agreeing), search.width)
-        pieces = Sequences.of_lengths(tokens.values[ranges(starts, lengths)], lengths)
-        owners = np.searchsorted(tokens.bounds, starts, "right") - 1
-        signatures = _signatures(compact_windows(pieces, search.width, search.hashes)).distinct()
+        return tokens, tokens
+
+    def finish(ids: np.ndarray, tokens: Sequences, commonness: np.ndarray) -> pa.Table:
+        suspects = Passages(tokens.viewed_as(np.int64), commonness, search.width, search.threshold).suspects
+        starts, lengths = _cut_into_pieces(suspects, search.width)
+        places, owners = ranges(starts, lengths), np.searchsorted(tokens.bounds, starts, "right") - 1
+        pieces, origins = Sequences.of_lengths(tokens.values[places], lengths), starts - tokens.bounds[owners]
+        windows = compact_windows(pieces, search.width, search.hashes)
         return pa.table(
             {
-                "piece": pa.StructArray.from_arrays([ids[owners], starts - tokens.bounds[owners]], ["doc_id", "start"]),
+                "piece": pa.StructArray.from_arrays([ids[owners], origins], ["doc_id", "start"]),
+                "stop": origins + lengths + search.shingle_words - 1,
+                "digest": pa.array([xxh3_128_digest(pieces[n]) for n in range(len(pieces))], pa.binary()),
                 # Half a hash is plenty to tell apart the tokens of two passages.
                 "tokens": Sequences(pieces.values.astype(np.uint32), pieces.bounds).pack(),
                 "upper_halves": Sequences((pieces.values >> 32).astype(np.uint32), pieces.bounds).pack(),
-                "signatures": signatures.as_lists(np.int64),
+                "commonness": Sequences(commonness[places], pieces.bounds).pack(),
+                "signatures": Sequences(windows.values["signature"], windows.bounds).distinct().as_lists(np.int64),
             }
         )
 
-    schema = f"{_PIECE}, tokens binary, upper_halves binary, signatures array<bigint>"
+    schema = f"""piece {_PLACE}, stop bigint, digest binary,
+        tokens binary, upper_halves binary, commonness binary, signatures array<bigint>"""
     return with_commonness(docs, analyse, finish, schema)
 
 
-def _signatures(windows: Sequences) -> Sequences:
-    return Sequences(windows.values["signature"], windows.bounds)
-
-
 def _runs(positions: np.ndarray, max_step: int) -> tuple[np.ndarray, np.ndarray]:
     """The index of the first and of the last position in each run of close ones."""
     apart = np.ones(len(positions) + 1, bool)
@@ -156,11 +177,16 @@ def _with_first_holders(pieces: DataFrame) -> DataFrame:
     return pairs.groupBy("piece", "source").agg(F.collect_list("signature").alias("signatures"))
 
 
+def _among(pieces: DataFrame, rows: DataFrame, name: str = "piece") -> DataFrame:
+    """The pieces that a column of `rows` names, and by chance a few others."""
+    return sieved(pieces, F.xxhash64("piece"), rows.select(F.xxhash64(name).alias("hash")))
+
+
 def _verified(pairs: DataFrame, pieces: DataFrame, search: PassageSearch, uneven: bool = False) -> DataFrame:
     """The matches of each `piece` with its `source`. With `uneven`, one piece may have very many sources."""
-    tokens = pieces.select("piece", "tokens")
-    paired = lookup_join(pairs.select("piece", "source"), tokens.toDF("source", "source_tokens"), "source", "inner")
-    paired = paired.join(tokens.hint("shuffle_hash"), "piece")
+    ours, theirs = (_among(pieces, pairs, side).select("piece", "tokens") for side in ("piece", "source"))
+    paired = lookup_join(pairs.select("piece", "source"), theirs.toDF("source", "source_tokens"), "source", "inner")
+    paired = paired.join(ours.hint("shuffle_hash"), "piece")
     if uneven:
         paired = paired.repartition(parallelism(pairs.sparkSession), "piece", "source")
     return paired.mapInArrow(lambda rows: _verify(rows, search), _MATCH)
@@ -203,173 +229,121 @@ def _matching_runs(
     return starts[first] + lead, starts[last] + search.min_words - trail, least
 
 
-def _collapsed(pieces: DataFrame) -> DataFrame:
-    """The first of each group of equal pieces, with the `last` document that has one."""
-    groups = pieces.groupBy(F.xxhash64("tokens"), F.xxhash64("upper_halves"))
-    firsts = groups.agg(F.min("piece").alias("piece"), F.max("piece.doc_id").alias("last"))
-    return lookup_join(pieces, materialize(firsts.select("piece", "last")), "piece", "inner")
+def _with_hidden_copies(found: DataFrame, asking: DataFrame, pieces: DataFrame, search: PassageSearch) -> DataFrame:
+    """`found`, and what else the `asking` pieces, with the `signatures` of earlier ones, share with earlier pieces.
+
+    A pass takes about `reach` holders of each probe, the first among them, so a common passage is settled long before
+    it has met them all. A piece leaves only when no match could add to it, or after a pass that took all holders.
+    """
+    reach = _FIRST_REACH
+    while not (asking := materialize(asking)).isEmpty():
+        probes = materialize(_probes(_among(pieces, asking).join(asking.hint("shuffle_hash"), "piece"), found, search))
+        if probes.isEmpty():
+            break
+        holders = materialize(_holders(pieces, Sieve.of(probes.select("key")), search))
+        keys = materialize(holders.groupBy("key").agg(F.min("source").alias("first"), F.count("*").alias("holders")))
+        held_earlier = F.col("first.doc_id") < F.col("piece.doc_id")
+        probes = materialize(lookup_join(probes, keys, "key", "inner").where(held_earlier))
+        pairs = materialize(_plausible_pairs(probes, lookup_join(holders, keys, "key", "inner"), reach, search))
+        if not pairs.isEmpty():
+            found = materialize(_stretches(found.unionByName(_verified(pairs, pieces, search, uneven=True))))
+        unfinished = probes.where(F.col("holders") > reach).select("piece").distinct()
+        asking, reach = asking.join(unfinished, "piece"), reach * _WIDENING
+    return found
+
+
+def _passages_in(pieces: pa.RecordBatch, search: PassageSearch) -> Passages:
+    """The pieces with all 64 bits of their tokens, which it takes to tell them apart across the corpus."""
+    lower, upper = (Sequences.unpack(pieces[half], np.uint32) for half in ("tokens", "upper_halves"))
+    tokens = Sequences(upper.values.astype(np.int64) << 32 | lower.values, lower.bounds)
+    return Passages(tokens, Sequences.unpack(pieces["commonness"], np.uint8).values, search.width, search.threshold)
 
 
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in portions(batch["tokens"], _PORTION_BYTES))
 
 
-def _whole_tokens(pieces: pa.RecordBatch) -> Sequences:
-    """All 64 bits of the tokens, which it takes to tell them apart across the corpus."""
-    lower, upper = (Sequences.unpack(pieces[half], np.uint32) for half in ("tokens", "upper_halves"))
-    return Sequences(upper.values.astype(np.int64) << 32 | lower.values, lower.bounds)
+def _bitmap(side: str, search: PassageSearch) -> list[str]:
+    """The columns of a bitmap. They are plain numbers, so that a join compares them in generated code."""
+    return [f"{side}_{word}" for word in range(bitmap_words(search.width))]
+
 
+def _probes(pieces: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """A row per passage that could still add to what was `found`, and per `key` that leads to its copies."""
+    numbers = ["key", "size", "known", *_bitmap("ours", search)]
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_portions(batches):
+            passages = _passages_in(rows, search)
+            stretches, starts = _stretch_numbers(rows, passages.tokens, search), passages.suspects
+            starts = starts[(stretches[starts] == 0) | (stretches[starts] != stretches[starts + search.width - 1])]
+            starts = starts[_earlier_signatures(rows, passages.tokens, search)[starts] >= search.min_agreeing]
+            for at in range(0, len(starts), _PROBED_AT_ONCE):
+                for asking, keys in passages.probes(starts[at : at + _PROBED_AT_ONCE], stretches):
+                    piece = rows["piece"].take(np.searchsorted(passages.tokens.bounds, asking, "right") - 1)
+                    bitmaps = passages.bitmaps(asking, asking + search.width)
+                    columns = [piece, keys, passages.sizes[asking], passages.known[asking], *bitmaps]
+                    yield pa.record_batch(columns, ["piece", *numbers])
 
-def _with_spans(pieces: DataFrame, found: DataFrame) -> DataFrame:
     spans = _spans_by_document(found).hint("shuffle_hash")
-    return pieces.withColumn("doc_id", F.col("piece.doc_id")).join(spans, "doc_id", "left")
+    schema = ", ".join([f"piece {_PLACE}", *[f"{name} bigint" for name in numbers]])
+    return pieces.join(spans, F.col("piece.doc_id") == F.col("doc_id"), "left").mapInArrow(listed, schema)
 
 
-def _within_spans(pieces: pa.RecordBatch, runs: Sequences, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the pieces' spans, the half-open range of the `runs` of so many `words` that lie within it."""
+def _stretch_numbers(pieces: pa.RecordBatch, tokens: Sequences, search: PassageSearch) -> np.ndarray:
+    """For each token, which of its document's `spans` has all its words, counting from 1, or else 0."""
     spans, piece = pieces["spans"].flatten(), pc.list_parent_indices(pieces["spans"]).to_numpy()
     origins = pieces["piece"].field("start").to_numpy()[piece]
     starts, stops = (spans.field(edge).to_numpy() - origins for edge in ("start", "stop"))
-    return tuple(runs.bounds[piece] + np.clip(place, 0, runs.lengths[piece]) for place in (starts, stops - words + 1))
+    first, after = (np.clip(place, 0, tokens.lengths[piece]) for place in (starts, stops - search.shingle_words + 1))
+    numbers = np.zeros_like(tokens.values)
+    numbers[ranges(tokens.bounds[piece] + first, after - first)] = np.arange(1, len(first) + 1).repeat(after - first)
+    return numbers
 
 
-def _hidden_copies(pieces: DataFrame, sources: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
-    """Matches of the passages of `pieces` that lie in nothing `found` so far with their first equal in `sources`."""
+def _earlier_signatures(pieces: pa.RecordBatch, tokens: Sequences, search: PassageSearch) -> np.ndarray:
+    """For each passage, how many of its min-hashes are among its piece's `signatures`."""
+    windows = compact_windows(tokens.viewed_as(np.uint64), search.width, search.hashes)
+    listed = pieces["signatures"].flatten().to_numpy() ^ pc.list_parent_indices(pieces["signatures"]).to_numpy()
+    shared = windows.where(np.isin(windows.values["signature"].astype(np.int64) ^ windows.owners, listed))
+    origins = tokens.bounds[shared.owners]
+    return coverage(origins + shared.values["first"], origins + shared.values["last"] + 1, len(tokens.values))
 
-    def hashed(batches: Iterator[pa.RecordBatch], only_unmatched: bool) -> Iterator[pa.RecordBatch]:
-        for rows in _in_portions(batches):
-            hashes = shingle_hashes(Sequences.unpack(rows["tokens"], np.uint32), search.width)
-            ids, origins = (rows["piece"].field(name).to_numpy() for name in ("doc_id", "start"))
-            columns = [ids[hashes.owners], ranges(origins, hashes.lengths), hashes.values.view(np.int64)]
-            passages = pa.record_batch(columns, ["doc_id", "start", "hash"])
-            if only_unmatched:
-                passages = passages.filter(coverage(*_within_spans(rows, hashes, search.min_words), len(passages)) == 0)
-            yield passages
-
-    schema = "doc_id bigint, start bigint, hash bigint"
-    unmatched = materialize(_with_spans(pieces, found).mapInArrow(lambda rows: hashed(rows, True), schema))
-    wanted = materialize(unmatched.select("hash").distinct())
-    held = lookup_join(sources.mapInArrow(lambda rows: hashed(rows, False), schema), wanted, "hash", "left_semi")
-    firsts = materialize(held.groupBy("hash").agg(F.min("doc_id").alias("source_doc_id")))
-    return (
-        lookup_join(unmatched, firsts, "hash", "inner")
-        .where(F.col("source_doc_id") < F.col("doc_id"))
-        .withColumns({"stop": F.col("start") + search.min_words, "similarity": F.lit(1.0)})
-        .drop("hash")
-    )
 
-
-def _held_tokens(sources: DataFrame, search: PassageSearch) -> DataFrame:
-    """A row per `source` and distinct `token`, with the source's `last` and the `fewest` tokens in a passage of it."""
+def _holders(pieces: DataFrame, wanted: Sieve, search: PassageSearch) -> DataFrame:
+    """Each `source` that holds a wanted `key`, with the `fewest` tokens and the bitmap of its passages there."""
+    numbers = ["key", "fewest", *_bitmap("theirs", search)]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches):
-            tokens = _whole_tokens(rows)
-            distinct, fewest = tokens.distinct(), np.full(len(rows), search.width)
-            for n in np.flatnonzero(distinct.lengths < tokens.lengths):
-                fewest[n] = fewest_distinct(tokens[n], search.width)
-            columns = [rows["piece"], rows["last"], fewest, distinct.as_lists(np.int64)]
-            yield pa.record_batch(columns, ["source", "last", "fewest", "token"])
-
-    schema = "source struct<doc_id: bigint, start: bigint>, last bigint, fewest bigint, token array<bigint>"
-    return sources.mapInArrow(listed, schema).withColumn("token", F.explode("token"))
-
-
-@staged
-def _known_tokens(
-    pieces: DataFrame, firsts: DataFrame, sources: DataFrame, found: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """Per `piece`, the tokens `known` from earlier documents, in unmatched passages that could agree with one."""
-
-    def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_portions(batches):
-            tokens = _whole_tokens(rows)
-            size = len(tokens.values)
-            unsigned = Sequences(tokens.values.view(np.uint64), tokens.bounds)
-            windows = compact_windows(unsigned, search.width, search.hashes)
-            earlier = rows["signatures"].flatten().to_numpy() ^ pc.list_parent_indices(rows["signatures"]).to_numpy()
-            shared = windows.where(np.isin(windows.values["signature"].astype(np.int64) ^ windows.owners, earlier))
-            origins = tokens.bounds[shared.owners]
-            votes = coverage(origins + shared.values["first"], origins + shared.values["last"] + 1, size)
-            starts = np.flatnonzero(votes >= search.min_agreeing)
-            starts = starts[coverage(*_within_spans(rows, tokens, search.min_words), size)[starts] == 0]
-            wanted = tokens.where(coverage(starts, starts + search.width, size) > 0).distinct()
-            yield pa.record_batch([rows["piece"], wanted.as_lists(np.int64)], ["piece", "token"])
-
-    held = firsts.groupBy("piece").agg(F.flatten(F.collect_list("signatures")).alias("signatures"))
-    pieces = pieces.drop("signatures").join(held.hint("shuffle_hash"), "piece")
-    asked = materialize(_with_spans(pieces, found).mapInArrow(unmatched, f"{_PIECE}, token array<bigint>"))
-    counts = (
-        _held_tokens(sources, search)
-        .groupBy("token")
-        .agg(
-            F.min("source.doc_id").alias("first"),
-            F.max("last").alias("last"),
-            F.count("*").alias("holders"),
-            F.min("fewest").alias("fewest"),
-        )
-    )
-    repeated = materialize(counts.where(F.col("first") < F.col("last")).drop("last"))
+            passages = _passages_in(rows, search)
+            for mark in (0, REPETITIVE):
+                keys = passages.tokens.values ^ mark
+                places = np.flatnonzero(wanted.passes(keys))
+                fewest, bitmaps = passages.around(places)
+                source = rows["piece"].take(passages.tokens.owners[places])
+                held = pa.record_batch([source, keys[places], fewest, *bitmaps], ["source", *numbers])
+                yield held.filter(fewest < search.width) if mark == REPETITIVE else held
+
+    schema = ", ".join([f"source {_PLACE}", *[f"{name} bigint" for name in numbers]])
+    return pieces.mapInArrow(listed, schema).distinct()
+
+
+def _plausible_pairs(probes: DataFrame, holders: DataFrame, reach: int, search: PassageSearch) -> DataFrame:
+    """Each `piece` with every earlier `source` in `reach` whose bitmap leaves room for a match."""
+    turn = F.pmod(F.xxhash64("source"), F.lit(2**40)) / 2**40 * (F.col("holders") - 1)
+    in_reach = holders.where((F.col("source") == F.col("first")) | (turn < reach - 1)).drop("first", "holders")
+    words = zip(_bitmap("ours", search), _bitmap("theirs", search))
+    shared = F.col("known") - sum(F.bit_count(F.col(ours).bitwiseAND(F.bitwise_not(theirs))) for ours, theirs in words)
+    union = F.col("size") + F.greatest(F.col("fewest") - shared, F.lit(0))
     return (
-        lookup_join(asked.withColumn("token", F.explode("token")), repeated, "token", "inner")
-        .where(F.col("first") < F.col("piece.doc_id"))
-        .groupBy("piece")
-        .agg(F.sort_array(F.collect_list(F.struct("token", "holders", "fewest"))).alias("known"))
+        lookup_join(probes.repartition(parallelism(probes.sparkSession), "piece"), in_reach, "key", "inner")
+        .where((F.col("source.doc_id") < F.col("piece.doc_id")) & (shared + SLACK >= search.threshold * union))
+        .select("piece", "source")
+        .distinct()
     )
 
 
-def _with_probes(pieces: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
-    """The pieces in which a match could still add to what was `found`, with the `probes` that lead to it."""
-    pieces = pieces.select("piece", "tokens", "upper_halves", "known")
-    names = pieces.columns
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_portions(batches):
-            tokens, probes, most = _whole_tokens(rows), [], []
-            first, after = _within_spans(rows, tokens, search.shingle_words)
-            stretches = Sequences(np.zeros_like(tokens.values), tokens.bounds)
-            stretches.values[ranges(first, after - first)] = np.arange(1, len(first) + 1).repeat(after - first)
-            for n, entries in enumerate(rows["known"]):
-                known, holders, fewest = (field.to_numpy() for field in entries.values.flatten())
-                at = np.searchsorted(known, tokens[n]).clip(max=len(known) - 1)
-                holders = np.where(known[at] == tokens[n], holders[at], 0)
-                places = probe_places(tokens[n], holders, fewest[at], stretches[n], search.width, search.threshold)
-                probes.append(np.unique(tokens[n][places]))
-                most.append(holders[places].max(initial=0))
-            columns = [*rows.select(names).columns, pa.array(probes, pa.list_(pa.int64())), pa.array(most, pa.int64())]
-            yield pa.record_batch(columns, [*names, "probes", "most_holders"]).filter(np.greater(most, 0))
-
-    known = "known array<struct<token: bigint, holders: bigint, fewest: bigint>>"
-    schema = f"{_PIECE}, tokens binary, upper_halves binary, {known}, probes array<bigint>, most_holders bigint"
-    return _with_spans(pieces, found).mapInArrow(choose, schema)
-
-
-def _with_near_copies(
-    found: DataFrame, unsettled: DataFrame, pieces: DataFrame, sources: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """`found`, and the stretches that the `unsettled` pieces share with any earlier holder of their probes.
-
-    A pass takes about `reach` holders of each probe, so a common passage is settled long before it has met them
-    all. A piece leaves only when no match could add to it, or after a pass that took all holders of its probes.
-    """
-    known = materialize(unsettled.select(F.inline("known")).select("token", "holders").distinct())
-    held = lookup_join(_held_tokens(sources, search).select("source", "token"), known, "token", "inner")
-    turn = F.floor(F.pmod(F.xxhash64("source"), F.lit(2**40)) / 2**40 * F.col("holders"))
-    holders = materialize(held.select("token", "source", turn.alias("turn")))
-    matches, reach = found, 1
-    while not (unsettled := materialize(_with_probes(unsettled, found, search))).isEmpty():
-        reach *= _WIDENING
-        probes = unsettled.select("piece", F.explode("probes").alias("token"))
-        probes = probes.repartition(parallelism(found.sparkSession), "piece")
-        pairs = lookup_join(probes, holders.where(F.col("turn") < reach), "token", "inner").select("piece", "source")
-        pairs = materialize(pairs.where(F.col("source.doc_id") < F.col("piece.doc_id")).distinct())
-        matches = matches.unionByName(materialize(_verified(pairs, pieces, search, uneven=True)))
-        found = _stretches(matches, search.min_words)
-        if (unsettled := unsettled.where(F.col("most_holders") > reach)).isEmpty():
-            break
-    return found
-
-
 def _outermost(matches: DataFrame, *keys: str) -> DataFrame:
     """The matches that lie within no other of the same `keys`. Of equal ones, the most similar and earliest stays."""
     in_order = Window.partitionBy(*keys).orderBy("start", F.desc("stop"), F.desc("similarity"), "source_doc_id")
@@ -377,7 +351,7 @@ def _outermost(matches: DataFrame, *keys: str) -> DataFrame:
     return matches.withColumn("reached", reached).where(F.col("stop") > F.coalesce("reached", F.lit(0))).drop("reached")
 
 
-def _stretches(matches: DataFrame, min_words: int) -> DataFrame:
+def _stretches(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("start")
     return (
         _outermost(matches, "doc_id", "source_doc_id")
@@ -385,6 +359,5 @@ def _stretches(matches: DataFrame, min_words: int) -> DataFrame:
         .withColumn("stretch", F.count_if("after_gap").over(in_order))
         .groupBy("doc_id", "source_doc_id", "stretch")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("similarity").alias("similarity"))
-        .where(F.col("stop") - F.col("start") >= min_words)
         .drop("stretch")
     )

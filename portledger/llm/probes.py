@@ -1,58 +1,88 @@
-"""Which tokens to look up so that no near copy of a passage is missed.
+"""Which passages can have a near copy at all, and which tokens to look up so that none is missed.
 
 A copy can lack only a few of a passage's tokens, so it holds one of any few more than that, such as the rarest.
 And a copy that adds words to a stretch already found holds a token outside that stretch. Either set of tokens
 leads to every copy that matters, so a passage's probes are the set with the fewest holders.
+
+Most holders of a probe have little else of the passage. Both sides therefore carry a small bitmap of their tokens,
+and every bit that only the passage has proves a token missing (Sandes, Teodoro and Melo, 2020).
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from portledger.llm.sequences import coverage
+from portledger.llm.frequencies import STEPS_PER_DOUBLING
+from portledger.llm.sequences import Sequences, coverage, ranges
 
 # Keeps a rounding error from raising a bound.
-_SLACK = 1e-9
+SLACK = 1e-9
+# A passage that repeats a token is a smaller set, and needs less in common. Its tokens are also filed under a second
+# key, which differs in this bit, so that a search for such copies doesn't meet all the others.
+REPETITIVE = 1
+_BITS_PER_TOKEN = 5
 
 
-def fewest_distinct(tokens: np.ndarray, width: int) -> int:
-    """The number of distinct tokens in the passage that has the fewest."""
-    return _distinct_counts(_previous_places(tokens), np.arange(len(tokens)), width).min()
+def bitmap_words(width: int) -> int:
+    """The 64-bit words in a bitmap for passages of `width` tokens."""
+    return math.ceil(_BITS_PER_TOKEN * width / 64)
 
 
-def probe_places(
-    tokens: np.ndarray, holders: np.ndarray, fewest: np.ndarray, stretches: np.ndarray, width: int, threshold: float
-) -> np.ndarray:
-    """The places of the probes of all passages in a run of tokens.
+class Passages:
+    """All runs of `width` signed tokens in some sequences, each known by the place at which it starts.
 
-    For each token, `holders` counts the pieces that have it, or is 0 if no earlier document does; `fewest` is the
-    least `fewest_distinct` among them; and `stretches` numbers the found stretch that it lies in, or is 0.
+    `commonness` is 0 for a token that no other document has. Each passage has `sizes` distinct tokens, of which
+    `known` are in other documents too. The `suspects` are the passages with enough of those to reach the threshold.
     """
-    previous = _previous_places(tokens)
-    sizes = _distinct_counts(previous, np.arange(len(tokens)), width)
-    known = _distinct_counts(previous, np.flatnonzero(holders), width)
-    starts = np.flatnonzero(known >= _at_least(threshold * sizes))
-    if not len(starts):
-        return starts
-
-    previous, holders, fewest, stretches = (
-        sliding_window_view(values, width)[starts] for values in (previous, holders, fewest, stretches)
-    )
-    rows, sizes, known = np.arange(len(starts)), sizes[starts], known[starts]
-    counted = (holders > 0) & (previous < starts[:, None])
-    needed = _at_least(threshold * sizes)
-    # A copy is no smaller than the `fewest` of any token that it shares, and a larger copy must share more.
-    their_sizes = np.sort(np.where(counted, fewest, width), axis=1)[rows, needed - 1]
-    needed = np.maximum(needed, _at_least(threshold / (1 + threshold) * (sizes + their_sizes)))
-    ranks = np.where(counted, holders, holders.max() + 1).argsort(axis=1, kind="stable").argsort(axis=1)
-    rarest = ranks <= (known - needed)[:, None]
-    outside = [(holders > 0) & ((stretches == 0) | (stretches != stretches[:, [end]])) for end in (0, -1)]
-    choices = np.stack([rarest, *outside])
-    passages, offsets = np.nonzero(choices[(choices * holders).sum(axis=2).argmin(axis=0), rows])
-    return np.unique(starts[passages] + offsets)
-
-
-def _at_least(amounts: np.ndarray) -> np.ndarray:
-    return np.maximum(np.ceil(amounts - _SLACK), 1).astype(np.int64)
+
+    def __init__(self, tokens: Sequences, commonness: np.ndarray, width: int, threshold: float):
+        self.tokens, self.commonness, self.width, self.threshold = tokens, commonness, width, threshold
+        self._previous = _previous_places(tokens.values)
+        self.sizes = self._distinct_among(np.arange(len(commonness)))
+        self.known = self._distinct_among(np.flatnonzero(commonness))
+        starts = ranges(tokens.bounds[:-1], np.maximum(tokens.lengths - width + 1, 0))
+        self.suspects = starts[self._spare(starts, 0) >= 0]
+
+    def probes(self, starts: np.ndarray, stretches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some suspects, the start and key of each probe. `stretches` numbers each token's found stretch, or is 0."""
+        tokens, previous, commonness, stretches = (
+            sliding_window_view(values, self.width)[starts]
+            for values in (self.tokens.values, self._previous, self.commonness, stretches)
+        )
+        is_known, holders = commonness > 0, 2 ** (commonness / STEPS_PER_DOUBLING)
+        counted = is_known & (previous < starts[:, None])
+        ranks = np.where(counted, holders, np.inf).argsort(axis=1, kind="stable").argsort(axis=1)
+        outside = [is_known & ((stretches == 0) | (stretches != stretches[:, [at]])) for at in (0, self.width // 2, -1)]
+        for mark, their_size in ((0, self.width), (REPETITIVE, 0)):
+            choices = np.stack([ranks <= self._spare(starts, their_size)[:, None], *outside])
+            cheapest = choices[(choices * holders).sum(axis=2).argmin(axis=0), np.arange(len(starts))]
+            yield starts.repeat(cheapest.sum(axis=1)), tokens[cheapest] ^ mark
+
+    def around(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of all passages that hold the token at each place: the fewest distinct tokens in one, and their bitmap."""
+        owners = np.searchsorted(self.tokens.bounds, places, "right") - 1
+        starts = np.maximum(places - self.width + 1, self.tokens.bounds[owners])
+        stops = np.minimum(places + self.width, self.tokens.bounds[owners + 1])
+        return _over_ranges(np.minimum, self.sizes, starts, stops - self.width + 1), self.bitmaps(starts, stops)
+
+    def bitmaps(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A bit for every known token in each range, as an array of (word, range)."""
+        tokens, words = self.tokens.values, bitmap_words(self.width)
+        bits = ((tokens >> 40) % words == np.arange(words)[:, None]) & (self.commonness > 0)
+        return _over_ranges(np.bitwise_or, bits.astype(np.int64) << (tokens >> 32 & 63), starts, stops)
+
+    def _spare(self, starts: np.ndarray, their_size: int) -> np.ndarray:
+        """How many of each passage's known tokens a copy may lack, if it has at least `their_size` tokens itself."""
+        sizes, threshold = self.sizes[starts], self.threshold
+        needed = np.maximum(threshold * sizes, threshold / (1 + threshold) * (sizes + their_size))
+        return self.known[starts] - np.maximum(np.ceil(needed - SLACK), 1)
+
+    def _distinct_among(self, places: np.ndarray) -> np.ndarray:
+        """For each passage, how many of its distinct tokens are among those at `places`."""
+        firsts = np.maximum(self._previous[places], places - self.width) + 1
+        return coverage(firsts, places + 1, len(self._previous))
 
 
 def _previous_places(tokens: np.ndarray) -> np.ndarray:
@@ -64,7 +94,7 @@ def _previous_places(tokens: np.ndarray) -> np.ndarray:
     return previous
 
 
-def _distinct_counts(previous: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
-    """For each passage, how many of its distinct tokens are among those at `places`."""
-    firsts = np.maximum(previous[places], places - width) + 1
-    return coverage(firsts, places + 1, len(previous))[: len(previous) - width + 1]
+def _over_ranges(combine: np.ufunc, values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Combine the values in each half-open range along the last axis. No range may be empty."""
+    padded = np.concatenate([values, values[..., :1]], axis=-1)[..., : stops.max(initial=0) + 1]
+    return np.ascontiguousarray(combine.reduceat(padded, np.column_stack([starts, stops]).ravel(), axis=-1)[..., ::2])

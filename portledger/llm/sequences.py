@@ -42,6 +42,9 @@ class Sequences:
     def as_lists(self, dtype: type) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values.view(dtype))
 
+    def viewed_as(self, dtype: type) -> Sequences:
+        return Sequences(self.values.view(dtype), self.bounds)
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

@@ -1,14 +1,17 @@
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh3_64_intdigest
 
+from portledger.llm import passages
 from portledger.llm.compact_windows import compact_windows
 from portledger.llm.passages import PassageSearch, repeated_passages, without_passages
 from portledger.llm.sequences import Sequences
 from tests.llm.samples import documents, edited, odd_rows, prose, shingles_in, text_of, words_in
-from tests.support import python_rows, rows_of
+from tests.support import python_rows, rows_of, unordered
 
 SPAN = ("doc_id", "source_doc_id", "start", "stop")
 
@@ -29,7 +32,9 @@ def test_exact_and_edited_passages_are_found_and_cut(spark):
     rows = [
         (1, text_of(prose(11, 30), passage, prose(12, 30), long)),
         (2, text_of(prose(21, 7), passage[:50], prose(22, 40)).upper().replace("É", "é")),
-        (3, text_of(prose(31, 7), passage[60:109], prose(32, 40))),
+        # With 44 words in common, two passages stay below the threshold. With 49 they reach it.
+        (3, text_of(prose(31, 7), passage[60:104], prose(32, 40))),
+        (10, text_of(prose(33, 7), passage[1:50], prose(34, 40))),
         (4, text_of(prose(41, 10), edited(passage[50:], 49), prose(42, 10))),
         (5, text_of(passage[70:110], ["inserted"], passage[110:])),
         (6, "Before\n\n" + text_of(long[100:2900]) + "\nafter "),
@@ -44,6 +49,7 @@ def test_exact_and_edited_passages_are_found_and_cut(spark):
         (5, 1, 0, 81),
         (6, 1, 1, 2801),
         (9, 8, 0, 70),
+        (10, 1, 7, 56),
     ]
     cleaned = without_passages(docs, found)
     texts = dict(rows_of(cleaned, "doc_id", "text"))
@@ -61,7 +67,7 @@ def test_earlier_fragments_of_a_passage_do_not_hide_its_copy(spark):
     rows = []
     for n in range(40):
         passage = prose(n, 52)
-        shown = [passage[:45], passage[7:], passage, passage]
+        shown = [passage[:44], passage[8:], passage, passage]
         rows += [(4 * n + k, text_of(prose(1000 + 4 * n + k, 60), part)) for k, part in enumerate(shown)]
     found = rows_of(repeated_passages(documents(spark, rows)), *SPAN)
     assert sorted(found) == [(4 * n + 3, 4 * n + 2, 60, 112) for n in range(40)]
@@ -71,7 +77,7 @@ def test_earlier_fragments_of_a_passage_do_not_hide_its_near_copy(spark):
     rows = []
     for n in range(40):
         passage = prose(n, 52)
-        shown = [passage[:45], passage[7:], passage, edited(passage, 26)]
+        shown = [passage[:44], passage[8:], passage, edited(passage, 26)]
         rows += [(4 * n + k, text_of(prose(1000 + 4 * n + k, 60), part)) for k, part in enumerate(shown)]
     found = rows_of(repeated_passages(documents(spark, rows)), *SPAN)
     without_fragments = rows_of(repeated_passages(documents(spark, [row for row in rows if row[0] % 4 > 1])), *SPAN)
@@ -96,6 +102,52 @@ def test_a_copy_across_the_seam_of_two_repeats_is_found(spark):
     assert sorted(rows_of(repeated_passages(documents(spark, rows)), *SPAN)) == expected
 
 
+def has_matching_passages(ours: list[str], theirs: list[str]) -> bool:
+    left, right = ([shingles_in(words[at : at + 50]) for at in range(len(words) - 49)] for words in (ours, theirs))
+    return any(5 * len(a & b) >= 4 * len(a | b) for a in left for b in right)
+
+
+def test_recall_against_comparing_all_passages_with_edits_anywhere(spark, record_property):
+    chance, texts, lengths = random.Random(1), [], [50, 52, 60] * 300
+    for n, length in enumerate(lengths):
+        passage, changes = prose(n, length), chance.sample(range(length), chance.choice([1, 1, 2]))
+        for copy in (passage, edited(passage, *changes)):
+            texts.append(prose(10_000 + len(texts), 6) + copy + prose(20_000 + len(texts), 6))
+    found = repeated_passages(documents(spark, list(enumerate(map(text_of, texts)))))
+    matched = {doc_id // 2 for doc_id, source in rows_of(found, "doc_id", "source_doc_id") if doc_id == source + 1}
+    expected = {n for n in range(len(lengths)) if has_matching_passages(texts[2 * n], texts[2 * n + 1])}
+    assert found.count() == len(matched) and matched <= expected and len(expected) < len(lengths)
+    for length in set(lengths):
+        wanted = {n for n in expected if lengths[n] == length}
+        record_property(f"recall at {length} words", f"{len(matched & wanted)} of {len(wanted)}")
+        assert len(matched & wanted) >= 0.97 * len(wanted)
+
+
+def test_texts_of_stock_phrases_are_not_compared_pair_by_pair(spark, monkeypatch, record_property):
+    chance, phrases, verify, compared = random.Random(1), [prose(n, 10) for n in range(40)], passages._verified, []
+    texts = [text_of(*chance.sample(phrases, 12)) for _ in range(1000)]
+
+    def counting(pairs, *arguments, **options):
+        compared[-1] += pairs.count()
+        return verify(pairs, *arguments, **options)
+
+    monkeypatch.setattr(passages, "_verified", counting)
+    for count in (250, 1000):
+        compared.append(0)
+        copy = text_of(prose(100, 5), edited(words_in(texts[count - 1])[20:90], 33), prose(101, 5))
+        found = repeated_passages(documents(spark, list(enumerate([*texts[:count], copy]))))
+        assert rows_of(found.where(f"doc_id = {count}"), *SPAN) == [(count, count - 1, 5, 75)]
+    record_property("pairs compared", compared)
+    assert compared[1] < 5 * compared[0]
+
+
+def test_only_the_searched_text_of_a_shared_id_is_cut(spark):
+    passage, lesser = text_of(prose(1, 60)), text_of(["a"], prose(2, 70))
+    docs = documents(spark, [(1, passage), (2, f"z {passage}"), (2, f"z {passage}"), (2, lesser), (2, None)])
+    cleaned = rows_of(without_passages(docs, repeated_passages(docs)), "doc_id", "text")
+    assert unordered(cleaned) == unordered([(1, passage), (2, "z "), (2, "z "), (2, lesser), (2, None)])
+
+
 def test_the_sample_corpus_against_every_run_of_fifty_words(spark, data_dir):
     rows = python_rows(data_dir, "documents")
     words = {row["doc_id"]: words_in(row["text"].encode().lower().decode()) for row in rows}

@@ -1,25 +1,54 @@
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from portledger.llm.probes import fewest_distinct, probe_places
+from portledger.llm.probes import REPETITIVE, Passages
+from portledger.llm.sequences import Sequences
+from portledger.llm.sieve import Sieve, sieved
 
 WIDTH = 6
-RUNS = st.lists(st.integers(0, 8), min_size=WIDTH, max_size=14)
+TOKENS = st.integers(0, 8).map(lambda number: xxh3_64_intdigest(bytes([number])) - 2**63)
+RUNS = st.lists(TOKENS, min_size=WIDTH, max_size=14)
 
 
 def passages_in(run: list[int]) -> list[set]:
     return [set(run[start : start + WIDTH]) for start in range(len(run) - WIDTH + 1)]
 
 
+def analysed(run: list[int], others: list[list[int]], threshold: float) -> Passages:
+    commonness = np.array([sum(token in other for other in others) for token in run])
+    return Passages(Sequences.of_lengths(np.array(run), np.array([len(run)])), commonness, WIDTH, threshold)
+
+
 @given(RUNS, st.lists(RUNS, max_size=5), st.sampled_from([0.5, 0.6, 0.8, 1.0]), st.integers(0, 8))
 def test_every_copy_that_adds_to_a_stretch_holds_a_probe(ours, earlier, threshold, covered):
-    sizes = [[fewest_distinct(np.array(run), WIDTH) for run in earlier if token in run] for token in ours]
-    holders, fewest = np.array([(len(held), min(held, default=0)) for held in sizes]).T
-    stretches = (np.arange(len(ours)) < covered).astype(int)
-    probes = {ours[place] for place in probe_places(np.array(ours), holders, fewest, stretches, WIDTH, threshold)}
+    passages, stretches = analysed(ours, earlier, threshold), (np.arange(len(ours)) < covered).astype(int)
+    probes = {probe for starts, keys in passages.probes(passages.suspects, stretches) for probe in zip(starts, keys)}
     for start, passage in enumerate(passages_in(ours)):
         outside = set(ours[max(start, covered) : start + WIDTH])
         for copy in (copy for run in earlier for copy in passages_in(run)):
             if len(passage & copy) / len(passage | copy) >= threshold and copy & outside:
-                assert copy & probes
+                mark = REPETITIVE if len(copy) < WIDTH else 0
+                assert {(start, token ^ mark) for token in copy} & probes
+
+
+@given(RUNS, RUNS)
+def test_bitmaps_never_understate_what_two_passages_share(ours, theirs):
+    asking, holding = analysed(ours, [theirs], 0.5), analysed(theirs, [ours], 0.5)
+    starts = np.arange(len(ours) - WIDTH + 1)
+    our_bits, (fewest, their_bits) = asking.bitmaps(starts, starts + WIDTH), holding.around(np.arange(len(theirs)))
+    for start, passage in enumerate(passages_in(ours)):
+        for their_start, copy in enumerate(passages_in(theirs)):
+            for place in range(their_start, their_start + WIDTH):
+                missing = np.unpackbits((our_bits[:, start] & ~their_bits[:, place]).view(np.uint8)).sum()
+                assert asking.known[start] - int(missing) >= len(passage & copy) and fewest[place] <= len(copy)
+
+
+def test_the_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(50_000).withColumn("hash", F.xxhash64("id"))
+    wanted = rows.where("id < 10000").select("hash")
+    kept = sorted(sieved(rows, F.col("hash"), wanted).toArrow()["id"].to_pylist())
+    assert kept[:10_000] == list(range(10_000)) and len(kept) < 10_020
+    assert np.flatnonzero(Sieve.of(wanted).passes(rows.toArrow()["hash"].to_numpy())).tolist() == kept
