@@ -8,7 +8,8 @@ documents. Most of it is never computed:
 2. Rows are packed into blocks of bounded size, near copies together.
 3. Two similar rows must meet in their rarest columns, and be of similar size (Bayardo, Ma and Srikant, 2007).
    A row goes only to those tiles, or pairs of blocks, in which both bounds leave it a partner.
-4. Each pair lies in one tile, which multiplies its rows and returns a count and one edge per row, never pairs.
+4. A block sends each tile its common columns once, and every row as its difference from those.
+5. Each pair lies in one tile, which multiplies its rows and returns a count and one edge per row, never pairs.
 
 In a group that fills several blocks, the rows close enough to the group's common columns provably all link, and
 are counted without being compared. Only the others are multiplied with the group, in dense tiles that spread over
@@ -26,7 +27,8 @@ from xxhash import xxh3_128_digest
 
 from portledger.llm.corpus import one_per_id
 from portledger.llm.frequencies import STEPS_PER_DOUBLING, with_commonness
-from portledger.llm.sequences import Sequences, shingle_sets, word_hashes
+from portledger.llm.sequences import Sequences, prefix_sums, shingle_sets, word_hashes
+from portledger.llm.sieve import sieved
 from portledger.operators.graphs import connected_components
 from portledger.operators.joins import lookup_join
 from portledger.workspace import materialize, staged
@@ -34,6 +36,11 @@ from portledger.workspace import materialize, staged
 # A row with more entries than this takes the room of several in its block.
 _ROW_ENTRIES = 2048
 _DENSE_CELLS = 2**22
+# The most blocks that are listed in one row, and about the most rows that one call packs for its tiles.
+_BUNDLE_BLOCKS = 1024
+_PACKED_AT_ONCE = 2**18
+_PARCEL = """low_block bigint, high_block bigint, block bigint, core binary,
+    rows array<struct<doc_id: bigint, n_shingles: bigint, copies: bigint, in_core: binary, extras: binary>>"""
 
 
 @staged
@@ -44,8 +51,9 @@ def similarity_classes(
 
     Documents link if the Jaccard similarity of their shingle sets is at least `threshold`. Words lie between
     ASCII white space, A to Z are lower-cased, and shingles are compared by 64-bit hashes. A text shorter than
-    a shingle is one shingle; a null or blank one has none and links with nothing. Rows without a `doc_id` are
-    left out, of rows that share one the greatest text counts, and other columns are ignored.
+    a shingle is one shingle; a null or blank one has none and links with nothing; a long one counts to its end.
+    Rows without a `doc_id` are left out, of rows that share one the greatest text counts, other columns are
+    ignored, and an empty table gives an empty one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -173,8 +181,7 @@ def _cores(matrix: DataFrame, rows: DataFrame) -> DataFrame:
     """Per anchor with several blocks: the columns that most rows of the first have, weighed by the other rows."""
 
     def common_columns(block: pa.Table) -> pa.Table:
-        columns, holders = np.unique(Sequences.unpack(block["columns"], np.int64).values, return_counts=True)
-        core = pa.array([columns[2 * holders > len(block)]], pa.list_(pa.int64()))
+        core = pa.array([_core(Sequences.unpack(block["columns"], np.int64))], pa.list_(pa.int64()))
         return pa.table({"crowd": block["anchor"][:1], "weight": block["count"][:1], "core": core})
 
     crowded = rows.where(F.col("number") > 0).groupBy("anchor").count()
@@ -182,8 +189,16 @@ def _cores(matrix: DataFrame, rows: DataFrame) -> DataFrame:
     return first_blocks.applyInArrow(common_columns, "crowd bigint, weight bigint, core array<bigint>")
 
 
-def _with_columns(matrix: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.hint("shuffle_hash").join(matrix.select("doc_id", "columns").dropna(), "doc_id")
+def _core(rows: Sequences) -> np.ndarray:
+    """The columns that more than half of the rows have, in order."""
+    columns, holders = np.unique(rows.values, return_counts=True)
+    return columns[2 * holders > len(rows)]
+
+
+def _with_columns(matrix: DataFrame, rows: DataFrame, name: str = "columns") -> DataFrame:
+    """`rows` with their entry in the matrix. Hardly any other entry is shuffled for that."""
+    wanted = sieved(matrix.select("doc_id", name), F.xxhash64("doc_id"), rows.select(F.xxhash64("doc_id").alias("hash")))
+    return rows.hint("shuffle_hash").join(wanted, "doc_id")
 
 
 def _connecting_products(matrix: DataFrame, rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
@@ -203,21 +218,22 @@ def _connecting_products(matrix: DataFrame, rows: DataFrame, bound: Fraction, bl
 
 def _products(matrix: DataFrame, rows: DataFrame, bound: Fraction) -> DataFrame:
     """Multiply `rows` with each other, except those that are in the same `crowd`."""
-    probes = matrix.select("doc_id", "probes").dropna().join(rows.hint("shuffle_hash"), "doc_id")
-    tiles = _with_columns(matrix, materialize(_tile_members(probes, bound))).groupBy("low_block", "high_block")
+    members = materialize(_tile_members(materialize(_with_columns(matrix, rows, "probes")), bound))
+    tiles = _parcels(matrix, members).groupBy("low_block", "high_block")
     schema = "doc_id bigint, root bigint, links bigint"
     return materialize(tiles.applyInArrow(lambda tile: _multiply(tile, bound), schema))
 
 
 def _tile_members(rows: DataFrame, bound: Fraction) -> DataFrame:
-    """Each row once for every block, its own included, that may hold a partner for it."""
-    size = F.col("n_shingles")
-    probes = rows.select("doc_id", size, "copies", "crowd", "block", F.explode("probes").alias("column"))
-    holders = (
-        probes.groupBy("column", F.col("crowd").alias("other_crowd"), F.col("block").alias("other"))
+    """Each row once for every `other` block, its own included, that may hold a partner for it."""
+    size, bundle = F.col("n_shingles"), F.xxhash64("anchor", F.floor(F.col("number") / _BUNDLE_BLOCKS))
+    probes = rows.withColumns({"bundle": bundle, "column": F.explode("probes")})
+    holders = materialize(
+        probes.groupBy("column", "bundle", F.col("crowd").alias("other_crowd"), F.col("block").alias("other"))
         .agg(F.count("*").alias("holders"), F.min(size).alias("least"), F.max(size).alias("most"))
-        .groupBy("column", "other_crowd")
+        .groupBy("column", "bundle", "other_crowd")
         .agg(F.collect_list(F.struct("other", "holders", "least", "most")).alias("blocks"))
+        .drop("bundle")
     )
     return (
         lookup_join(probes, holders, "column", "inner")
@@ -227,16 +243,64 @@ def _tile_members(rows: DataFrame, bound: Fraction) -> DataFrame:
         .where(_reaches(F.col("most"), size, bound) & _reaches(size, F.col("least"), bound))
         .select("doc_id", size, "copies", "block", "other")
         .distinct()
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("other")
     )
 
 
+def _parcels(matrix: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per block and tile. A block with very many tiles is packed in several shifts."""
+    loads = members.groupBy("block").agg(F.ceil(F.count("*") / _PACKED_AT_ONCE).alias("shifts"))
+    shift = F.pmod("other", F.coalesce("shifts", F.lit(1))).alias("shift")
+    senders = materialize(
+        lookup_join(members, materialize(loads.where(F.col("shifts") > 1)), "block")
+        .groupBy("doc_id", "n_shingles", "copies", "block", shift)
+        .agg(F.collect_list("other").alias("others"))
+    )
+    return _with_columns(matrix, senders).groupBy("block", "shift").applyInArrow(_pack, _PARCEL)
+
+
+def _pack(block: pa.Table) -> pa.Table:
+    """For each tile of a block: the block's `core`, and the rows needed there as bits for the core and `extras`."""
+    columns, others = Sequences.unpack(block["columns"], np.int64), block["others"].combine_chunks()
+    core = _core(columns)
+    is_common, held = np.isin(columns.values, core), np.zeros((len(block), len(core)), bool)
+    held[columns.owners[is_common], np.searchsorted(core, columns.values[is_common])] = True
+    fields = {name: block[name].combine_chunks() for name in ("doc_id", "n_shingles", "copies")}
+    fields["in_core"] = pa.array(map(bytes, np.packbits(held, axis=1)), pa.binary())
+    fields["extras"] = columns.where(~is_common).pack()
+
+    own, targets = block["block"][0].as_py(), others.flatten().to_numpy()
+    senders = pc.list_parent_indices(others).take(np.argsort(targets))
+    partners, counts = np.unique(targets, return_counts=True)
+    rows = pa.StructArray.from_arrays(list(fields.values()), list(fields)).take(senders)
+    return pa.table(
+        {
+            "low_block": np.minimum(partners, own),
+            "high_block": np.maximum(partners, own),
+            "block": np.full_like(partners, own),
+            "core": pa.array([core.tobytes()] * len(partners), pa.binary()),
+            "rows": pa.ListArray.from_arrays(prefix_sums(counts).astype(np.int32), rows),
+        }
+    )
+
+
+def _unpack(core: bytes, rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the column of every entry in a parcel."""
+    common, extras = np.frombuffer(core, np.int64), Sequences.unpack(rows.field("extras"), np.int64)
+    bits = Sequences.unpack(rows.field("in_core"), np.uint8).values.reshape(len(rows), -1)
+    owners, places = np.nonzero(np.unpackbits(bits, axis=1, count=len(common)))
+    return np.concatenate([owners, extras.owners]), np.concatenate([common[places], extras.values])
+
+
 def _multiply(tile: pa.Table, bound: Fraction) -> pa.Table:
     """For each row with a link in this tile: the documents that it links with, and the least id that it reaches."""
-    ids, sizes, copies, block = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "copies", "block"))
-    low, high = (block == tile[side][0].as_py() for side in ("low_block", "high_block"))
-    overlaps = _overlaps(Sequences.unpack(tile["columns"], np.int64), low, high)
+    parcels = [rows.values for rows in tile["rows"]]
+    lengths, rows = [len(parcel) for parcel in parcels], pa.concat_arrays(parcels)
+    owners, columns = zip(*map(_unpack, tile["core"].to_pylist(), parcels))
+    owners = np.concatenate([own + before for own, before in zip(owners, prefix_sums(lengths))])
+    ids, sizes, copies = (rows.field(name).to_numpy() for name in ("doc_id", "n_shingles", "copies"))
+    low, high = (pc.equal(tile["block"], tile[side]).to_numpy().repeat(lengths) for side in ("low_block", "high_block"))
+
+    overlaps = _overlaps(owners, np.concatenate(columns), low, high)
     linked = np.zeros((len(ids), len(ids)), bool)
     linked[np.ix_(low, high)] = _reaches(overlaps, sizes[low, None] + sizes[high] - overlaps, bound)
     linked |= linked.T
@@ -249,18 +313,18 @@ def _multiply(tile: pa.Table, bound: Fraction) -> pa.Table:
     return pa.table({"doc_id": ids[found], "root": roots[found], "links": (linked @ copies)[found]})
 
 
-def _overlaps(rows: Sequences, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def _overlaps(owners: np.ndarray, columns: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """The product of the `low` rows with the `high` ones, summed over dense slabs of the columns that both use."""
-    owners, (distinct, columns) = rows.owners, np.unique(rows.values, return_inverse=True)
+    distinct, columns = np.unique(columns, return_inverse=True)
     in_low, in_high = (np.bincount(columns[side[owners]], minlength=len(distinct)) > 0 for side in (low, high))
     useful = in_low & in_high & (np.bincount(columns) > 1)
     owners, columns = owners[useful[columns]], (np.cumsum(useful) - 1)[columns[useful[columns]]]
 
     overlaps = np.zeros((low.sum(), high.sum()), np.int64)
-    total, width = useful.sum(), max(_DENSE_CELLS // len(rows), 1)
+    total, width = useful.sum(), max(_DENSE_CELLS // len(low), 1)
     for start in range(0, total, width):
         inside = (columns >= start) & (columns < start + width)
-        slab = np.zeros((len(rows), min(width, total - start)), np.float32)
+        slab = np.zeros((len(low), min(width, total - start)), np.float32)
         slab[owners[inside], columns[inside] - start] = 1
         overlaps += (slab[low] @ slab[high].T).astype(np.int64)
     return overlaps

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from portledger.llm import jaccard
 from portledger.llm.jaccard import similarity_classes, without_near_duplicates
@@ -44,7 +45,9 @@ def tricky_corpus() -> list[tuple]:
 
 
 @pytest.mark.parametrize(("percent", "block_rows"), [(80, 512), (80, 4), (65, 7)])
-def test_classes_and_links_equal_comparing_all_pairs(spark, percent, block_rows):
+def test_classes_and_links_equal_comparing_all_pairs(spark, monkeypatch, percent, block_rows):
+    monkeypatch.setattr(jaccard, "_PACKED_AT_ONCE", 8 * block_rows)
+    monkeypatch.setattr(jaccard, "_BUNDLE_BLOCKS", block_rows)
     rows = tricky_corpus()
     found = similarity_classes(documents(spark, rows), percent / 100, block_rows=block_rows)
     assert sorted(rows_of(found)) == all_pairs(rows, percent)
@@ -58,6 +61,21 @@ def test_a_crowd_of_close_copies_is_counted_without_multiplying_any_tile(spark,
     assert sorted(rows_of(found)) == [(n, 296, 0, 2999) for n in range(3000)]
 
 
+def test_loose_copies_travel_to_their_tiles_as_small_differences(spark, monkeypatch):
+    chance, base, parcels_of, sizes = random.Random(3), prose(1, 300), jaccard._parcels, []
+    rows = [(n, text_of(edited(base, *chance.sample(range(300), 4), mark=f"n{n}-"))) for n in range(300)]
+
+    def measuring(matrix, members):
+        parcels = parcels_of(matrix, members)
+        sent = parcels.select(F.inline("rows")).select(F.length("in_core") + F.length("extras"))
+        sizes.extend(size for (size,) in rows_of(sent))
+        return parcels
+
+    monkeypatch.setattr(jaccard, "_parcels", measuring)
+    assert sorted(rows_of(similarity_classes(documents(spark, rows), block_rows=50))) == all_pairs(rows)
+    assert len(sizes) > 3 * len(rows) and sum(sizes) / len(sizes) < 8 * 296 / 20
+
+
 def test_skipping_connected_pairs_loses_no_connection(spark):
     rows = tricky_corpus()
     found = similarity_classes(documents(spark, rows), count_links=False, block_rows=3)
