@@ -8,7 +8,7 @@ Only subtrees as wide as a passage matter, and a text of n tokens has about 2n /
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from portledger.llm.sequences import Sequences, coverage, ranges
+from portledger.llm.sequences import Sequences, coverage, previous_places, ranges
 
 # The passages that start from `first` to `last` all have the token at `pivot` as their min-hash, or `signature`.
 WINDOW = np.dtype([("signature", np.uint64), ("pivot", np.int64), ("first", np.int64), ("last", np.int64)])
@@ -95,6 +95,28 @@ def agreeing_passages(ours: np.ndarray, theirs: np.ndarray, min_agreeing: int) -
     return passages, passages + shifts[best[passages], 0]
 
 
+def equal_passages(ours: Sequences, theirs: Sequences, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs of texts with 32-bit tokens, the starts of our passages and of partners with the very same tokens.
+
+    These agree in every hash. Repetitive text can hold them at more shifts than its pivots name.
+    """
+    (starts, digests), (their_starts, their_digests) = _set_digests(ours, width), _set_digests(theirs, width)
+    order = np.argsort(their_digests)
+    nearest = order[np.searchsorted(their_digests[order], digests) % len(order)]
+    is_equal = their_digests[nearest] == digests
+    return starts[is_equal], their_starts[nearest[is_equal]]
+
+
+def _set_digests(texts: Sequences, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start of each passage, and the number of its text above a 44-bit sum over its distinct tokens."""
+    spread = texts.values * np.uint64(xxh3_64_intdigest(b"") | 1)
+    terms = (spread ^ spread >> np.uint64(32)).view(np.int64)
+    steps = np.append(0, -terms)
+    np.add.at(steps, np.maximum(previous_places(terms), np.arange(len(terms)) - width) + 1, terms)
+    starts = ranges(texts.bounds[:-1], texts.lengths - width + 1)
+    return starts, texts.owners[starts] << 44 | np.cumsum(steps)[starts] & 2**44 - 1
+
+
 def similarities(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of each row of `ours` with the same row of `theirs`."""
     result = np.ones(len(ours))

@@ -7,12 +7,13 @@
 3. Within a pair, an interval join of all their windows finds the passages that agree in enough hashes, and
    their exact similarity decides.
 4. A first holder with only part of a passage can stand between two copies of it. So passages that remain unmatched,
-   though earlier documents have enough of their signatures, are paired with the holders of their probes: a few
-   at first, then ever more, until they match or no holder is left.
+   though earlier documents have enough of their signatures, are paired with the holders of their probes: the
+   earliest at first, then ever more, until they match or no holder is left.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from portledger.llm.compact_windows import agreeing_passages, compact_windows, similarities
+from portledger.llm.compact_windows import agreeing_passages, compact_windows, equal_passages, similarities
 from portledger.llm.frequencies import with_commonness
 from portledger.llm.probes import REPETITIVE, SLACK, Passages, bitmap_words
 from portledger.llm.sequences import Sequences, coverage, portions, ranges, shingle_hashes, word_hashes
 from portledger.llm.sieve import Sieve, sieved
 from portledger.llm.spans import merged, spaced_words, without_spans
 from portledger.operators.joins import lookup_join
+from portledger.operators.ranking import page
 from portledger.session import parallelism
 from portledger.workspace import materialize, staged
 
@@ -36,7 +38,7 @@ _PIECE_PASSAGES = 1024
 _PORTION_BYTES = 2**19
 _COMPARED_AT_ONCE = 2048
 _PROBED_AT_ONCE = 16384
-_FIRST_REACH = 3
+_FIRST_REACH = 16
 _WIDENING = 32
 _MATCH = "doc_id bigint, source_doc_id bigint, start bigint, stop bigint, similarity double"
 _PLACE = "struct<doc_id: bigint, start: bigint>"
@@ -84,8 +86,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     copies = pieces.where(F.col("tokens").isNull()).select(
         "piece.*", "source_doc_id", "stop", F.lit(1.0).alias("similarity")
     )
-    originals = pieces.where(F.col("tokens").isNotNull()).select("piece", *_CONTENT)
-    firsts = materialize(_with_first_holders(pieces))
+    originals = pieces.where(F.col("tokens").isNotNull())
+    firsts = materialize(_with_first_holders(originals))
     likely = firsts.where(F.size("signatures") >= search.min_agreeing)
     found = materialize(_stretches(copies.unionByName(_verified(likely, originals, search))))
 
@@ -120,7 +122,7 @@ def _distinct_pieces(docs: DataFrame, search: PassageSearch) -> DataFrame:
     pieces = materialize(_suspect_pieces(docs, search))
     earliest = pieces.groupBy("digest").agg(F.min("piece.doc_id").alias("source_doc_id"))
     is_original = F.col("piece.doc_id") == F.col("source_doc_id")
-    content = [F.when(is_original, F.col(name)).alias(name) for name in (*_CONTENT, "signatures")]
+    content = [F.when(is_original, F.col(name)).alias(name) for name in (*_CONTENT, "signatures", "repetitive")]
     return lookup_join(pieces, earliest, "digest", "inner").select("piece", "stop", "source_doc_id", *content)
 
 
@@ -130,8 +132,8 @@ def _suspect_pieces(docs: DataFrame, search: PassageSearch) -> DataFrame:
         return tokens, tokens
 
     def finish(ids: np.ndarray, tokens: Sequences, commonness: np.ndarray) -> pa.Table:
-        suspects = Passages(tokens.viewed_as(np.int64), commonness, search.width, search.threshold).suspects
-        starts, lengths = _cut_into_pieces(suspects, search.width)
+        passages = Passages(tokens.viewed_as(np.int64), commonness, search.width, search.threshold)
+        starts, lengths = _cut_into_pieces(passages.suspects, search.width)
         places, owners = ranges(starts, lengths), np.searchsorted(tokens.bounds, starts, "right") - 1
         pieces, origins = Sequences.of_lengths(tokens.values[places], lengths), starts - tokens.bounds[owners]
         windows = compact_windows(pieces, search.width, search.hashes)
@@ -145,11 +147,12 @@ def _suspect_pieces(docs: DataFrame, search: PassageSearch) -> DataFrame:
                 "upper_halves": Sequences((pieces.values >> 32).astype(np.uint32), pieces.bounds).pack(),
                 "commonness": Sequences(commonness[places], pieces.bounds).pack(),
                 "signatures": Sequences(windows.values["signature"], windows.bounds).distinct().as_lists(np.int64),
+                "repetitive": pieces.where(passages.in_repetitive()[places]).distinct().as_lists(np.int64),
             }
         )
 
     schema = f"""piece {_PLACE}, stop bigint, digest binary,
-        tokens binary, upper_halves binary, commonness binary, signatures array<bigint>"""
+        tokens binary, upper_halves binary, commonness binary, signatures array<bigint>, repetitive array<bigint>"""
     return with_commonness(docs, analyse, finish, schema)
 
 
@@ -196,11 +199,11 @@ def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
     for pairs in (batch[rows] for batch in batches for rows in portions(batch["source_tokens"], _PORTION_BYTES)):
         ours, theirs = (Sequences.unpack(pairs[side], np.uint32) for side in ("tokens", "source_tokens"))
         our_windows, their_windows = (compact_windows(side, search.width, search.hashes) for side in (ours, theirs))
-        candidates = [
+        agreeing = [
             np.add(agreeing_passages(our_windows[n], their_windows[n], search.min_agreeing), [[start], [their_start]])
             for n, (start, their_start) in enumerate(zip(ours.bounds[:-1], theirs.bounds))
         ]
-        starts, stops, similarity = _matching_runs(ours.values, theirs.values, *np.hstack(candidates), search)
+        starts, stops, similarity = _matching_runs(ours, theirs, np.hstack(agreeing), search)
         pair = np.searchsorted(ours.bounds, starts, "right") - 1
         piece, source = pairs["piece"].take(pair), pairs["source"].take(pair)
         origins = piece.field("start").to_numpy() - ours.bounds[pair]
@@ -209,54 +212,62 @@ def _verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
 
 
 def _matching_runs(
-    ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, their_starts: np.ndarray, search: PassageSearch
+    ours: Sequences, theirs: Sequences, agreeing: np.ndarray, search: PassageSearch
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words, and the least similarity, of each run of consecutive candidates that reach the threshold."""
-    passages, partners = sliding_window_view(ours, search.width), sliding_window_view(theirs, search.width)
-    similarity = np.empty(len(starts))
-    for at in range(0, len(starts), _COMPARED_AT_ONCE):
-        some = slice(at, at + _COMPARED_AT_ONCE)
-        similarity[some] = similarities(passages[starts[some]], partners[their_starts[some]])
-    matching = similarity >= search.threshold
-    starts, their_starts = starts[matching], their_starts[matching]
+    """The words, and the least similarity, of each run of consecutive passages that reach the threshold."""
+    passages, partners = (sliding_window_view(side.values, search.width) for side in (ours, theirs))
+    similarity, partner = np.zeros(len(passages)), np.zeros(len(passages), np.int64)
+    equal, their_equal = equal_passages(ours, theirs, search.width)
+    similarity[equal], partner[equal] = 1, their_equal
+    agreeing = agreeing[:, similarity[agreeing[0]] < 1]
+    for at in range(0, agreeing.shape[1], _COMPARED_AT_ONCE):
+        some, their_starts = agreeing[:, at : at + _COMPARED_AT_ONCE]
+        similarity[some], partner[some] = similarities(passages[some], partners[their_starts]), their_starts
+    starts = np.flatnonzero(similarity >= search.threshold)
     first, last = _runs(starts, max_step=1)
 
     def in_common(end: np.ndarray) -> np.ndarray:
-        return (passages[starts[end], :, None] == partners[their_starts[end], None, :]).any(axis=2)
+        return (passages[starts[end], :, None] == partners[partner[starts[end]], None, :]).any(axis=2)
 
     lead, trail = in_common(first).argmax(axis=1), in_common(last)[:, ::-1].argmax(axis=1)
-    least = np.minimum.reduceat(similarity[matching], first)
+    least = np.minimum.reduceat(similarity[starts], first)
     return starts[first] + lead, starts[last] + search.min_words - trail, least
 
 
 def _with_hidden_copies(found: DataFrame, asking: DataFrame, pieces: DataFrame, search: PassageSearch) -> DataFrame:
     """`found`, and what else the `asking` pieces, with the `signatures` of earlier ones, share with earlier pieces.
 
-    A pass takes about `reach` holders of each probe, the first among them, so a common passage is settled long before
-    it has met them all. A piece leaves only when no match could add to it, or after a pass that took all holders.
+    A pass takes the earliest `reach` holders of each probe, so a common passage is settled long before it has met
+    them all. A piece leaves only when no match could add to it, or after a pass that took all earlier holders.
     """
-    reach = _FIRST_REACH
-    while not (asking := materialize(asking)).isEmpty():
-        probes = materialize(_probes(_among(pieces, asking).join(asking.hint("shuffle_hash"), "piece"), found, search))
+    repetitive = Sieve.of(pieces.select(F.explode("repetitive").alias("token")))
+    pieces, reach = pieces.select("piece", *_CONTENT), _FIRST_REACH
+    while not (asking := materialize(_with_spans(asking, found))).isEmpty():
+        probes = materialize(_probes(pieces, asking, repetitive, search))
         if probes.isEmpty():
             break
         holders = materialize(_holders(pieces, Sieve.of(probes.select("key")), search))
-        keys = materialize(holders.groupBy("key").agg(F.min("source").alias("first"), F.count("*").alias("holders")))
-        held_earlier = F.col("first.doc_id") < F.col("piece.doc_id")
-        probes = materialize(lookup_join(probes, keys, "key", "inner").where(held_earlier))
-        pairs = materialize(_plausible_pairs(probes, lookup_join(holders, keys, "key", "inner"), reach, search))
-        if not pairs.isEmpty():
+        met = materialize(_meetings(probes, holders, reach, search))
+        if not (pairs := met.where("is_plausible")).isEmpty():
             found = materialize(_stretches(found.unionByName(_verified(pairs, pieces, search, uneven=True))))
-        unfinished = probes.where(F.col("holders") > reach).select("piece").distinct()
-        asking, reach = asking.join(unfinished, "piece"), reach * _WIDENING
+        asking, reach = asking.join(met.where("is_last"), "piece", "left_semi"), reach * _WIDENING
     return found
 
 
-def _passages_in(pieces: pa.RecordBatch, search: PassageSearch) -> Passages:
-    """The pieces with all 64 bits of their tokens, which it takes to tell them apart across the corpus."""
+def _with_spans(asking: DataFrame, found: DataFrame) -> DataFrame:
+    spans = _spans_by_document(found).hint("shuffle_hash")
+    return asking.select("piece", "signatures", "piece.doc_id").join(spans, "doc_id", "left")
+
+
+def _whole_tokens(pieces: pa.RecordBatch) -> Sequences:
+    """All 64 bits of the tokens, which it takes to tell them apart across the corpus."""
     lower, upper = (Sequences.unpack(pieces[half], np.uint32) for half in ("tokens", "upper_halves"))
-    tokens = Sequences(upper.values.astype(np.int64) << 32 | lower.values, lower.bounds)
-    return Passages(tokens, Sequences.unpack(pieces["commonness"], np.uint8).values, search.width, search.threshold)
+    return Sequences(upper.values.astype(np.int64) << 32 | lower.values, lower.bounds)
+
+
+def _passages_in(pieces: pa.RecordBatch, search: PassageSearch) -> Passages:
+    commonness = Sequences.unpack(pieces["commonness"], np.uint8).values
+    return Passages(_whole_tokens(pieces), commonness, search.width, search.threshold)
 
 
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,26 +279,27 @@ def _bitmap(side: str, search: PassageSearch) -> list[str]:
     return [f"{side}_{word}" for word in range(bitmap_words(search.width))]
 
 
-def _probes(pieces: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
-    """A row per passage that could still add to what was `found`, and per `key` that leads to its copies."""
+def _probes(pieces: DataFrame, asking: DataFrame, repetitive: Sieve, search: PassageSearch) -> DataFrame:
+    """A row per passage that could still add to its document's `spans`, and per `key` that leads to its copies."""
     numbers = ["key", "size", "known", *_bitmap("ours", search)]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches):
             passages = _passages_in(rows, search)
-            stretches, starts = _stretch_numbers(rows, passages.tokens, search), passages.suspects
-            starts = starts[(stretches[starts] == 0) | (stretches[starts] != stretches[starts + search.width - 1])]
-            starts = starts[_earlier_signatures(rows, passages.tokens, search)[starts] >= search.min_agreeing]
-            for at in range(0, len(starts), _PROBED_AT_ONCE):
-                for asking, keys in passages.probes(starts[at : at + _PROBED_AT_ONCE], stretches):
-                    piece = rows["piece"].take(np.searchsorted(passages.tokens.bounds, asking, "right") - 1)
-                    bitmaps = passages.bitmaps(asking, asking + search.width)
-                    columns = [piece, keys, passages.sizes[asking], passages.known[asking], *bitmaps]
-                    yield pa.record_batch(columns, ["piece", *numbers])
+            stretches = _stretch_numbers(rows, passages.tokens, search)
+            unsettled = passages.unsettled(stretches)
+            unsettled = unsettled[_earlier_signatures(rows, passages.tokens, search)[unsettled] >= search.min_agreeing]
+            for at, mark in product(range(0, len(unsettled), _PROBED_AT_ONCE), (0, REPETITIVE)):
+                starts, keys = passages.probes(unsettled[at : at + _PROBED_AT_ONCE], stretches, mark)
+                if mark == REPETITIVE:
+                    starts, keys = np.stack([starts, keys])[:, repetitive.passes(keys ^ mark)].copy()
+                piece = rows["piece"].take(np.searchsorted(passages.tokens.bounds, starts, "right") - 1)
+                bitmaps = passages.bitmaps(starts, starts + search.width)
+                columns = [piece, keys, passages.sizes[starts], passages.known[starts], *bitmaps]
+                yield pa.record_batch(columns, ["piece", *numbers])
 
-    spans = _spans_by_document(found).hint("shuffle_hash")
     schema = ", ".join([f"piece {_PLACE}", *[f"{name} bigint" for name in numbers]])
-    return pieces.join(spans, F.col("piece.doc_id") == F.col("doc_id"), "left").mapInArrow(listed, schema)
+    return _among(pieces, asking).join(asking.hint("shuffle_hash"), "piece").mapInArrow(listed, schema)
 
 
 def _stretch_numbers(pieces: pa.RecordBatch, tokens: Sequences, search: PassageSearch) -> np.ndarray:
@@ -311,36 +323,40 @@ def _earlier_signatures(pieces: pa.RecordBatch, tokens: Sequences, search: Passa
 
 
 def _holders(pieces: DataFrame, wanted: Sieve, search: PassageSearch) -> DataFrame:
-    """Each `source` that holds a wanted `key`, with the `fewest` tokens and the bitmap of its passages there."""
-    numbers = ["key", "fewest", *_bitmap("theirs", search)]
+    """Per wanted `key` and text around it: the first `source`, and the `fewest` tokens and bitmap of its passages."""
+    numbers = ["key", "context", "fewest", *_bitmap("theirs", search)]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches):
-            passages = _passages_in(rows, search)
-            for mark in (0, REPETITIVE):
-                keys = passages.tokens.values ^ mark
-                places = np.flatnonzero(wanted.passes(keys))
-                fewest, bitmaps = passages.around(places)
+            tokens = _whole_tokens(rows)
+            is_wanted = wanted.passes(np.stack([tokens.values, tokens.values ^ REPETITIVE]))
+            has_any = tokens.sums(is_wanted.any(axis=0)) > 0
+            if has_any.any():
+                rows, (plain, marked) = rows.filter(has_any), is_wanted[:, has_any[tokens.owners]]
+                passages = _passages_in(rows, search)
+                places = np.concatenate([np.flatnonzero(plain), np.flatnonzero(marked & passages.in_repetitive())])
+                keys = passages.tokens.values[places] ^ REPETITIVE * (np.arange(len(places)) >= plain.sum())
+                contexts, fewest, bitmaps = passages.around(places)
                 source = rows["piece"].take(passages.tokens.owners[places])
-                held = pa.record_batch([source, keys[places], fewest, *bitmaps], ["source", *numbers])
-                yield held.filter(fewest < search.width) if mark == REPETITIVE else held
+                yield pa.record_batch([source, keys, contexts, fewest, *bitmaps], ["source", *numbers])
 
     schema = ", ".join([f"source {_PLACE}", *[f"{name} bigint" for name in numbers]])
-    return pieces.mapInArrow(listed, schema).distinct()
+    return pieces.mapInArrow(listed, schema).groupBy(*numbers).agg(F.min("source").alias("source"))
 
 
-def _plausible_pairs(probes: DataFrame, holders: DataFrame, reach: int, search: PassageSearch) -> DataFrame:
-    """Each `piece` with every earlier `source` in `reach` whose bitmap leaves room for a match."""
-    turn = F.pmod(F.xxhash64("source"), F.lit(2**40)) / 2**40 * (F.col("holders") - 1)
-    in_reach = holders.where((F.col("source") == F.col("first")) | (turn < reach - 1)).drop("first", "holders")
+def _meetings(probes: DataFrame, holders: DataFrame, reach: int, search: PassageSearch) -> DataFrame:
+    """Each `piece` with the earlier sources in `reach` whose bitmap leaves room for a match, or that are the last."""
+    in_reach = materialize(page(holders, ["source", "context"], reach, keys=["key"]))
     words = zip(_bitmap("ours", search), _bitmap("theirs", search))
     shared = F.col("known") - sum(F.bit_count(F.col(ours).bitwiseAND(F.bitwise_not(theirs))) for ours, theirs in words)
     union = F.col("size") + F.greatest(F.col("fewest") - shared, F.lit(0))
+    marks = {"is_plausible": shared + SLACK >= search.threshold * union, "is_last": F.col("position") == reach}
     return (
-        lookup_join(probes.repartition(parallelism(probes.sparkSession), "piece"), in_reach, "key", "inner")
-        .where((F.col("source.doc_id") < F.col("piece.doc_id")) & (shared + SLACK >= search.threshold * union))
-        .select("piece", "source")
-        .distinct()
+        lookup_join(probes, in_reach, "key", "inner")
+        .withColumns(marks)
+        .where((F.col("source.doc_id") < F.col("piece.doc_id")) & (F.col("is_plausible") | F.col("is_last")))
+        .groupBy("piece", "source")
+        .agg(*[F.bool_or(name).alias(name) for name in marks])
     )
 
 

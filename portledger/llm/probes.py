@@ -9,13 +9,13 @@ and every bit that only the passage has proves a token missing (Sandes, Teodoro
 """
 
 import math
-from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from portledger.llm.frequencies import STEPS_PER_DOUBLING
-from portledger.llm.sequences import Sequences, coverage, ranges
+from portledger.llm.sequences import Sequences, coverage, prefix_sums, previous_places, ranges
 
 # Keeps a rounding error from raising a bound.
 SLACK = 1e-9
@@ -23,6 +23,9 @@ SLACK = 1e-9
 # key, which differs in this bit, so that a search for such copies doesn't meet all the others.
 REPETITIVE = 1
 _BITS_PER_TOKEN = 5
+# An odd number and its inverse, for a rolling hash that wraps around at 64 bits.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 
 
 def bitmap_words(width: int) -> int:
@@ -39,39 +42,69 @@ class Passages:
 
     def __init__(self, tokens: Sequences, commonness: np.ndarray, width: int, threshold: float):
         self.tokens, self.commonness, self.width, self.threshold = tokens, commonness, width, threshold
-        self._previous = _previous_places(tokens.values)
+        self._previous = previous_places(tokens.values)
         self.sizes = self._distinct_among(np.arange(len(commonness)))
         self.known = self._distinct_among(np.flatnonzero(commonness))
         starts = ranges(tokens.bounds[:-1], np.maximum(tokens.lengths - width + 1, 0))
         self.suspects = starts[self._spare(starts, 0) >= 0]
 
-    def probes(self, starts: np.ndarray, stretches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For some suspects, the start and key of each probe. `stretches` numbers each token's found stretch, or is 0."""
+    def probes(self, starts: np.ndarray, stretches: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and key of each probe of some suspects, for `REPETITIVE` copies or, with a `mark` of 0, others.
+
+        `stretches` numbers the found stretch in which each token lies, or is 0.
+        """
+        spare = self._spare(starts, 0 if mark == REPETITIVE else self.width)
+        starts, spare = starts[spare >= 0], spare[spare >= 0]
         tokens, previous, commonness, stretches = (
             sliding_window_view(values, self.width)[starts]
             for values in (self.tokens.values, self._previous, self.commonness, stretches)
         )
-        is_known, holders = commonness > 0, 2 ** (commonness / STEPS_PER_DOUBLING)
+        is_known, holders = commonness > 0, np.exp2(commonness / np.float32(STEPS_PER_DOUBLING))
         counted = is_known & (previous < starts[:, None])
-        ranks = np.where(counted, holders, np.inf).argsort(axis=1, kind="stable").argsort(axis=1)
+        ranks = np.where(counted, commonness, 255).argsort(axis=1, kind="stable").argsort(axis=1)
         outside = [is_known & ((stretches == 0) | (stretches != stretches[:, [at]])) for at in (0, self.width // 2, -1)]
-        for mark, their_size in ((0, self.width), (REPETITIVE, 0)):
-            choices = np.stack([ranks <= self._spare(starts, their_size)[:, None], *outside])
-            cheapest = choices[(choices * holders).sum(axis=2).argmin(axis=0), np.arange(len(starts))]
-            yield starts.repeat(cheapest.sum(axis=1)), tokens[cheapest] ^ mark
-
-    def around(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of all passages that hold the token at each place: the fewest distinct tokens in one, and their bitmap."""
+        choices = np.stack([ranks <= spare[:, None], *outside])
+        cheapest = choices[(choices * holders).sum(axis=2).argmin(axis=0), np.arange(len(starts))]
+        return starts.repeat(cheapest.sum(axis=1)), tokens[cheapest] ^ mark
+
+    def unsettled(self, stretches: np.ndarray) -> np.ndarray:
+        """The suspects whose known tokens don't all lie in one of the `stretches`."""
+        known = np.flatnonzero(self.commonness)
+        first = stretches[known[np.searchsorted(known, self.suspects)]]
+        last = stretches[known[np.searchsorted(known, self.suspects + self.width) - 1]]
+        return self.suspects[(first == 0) | (first != last)]
+
+    def in_repetitive(self) -> np.ndarray:
+        """For each token, whether it is known and lies in a suspect that repeats some token."""
+        starts = self.suspects[self.sizes[self.suspects] < self.width]
+        return (coverage(starts, starts + self.width, len(self.commonness)) > 0) & (self.commonness > 0)
+
+    def around(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of all passages that hold the token at each place: a digest, the fewest distinct tokens, and a bitmap.
+
+        The digest leaves out which tokens they have that no other document does. Holders with the same digest are
+        therefore equally similar to any passage elsewhere.
+        """
         owners = np.searchsorted(self.tokens.bounds, places, "right") - 1
         starts = np.maximum(places - self.width + 1, self.tokens.bounds[owners])
         stops = np.minimum(places + self.width, self.tokens.bounds[owners + 1])
-        return _over_ranges(np.minimum, self.sizes, starts, stops - self.width + 1), self.bitmaps(starts, stops)
+        every = np.arange(len(self.commonness))
+        blanks = np.where(self._previous < 0, self.width, np.minimum(every - self._previous, self.width))
+        up, down = (np.cumprod(np.full(len(every), base, np.uint64)).view(np.int64) for base in (_BASE, _INVERSE))
+        rolled = prefix_sums(np.where(self.commonness > 0, self.tokens.values, blanks) * up)
+        fewest = _over_ranges(np.minimum, self.sizes, starts, stops - self.width + 1)
+        return (rolled[stops] - rolled[starts]) * down[places], fewest, self.bitmaps(starts, stops)
 
     def bitmaps(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """A bit for every known token in each range, as an array of (word, range)."""
-        tokens, words = self.tokens.values, bitmap_words(self.width)
-        bits = ((tokens >> 40) % words == np.arange(words)[:, None]) & (self.commonness > 0)
-        return _over_ranges(np.bitwise_or, bits.astype(np.int64) << (tokens >> 32 & 63), starts, stops)
+        return _over_ranges(np.bitwise_or, self._bits, starts, stops)
+
+    @cached_property
+    def _bits(self) -> np.ndarray:
+        known = np.flatnonzero(self.commonness)
+        bits = np.zeros((bitmap_words(self.width), len(self.commonness) + 1), np.int64)
+        bits[(self.tokens.values[known] >> 40) % len(bits), known] = 1 << (self.tokens.values[known] >> 32 & 63)
+        return bits
 
     def _spare(self, starts: np.ndarray, their_size: int) -> np.ndarray:
         """How many of each passage's known tokens a copy may lack, if it has at least `their_size` tokens itself."""
@@ -85,16 +118,7 @@ class Passages:
         return coverage(firsts, places + 1, len(self._previous))
 
 
-def _previous_places(tokens: np.ndarray) -> np.ndarray:
-    """Where each token last occurred before, or -1."""
-    order = np.argsort(tokens, kind="stable")
-    again = np.flatnonzero(np.diff(tokens[order]) == 0)
-    previous = np.full(len(tokens), -1)
-    previous[order[again + 1]] = order[again]
-    return previous
-
-
 def _over_ranges(combine: np.ufunc, values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Combine the values in each half-open range along the last axis. No range may be empty."""
-    padded = np.concatenate([values, values[..., :1]], axis=-1)[..., : stops.max(initial=0) + 1]
-    return np.ascontiguousarray(combine.reduceat(padded, np.column_stack([starts, stops]).ravel(), axis=-1)[..., ::2])
+    """Combine the values in each half-open range along the last axis. No range may be empty or hold the last value."""
+    edges = np.column_stack([starts, stops]).ravel()
+    return np.ascontiguousarray(combine.reduceat(values[..., : stops.max(initial=0) + 1], edges, axis=-1)[..., ::2])

@@ -104,6 +104,16 @@ def coverage(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size]
 
 
+def previous_places(hashes: np.ndarray) -> np.ndarray:
+    """Where each signed hash last occurred before, or -1. With places in their lowest bits, a plain sort is stable."""
+    low_bits = 2 ** len(hashes).bit_length() - 1
+    ordered = np.sort(hashes & ~low_bits | np.arange(len(hashes)))
+    again = np.flatnonzero((ordered[1:] ^ ordered[:-1]) & ~low_bits == 0)
+    previous = np.full(len(hashes), -1)
+    previous[ordered[again + 1] & low_bits] = ordered[again] & low_bits
+    return previous
+
+
 def portions(column: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a text or binary column into runs of rows that exceed `max_bytes` by at most their last row."""
     sizes = pc.binary_length(column).fill_null(0).to_numpy()

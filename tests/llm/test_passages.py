@@ -40,16 +40,18 @@ def test_exact_and_edited_passages_are_found_and_cut(spark):
         (6, "Before\n\n" + text_of(long[100:2900]) + "\nafter "),
         (7, text_of(prose(71, 60) * 2)),
         *[(doc_id, text_of(["again"] * 70)) for doc_id in (8, 9)],
+        *[(doc_id, text_of(prose(81, 9) * times)) for doc_id, times in ((11, 6), (12, 40))],
     ]
     docs = documents(spark, rows)
     found = repeated_passages(docs)
-    assert sorted(rows_of(found.where("source_doc_id IN (1, 8)"), *SPAN)) == [
+    assert sorted(rows_of(found.where("source_doc_id IN (1, 8, 11)"), *SPAN)) == [
         (2, 1, 7, 57),
         (4, 1, 10, 110),
         (5, 1, 0, 81),
         (6, 1, 1, 2801),
         (9, 8, 0, 70),
         (10, 1, 7, 56),
+        (12, 11, 0, 360),
     ]
     cleaned = without_passages(docs, found)
     texts = dict(rows_of(cleaned, "doc_id", "text"))
@@ -93,6 +95,14 @@ def test_a_near_copy_finds_its_one_source_among_many_holders_of_fragments(spark,
     assert rows_of(repeated_passages(documents(spark, rows)), *SPAN) == [(301, 300, 60, 112)]
 
 
+def test_passes_widen_until_the_source_is_in_reach(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_FIRST_REACH", 1)
+    passage = prose(1, 52)
+    shown = [passage[:44], passage[8:], passage, edited(passage, 26)]
+    rows = [(n, text_of(prose(1000 + n, 60), part)) for n, part in enumerate(shown)]
+    assert rows_of(repeated_passages(documents(spark, rows)), *SPAN) == [(3, 2, 60, 112)]
+
+
 def test_a_copy_across_the_seam_of_two_repeats_is_found(spark):
     rows, expected = [], []
     for n in range(0, 400, 4):

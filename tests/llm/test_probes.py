@@ -9,8 +9,8 @@ from portledger.llm.sequences import Sequences
 from portledger.llm.sieve import Sieve, sieved
 
 WIDTH = 6
-TOKENS = st.integers(0, 8).map(lambda number: xxh3_64_intdigest(bytes([number])) - 2**63)
-RUNS = st.lists(TOKENS, min_size=WIDTH, max_size=14)
+HASHES = [xxh3_64_intdigest(bytes([number])) - 2**63 for number in range(256)]
+RUNS = st.lists(st.sampled_from(HASHES[:9]), min_size=WIDTH, max_size=14)
 
 
 def passages_in(run: list[int]) -> list[set]:
@@ -25,7 +25,8 @@ def analysed(run: list[int], others: list[list[int]], threshold: float) -> Passa
 @given(RUNS, st.lists(RUNS, max_size=5), st.sampled_from([0.5, 0.6, 0.8, 1.0]), st.integers(0, 8))
 def test_every_copy_that_adds_to_a_stretch_holds_a_probe(ours, earlier, threshold, covered):
     passages, stretches = analysed(ours, earlier, threshold), (np.arange(len(ours)) < covered).astype(int)
-    probes = {probe for starts, keys in passages.probes(passages.suspects, stretches) for probe in zip(starts, keys)}
+    unsettled = passages.unsettled(stretches)
+    probes = {probe for mark in (0, REPETITIVE) for probe in zip(*passages.probes(unsettled, stretches, mark))}
     for start, passage in enumerate(passages_in(ours)):
         outside = set(ours[max(start, covered) : start + WIDTH])
         for copy in (copy for run in earlier for copy in passages_in(run)):
@@ -38,7 +39,7 @@ def test_every_copy_that_adds_to_a_stretch_holds_a_probe(ours, earlier, threshol
 def test_bitmaps_never_understate_what_two_passages_share(ours, theirs):
     asking, holding = analysed(ours, [theirs], 0.5), analysed(theirs, [ours], 0.5)
     starts = np.arange(len(ours) - WIDTH + 1)
-    our_bits, (fewest, their_bits) = asking.bitmaps(starts, starts + WIDTH), holding.around(np.arange(len(theirs)))
+    our_bits, (_, fewest, their_bits) = asking.bitmaps(starts, starts + WIDTH), holding.around(np.arange(len(theirs)))
     for start, passage in enumerate(passages_in(ours)):
         for their_start, copy in enumerate(passages_in(theirs)):
             for place in range(their_start, their_start + WIDTH):
@@ -46,6 +47,16 @@ def test_bitmaps_never_understate_what_two_passages_share(ours, theirs):
                 assert asking.known[start] - int(missing) >= len(passage & copy) and fewest[place] <= len(copy)
 
 
+def test_holders_that_differ_only_in_tokens_of_their_own_get_one_digest():
+    def digest(run: list[int]) -> int:
+        holder = analysed([HASHES[number] for number in run], [HASHES[101:104]], 0.5)
+        return holder.around(np.array([run.index(102)]))[0][0]
+
+    plain = digest([1, 2, 3, 4, 101, 102, 103, 5])
+    assert plain == digest([9, 8, 7, 6, 15, 14, 101, 102, 103, 13])
+    assert plain not in (digest([1, 2, 3, 3, 101, 102, 103, 5]), digest([1, 2, 3, 4, 103, 102, 101, 5]))
+
+
 def test_the_sieve_keeps_all_wanted_rows_and_few_others(spark):
     rows = spark.range(50_000).withColumn("hash", F.xxhash64("id"))
     wanted = rows.where("id < 10000").select("hash")
