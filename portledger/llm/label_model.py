@@ -28,6 +28,8 @@ class LabelModel:
     # The share of each voter's votes that are right, and the voters' correlations once the class is accounted for.
     accuracies: np.ndarray
     correlations: np.ndarray
+    # A cautious estimate of how far each voter's vote raises the log odds of a text.
+    evidence: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a text is toxic, for each row of 0/1 `votes`."""
@@ -69,15 +71,30 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray, min_correlation: float)
     chances = np.stack([weights @ (given == vote) for vote in (0, 1)], axis=-1)
     cast = np.stack([weights @ (votes * (given == vote)) for vote in (0, 1)], axis=-1)
     rates = (cast + _PRIOR_RATES[:, None, None]) / (chances + 1)
+    toxic_share = (totals[1] + _PRIOR_TOXIC_SHARE) / (totals.sum() + 1)
     return LabelModel(
-        toxic_share=(totals[1] + _PRIOR_TOXIC_SHARE) / (totals.sum() + 1),
+        toxic_share=toxic_share,
         parents=parents,
         rates=rates.swapaxes(0, 1),
         accuracies=(voted[1] + 0.5) / (voted.sum(axis=0) + 1),
         correlations=correlations,
+        evidence=_cautious_evidence(voted, toxic_share),
     )
 
 
+def _cautious_evidence(voted: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The log odds that a vote adds, from the votes by (class, voter).
+
+    A voter may owe a good record to a few of its terms, so only half of its lead over an untested voter counts.
+    A poor record counts in full.
+    """
+    expected = _PRIOR_RATES * [1 - toxic_share, toxic_share]
+    untested = expected[1] / expected.sum()
+    observed = (voted[1] + untested) / (voted.sum(axis=0) + 1)
+    accuracy = np.minimum(observed, (observed + untested) / 2)
+    return np.log(accuracy / (1 - accuracy) * (1 - toxic_share) / toxic_share)
+
+
 def _strongest_dependencies(together: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     """Each voter's parent in the forest that gains most likelihood, from counts by (class, vote, vote, voter, voter).
 

@@ -24,17 +24,16 @@ from portledger.workspace import passing_stages, staged
 
 # Bounds the distinct rows of votes, which the label model is fitted on, at about four million.
 MAX_VOTERS = 22
-MAX_TERMS = 2000
 STEM_LETTERS = 5
 
 # Mined lexicons by the log-likelihood ratio that a term needs for them, and into how many voters each is dealt.
 _MINED_TIERS = (("firm", 12.0, 3), ("likely", 8.0, 2))
-_MIN_PRECISION = 0.7
+# A telling term takes the chance of toxicity at least this far from that of all examples towards certainty.
+_MIN_LIFT = 2 / 3
 # Among thousands of terms, chance alone gives some a ratio up to the second of these. They can only nudge a score.
 _MIN_EVIDENCE = 3.0
 _CHANCE_EVIDENCE = 8.0
 _PRIOR_BIAS = -3.0
-_PRIOR_VOTER_WEIGHT = 5.0
 _PRIOR_STRENGTH = 0.1
 _DOUBTFUL_STRENGTH = 3.0
 # Against labelled documents with the very same votes, the label model counts as this many of them.
@@ -64,7 +63,9 @@ def fit_toxicity_model(
     """Learn from `docs`, and from `labels` (`doc_id`, `label` of 1 for toxic or 0) for any number of them, even none.
 
     The label model sees the votes on all documents. Lexicons are mined from at most `max_examples` labelled
-    documents, and the classifier is fitted on those and at most as many others. Null labels count as unknown.
+    documents, and the classifier is fitted on those and at most as many others, with every term that tells them
+    apart. A voter's terms start from what the label model found that voter's votes to be worth. Null labels count
+    as unknown.
     """
     if len(voters) + sum(parts for *_, parts in _MINED_TIERS) > MAX_VOTERS:
         raise ValueError(f"With the mined ones, there can be at most {MAX_VOTERS} voters.")
@@ -78,14 +79,15 @@ def fit_toxicity_model(
             .join(F.broadcast(posteriors), "ballot", "left")
             .withColumn("label", F.coalesce("label", "posterior"))
         )
-        prior = _prior(_telling_terms(weakly_labelled), voters)
+        prior = _prior(_telling_terms(weakly_labelled), voters, label_model)
         return ToxicityModel(*_fit_classifier(weakly_labelled, prior, panel), panel, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: `doc_id`, `score` from 0 to 1, and `predicted`, which is 1 from a score of 0.5 on.
 
-    Only the text decides. Null and empty texts, null ids and repeated rows are all scored.
+    Only the text decides, and a long one is read to its end. Null and empty texts, null ids and repeated rows are all
+    scored. Other columns are ignored, and an empty table gives an empty one.
     """
     scored = spread(docs, "doc_id").select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -146,18 +148,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 def _telling_terms(examples: DataFrame) -> dict[str, float]:
     """The terms that mostly toxic examples have, each with the log-likelihood ratio against that being chance."""
     base = examples.agg(F.avg("label")).first()[0]
-    if base is None or not 0 < base < _MIN_PRECISION:
+    if base is None or not 0 < base < 1:
         return {}
     counted = examples.select(F.explode("terms").alias("term"), "label").groupBy("term")
     share = F.col("share")
     divergence = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0))
     return dict(
         counted.agg(F.count("*").alias("examples"), F.avg("label").alias("share"))
-        .where(share >= _MIN_PRECISION)
+        .where(share >= base + _MIN_LIFT * (1 - base))
         .select("term", F.round(F.col("examples") * divergence, 6).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
-        .limit(MAX_TERMS)
         .collect()
     )
 
@@ -189,15 +190,15 @@ def _weigh_votes(docs: DataFrame, labelled: DataFrame, voters: Sequence[Voter])
     return model, docs.sparkSession.createDataFrame(posteriors)
 
 
-def _prior(evidence: Mapping[str, float], voters: Sequence[Voter]) -> dict[str, tuple[float, float]]:
+def _prior(evidence: Mapping[str, float], voters: Sequence[Voter], model: LabelModel) -> dict[str, tuple[float, float]]:
     """The classifier's features, each with the weight that it starts from and the strength that holds it there."""
     prior = {
         term: (0.0, _PRIOR_STRENGTH if ratio >= _CHANCE_EVIDENCE else _DOUBTFUL_STRENGTH)
         for term, ratio in evidence.items()
     }
-    for voter in voters:
+    for voter, worth in zip(voters, model.evidence):
         names = [_pattern_name(voter)] if voter.pattern else voter.terms
-        prior |= dict.fromkeys(names, (_PRIOR_VOTER_WEIGHT, _PRIOR_STRENGTH))
+        prior |= dict.fromkeys(names, (worth, _PRIOR_STRENGTH))
     return prior
 
 
