@@ -3,8 +3,8 @@
 Signatures of one length estimate Jaccard similarity, which is near zero for a sentence in a book however
 completely the book holds it. So items and documents are partitioned by their number of shingles, and sketches
 are sized to fit. A partition of items keeps as many least hashes per item as its largest member may lack, plus a
-few. A document's sketch is all its hashes up to the greatest of those, and it meets only the items that a
-document of its partition has room for. A document that contains an item must share a known number of hashes with
+few. A document's sketch is those of its hashes that pass a bit set of all these, and it meets only the items that
+a document of its partition has room for. A document that contains an item must share a known number of hashes with
 the item's sketch, which makes the search lose nothing.
 """
 
@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.llm.corpus import document_key, keyed, plain_words, sliding
+from portledger.llm.sieve import sieved
 from portledger.operators.joins import lookup_join
 from portledger.workspace import materialize, staged
 
+# Test sets hold answers such as "A" or "none of the above", which clean documents contain by chance.
+MIN_ITEM_WORDS = 8
+
 _PARTITIONS_PER_DOUBLING = 2
 # Hashes that a candidate must share with an item at least. More than one keeps out chance phrases.
 _MIN_SHARED = 3
@@ -28,8 +32,9 @@ def contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shi
 
     Columns: `doc_id`, `item_id`, `item_shingles`, `shared_shingles` and their ratio, `containment`. Case and
     punctuation are ignored. An item shorter than a shingle is one shingle, and matches every document that has
-    all its words in a row. Texts without words match nothing. Rows equal in id and text count once,
-    null ids are reported as they are, and other columns are ignored.
+    all its words in a row. Null texts and those without words match nothing, and long ones are searched to their
+    ends. Rows equal in id and text count once, null ids are reported as they are, other columns are ignored, and
+    if either table is empty, so is the result.
     """
     found = _matches(docs, items, threshold, shingle_words)
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
@@ -37,13 +42,26 @@ def contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shi
 
 
 def without_contaminated(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+    docs: DataFrame,
+    items: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, that contain no item."""
-    found = _matches(docs, items, threshold, shingle_words).select("key")
+    """The rows of `docs`, unchanged, that contain no item of at least `min_item_words`.
+
+    Shorter items drop nothing. `short_items` lists them, and `contamination` still reports where they occur.
+    """
+    telling = items.where(F.size(plain_words("text")) >= min_item_words)
+    found = _matches(docs, telling, threshold, shingle_words).select("key")
     return keyed(docs).join(found.hint("shuffle_hash"), "key", "left_anti").select("row.*")
 
 
+def short_items(items: DataFrame, min_item_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """The items that have words, but too few for a match to show a leak."""
+    return items.where(F.size(plain_words("text")).between(1, min_item_words - 1))
+
+
 @staged
 def _matches(docs: DataFrame, items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     if not 0 < threshold <= 1:
@@ -69,7 +87,8 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, shingle_words:
     )
     # Gathered per document, so that its text is moved and cut into shingles once however many items it holds.
     wanted = asked.groupBy("key").agg(F.collect_set("shingle").alias("wanted")).hint("shuffle_hash")
-    present = texts.join(wanted, "key").select("key", F.explode(F.array_intersect(shingles, "wanted")).alias("shingle"))
+    suspects = sieved(texts, F.xxhash64("key"), candidates.select(F.xxhash64("key").alias("hash"))).join(wanted, "key")
+    present = suspects.select("key", F.explode(F.array_intersect(shingles, "wanted")).alias("shingle"))
     return (
         asked.join(present, ["key", "shingle"], "left_semi")
         .groupBy("key", "item", "item_shingles")
@@ -108,12 +127,12 @@ def _item_sketches(item_sets: DataFrame, bound: Fraction) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, hashes: Column, index: DataFrame) -> DataFrame:
-    sketches = (
+    hashed = (
         texts.select("key", hashes.alias("hashes"))
         .withColumn("partition", _partition(F.size("hashes")))
         .select("key", "partition", F.explode_outer("hashes").alias("hash"))
-        .where(F.col("hash") <= index.agg(F.max("hash")).scalar())
     )
+    sketches = materialize(sieved(hashed, F.col("hash"), index.select("hash")))
     return (
         lookup_join(sketches, index, "hash", "inner")
         .where(F.col("partition") >= F.col("room"))

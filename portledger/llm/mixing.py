@@ -102,7 +102,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
     Words lie between ASCII white space; null and blank texts have none and are never taken. A null source is a
     source, and one without a weight gives nothing. Every row counts, even if repeated or without a `doc_id`.
-    Other columns are ignored. The plan depends on the rows and the seed, not on how they are partitioned.
+    A long text fills many blocks, other columns are ignored, and an empty table gives an empty mix. The plan depends
+    on the rows and the seed, not on how they are partitioned.
     """
     documents = _laid_end_to_end(docs)
     sources = materialize(_targets(documents, weights, recipe))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
@@ -16,7 +17,7 @@ BLOCK_TAGS = PROSE_TAGS | frozenset(
     """address article aside body br center details dialog div dl fieldset figure footer form header hgroup hr html
     legend main menu nav ol section summary table tbody tfoot thead title ul""".split()
 )
-# Elements that are never part of an article, and words in a class, id or role that say the same.
+# Elements that surround an article, and words in a class, id or role that suggest the same.
 FURNITURE_TAGS = frozenset(
     """aside button canvas dialog footer form header iframe menu nav noscript object select svg template textarea
     title""".split()
@@ -27,6 +28,18 @@ FURNITURE_WORDS = frozenset(
     navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup
     social sponsor sponsored subscribe toolbar topbar""".split()
 )
+# Words that say only where something is, whose it is or what it is wrapped in, as in `reader-comments-area`.
+NEUTRAL_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content entry form icons inline inner
+    item items left link links list main outer page panel post posts primary reader right secondary section site slot
+    stories text thread top unit user widget wrap wrapper""".split()
+)
+# Inside these elements, these names belong to the text: a section has a header, and source code has comments.
+_PART_OF_THE_TEXT = {
+    **dict.fromkeys(("article", "main", "section"), frozenset({"header"})),
+    **dict.fromkeys(("blockquote", "figure", "table"), frozenset({"header", "footer"})),
+    **dict.fromkeys(("code", "pre"), FURNITURE_WORDS),
+}
 # Elements whose end tag may be left out, with the start tags that then end them.
 _ENDED_BY = {
     "p": BLOCK_TAGS - {"br"},
@@ -45,11 +58,17 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False)
 class Element:
-    """A block element's `digest` covers the tags above it and the blocks in it, but no attributes."""
+    """A block element's `digest` covers the tags above it and the blocks in it, but no attributes.
+
+    It is `furniture` if its tag or a whole name says so, as `share-buttons` does, and only `suspect` if a name merely
+    holds such a word, as `share-price` does. The names that are `harmless` here make it no more than suspect.
+    """
 
     tag: str
     parent: Element | None = field(default=None, repr=False)
     furniture: bool = False
+    suspect: bool = False
+    harmless: frozenset[str] = frozenset()
     landmark: str | None = None
     digest: int | None = None
 
@@ -89,9 +108,7 @@ class Outline:
     def _start(self, tag: str, inside: str) -> None:
         while tag in _ENDED_BY.get(self._frames[-1][0].tag, ()):
             self._close()
-        element = Element(tag, self._open[-1], tag in FURNITURE_TAGS, tag if tag in ("article", "main") else None)
-        if inside:
-            _read_attributes(element, attributes(inside))
+        element = _new_element(tag, self._open[-1], attributes(inside) if inside else {})
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -119,11 +136,24 @@ class Outline:
         self._texts, self._unlinked = [], False
 
 
-def _read_attributes(element: Element, values: dict[str, str]) -> None:
-    if values.get("role") in ("article", "main"):
-        element.landmark = values["role"]
-    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-    words = map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", names))) if names else ()
-    hidden = "hidden" in values or "style" in values and _INVISIBLE.search(values["style"])
-    if hidden or not FURNITURE_WORDS.isdisjoint(words) and element.tag not in ("html", "body"):
-        element.furniture = True
+def _new_element(tag: str, parent: Element, values: dict[str, str]) -> Element:
+    kind = values["role"] if values.get("role") in ("article", "main") else tag
+    harmless = parent.harmless | _PART_OF_THE_TEXT[kind] if kind in _PART_OF_THE_TEXT else parent.harmless
+    suspect = tag in FURNITURE_TAGS
+    furniture = suspect and tag not in harmless
+    if values and tag not in ("html", "body"):
+        furniture = furniture or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+        for attribute, words in _names(values):
+            if telling := words & FURNITURE_WORDS:
+                # The id of a section or a heading is usually its title, whatever the subject of that is.
+                is_title = attribute == "id" and tag not in ("div", "ol", "ul") and "comments" not in telling
+                furniture = furniture or words - telling <= NEUTRAL_WORDS and not (telling <= harmless or is_title)
+                suspect = True
+    return Element(tag, parent, furniture, suspect, harmless, kind if kind in ("article", "main") else None)
+
+
+def _names(values: dict[str, str]) -> Iterator[tuple[str, set[str]]]:
+    """The lower-case words of each class, id and role, with the attribute that they are in."""
+    for attribute in ("class", "id", "role"):
+        for name in _DESCRIPTION.sub("", values[attribute]).split() if attribute in values else ():
+            yield attribute, set(map(str.lower, _NAME_WORD.findall(name)))

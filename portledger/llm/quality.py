@@ -1,5 +1,6 @@
 """Keeping the documents that are mostly content, as a conditional random field over their lines sees it."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +30,6 @@ PRIOR_WEIGHTS = {
 }
 PRIOR_MODEL = ChainCrf(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.0, -0.5], [-0.5, 0.0]]))
 
-_RUN_LINES = 4
 _CHAIN_LINES = 16
 _PORTION_BYTES = 2**20
 _ASSESSMENT = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -45,18 +45,19 @@ class Rules:
     min_content_share: float = 0.5
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_examples: int = 5000) -> ChainCrf:
-    """Fit the line model on at most `max_examples` documents with a `label` of 1 (good) or 0 (bad).
+def fit_line_model(docs: DataFrame, labels: DataFrame, max_examples: int = 5000, run_lines: int = 4) -> ChainCrf:
+    """Fit the line model on labelled lines: a run of `run_lines` from each of at most `max_examples` documents.
 
-    Lines inherit their document's label, except that duplicates and legal notices are never content. Short runs
-    of lines from different documents are spliced into chains, so that the model sees the label change. Null
+    A document's `label` is 1 (good) or 0 (bad). Its lines inherit that, except that duplicates and legal notices are
+    never content. Each run begins at a random place of the whole text. Runs from different documents are spliced
+    into chains, so that the model sees the label change, and the last chain is filled up from the first. Null
     labels are skipped, and without examples the result is `PRIOR_MODEL`.
     """
     sample = labelled_sample(docs, labels.dropna(subset=["label"]), max_examples)
     runs = sample.select(F.xxhash64("doc_id").alias("draw"), "text", (F.col("label") > 0).alias("good"))
-    examples = runs.mapInArrow(_runs_of_lines, "draw bigint, lines binary").toArrow().sort_by("draw")
-    lines = Sequences.unpack(examples["lines"], np.float64).values.reshape(-1, len(PRIOR_WEIGHTS) + 1)
-    chains = lines[: len(lines) - len(lines) % _CHAIN_LINES].reshape(-1, _CHAIN_LINES, lines.shape[1])
+    examples = runs.mapInArrow(lambda rows: _runs_of_lines(rows, run_lines), "draw bigint, lines binary").toArrow()
+    lines = Sequences.unpack(examples.sort_by("draw")["lines"], np.float64).values.reshape(-1, len(PRIOR_WEIGHTS) + 1)
+    chains = np.resize(lines, (math.ceil(len(lines) / _CHAIN_LINES), _CHAIN_LINES, lines.shape[1]))
     return PRIOR_MODEL.refitted(np.ascontiguousarray(chains[:, :, :-1]), chains[:, :, -1] > 0)
 
 
@@ -68,7 +69,8 @@ def assess(docs: DataFrame, model: ChainCrf = PRIOR_MODEL, rules: Rules = Rules(
     windows that occur more than once. `base_failed` marks too few words or too many repeats. Any other text is
     kept if its `content_share`, the share of its words in content lines, suffices.
 
-    A null text has no words and fails. Each row is judged alone, whatever its id. Other columns are ignored.
+    A null or empty text has no words and fails, and every line of a long one is labelled. Each row is judged alone,
+    even if it repeats or has no id. Other columns are ignored, and an empty table gives an empty one.
     """
     return docs.select("doc_id", _assessment(model, rules).alias("assessment")).select("doc_id", "assessment.*")
 
@@ -111,13 +113,13 @@ def _feature_rows(lines: Lines) -> np.ndarray:
     return np.column_stack([lines.features[name] for name in PRIOR_WEIGHTS])
 
 
-def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs_of_lines(batches: Iterator[pa.RecordBatch], run_lines: int) -> Iterator[pa.RecordBatch]:
     """From a random place in each document, the features and labels of a few consecutive lines."""
     for docs in (batch[rows] for batch in batches for rows in portions(batch["text"], _PORTION_BYTES)):
         lines = measure_lines(docs["text"])
         good = docs["good"].to_numpy(zero_copy_only=False)[lines.numbers.owners]
         examples = np.column_stack([_feature_rows(lines), good & ~lines.duplicate & ~lines.features["notice"]])
-        lengths = np.minimum(lines.numbers.lengths, _RUN_LINES)
+        lengths = np.minimum(lines.numbers.lengths, run_lines)
         starts = lines.numbers.bounds[:-1] + docs["draw"].to_numpy() % (lines.numbers.lengths - lengths + 1)
         runs = Sequences.of_lengths(examples[ranges(starts, lengths)].ravel(), lengths * examples.shape[1])
         yield pa.record_batch({"draw": docs["draw"], "lines": runs.pack()})

@@ -19,7 +19,8 @@ def without_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     occurrence covers goes, in the same document too, along with the blank lines inside it.
 
     A null text stays null and has no lines. A null `doc_id` comes first. Rows equal in id and text are one
-    document and get the same result; rows equal only in id are ordered by a hash. Other columns are ignored.
+    document and get the same result; rows equal only in id are ordered by a hash. Every line of a long text
+    counts, other columns are ignored, and an empty table gives an empty one.
     """
     if window_lines < 1:
         raise ValueError("A window needs at least one line.")

@@ -32,7 +32,8 @@ def assign_shards(
     most one apart. Adding a shard or rows moves few rows, and fewer the more slack there is.
 
     Every row is placed, repeated ones too. Rows with an equal or null key start at one point of the ring and
-    overflow like any others, in the order of the `ties` columns.
+    overflow like any others, in the order of the `ties` columns. All other columns, null and long texts included,
+    pass unchanged, and an empty table gives an empty one.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("There must be at least one shard and one virtual node, and the slack cannot be negative.")

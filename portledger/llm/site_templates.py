@@ -2,7 +2,8 @@
 
 Every subtree of every page is hashed, the hashes are counted per host, and subtrees that recur across the
 host's pages are deleted. Counting cannot see what changes from page to page, such as reader comments, nor the
-template of a host with few pages. For those, the page's own markup is believed.
+template of a host with few pages. For those, the page's own markup is believed where it leaves no doubt. A class
+that merely hints at furniture counts only if its subtree recurs or is mostly links.
 """
 
 from collections import Counter
@@ -18,6 +19,8 @@ from portledger.llm.page_outline import PROSE_TAGS, Block, Element, Outline
 from portledger.operators.joins import lookup_join
 from portledger.workspace import materialize, staged
 
+# A marked article that lacks the page's title must hold this share of the text, or it is a teaser.
+_MIN_ARTICLE_SHARE = 1 / 3
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 
@@ -35,18 +38,21 @@ class Recurrence:
     min_share_in_article: float = 0.8
 
 
-def main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+def main_text(pages: DataFrame, recurrence: Recurrence = Recurrence(), use_markup: bool = True) -> DataFrame:
     """Per row of `pages`: `page_id`, `url`, the main `text`, and the number of `template_blocks` deleted.
 
     The text has one line per block, in page order, with references decoded and white space made single spaces.
-    Null HTML gives an empty text. A page whose URL is null or names no host has no template. Ids may be null or
-    repeated, and other columns are ignored.
+    Without `use_markup` the counts alone decide, which suits large sites whose tags and classes mislead.
+
+    Null or empty HTML gives an empty text, and a long page is read to its end. A page whose URL is null or names no
+    host has no template. Ids may be null or repeated, other columns are ignored, and an empty table gives an empty one.
     """
 
     @F.arrow_udf("text string, template_blocks bigint")
     def extract(htmls: pa.Array, digests: pa.Array, shares: pa.Array) -> pa.Array:
         found = (dict(zip(keys.as_py() or (), values.as_py() or ())) for keys, values in zip(digests, shares))
-        texts = [_extract(Outline(html.as_py()), recurring, recurrence) for html, recurring in zip(htmls, found)]
+        outlines = (Outline(html.as_py()) for html in htmls)
+        texts = [_extract(page, recurring, recurrence, use_markup) for page, recurring in zip(outlines, found)]
         return pa.array(texts, pa.struct({"text": pa.string(), "template_blocks": pa.int64()}))
 
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
@@ -78,7 +84,7 @@ def _summary(html: str) -> Column:
     """A hash of what a page says, by which copies are known, and the digests of its subtrees."""
 
     def summary(page: Outline) -> tuple[int, list[int]]:
-        content = "\n".join(block.text for block in _marked_content(page)[0])
+        content = "\n".join(block.text for block in _marked_content(page, {})[0])
         return xxh3_64_intdigest(content.encode()) >> 1, sorted({element.digest for element in page.elements} - {None})
 
     @F.arrow_udf("content bigint, digests array<bigint>")
@@ -89,8 +95,20 @@ def _summary(html: str) -> Column:
     return summarize_pages(html)
 
 
-def _extract(page: Outline, shares: Mapping[int, float], recurrence: Recurrence) -> tuple[str, int]:
-    blocks, article = _marked_content(page)
+def _extract(page: Outline, shares: Mapping[int, float], recurrence: Recurrence, use_markup: bool) -> tuple[str, int]:
+    shown = [block for block in page.blocks if block.element.tag != "title"]
+    blocks, article = _marked_content(page, shares) if use_markup else (shown, set())
+    template = _template(page, blocks, article, shares, recurrence)
+    blocks = [block for block in blocks if block.element not in template]
+    if use_markup and not article:
+        blocks = _around_the_title(page, blocks)
+    return "\n".join(block.text for block in blocks), sum(block.element in template for block in page.blocks)
+
+
+def _template(
+    page: Outline, blocks: list[Block], article: set[Element], shares: Mapping[int, float], recurrence: Recurrence
+) -> set[Element]:
+    """The elements that the counts delete. `shares` has the share of the host's pages for each recurring digest."""
 
     def is_template(element: Element) -> bool:
         needed = recurrence.min_share_in_article if element in article else recurrence.min_share
@@ -99,15 +117,13 @@ def _extract(page: Outline, shares: Mapping[int, float], recurrence: Recurrence)
     template = _subtrees(page, is_template)
     chars = _chars_within(page, [block for block in blocks if block.element not in template])
     # What recurs but holds most of the remaining text is an article that the host has published again.
-    protected = article | _subtrees(page, lambda element: element.digest in shares and 2 * chars[element] > chars[None])
+    republished = _subtrees(page, lambda element: element.digest in shares and 2 * chars[element] > chars[None])
 
     def is_box(element: Element) -> bool:
-        return element.digest in shares and element.tag not in PROSE_TAGS and element not in protected
+        stands_apart = element.suspect or element.tag not in PROSE_TAGS and element not in article
+        return element.digest in shares and stands_apart and element not in republished
 
-    template |= _subtrees(page, is_box)
-    blocks = [block for block in blocks if block.element not in template]
-    text = "\n".join(block.text for block in (blocks if article else _around_the_title(page, blocks)))
-    return text, sum(block.element in template for block in page.blocks)
+    return template | _subtrees(page, is_box)
 
 
 def _around_the_title(page: Outline, blocks: list[Block]) -> list[Block]:
@@ -120,10 +136,28 @@ def _around_the_title(page: Outline, blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if block.element in inside or block.element in titles]
 
 
-def _marked_content(page: Outline) -> tuple[list[Block], set[Element]]:
+def _marked_content(page: Outline, shares: Mapping[int, float]) -> tuple[list[Block], set[Element]]:
     """The blocks that the markup allows to be main text, and the elements of the article, if one is marked."""
-    chars = _chars_within(page, page.blocks)
     titled = _with_ancestors(page, lambda element: element.tag == "h1")
+    furniture = _furniture(page, titled)
+    landmarks = [element for element in page.elements if element.landmark and element not in furniture]
+    blocks = [block for block in page.blocks if block.element not in furniture]
+    recurring = _subtrees(page, lambda element: element.digest in shares)
+    for roots in (
+        {element for element in landmarks if element.landmark == "article" and element in titled},
+        {element for element in landmarks if element.landmark == "main"},
+        set(landmarks),
+    ):
+        article = _subtrees(page, roots.__contains__)
+        inside = [block for block in blocks if block.element in article]
+        rivals = [block for block in blocks if block.element not in article and block.element not in recurring]
+        if inside and _is_believable(inside, [block for block in rivals if not block.is_link]):
+            return inside, article
+    return [block for block in blocks if not block.is_link], set()
+
+
+def _furniture(page: Outline, titled: set[Element]) -> set[Element]:
+    chars, linked = _chars_within(page, page.blocks), _chars_within(page, [b for b in page.blocks if b.is_link])
     in_landmark = _subtrees(page, lambda element: element.landmark is not None)
 
     def is_essential(element: Element) -> bool:
@@ -131,19 +165,18 @@ def _marked_content(page: Outline) -> tuple[list[Block], set[Element]]:
         is_most = 2 * chars[element] > chars[None]
         return element.landmark == "main" or element in titled and (element in in_landmark or is_most)
 
+    def is_marked(element: Element) -> bool:
+        return element.furniture or element.suspect and 2 * linked[element] > chars[element]
+
     essential = _with_ancestors(page, is_essential)
-    furniture = _subtrees(page, lambda element: element.furniture and element not in essential)
-    landmarks = [element for element in page.elements if element.landmark and element not in furniture]
-    roots = (
-        {element for element in landmarks if element.landmark == "article" and element in titled}
-        or {element for element in landmarks if element.landmark == "main"}
-        or set(landmarks)
-    )
-    article = _subtrees(page, roots.__contains__)
-    blocks = [block for block in page.blocks if block.element not in furniture]
-    if article:
-        return [block for block in blocks if block.element in article], article
-    return [block for block in blocks if not block.is_link], article
+    return _subtrees(page, lambda element: is_marked(element) and element not in essential)
+
+
+def _is_believable(article: list[Block], rivals: list[Block]) -> bool:
+    """Whether a marked article alone has a title, or has enough of the text that the page doesn't share with others."""
+    has_title, rival_title = (any(block.element.tag == "h1" for block in side) for side in (article, rivals))
+    own, others = (sum(len(block.text) for block in side) for side in (article, rivals))
+    return has_title and not rival_title or own >= _MIN_ARTICLE_SHARE * (own + others)
 
 
 def _chars_within(page: Outline, blocks: list[Block]) -> Counter:

@@ -1,7 +1,8 @@
 """The operators as stages of a pipeline. Each takes a session, the documents so far, and the data folder."""
 
 import os
-from collections.abc import Callable, Iterable
+import warnings
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from portledger.llm import decontamination, jaccard, mixing, quality, token_file
 from portledger.llm.chain_crf import ChainCrf
 from portledger.session import spread
 from portledger.sources.tables import read_as_stored
-from portledger.workspace import materialize, new_folder
+from portledger.workspace import new_folder, staged
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -20,39 +21,60 @@ TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Iterable[Stage]) -> DataFrame:
-    """Apply `stages` to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = read_as_stored(spark, data_dir, "documents")
-    for stage in stages:
-        docs = materialize(stage(spark, docs, data_dir))
-    return docs
+def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[Stage]) -> DataFrame:
+    """Apply `stages` to the folder's documents.
 
+    Each result is written as Parquet, read again by the next stage, and freed as soon as that one has written its own.
+    """
+
+    @staged
+    def through(docs: DataFrame, count: int) -> DataFrame:
+        return stages[count - 1](spark, through(docs, count - 1) if count > 1 else docs, data_dir)
+
+    return through(read_as_stored(spark, data_dir, "documents"), len(stages))
 
-def line_model(spark: SparkSession, data_dir: str) -> ChainCrf:
-    """The line model that the folder's own documents and quality labels give."""
+
+def line_model(spark: SparkSession, data_dir: str, **sample: int) -> ChainCrf:
+    """The line model that a `sample` of the folder's own documents and quality labels gives."""
     labels = read_as_stored(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return quality.fit_line_model(read_as_stored(spark, data_dir, "documents"), labels)
+    return quality.fit_line_model(read_as_stored(spark, data_dir, "documents"), labels, **sample)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are null, short, repetitive or mostly boilerplate. The other rows pass unchanged."""
+    """Drop the documents that are null, empty, short, repetitive or mostly boilerplate, judging whole texts.
+
+    The other rows pass with all their columns, even if they repeat or have no id. An empty table stays empty.
+    """
     return quality.without_low_quality(spread(docs, "doc_id"), line_model(spark, data_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of the first document in each group of near copies. Rows without words or an id match nothing."""
+    """Keep the first document in each group of near copies, with all its columns, comparing whole texts.
+
+    Of rows that share a `doc_id`, one with the greatest text stays. Rows without an id, and null or empty texts,
+    match nothing and stay. An empty table stays empty.
+    """
     return jaccard.without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark. The other rows pass unchanged."""
-    return decontamination.without_contaminated(docs, read_as_stored(spark, data_dir, "benchmark"))
+    """Drop the documents that contain an item of the folder's benchmark, anywhere in their text.
+
+    Items too short to show a leak drop nothing, and cause a warning. Each row is judged by its own text, even if it
+    repeats or has no id; null and empty texts pass. Rows keep all their columns, and an empty table stays empty.
+    """
+    items = read_as_stored(spark, data_dir, "benchmark")
+    if too_short := decontamination.short_items(items).count():
+        warnings.warn(f"{too_short} benchmark items are too short to drop documents; see short_items.", stacklevel=2)
+    return decontamination.without_contaminated(docs, items)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """What the mix takes: a document comes once per epoch, cut down if only part of it is drawn, or not at all.
 
-    Rows keep their `doc_id`, so every token can be traced to its document. Rows without words are never drawn.
+    Rows keep their `doc_id` and other columns, so every token can be traced to its document. Repeated rows and those
+    without an id or source all count, and a long text fills many blocks. Null and empty texts are never drawn. An
+    empty table stays empty.
     """
     return recounted(mixing.mix_sources(docs, mixing.cycled_weights(docs, WEIGHT_CYCLE)).excerpts(docs))
 
@@ -67,6 +89,9 @@ def encode_tokens(
 ) -> DataFrame:
     """Write every row to token files at `output`, and describe each as read back from them.
 
+    Whole texts are encoded, and a null or empty one is just the end id. Repeated rows and those without an id are
+    all written. Other columns are ignored, and an empty table gives an empty one.
+
     The default tokenizer lies in the folder that the environment variable `TOKENIZER_DIR` names.
     """
     folder = output or new_folder(spark, "tokens")

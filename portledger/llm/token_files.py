@@ -41,8 +41,9 @@ def write_token_files(
     """Encode `docs` into a new `folder` in ascending order of `doc_id`, each followed by `end_id`.
 
     A part holds about `part_bytes` of text. A null text is an empty one, a null `doc_id` comes first, and rows
-    that share one are all written, in the order of their texts' hashes. Other columns are ignored. The tokenizer
-    file is read where this is called; `folder` must be shared by all executors, and one that PyArrow can open.
+    that share one are all written, in the order of their texts' hashes. A long text is encoded whole, other columns
+    are ignored, and an empty table gives a folder without documents. The tokenizer file is read where this is
+    called; `folder` must be shared by all executors, and one that PyArrow can open.
     """
     spark = docs.sparkSession
     if list_folder(spark, folder):

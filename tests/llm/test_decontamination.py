@@ -1,6 +1,7 @@
 import random
 
-from portledger.llm.decontamination import contamination, without_contaminated
+from portledger.llm import decontamination
+from portledger.llm.decontamination import contamination, short_items, without_contaminated
 from tests.llm.samples import documents, edited, odd_rows, prose, shingles_in, text_of
 from tests.support import rows_of, table, unordered
 
@@ -41,7 +42,7 @@ def test_odd_rows_and_items(spark):
 
     found = rows_of(contamination(docs, items), "doc_id", "item_id")
     assert unordered(found) == unordered([(1, 1), (None, 1), (2, None), (3, None)])
-    kept = without_contaminated(docs, items)
+    kept = without_contaminated(docs, items, min_item_words=1)
     assert kept.dtypes == docs.dtypes and unordered(rows_of(kept, "doc_id", "text")) == unordered(clean)
 
 
@@ -57,6 +58,27 @@ def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
     assert sorted(rows_of(found, "doc_id", "item_id", "containment")) == expected
 
 
+def test_short_items_are_listed_and_drop_no_document(spark):
+    question = prose(1, 8)
+    items = benchmark(spark, [(1, "A"), (2, text_of(prose(2, 7))), (3, text_of(question)), (4, None)])
+    docs = documents(spark, [(1, "A clean text."), (2, text_of(prose(2, 30))), (3, text_of(prose(3, 9), question))])
+    assert sorted(rows_of(without_contaminated(docs, items), "doc_id")) == [(1,), (2,)]
+    assert sorted(rows_of(short_items(items), "item_id")) == [(1,), (2,)]
+
+
+def test_only_hashes_of_the_index_reach_a_shuffled_join(spark, no_broadcast, monkeypatch):
+    items, join, joined = [prose(n, 20) for n in range(500)], decontamination.lookup_join, {}
+    docs = [(n, text_of(prose(1000 + n, 400), items[n] if n < 5 else [])) for n in range(100)]
+
+    def counting(rows, lookup, on, how):
+        joined[on] = rows.count()
+        return join(rows, lookup, on, how)
+
+    monkeypatch.setattr(decontamination, "lookup_join", counting)
+    found = contamination(documents(spark, docs), benchmark(spark, list(enumerate(map(text_of, items)))))
+    assert sorted(rows_of(found, "doc_id", "item_id")) == [(n, n) for n in range(5)] and joined["hash"] < 60
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, [(1, "some item")])).isEmpty()
     assert without_contaminated(documents(spark, [(1, "some text")]), benchmark(spark, [])).count() == 1

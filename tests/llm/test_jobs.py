@@ -1,4 +1,6 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,7 +8,7 @@ import pytest
 import corpus_pipeline
 from portledger.cli import build_parser
 from portledger.job_index import equivalent_sql, jobs_of
-from portledger.llm import jobs
+from portledger.llm import jobs, stages
 from portledger.workspace import materialize
 from tests.llm.samples import documents, odd_rows, paragraphs, prose, words_in
 from tests.llm.test_token_files import checksum, ids_of
@@ -17,14 +19,14 @@ ITEM = "Which made-up river runs through the made-up town of Quarn?"
 LAST_STAGE = len(corpus_pipeline.STAGES) - 1
 
 
-def write_folder(folder, docs: list[tuple]) -> str:
+def write_folder(folder, docs: list[tuple], item: str = ITEM) -> str:
     tables = {
         "documents": arrow_table(
             "doc_id bigint, text string, lang string, source string, n_chars bigint",
             [(doc_id, text, "en", source, len(text)) for doc_id, text, source in docs],
         ),
         "labels": arrow_table("doc_id bigint, quality int, toxic int", []),
-        "benchmark": arrow_table("item_id bigint, text string", [(1, ITEM)]),
+        "benchmark": arrow_table("item_id bigint, text string", [(1, item)]),
     }
     for name, rows in tables.items():
         pq.write_table(rows, folder / f"{name}.parquet")
@@ -79,3 +81,21 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
 
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [])).isEmpty()
+
+
+def test_a_short_benchmark_item_warns_and_drops_nothing(spark, tmp_path):
+    with pytest.warns(UserWarning, match="1 benchmark items are too short"):
+        kept = stages.drop_benchmark_leaks(spark, documents(spark, [(1, "A text")]), write_folder(tmp_path, [], "A"))
+    assert kept.count() == 1
+
+
+def test_a_stage_is_freed_once_the_next_one_is_written(spark, tmp_path):
+    inputs, still_there = [], []
+
+    def stage(spark, docs, data_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        still_there.append([file.exists() for file in inputs])
+        return docs
+
+    assert stages.run_stages(spark, write_folder(tmp_path, [(1, "text", "a")]), [stage] * 4).count() == 1
+    assert still_there[-1] == [True, False, False, True]

@@ -87,6 +87,12 @@ def test_held_out_documents_are_judged_as_they_are_labelled(spark, data_dir):
     assert outcomes[1, True] > 100 * outcomes[1, False] and outcomes[0, False] > 5 * outcomes[0, True]
 
 
+def test_even_a_few_labelled_lines_move_the_model_and_longer_runs_move_it_further(spark):
+    docs, labels = documents(spark, [(1, paragraphs(1, 40))]), table(spark, "doc_id bigint, label int", [(1, 0)])
+    few, many = (quality.fit_line_model(docs, labels, run_lines=lines).weights[0] for lines in (3, 40))
+    assert many < few < quality.PRIOR_WEIGHTS["constant"]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows())
     labels = table(spark, "doc_id bigint, label int", [(900, 0), (901, 1), (903, 1), (903, None), (None, 1)])

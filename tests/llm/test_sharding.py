@@ -1,4 +1,5 @@
 import zlib
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -34,6 +35,33 @@ def test_rows_pass_only_full_shards_on_their_way_round(spark, slack, capacity):
     assert passed and {loads[shard] for shard in passed} == {capacity} == {max(loads.values())}
 
 
+def filled_row_by_row(positions: list[int], shards: int, virtual_nodes: int) -> list[tuple]:
+    """Every row first tries its own node. Those turned away then walk on, and take the first place that is free."""
+    points, owners = sharding._ring(shards, virtual_nodes)
+    room = [len(positions[shard::shards]) for shard in range(shards)]
+    homes = sorted((bisect_left(points.tolist(), position) % len(points), position) for position in positions)
+    tries = [(home, position) for home, position in homes]
+    tries += [(node, position) for node in range(2 * len(points)) for home, position in homes if home <= node]
+    placed, filled = {}, Counter()
+    for node, position in tries:
+        shard = owners[node % len(points)]
+        if position not in placed and filled[shard] < room[shard]:
+            placed[position] = (position, shard, filled[shard])
+            filled[shard] += 1
+    return sorted(placed.values())
+
+
+def test_shards_and_slots_equal_a_ring_filled_row_by_row(spark):
+    assigned = sharding.assign_shards(numbers(spark, 1003), 7, virtual_nodes=4)
+    rows = sorted(rows_of(assigned.withColumn("position", F.xxhash64("doc_id")), "position", "shard", "slot"))
+    assert rows == filled_row_by_row([position for position, *_ in rows], 7, 4)
+
+
+def test_a_null_text_is_measured_as_an_empty_one(spark, tmp_path):
+    documents(spark, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(jobs.document_shards(spark, str(tmp_path)), "size", "text_crc32") == [(16, 0)] * 2
+
+
 def test_one_more_shard_moves_few_rows_and_partitioning_moves_none(spark):
     def shards_of(rows, count):
         return dict(rows_of(sharding.assign_shards(rows, count), "doc_id", "shard"))

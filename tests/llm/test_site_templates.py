@@ -1,7 +1,9 @@
 """The pages here, the broken ones included, are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -28,6 +30,18 @@ LONE_PAGES = {
         "one\ntwo\na\nb\nc\ncut"
     ),
     "<div><div><h1>Title</h1></div><p>The body</p></div><div><p>Nice!</p></div>": "Title\nThe body",
+    '<article><h1>Title</h1><div class="entry-content share-enabled"><p>Body</p></div></article>': "Title\nBody",
+    '<main><section id="related-work">A</section><section id="Social_history">B</section><p id=Advertising>C</main>': (
+        "A\nB\nC"
+    ),
+    '<article><p>It rose to <span class="share-price">41.50</span> today.</p></article>': "It rose to 41.50 today.",
+    '<article><section><header><h2>Part</h2></header><table><tr class="header"><th>Year</table></section>': "Part\nYear",
+    '<article><pre>x = 1 <span class="comment"># one</span></pre><section id=comments>First!</section>': "x = 1 # one",
+    '<article><p>Body</p><div class="more-related-reading"><a href=a>Another story</a></div></article>': "Body",
+    "<div><h1>Title</h1><p>The long body of the page</p></div><article><p>Teaser</p></article>": (
+        "Title\nThe long body of the page"
+    ),
+    "<article><h1>Title</h1><p>Short</p></article><div>Many readers wrote many words below.</div>": "Title\nShort",
     "<div>" * 20_000 + "deep": "deep",
     "<nav>Only a menu</nav>": "",
     "": "",
@@ -61,6 +75,33 @@ def test_what_a_host_repeats_goes_there_and_only_there(spark, no_broadcast):
     assert extracted(spark, [*rows, elsewhere]) == unordered([*enumerate(articles), (99, untouched)])
 
 
+def test_a_hinting_class_in_an_article_counts_only_if_its_subtree_recurs(spark):
+    def page(number: int, note: str) -> str:
+        return f'<article><p>{paragraphs(number, 1)}</p><p class="newsletter-plug">{note}</p></article>'
+
+    rows = [(n, "https://site.example/", page(n, "Sign up" if n < 3 else f"Note {n}")) for n in range(10)]
+    assert dict(extracted(spark, rows)) == {n: paragraphs(n, 1) + ("" if n < 3 else f"\nNote {n}") for n in range(10)}
+
+
+def test_the_counts_alone_equal_counting_by_hand(spark):
+    chance, stock = random.Random(1), [(tag, f"Stock {tag} {n}", 0.1 * n) for tag in ("p", "div") for n in range(1, 9)]
+    hosts = chance.choices("abcdef", [1, 2, 4, 8, 16, 32], k=120)
+    parts = [
+        [("p", paragraphs(n, 1)), *[(tag, text) for tag, text, share in stock if chance.random() < share]]
+        for n in range(len(hosts))
+    ]
+    counts = Counter((host, *part) for host, page in zip(hosts, parts) for part in page)
+
+    def stays(host: str, tag: str, text: str) -> bool:
+        return counts[host, tag, text] < 3 or tag == "p" and 2 * counts[host, tag, text] < hosts.count(host)
+
+    markup = ["".join(f"<{tag}>{text}</{tag}>" for tag, text in page) for page in parts]
+    pages = table(spark, "pages", [(n, f"https://{host}.example/", markup[n]) for n, host in enumerate(hosts)])
+    assert sorted(rows_of(main_text(pages, use_markup=False), "page_id", "text")) == [
+        (n, "\n".join(text for tag, text in parts[n] if stays(host, tag, text))) for n, host in enumerate(hosts)
+    ]
+
+
 def test_copies_of_an_article_are_no_template(spark):
     articles = [paragraphs(n, 2) for n in range(15)] + [paragraphs(99, 3)] * 100
     rows = [(n // 2 or None, "https://site.example/", unmarked_page(n, text)) for n, text in enumerate(articles)]
