@@ -197,7 +197,8 @@ def _core(rows: Sequences) -> np.ndarray:
 
 def _with_columns(matrix: DataFrame, rows: DataFrame, name: str = "columns") -> DataFrame:
     """`rows` with their entry in the matrix. Hardly any other entry is shuffled for that."""
-    wanted = sieved(matrix.select("doc_id", name), F.xxhash64("doc_id"), rows.select(F.xxhash64("doc_id").alias("hash")))
+    hashed = F.xxhash64("doc_id")
+    wanted = sieved(matrix.select("doc_id", name), hashed, rows.select(hashed.alias("hash")))
     return rows.hint("shuffle_hash").join(wanted, "doc_id")
 
 

@@ -1,8 +1,10 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from portledger.llm import jobs
 from portledger.llm.mixing import Mix, Recipe, cycled_weights, mix_sources, permuted
@@ -70,6 +72,43 @@ def test_blocks_and_excerpts_hold_exactly_the_words_taken(mix, docs):
     assert all(text in numbered_words()[doc_id][1] for doc_id, text in excerpts[:50])
 
 
+def spark_hash(*values: str | np.integer | None) -> np.int64:
+    state = 42
+    for value in (value for value in values if value is not None):
+        state = xxh64_intdigest(value.encode() if isinstance(value, str) else value.tobytes(), seed=state)
+    return np.uint64(state).astype(np.int64)
+
+
+def shuffled(index: int, size: int, key: np.integer) -> int:
+    for round_key in (spark_hash(key, np.int32(step)) for step in range(1, 25)):
+        partner = (int(round_key) - index) % size
+        index = partner if spark_hash(round_key, np.int64(max(index, partner))) < 0 else index
+    return index
+
+
+def test_every_slot_holds_the_block_that_dealing_by_hand_gives(mix, docs):
+    seed, length, words = np.int32(RECIPE.seed), RECIPE.block_words, defaultdict(list)
+    for _, text, source in numbered_words():
+        words[source] += words_in(text)
+    weights = {None: 2, "Zed": 5, "big": 2, "small": 1, "é": 5}
+    targets, queues = reshared({source: len(words[source]) for source in weights}, weights), {}
+    for source in weights:
+        blocks = [words[source][start : start + length] for start in range(0, len(words[source]), length)]
+        wanted, full, queues[source] = int(targets[source] + 0.5), len(words[source]) // length, []
+        while wanted:
+            epoch, place = divmod(len(queues[source]), len(blocks))
+            chosen = shuffled(place, full, spark_hash(seed, source, np.int64(epoch))) if place < full else place
+            queues[source].append(blocks[chosen][:wanted])
+            wanted -= len(queues[source][-1])
+
+    urn, draws, dealt = [source for source in weights for _ in queues[source]], Counter(), []
+    for ticket, source in sorted((shuffled(n, len(urn), seed), source) for n, source in enumerate(urn)):
+        draw, draws[source] = draws[source], draws[source] + 1
+        dealt.append((ticket // RECIPE.shard_blocks, spark_hash(seed, source, np.int64(draw)), queues[source][draw]))
+    expected = [(*divmod(n, RECIPE.shard_blocks), block) for n, (*_, block) in enumerate(sorted(dealt))]
+    assert sorted(rows_of(mix.blocks(docs), "shard", "slot", "words")) == expected
+
+
 def test_the_job_counts_the_words_in_the_blocks_that_it_builds(spark, docs, tmp_path, monkeypatch):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     usage = jobs.source_mix(spark, str(tmp_path), output=f"{tmp_path}/blocks")

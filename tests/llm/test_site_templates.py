@@ -35,7 +35,7 @@ LONE_PAGES = {
         "A\nB\nC"
     ),
     '<article><p>It rose to <span class="share-price">41.50</span> today.</p></article>': "It rose to 41.50 today.",
-    '<article><section><header><h2>Part</h2></header><table><tr class="header"><th>Year</table></section>': "Part\nYear",
+    '<article><section><header><h2>Part</h2></header><table><tr class="header"><th>Year</table>': "Part\nYear",
     '<article><pre>x = 1 <span class="comment"># one</span></pre><section id=comments>First!</section>': "x = 1 # one",
     '<article><p>Body</p><div class="more-related-reading"><a href=a>Another story</a></div></article>': "Body",
     "<div><h1>Title</h1><p>The long body of the page</p></div><article><p>Teaser</p></article>": (
