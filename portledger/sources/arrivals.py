@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portledger.sources.parquet_files import data_files, literal_paths
-from portledger.sources.schemas import SCHEMAS
-from portledger.sources.tables import condition_of, id_ranges, narrowed, plain_table_path
+from portledger.sources.parquet_files import DataFile, data_files, read_files
+from portledger.sources.retained_log import RetainedLog
+from portledger.sources.schemas import SCHEMAS, conform
+from portledger.sources.stored_table import BOOKKEEPING
+from portledger.sources.tables import condition_of, id_ranges, narrowed, table_path
 from portledger.workspace import create_marker, list_folder, publish, read_text, write_text
 
 
@@ -25,6 +27,9 @@ class Extract(NamedTuple):
 def new_extracts(spark: SparkSession, data_dir: str, name: str, folder: str, count: int) -> Iterator[Extract]:
     """The rows of the log's files that are new or replaced, in up to `count` successive ranges of `id`.
 
+    They have the declared columns, and then any others of those files. A retained log gives both its tiers. Whenever
+    one of its days is written again, that day's records come again, so take each `id` only once.
+
     `folder` keeps the files and ranges of each arrival, which is done once the caller has asked for more than its
     last extract. One that was cut short comes again first, exactly as it was.
     """
@@ -32,11 +37,12 @@ def new_extracts(spark: SparkSession, data_dir: str, name: str, folder: str, cou
     arrivals = [json.loads(read_text(spark, f"{folder}/{file}")) for file in records if file.endswith(".json")]
     # A file that was taken under one condition may hold further rows for another.
     condition = condition_of(data_dir, name)
-    present = {file.path: (*file, condition) for file in data_files(spark, plain_table_path(spark, data_dir, name))}
+    present = {file.path: (*file, condition) for file in _current_files(spark, table_path(data_dir, name))}
 
     def rows_of(files: list) -> DataFrame:
-        paths = literal_paths([path for path, *_ in files if path in present])
-        return narrowed(spark.read.schema(SCHEMAS[name]).parquet(*paths), data_dir, name)
+        paths = [path for path, *_ in files if path in present]
+        rows = read_files(spark, paths).drop(*BOOKKEEPING) if paths else spark.createDataFrame([], SCHEMAS[name])
+        return narrowed(conform(rows, SCHEMAS[name]), data_dir, name)
 
     def take(number: int, arrival: dict) -> Iterator[Extract]:
         if f"{number:08d}.done" not in records:
@@ -53,3 +59,9 @@ def new_extracts(spark: SparkSession, data_dir: str, name: str, folder: str, cou
         write_text(spark, draft, json.dumps(arrival))
         publish(spark, draft, f"{folder}/{len(arrivals):08d}.json")
         yield from take(len(arrivals), arrival)
+
+
+def _current_files(spark: SparkSession, path: str) -> list[DataFile]:
+    tiers = RetainedLog(spark, path).tiers().values()
+    folders = [folder for tier in tiers for folder in tier.current_folders()] if tiers else [path]
+    return data_files(spark, *folders) if folders else []

@@ -24,9 +24,9 @@ class DataFile(NamedTuple):
     version: str
 
 
-def data_files(spark: SparkSession, path: str) -> list[DataFile]:
-    """The files of a table, oldest first. None of them is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+def data_files(spark: SparkSession, *paths: str) -> list[DataFile]:
+    """The files at or under some paths, oldest first. None of them is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
     files = listing.select(F.unix_millis("modificationTime"), "path", "length").collect()
     return [DataFile(file, f"{time}-{size}") for time, file, size in sorted(files)]
 
@@ -47,6 +47,12 @@ def read_evolved(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Like `read_evolved`, for one or more files of a table."""
+    paths = literal_paths(files)
+    return spark.read.schema(_merged_schema(spark, paths) or _widest_of(spark, paths)).parquet(*paths)
+
+
 def append_to(rows: DataFrame, path: str, partition_by: Sequence[str] = (), lookup_by: Sequence[str] = ()) -> None:
     """Add Parquet files to a folder in which an earlier write may have been killed.
 

@@ -3,9 +3,10 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portledger.functions import exact_column
 from portledger.operators.joins import with_keys
 from portledger.operators.shaping import stack
 from portledger.sources.evolution import widest_schema
@@ -13,6 +14,12 @@ from portledger.sources.stored_table import StoredTable
 from portledger.workspace import materialize, materialize_counting
 
 
+def merged_copies(records: DataFrame, *totals: Column) -> DataFrame:
+    """One row per `id`, with any `totals`. Copies from before and after an upgrade fill in each other's columns."""
+    values = [F.any_value(exact_column(name), True).alias(name) for name in records.columns if name != "id"]
+    return records.groupBy("id").agg(*values, *totals)
+
+
 class RecordLog(StoredTable):
     """A table that holds each record `id` once, on the day of its `timestamp`, with whatever columns have come.
 
@@ -27,24 +34,27 @@ class RecordLog(StoredTable):
         return records.join(self.read_near(records).select("id"), "id", "left_anti") if self.exists() else records
 
     def add(self, records: DataFrame) -> None:
-        """Store one copy of each unseen record."""
-        self.append(self.unseen(records).dropDuplicates(["id"]))
+        """Store each unseen record once."""
+        self.append(merged_copies(self.unseen(records)))
 
     def fill_in(self, records: DataFrame) -> None:
         """Give stored records the values that they lack and that these copies of them have. No value is changed."""
-        if not self.exists():
-            return
+        if self.exists():
+            self.replace(self.amended(records))
+
+    def amended(self, records: DataFrame) -> DataFrame:
+        """The stored records that `fill_in` would change, as they would then be."""
         schema = widest_schema([self.columns(), records.schema])
         stored = self.read_near(records).to(schema).select("id", F.struct("*").alias("stored"))
         pairs = stored.join(records.to(schema).select("id", F.struct("*").alias("copy")), "id")
         old, new = F.col("stored"), F.col("copy")
         gains = reduce(or_, (old[name].isNull() & new[name].isNotNull() for name in schema.names))
         filled = [F.coalesce(old[name], new[name]).alias(name) for name in schema.names]
-        self.replace(pairs.where(gains).select(*filled))
+        return pairs.where(gains).select(*filled)
 
     def replace(self, records: DataFrame) -> None:
         """Put records in the place of the stored ones with their ids. Their days are written again, all or none."""
-        records, count = materialize_counting(records.dropDuplicates(["id"]))
+        records, count = materialize_counting(merged_copies(records))
         if count:
             self.rewrite(stack([self.read_near(records).join(records.select("id"), "id", "left_anti"), records]))
 
@@ -53,7 +63,8 @@ class IndexedLog:
     """A `RecordLog` in which the records with given values of `key` are found without a scan.
 
     An index, divided by the hash of the key, names the days on which each value occurs. Within the index and within
-    a day, files are sorted by the key and carry Bloom filters. A load adds to both and touches nothing stored.
+    a day, files are sorted by the key and carry Bloom filters. A load adds to both, and writes a stored day again
+    only if it fills in a column there.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
@@ -62,10 +73,17 @@ class IndexedLog:
         self.days = StoredTable(spark, f"{path}/days", partition_by=key, lookup_by=key)
 
     def load(self, extract: DataFrame) -> None:
-        """Add the unseen records. The index goes first: after a stop it may name a day too many, but misses none."""
-        new = materialize(self.records.unseen(extract).dropDuplicates(["id"]))
+        """Add the unseen records, and fill in the others.
+
+        The index goes first: after a stop it may name a day too many, but misses none.
+        """
+        new = materialize(merged_copies(self.records.unseen(extract)))
+        amended = [materialize(self.records.amended(extract))] if self.records.exists() else []
         day = F.col("timestamp").cast("date").cast("timestamp_ntz").alias("timestamp")
-        self.days.append(new.where(F.col(self.key).isNotNull()).select(self.key, day).distinct())
+        entries = stack(rows.select(self.key, day) for rows in (new, *amended))
+        self.days.append(entries.dropna(subset=self.key).distinct())
+        for rows in amended:
+            self.records.replace(rows)
         self.records.append(new)
 
     def find(self, keys: DataFrame) -> DataFrame:

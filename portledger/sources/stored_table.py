@@ -28,6 +28,7 @@ from portledger.workspace import create_marker, find_paths, list_folder, read_te
 
 _VERSION = "_version"
 _REMOVED = "_removed"
+BOOKKEEPING = (_VERSION, _REMOVED)
 _PART = "_part"
 _COMMIT = "_commit"
 _EPOCH = date(1970, 1, 1)
@@ -111,7 +112,7 @@ class StoredTable:
 
     def columns(self) -> StructType:
         """The schema of the stored rows."""
-        return StructType([field for field in self._layout().schema if field.name not in (_VERSION, _REMOVED)])
+        return StructType([field for field in self._layout().schema if field.name not in BOOKKEEPING])
 
     def commit(self, label: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Apply a batch, unless one with this label has been. The keys of `removed` rows go, unless `rows` has them."""
@@ -181,6 +182,10 @@ class StoredTable:
         (batch,) = (commit for commit in self._commits() if commit.label == label and not commit.is_snapshot)
         return _visible(self._scan(self._folders(commit=batch.folder)))
 
+    def current_folders(self) -> list[str]:
+        """The folders that readers open."""
+        return self._paths(self._live_folders())
+
     def retired_folders(self) -> list[str]:
         """The folders that snapshots have replaced. Their owner may delete them once another batch has followed."""
         live = self._live_folders()
@@ -279,4 +284,4 @@ class StoredTable:
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
+    return rows.where(~F.col(_REMOVED)).drop(*BOOKKEEPING)

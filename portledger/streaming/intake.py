@@ -13,6 +13,7 @@ from portledger.operators.ordered import ordered_groups
 from portledger.operators.shaping import stack
 from portledger.plans.accounting.codes import INTERIM, START, STOP
 from portledger.session import run_together
+from portledger.sources.record_log import merged_copies
 from portledger.sources.schemas import SCHEMAS
 from portledger.sources.stored_table import StoredTable
 from portledger.streaming.runtime import Pace, clock_before, for_each_batch
@@ -67,7 +68,7 @@ class AccountingIntake:
 
     def _apply(self, label: str, batch: DataFrame) -> None:
         """The verdicts are stored first and all else follows from them, so a replay cannot meet its own records."""
-        records = materialize(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")))
+        records = materialize(merged_copies(batch, F.count("*").alias("copies")))
         clock = clock_before(self.batches, label) or datetime.min
         if label not in self.verdicts.labels():
             self.verdicts.commit(label, self._judged(records, clock))
@@ -82,7 +83,7 @@ class AccountingIntake:
             F.greatest(F.max("timestamp"), instant(clock)).alias("clock"),
         )
         changes = {
-            self.feed: judged.where(outcome == FED).select(*batch.columns),
+            self.feed: judged.where(outcome == FED).drop("outcome", "first_id"),
             self.aside: judged.where(outcome != FED),
             self.messages: originals.select("sent", "message", F.col("id").alias("first_id")),
             self.batches: account,

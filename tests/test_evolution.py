@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from portledger.job_index import all_jobs
+from portledger.plans.accounting.session_store import SessionStore
 from portledger.plans.ingest import jobs as ingest
 from portledger.plans.ingest.appliance_views import load_posture
 from portledger.sources.daily_log import DailyLog
@@ -19,6 +20,7 @@ from portledger.sources.evolution import SchemaConflict, wider_type
 from portledger.sources.retained_log import RetainedLog
 from portledger.sources.stored_table import StoredTable
 from portledger.sources.tables import read_as_stored
+from portledger.streaming.intake import AccountingIntake
 from tests.support import arrow_table, at, rows_of, table, write_table
 
 KEY = "id bigint, timestamp timestamp_ntz"
@@ -113,6 +115,43 @@ def test_no_column_is_lost_in_any_order_of_loading_compacting_and_archiving(spar
     assert len(log.live.read().inputFiles()) == 1
 
 
+def test_copies_from_both_sides_of_an_upgrade_complete_each_other_within_one_extract(spark, tmp_path):
+    log, schema = RetainedLog(spark, str(tmp_path)), f"{KEY}, port string, tag string"
+    log.load(table(spark, KEY, [(1, OLD)]))
+    log.load(table(spark, schema, [(n, OLD, *values) for n in (1, 2) for values in (("a", None), (None, "x"))]))
+    assert sorted(rows_of(log.live.read(), "id", "port", "tag")) == [(1, "a", "x"), (2, "a", "x")]
+
+
+def test_the_intake_feeds_on_new_and_widened_columns(spark, tmp_path):
+    write_table(tmp_path, "radius_accounting", [{"id": 1, "timestamp": NEW, "username": "jo"}])
+    upgraded = arrow_table(f"{KEY}, SYSLOG_MESSAGE_CODE bigint, vlan int", [(1, NEW, 3000, 7)])
+    pq.write_table(upgraded, tmp_path / "radius_accounting.parquet/upgraded.parquet")
+    outcomes = all_jobs()["stream_acct_intake"](spark, str(tmp_path), output=f"{tmp_path}/out")
+    assert rows_of(outcomes, "id", "outcome", "copies") == [(1, "fed", 2)]
+    feed = AccountingIntake(spark, f"{tmp_path}/out").feed.read()
+    assert rows_of(feed, "username", "syslog_message_code", "vlan") == [("jo", 3000, 7)]
+
+
+def test_lookups_and_merges_follow_a_log_that_is_amended_compacted_and_archived(spark, tmp_path):
+    folder, schema = f"{tmp_path}/data", f"{KEY}, acct_session_id string, syslog_message_code int"
+    log, store = RetainedLog(spark, f"{folder}/radius_accounting.parquet"), SessionStore(spark, f"{tmp_path}/store")
+
+    def merged(output: str) -> list[tuple]:
+        return rows_of(all_jobs()["session_table_merge"](spark, folder, output=f"{tmp_path}/{output}", extracts=1))
+
+    log.load(table(spark, schema, [(1, OLD, "s", 3000), (3, NEW, None, 3002)]))
+    store.catch_up(folder)
+    before = merged("kept")
+    upgraded = [(1, OLD, "s", 3000, 7), (2, NEW, "s", 3001, 8), (3, NEW, "s", 3002, 9)]
+    log.load(table(spark, f"{schema}, vlan int", upgraded))
+    log.compact()
+    log.expire(*WEEK)
+    store.catch_up(folder)
+    found = store.messages(table(spark, "session string", [("s",)]))
+    assert sorted(rows_of(found, "id", "vlan")) == [(1, 7), (2, 8), (3, 9)]
+    assert before != merged("kept") == merged("anew")
+
+
 def test_an_unfit_extract_leaves_the_log_unchanged(spark, tmp_path):
     RetainedLog(spark, str(tmp_path)).load(table(spark, *EXTRACTS[2]))
     before = sorted(tmp_path.rglob("*"))
