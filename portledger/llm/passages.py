@@ -246,7 +246,7 @@ def _with_hidden_copies(found: DataFrame, asking: DataFrame, pieces: DataFrame,
         probes = materialize(_probes(pieces, asking, repetitive, search))
         if probes.isEmpty():
             break
-        holders = materialize(_holders(pieces, Sieve.of(probes.select("key")), search))
+        holders = _holders(pieces, Sieve.of(probes.select("key")), search)
         met = materialize(_meetings(probes, holders, reach, search))
         if not (pairs := met.where("is_plausible")).isEmpty():
             found = materialize(_stretches(found.unionByName(_verified(pairs, pieces, search, uneven=True))))
