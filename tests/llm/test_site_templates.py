@@ -113,11 +113,25 @@ def test_no_pages_and_a_long_one(spark, rows):
     assert extracted(spark, rows) == [(1, "\n".join(["word"] * 50_000))][: len(rows)]
 
 
-def test_the_sample_pages_give_their_articles(spark, data_dir):
-    def article(page: str) -> str:
-        blocks = re.split("<[^>]+>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+def article(page: str) -> str:
+    blocks = re.split("<[^>]+>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
+def test_the_counts_alone_remove_most_furniture_from_the_sample_pages(spark, data_dir, record_property):
+    folder, tally = data_dir.replace("sf0.01", "sf0.1"), Counter()
+    found = {row["page_id"]: row for row in jobs.page_main_text(spark, folder, use_markup=False).collect()}
+    for page in python_rows(folder, "pages"):
+        row = found[page["page_id"]]
+        wanted, kept = (Counter(text.split("\n")) for text in (article(page["html"]), row["text"]))
+        lost, left = (wanted - kept).total(), (kept - wanted).total()
+        tally.update(article=wanted.total(), lost=lost, left=left, removed=row["template_blocks"] - lost)
+        tally.update(pages=1, exact=int(wanted == kept))
+    record_property("blocks and pages", dict(tally))
+    assert tally["removed"] > 4 * tally["left"] and tally["lost"] < tally["article"] / 100
 
+
+def test_the_sample_pages_give_their_articles(spark, data_dir):
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in python_rows(data_dir, "pages")]
     found = rows_of(jobs.page_main_text(spark, data_dir), "page_id", "url", "text", "n_chars")
     assert sorted(found) == sorted((*row, len(row[2])) for row in expected)
