@@ -1,17 +1,18 @@
 """The trie of the openings that conversations share, and the words that caching each of them would save.
 
-1. Every turn becomes a digest, and every few turns a block. A block's `path` is the sum of the digests of its
-   conversation's blocks so far, so conversations are grouped by all their successive blocks in one shuffle.
+1. Every turn becomes a digest, and every few turns a block. A block's `origin` is the sum of the digests of the blocks
+   before it, so conversations are grouped by all their successive blocks in one shuffle.
 2. Sibling blocks that begin with the same turn diverge, or end, somewhere inside. Only those are cut into turns.
    Any other block stays one segment, whose nodes all have the same members.
-3. A node belongs to its smallest member, and what a conversation owns is always the far end of its path. A total
-   over a subtree is therefore what its members own, less what its own owner has above it. No pass per level is needed.
+3. A segment belongs to its smallest member. Each conversation adds up what it owns from its far end upwards, and a
+   total over a subtree is the sum of that over the members of its top. No pass per level is needed.
 
 Texts stay out of the shuffles unless their turn numbers tie. No row holds a whole conversation or a whole group.
 """
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from portledger.functions.numbers import quotient
 from portledger.llm.corpus import WORD, record
 from portledger.operators.joins import lookup_join
-from portledger.operators.ordered import ordered_groups
-from portledger.operators.shaping import stack
+from portledger.operators.ordered import OrderedGroups, ordered_groups
 from portledger.workspace import materialize, staged
 
-_PATH = "decimal(38,0)"
+_DIGEST_BYTES = 16
+# Sums of 32-bit lanes cannot overflow, and three of them make 96 bits.
+_LANES = ("lane_1", "lane_2", "lane_3")
 _IDS_PER_ROW = 1024
 _DIGESTS_PER_BATCH = 10_000
 
@@ -50,137 +52,173 @@ def prefix_trie(conversations: DataFrame, members: DataFrame | None = None, bloc
     """
     if block_turns < 1:
         raise ValueError("A block needs at least one turn.")
-    ids = stack(rows.select("conv_id") for rows in (conversations, members) if rows is not None)
-    blocks = materialize(stack([_chained_blocks(_numbered_turns(conversations), block_turns), _roots(ids)]))
-    cuts = materialize(_cut_where_diverging(blocks))
-    segments = materialize(_segments(cuts))
-
-    owned = segments.groupBy("conv_id").agg(F.sum("saved").alias("saved"), F.count_if("is_leaf").alias("leaves"))
-    sums = [F.sum(name).alias(name) for name in ("saved", "leaves")]
-    by_path = lookup_join(blocks.select("conv_id", "path"), owned, "conv_id", "inner").groupBy("path").agg(*sums)
-    of_members = cuts.select("path", "node").join(by_path, "path").groupBy("node").agg(*sums)
-
-    parents = segments.where(~F.col("is_leaf")).select("node", "conv_id").toDF("parent", "parent_conv_id")
-    along = ordered_groups(segments, ["conv_id"], ["above"]).running_sum("saved_through", F.col("saved")).result()
-    return _nodes(
-        lookup_join(along, parents, "parent")
-        .join(of_members.toDF("node", "members_saved", "n_leaves"), "node")
-        .join(_ends(blocks), "node", "left")
-    )
-
-
-def _numbered_turns(conversations: DataFrame) -> DataFrame:
-    """Each turn's `place` in its conversation, from 1, with its `digest` and its number of `words`."""
-    role, text = F.col("role"), F.col("text")
-    turns = conversations.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").cast("bigint"),
-        "turn",
-        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
-        F.xxhash64("conv_id", "turn").alias("number"),
-    )
-    tied = materialize(turns.groupBy("number").count().where(F.col("count") > 1))
-    digests = lookup_join(turns, tied, "number").select(
-        "conv_id",
-        "turn",
-        F.when(F.col("count") > 1, F.struct(role, text)).alias("tie"),
-        F.unhex(F.left(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), F.lit(32))).alias("digest"),
-        F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("words"),
-    )
-    return ordered_groups(materialize(digests), ["conv_id"], ["turn", "tie"]).number("place").result()
-
-
-def _chained_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
-    """Per conversation and block: the turns `above` it, its `digests` and `words`, and the `path` through it."""
+    turns = ordered_groups(_digested_turns(conversations), ["conv_id"], ["turn", "tie"])
+    any_long = turns.is_cut is not None
+    blocks = materialize(_chained_blocks(turns.number("place").result(), block_turns, any_long))
+    visits = _cut_where_diverging(blocks)
+    visits = materialize(visits if members is None else visits.unionByName(_turnless(members, blocks)))
+
+    tallies = F.min("conv_id").alias("owner"), F.count("*").alias("n_convs"), F.count_if("is_end").alias("n_ends")
+    shared = materialize(visits.groupBy("node").agg(*tallies).where(F.col("n_convs") > 1))
+    segments = _segments(lookup_join(visits, shared, "node"), any_long)
+
+    crowded = shared.where(F.col("n_ends") > _IDS_PER_ROW).select("node")
+    if not crowded.isEmpty():
+        ends = lookup_join(visits.where("is_end").select("node", "conv_id"), materialize(crowded), "node", "left_semi")
+        segments = segments.join(_streamed_ends(materialize(ends)).toDF("node", "streamed"), "node", "left")
+        segments = segments.withColumn("ends_sha256", F.coalesce("streamed", "ends_sha256"))
+    return _nodes(segments)
+
+
+def _digested_turns(conversations: DataFrame) -> DataFrame:
+    """Each turn's `digest` and number of `words`. `tie` orders different turns that have the same number."""
+    role, text, number = F.col("role"), F.col("text"), F.xxhash64("conv_id", "turn").alias("number")
+    said = conversations.select(F.col("conv_id").cast("bigint"), "turn", role, text)
+    said = said.dropna(subset="conv_id").fillna("", ["role", "text"])
+
+    def digested(rows: DataFrame, tie: Column) -> DataFrame:
+        digest = _digest(F.concat_ws(":", F.length(role), role, text)).alias("digest")
+        words = F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("words")
+        return materialize(rows.select("conv_id", "turn", tie.alias("tie"), digest, words))
+
+    turns = digested(said, F.lit(0))
+    tied = _where_differing(turns, number, "digest")
+    if tied.isEmpty():
+        return turns
+    marked = lookup_join(said.select("*", number), materialize(tied), "number")
+    return digested(marked, F.when(F.col("differs"), F.struct(role, text)))
+
+
+def _chained_blocks(turns: DataFrame, block_turns: int, any_long: bool) -> DataFrame:
+    """Per conversation and block: the turns `above` it, their sum as its `origin`, its `digests` and its `words`."""
     above = (quotient(F.col("place") - 1, block_turns) * block_turns).alias("above")
     in_order = F.sort_array(F.collect_list(F.struct("place", "digest", "words"))).alias("turns")
-    gathered = turns.groupBy("conv_id", above).agg(in_order)
-    blocks = materialize(gathered.select("conv_id", "above", F.col("turns.digest").alias("digests"), "turns.words"))
-    own = _block_digest(F.col("digests"))
-    chained = ordered_groups(blocks, ["conv_id"], ["above"]).running_sum("path", own).result()
-    return chained.withColumn("origin", F.col("path") - own)
+    digests = F.aggregate("turns.digest", F.lit(b""), lambda joined, digest: F.concat(joined, digest)).alias("digests")
+    blocks = turns.groupBy("conv_id", above).agg(in_order).select("conv_id", "above", digests, "turns.words")
 
+    # A lane depends on the depth, so sums keep the order of the blocks.
+    lanes = {lane: F.shiftrightunsigned(F.xxhash64(F.lit(lane), "above", "digests"), 32) for lane in _LANES}
+    chained = replace(_along(blocks, any_long).running_sums(**lanes), descending=True).number("from_end").result()
+    origin = _digest(F.concat_ws(":", "above", *[F.col(lane) - own for lane, own in lanes.items()])).alias("origin")
+    return chained.select("conv_id", "above", origin, "digests", "words", (F.col("from_end") == 1).alias("is_end"))
 
-def _block_digest(digests: Column) -> Column:
-    """A 96-bit number for some turns at the start of a block. It depends on the depth, so sums keep the order."""
-    high, low = (F.xxhash64(F.lit(lane), "above", digests) for lane in (1, 2))
-    return (high.cast("decimal(19,0)") * F.lit(2**32).cast("decimal(10,0)") + F.shiftrightunsigned(low, 32)).cast(_PATH)
 
+def _cut_where_diverging(blocks: DataFrame) -> DataFrame:
+    """The segments that each conversation visits, named by their last `node`: the root, whole blocks, single turns."""
+    above, words, is_end = F.col("above"), F.col("words"), F.col("is_end")
 
-def _roots(ids: DataFrame) -> DataFrame:
-    """For each conversation, a block of one textless turn that comes before all others."""
-    distinct = ids.select(F.col("conv_id").cast("bigint")).dropna().distinct()
-    return distinct.withColumns({"above": F.lit(-1), "words": F.lit([0]), "path": F.lit(0).cast(_PATH)})
+    def after(turns: Column) -> Column:
+        return _digest(F.concat("origin", F.substring("digests", 1, turns * _DIGEST_BYTES)))
 
+    def single(count: Column, at: Column) -> Column:
+        is_last = at + 1 == F.size(words)
+        return record(node=after(at + 1), above=above + at, words=F.array(count), is_end=is_end & is_last)
 
-def _cut_where_diverging(blocks: DataFrame) -> DataFrame:
-    """Each distinct block, whole or turn by turn, as stretches from a `parent` to a `node`."""
-    distinct = materialize(
-        blocks.groupBy("path", "origin", "above", "digests", "words")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
-        .withColumn("opening", F.xxhash64("origin", F.get("digests", 0)))
-    )
-    forks = distinct.groupBy("opening").agg(F.count("*").alias("siblings")).where(F.col("siblings") > 1)
+    opened = blocks.withColumn("opening", F.xxhash64("origin", F.substring("digests", 1, _DIGEST_BYTES)))
+    forks = materialize(_where_differing(opened, F.col("opening"), "digests"))
+    whole = record(node=after(F.size(words)), above=above, words=words, is_end=is_end)
+    segments = F.when(F.col("differs"), F.transform(words, single)).otherwise(F.array(whole))
+    root = F.array_repeat(_root(is_end=False), (above == 0).cast("int"))
+    return lookup_join(opened, forks, "opening").select("conv_id", F.inline(F.concat(root, segments)))
 
-    def after(turns: Column) -> Column:
-        return F.col("origin") + F.when(turns > 0, _block_digest(F.slice("digests", 1, turns))).otherwise(0)
 
-    def single(words: Column, at: Column) -> Column:
-        return record(parent=after(at), node=after(at + 1), above=F.col("above") + at, words=F.array(words))
+def _turnless(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The one visit of each member that has no turns."""
+    ids = members.select(F.col("conv_id").cast("bigint"), F.lit(False).alias("speaks")).dropna()
+    known = ids.union(blocks.select("conv_id", F.lit(True))).groupBy("conv_id").agg(F.max("speaks").alias("speaks"))
+    return known.where(~F.col("speaks")).select("conv_id", F.inline(F.array(_root(is_end=True))))
 
-    whole = record(parent=F.col("origin"), node=F.col("path"), above=F.col("above"), words=F.col("words"))
-    stretches = F.when(F.col("siblings") > 1, F.transform("words", single)).otherwise(F.array(whole))
-    return lookup_join(distinct, forks, "opening").select("path", "conv_id", "n_convs", F.inline(stretches))
 
+def _root(is_end: bool) -> Column:
+    """A segment of one textless turn that comes before all others."""
+    words = F.lit([0]).cast("array<bigint>")
+    return record(node=F.lit(b""), above=F.lit(-1).cast("bigint"), words=words, is_end=F.lit(is_end))
 
-def _segments(cuts: DataFrame) -> DataFrame:
-    """Runs of nodes with the same members, named by their last `node`, with the words `saved` in the run itself."""
-    segments = cuts.groupBy("node", "parent", "above", "words").agg(
-        F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs")
-    )
-    children = segments.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    return segments.join(children, "node", "left").withColumns(
-        {"is_leaf": F.col("n_children").isNull(), "saved": _saved(F.col("words"))}
-    )
 
+def _segments(visits: DataFrame, any_long: bool) -> DataFrame:
+    """One row per segment, with what its subtree has `saved`. A visit that comes without an `owner` is the only one."""
+    conv_id, is_end = F.col("conv_id"), F.col("is_end")
+    alone = {"owner": conv_id, "n_convs": F.lit(1), "n_ends": is_end.cast("bigint")}
+    visits = visits.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
-def _saved(words: Column) -> Column:
-    return (F.col("n_convs") - 1) * F.aggregate(words, F.lit(0).cast("bigint"), lambda total, count: total + count)
+    owns = F.col("owner") == conv_id
+    downwards = _along(visits, any_long).previous("parent_conv_id", F.col("owner"))
+    upwards = replace(downwards, descending=True).running_sums(
+        saved=F.when(owns, _saved(F.col("words"))),
+        leaves=F.when(owns & (F.col("n_ends") == F.col("n_convs")), 1),
+        of_others=F.when(~owns, 1),
+    )
+    # What a conversation owns is the far end of its path, so it owns the next segment if it owns all below this one.
+    owns_next = ~is_end & (F.col("of_others") == (~owns).cast("bigint"))
+    few_ends = F.collect_list(F.when(is_end & (F.col("n_ends") <= _IDS_PER_ROW), conv_id))
+    return (
+        upwards.result()
+        .groupBy("node", "above", "words", "owner", "parent_conv_id", "n_convs")
+        .agg(
+            F.count_if(owns_next).alias("n_children"),
+            F.sum("leaves").alias("n_leaves"),
+            F.sum("saved").alias("saved"),
+            F.sha2(_listed(few_ends), 256).alias("ends_sha256"),
+        )
+    )
 
 
 def _nodes(segments: DataFrame) -> DataFrame:
-    at, length = F.col("at"), F.size("words")
-    is_last = at == length - 1
-    below = F.col("members_saved") - F.col("saved_through")
+    at = F.col("at")
+    is_last = at == F.size("words") - 1
     return segments.select("*", F.posexplode("words").alias("at", "n_words")).select(
-        "conv_id",
+        F.col("owner").alias("conv_id"),
         (F.col("above") + at + 1).alias("depth"),
-        F.when(at == 0, F.col("parent_conv_id")).otherwise(F.col("conv_id")).alias("parent_conv_id"),
+        F.when(at == 0, F.col("parent_conv_id")).otherwise(F.col("owner")).alias("parent_conv_id"),
         "n_convs",
-        F.when(is_last, F.coalesce("n_children", F.lit(0))).otherwise(1).alias("n_children"),
+        F.when(is_last, F.col("n_children")).otherwise(1).alias("n_children"),
         "n_leaves",
-        (below + _saved(F.slice("words", at + 1, length))).alias("saved_tokens"),
-        F.coalesce(F.when(is_last, F.col("ends_sha256")), F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+        (F.col("saved") - _saved(F.slice("words", 1, at))).alias("saved_tokens"),
+        F.when(is_last, F.col("ends_sha256")).otherwise(F.sha2(F.lit(""), 256)).alias("ends_sha256"),
         "n_words",
     )
 
 
-def _ends(blocks: DataFrame) -> DataFrame:
-    """The `ends_sha256` of each `node` at which conversations end.
+def _along(rows: DataFrame, any_long: bool) -> OrderedGroups:
+    """Each conversation's rows from the root down. If all turns fit a plain window, so do their blocks and visits."""
+    if any_long:
+        return ordered_groups(materialize(rows), ["conv_id"], ["above"])
+    return OrderedGroups(rows, ("conv_id",), ("above",), descending=False)
+
+
+def _where_differing(rows: DataFrame, key: Column, value: str) -> DataFrame:
+    """The keys under which `value` is not always the same."""
+    hashed = F.xxhash64(value)
+    return rows.groupBy(key).agg((F.min(hashed) < F.max(hashed)).alias("differs")).where("differs")
+
+
+def _digest(value: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 2 * _DIGEST_BYTES))
+
+
+def _saved(words: Column) -> Column:
+    return (F.col("n_convs") - 1) * F.aggregate(words, F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+
+def _listed(ids: Column) -> Column:
+    return F.array_join(F.sort_array(ids).cast("array<string>"), ",")
+
+
+def _streamed_ends(ends: DataFrame) -> DataFrame:
+    """The `ends_sha256` of each `node` at which more conversations end than one row should hold.
 
     Ids are sorted and joined in parallel, into rows of bounded size. SHA-256 itself cannot be split, so a node's
     rows then stream through one hash, in constant memory.
     """
-    ends = materialize(blocks.groupBy("conv_id").agg(F.max_by("path", "above").cast("string").alias("node")))
     numbered = ordered_groups(ends, ["node"], ["conv_id"]).number("place").result()
-    joined = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
-    rows = numbered.groupBy("node", quotient(F.col("place"), _IDS_PER_ROW).alias("row")).agg(joined.alias("ids"))
+    row = quotient(F.col("place"), _IDS_PER_ROW).alias("row")
+    rows = numbered.groupBy("node", row).agg(_listed(F.collect_list("conv_id")).alias("ids"))
     in_order = rows.repartition("node").sortWithinPartitions("node", "row")
-    hashed = in_order.mapInArrow(_hash_ids, "node string, ends_sha256 string")
-    return hashed.withColumn("node", F.col("node").cast(_PATH))
+    return in_order.mapInArrow(_hash_ids, "node binary, ends_sha256 string")
 
 
 def _hash_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def hashed(rows: Iterator[tuple[str, str]]) -> str:
+    def hashed(rows: Iterator[tuple[bytes, str]]) -> str:
         state = hashlib.sha256(next(rows)[1].encode())
         for _, ids in rows:
             state.update(f",{ids}".encode())
