@@ -60,6 +60,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Element:
     """A block element's `digest` covers the tags above it and the blocks in it, but no attributes.
 
+    Its `slot` says where it stands, by its own tag and class and those of the blocks above it.
+
     It is `furniture` if its tag or a whole name says so, as `share-buttons` does, and only `suspect` if a name merely
     holds such a word, as `share-price` does. The names that are `harmless` here make it no more than suspect.
     """
@@ -71,6 +73,7 @@ class Element:
     harmless: frozenset[str] = frozenset()
     landmark: str | None = None
     digest: int | None = None
+    slot: int = 0
 
 
 @dataclass
@@ -108,13 +111,16 @@ class Outline:
     def _start(self, tag: str, inside: str) -> None:
         while tag in _ENDED_BY.get(self._frames[-1][0].tag, ()):
             self._close()
-        element = _new_element(tag, self._open[-1], attributes(inside) if inside else {})
+        values = attributes(inside) if inside else {}
+        element = _new_element(tag, self._open[-1], values)
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
         self._muted.append(tag not in BLOCK_TAGS and (element.furniture or self._muted[-1]))
         if tag in BLOCK_TAGS:
-            self._frames.append((element, xxh3_64_intdigest(tag.encode(), seed=self._frames[-1][1]), []))
+            outer, path, _ = self._frames[-1]
+            element.slot = xxh3_64_intdigest(f"{tag}.{values.get('class', '')}".encode(), seed=outer.slot) >> 1
+            self._frames.append((element, xxh3_64_intdigest(tag.encode(), seed=path), []))
 
     def _close(self) -> Element:
         element = self._open.pop()

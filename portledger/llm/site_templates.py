@@ -1,9 +1,12 @@
 """The main text of web pages: what is left once each site's template is taken away.
 
 Every subtree of every page is hashed, the hashes are counted per host, and subtrees that recur across the
-host's pages are deleted. Counting cannot see what changes from page to page, such as reader comments, nor the
-template of a host with few pages. For those, the page's own markup is believed where it leaves no doubt. A class
-that merely hints at furniture counts only if its subtree recurs or is mostly links.
+host's pages are deleted. The counts also show the slots in which a host rotates its adverts or menus, so that
+even a variant seen only once goes.
+
+Counting cannot see what changes from page to page, such as reader comments, nor the template of a host with few
+pages. For those, the page's own markup is believed where it leaves no doubt. A class that merely hints at furniture
+counts only if its subtree recurs or is mostly links.
 """
 
 from collections import Counter
@@ -31,11 +34,15 @@ class Recurrence:
     That is enough for a box beside the text, such as one of several rotating adverts. A paragraph must be on
     `min_share` of the pages, and anything inside a marked article on `min_share_in_article`, since articles
     quote each other.
+
+    A slot rotates if two or more of its variants recur and fill it on `min_share_in_slot` of the pages that have it.
+    Whatever stands there, outside a marked article, is then taken for a recurring box.
     """
 
     min_pages: int = 3
     min_share: float = 0.5
     min_share_in_article: float = 0.8
+    min_share_in_slot: float = 0.25
 
 
 def main_text(pages: DataFrame, recurrence: Recurrence = Recurrence(), use_markup: bool = True) -> DataFrame:
@@ -57,48 +64,69 @@ def main_text(pages: DataFrame, recurrence: Recurrence = Recurrence(), use_marku
 
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     keyed = pages.select(F.xxhash64("page_id", "url", "html").alias("page"), "page_id", "url", html.alias("html"))
-    joined = keyed.join(_recurring_subtrees(keyed, recurrence.min_pages).hint("shuffle_hash"), "page", "left")
+    joined = keyed.join(_recurring_subtrees(keyed, recurrence).hint("shuffle_hash"), "page", "left")
     extracted = extract("html", "recurring.digest", "recurring.share").alias("extracted")
     return joined.select("page_id", "url", extracted).select("page_id", "url", "extracted.*")
 
 
 @staged
-def _recurring_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
-    """Per `page`, the `digest` of each of its subtrees that recurs on its host, and on what `share` of the pages."""
+def _recurring_subtrees(pages: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """Per `page`, the `digest` of each recurring subtree or rotating slot, and its `share` of the host's pages."""
     hosted = pages.withColumn("host", F.regexp_extract(F.lower("url"), _HOST, 1)).where(F.col("host") != "")
     summarized = hosted.select("page", F.xxhash64("host").alias("host"), _summary("html").alias("summary"))
     summaries = materialize(summarized.select("page", "host", "summary.*"))
 
-    originals = summaries.groupBy("host", "content").agg(F.min("digests").alias("digests"))
+    first = F.min(F.struct("digests", "boxes")).alias("first")
+    originals = materialize(summaries.groupBy("host", "content").agg(first).select("host", "first.*"))
     counted = originals.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").count()
     sizes = originals.groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = lookup_join(counted.where(F.col("count") >= min_pages), sizes, "host", "inner")
+    frequent = materialize(counted.union(_rotating(originals, recurrence)).where(F.col("count") >= recurrence.min_pages))
+    recurring = lookup_join(frequent, sizes, "host", "inner")
     templates = materialize(recurring.select("host", "digest", (F.col("count") / F.col("pages")).alias("share")))
 
-    subtrees = summaries.select("page", "host", F.explode("digests").alias("digest"))
+    subtrees = summaries.select("page", "host", F.explode(F.concat("digests", "boxes.slot")).alias("digest"))
     matched = lookup_join(subtrees, templates, ["host", "digest"], "inner")
     return matched.groupBy("page").agg(F.collect_set(F.struct("digest", "share")).alias("recurring"))
 
 
+def _rotating(pages: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """Per `host`, each `slot` that rotates, and the `count` of the pages on which it holds a recurring variant."""
+    variants = pages.select("host", F.inline("boxes")).groupBy("host", "slot", "digest").agg(F.count("*").alias("seen"))
+    recurring = F.when(F.col("seen") > 1, F.col("seen"))
+    rotates = (F.count(recurring) > 1) & (F.sum(recurring) >= recurrence.min_share_in_slot * F.sum("seen"))
+    slots = variants.groupBy("host", "slot").agg(F.sum(recurring).alias("count"), rotates.alias("rotates"))
+    return slots.where("rotates").drop("rotates")
+
+
 def _summary(html: str) -> Column:
-    """A hash of what a page says, by which copies are known, and the digests of its subtrees."""
+    """A hash of what a page says, by which copies are known, the digests of its subtrees, and what fills its slots."""
 
-    def summary(page: Outline) -> tuple[int, list[int]]:
+    def summary(page: Outline) -> tuple[int, list[int], list[tuple[int, int]]]:
         content = "\n".join(block.text for block in _marked_content(page, {})[0])
-        return xxh3_64_intdigest(content.encode()) >> 1, sorted({element.digest for element in page.elements} - {None})
+        digests = sorted({element.digest for element in page.elements} - {None})
+        return xxh3_64_intdigest(content.encode()) >> 1, digests, [(box.slot, box.digest) for box in _boxes(page)]
 
-    @F.arrow_udf("content bigint, digests array<bigint>")
+    @F.arrow_udf("content bigint, digests array<bigint>, boxes array<struct<slot: bigint, digest: bigint>>")
     def summarize_pages(htmls: pa.Array) -> pa.Array:
-        kind = pa.struct({"content": pa.int64(), "digests": pa.list_(pa.int64())})
+        boxes = pa.list_(pa.struct({"slot": pa.int64(), "digest": pa.int64()}))
+        kind = pa.struct({"content": pa.int64(), "digests": pa.list_(pa.int64()), "boxes": boxes})
         return pa.array([summary(Outline(page.as_py())) for page in htmls], kind)
 
     return summarize_pages(html)
 
 
+def _boxes(page: Outline) -> list[Element]:
+    """The containers that have a slot to themselves and do not hold the title."""
+    containers = [element for element in page.elements if element.digest is not None and element.tag not in PROSE_TAGS]
+    sharing, titled = Counter(box.slot for box in containers), _with_ancestors(page, lambda inner: inner.tag == "h1")
+    return [box for box in containers if sharing[box.slot] == 1 and box not in titled]
+
+
 def _extract(page: Outline, shares: Mapping[int, float], recurrence: Recurrence, use_markup: bool) -> tuple[str, int]:
     shown = [block for block in page.blocks if block.element.tag != "title"]
     blocks, article = _marked_content(page, shares) if use_markup else (shown, set())
-    template = _template(page, blocks, article, shares, recurrence)
+    rotated = {box.digest: 0.0 for box in _boxes(page) if box.slot in shares and box not in article}
+    template = _template(page, blocks, article, {**rotated, **shares}, recurrence)
     blocks = [block for block in blocks if block.element not in template]
     if use_markup and not article:
         blocks = _around_the_title(page, blocks)

@@ -102,6 +102,15 @@ def test_the_counts_alone_equal_counting_by_hand(spark):
     ]
 
 
+def test_a_rotating_slot_loses_its_rare_variants_but_one_with_a_placeholder_does_not(spark):
+    def page(number: int) -> str:
+        offer, lead = (number // 2, "No summary") if number < 6 else (number, f"Summary {number}")
+        return f'<div class="x">Offer {offer}</div><div class="y">{lead}</div><p>{paragraphs(number, 1)}</p>'
+
+    rows = [(n, "https://site.example/", page(n)) for n in range(12)]
+    assert dict(extracted(spark, rows)) == {n: f"Summary {n}\n" * (n >= 6) + paragraphs(n, 1) for n in range(12)}
+
+
 def test_copies_of_an_article_are_no_template(spark):
     articles = [paragraphs(n, 2) for n in range(15)] + [paragraphs(99, 3)] * 100
     rows = [(n // 2 or None, "https://site.example/", unmarked_page(n, text)) for n, text in enumerate(articles)]
