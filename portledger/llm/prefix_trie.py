@@ -16,12 +16,13 @@ from dataclasses import replace
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.numbers import quotient
-from portledger.llm.corpus import WORD, record
+from portledger.llm.corpus import record
 from portledger.operators.joins import lookup_join
 from portledger.operators.ordered import OrderedGroups, ordered_groups
 from portledger.workspace import materialize, staged
@@ -29,6 +30,7 @@ from portledger.workspace import materialize, staged
 _DIGEST_BYTES = 16
 # Sums of 32-bit lanes cannot overflow, and three of them make 96 bits.
 _LANES = ("lane_1", "lane_2", "lane_3")
+_IS_SPACE = bytes(bytes([code]).isspace() for code in range(256))
 _IDS_PER_ROW = 1024
 _DIGESTS_PER_BATCH = 10_000
 
@@ -77,9 +79,8 @@ def _digested_turns(conversations: DataFrame) -> DataFrame:
     said = said.dropna(subset="conv_id").fillna("", ["role", "text"])
 
     def digested(rows: DataFrame, tie: Column) -> DataFrame:
-        digest = _digest(F.concat_ws(":", F.length(role), role, text)).alias("digest")
-        words = F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("words")
-        return materialize(rows.select("conv_id", "turn", tie.alias("tie"), digest, words))
+        measured = rows.select("conv_id", "turn", tie.alias("tie"), _measured(role, text).alias("measured"))
+        return materialize(measured.select("conv_id", "turn", "tie", "measured.*"))
 
     turns = digested(said, F.lit(0))
     tied = _where_differing(turns, number, "digest")
@@ -89,6 +90,22 @@ def _digested_turns(conversations: DataFrame) -> DataFrame:
     return digested(marked, F.when(F.col("differs"), F.struct(role, text)))
 
 
+def _measured(role: Column, text: Column) -> Column:
+    """A turn's `digest` and `words`, from its bytes. A regular expression would make an object of every word."""
+
+    def measure(speaker: bytes, said: bytes) -> tuple[bytes, int]:
+        digest = hashlib.sha256(b"%d:%b:%b" % (len(speaker), speaker, said)).digest()[:_DIGEST_BYTES]
+        is_space = np.frombuffer((b" " + said).translate(_IS_SPACE), bool)
+        return digest, np.count_nonzero(is_space[:-1] > is_space[1:])
+
+    @F.arrow_udf("digest binary, words bigint")
+    def measure_turns(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        measures = [measure(speaker.as_py(), said.as_py()) for speaker, said in zip(roles, texts)]
+        return pa.array(measures, pa.struct({"digest": pa.binary(), "words": pa.int64()}))
+
+    return measure_turns(role.cast("binary"), text.cast("binary"))
+
+
 def _chained_blocks(turns: DataFrame, block_turns: int, any_long: bool) -> DataFrame:
     """Per conversation and block: the turns `above` it, their sum as its `origin`, its `digests` and its `words`."""
     above = (quotient(F.col("place") - 1, block_turns) * block_turns).alias("above")
