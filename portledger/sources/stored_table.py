@@ -8,7 +8,7 @@ one writer at a time. Its columns are the widest that its batches have had.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -182,6 +182,13 @@ class StoredTable:
         (batch,) = (commit for commit in self._commits() if commit.label == label and not commit.is_snapshot)
         return _visible(self._scan(self._folders(commit=batch.folder)))
 
+    def read_batches(self, labels: Container[str]) -> DataFrame:
+        """The rows that the batches with any of these labels wrote. No other batch's files are opened."""
+        wanted = {commit for commit in self._commits() if commit.label in labels and not commit.is_snapshot}
+        if not wanted:
+            return self.read().limit(0)
+        return _visible(self._scan({part: sorted(wanted.intersection(held)) for part, held in self._folders().items()}))
+
     def current_folders(self) -> list[str]:
         """The folders that readers open."""
         return self._paths(self._live_folders())
