@@ -16,7 +16,7 @@ from portledger.sources import csv_records
 from portledger.sources.daily_log import DailyLog
 from portledger.sources.database import Database, extract_view, plain_name
 from portledger.sources.known_keys import KnownKeys
-from portledger.sources.parquet_files import read_evolved
+from portledger.sources.parquet_files import append_to, read_evolved
 from portledger.sources.schemas import SCHEMAS, conform
 from portledger.sources.tables import plain_table_path, read_table, retained_log, stored_tables, table_path
 from portledger.sources.text_files import file_name, read_lines
@@ -87,6 +87,21 @@ def load_extract(spark: SparkSession, data_dir: str, *, extract: str, table: str
     return log.days().orderBy("day", "tier")
 
 
+def compare_extract(spark: SparkSession, data_dir: str, *, extract: str, table: str) -> DataFrame:
+    """Show which columns `load_extract` would add, widen, miss or refuse, without writing anything."""
+    return retained_log(spark, data_dir, table).compare(read_evolved(spark, extract))
+
+
+def load_csv_extract(spark: SparkSession, data_dir: str, *, files: str, table: str, padded: bool = False) -> DataFrame:
+    """Add CSV exports to a log that `load_extract` keeps, and each broken record once to `<table>_rejected`."""
+    log, aside = retained_log(spark, data_dir, table), f"{table}_rejected"
+    rejected = log.load_csv(files, SCHEMAS.get(table), csv_records.Dialect(padded))
+    if aside in stored_tables(spark, data_dir):
+        rejected = rejected.subtract(spark.read.schema(rejected.schema).parquet(table_path(data_dir, aside)))
+    append_to(rejected, table_path(data_dir, aside))
+    return log.days().orderBy("day", "tier")
+
+
 def maintain_log(
     spark: SparkSession,
     data_dir: str,

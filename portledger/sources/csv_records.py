@@ -9,6 +9,7 @@ before, so the state is the parity of the flips since the last line of that kind
 only at the start of a field, so a stray one does no harm.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -96,13 +97,19 @@ def fields_of(record: Column, dialect: Dialect = Dialect()) -> Column:
 
 
 def read_typed(
-    spark: SparkSession, path: str, schema: str | None = None, dialect: Dialect = Dialect()
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    dialect: Dialect = Dialect(),
+    required: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """The accepted and the rejected records of CSV files that each begin with a header.
 
     Accepted rows have the columns of `schema`, then as text any others that a header names, and last their `ORIGIN`.
     Headers are matched by name, ignoring case. An empty field, or one that its file lacks, is null. Bytes are hex and
-    nested values JSON. Rejected rows have `file`, `record_no`, `line_no`, the `reason` and the record's `text`.
+    nested values JSON. A record with no value in a `required` column is rejected.
+
+    Rejected rows have `file`, `record_no`, `line_no`, the `reason` and the record's `text`.
     """
     records = read_records(spark, path, dialect).withColumn("fields", computed_once(fields_of(F.col("text"), dialect)))
     names = F.transform("fields", lambda name: F.lower(name)).alias("names")
@@ -119,6 +126,7 @@ def read_typed(
         for place, (name, kind) in enumerate(types.items())
         if kind != T.StringType()
     ]
+    reasons += [F.when(F.col("row")[name].isNull(), f"{name} is empty") for name in required]
     count = F.size("fields")
     miscounted = F.when(count != F.col("width"), F.format_string("%d fields instead of %d", count, "width"))
     checked = materialize(

@@ -5,6 +5,7 @@ to be written again. The result does not depend on the order in which schemas me
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
@@ -18,6 +19,35 @@ class SchemaConflict(ValueError):
     """No type holds all values of a column without loss."""
 
 
+class ColumnChange(NamedTuple):
+    """`change` is `added`, `missing`, `widened`, `kept` or `conflict`. A column in conflict has no `new_type`."""
+
+    name: str
+    change: str
+    stored_type: T.DataType | None
+    offered_type: T.DataType | None
+    new_type: T.DataType | None
+
+
+def column_changes(stored: T.StructType, offered: T.StructType) -> list[ColumnChange]:
+    """What becomes of each column when rows of the `offered` schema join the `stored` ones. Names are lower case."""
+    old, new = ({field.name.lower(): field.dataType for field in widest_schema([side])} for side in (stored, offered))
+
+    def outcome(name: str) -> tuple[str, T.DataType | None]:
+        if name not in old:
+            return "added", new[name]
+        if name not in new:
+            return "missing", old[name]
+        try:
+            widest = wider_type(old[name], new[name], name)
+        except SchemaConflict:
+            return "conflict", None
+        return "kept" if widest == old[name] else "widened", widest
+
+    outcomes = {name: outcome(name) for name in old | new}
+    return [ColumnChange(name, change, old.get(name), new.get(name), kind) for name, (change, kind) in outcomes.items()]
+
+
 def widest_schema(schemas: Iterable[T.StructType], within: str = "") -> T.StructType:
     """Every column of any schema, nullable and at its widest. Names ignore case and keep their first spelling."""
     fields: dict[str, T.StructField] = {}

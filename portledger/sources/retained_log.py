@@ -2,14 +2,19 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from portledger.functions import exact_column
 from portledger.operators.shaping import stack
-from portledger.sources.evolution import widest_schema
+from portledger.sources.csv_records import ORIGIN, Dialect, read_typed
+from portledger.sources.evolution import ColumnChange, column_changes, widest_schema
 from portledger.sources.record_log import RecordLog
 from portledger.sources.schemas import conform
 
+_KEY_SCHEMA = "id bigint, timestamp timestamp_ntz"
+
 
 class RetainedLog:
     """Two tables kept by day, `live` and `archive`, that between them hold each record id once.
@@ -32,13 +37,38 @@ class RetainedLog:
         records = conform(extract, None)
         if "id" not in records.columns or ("timestamp", "timestamp_ntz") not in records.dtypes:
             raise ValueError("An extract needs an id and a timestamp without a zone.")
-        schema = widest_schema([*(tier.columns() for tier in self.tiers().values()), records.schema])
+        schema = widest_schema([self.columns(), records.schema])
         if not records.where(F.col("id").isNull() | F.col("timestamp").isNull()).isEmpty():
             raise ValueError("The extract has a record without an id or a timestamp.")
         for tier in self.tiers().values():
             tier.fill_in(records)
         self.live.add(self.archive.unseen(records.to(schema)))
 
+    def load_csv(self, files: str, declared: str | None = None, dialect: Dialect = Dialect()) -> DataFrame:
+        """Load the sound records of CSV exports like an extract, and return the others as `read_typed` does.
+
+        CSV has no types, so a column is read as the log stores it, else as `declared`, else as text. A record without
+        an `id` or a `timestamp` is rejected on its own.
+        """
+        types = {field.name: field for field in [*StructType.fromDDL(declared or _KEY_SCHEMA), *self.columns()]}
+        schema = StructType(list(types.values())).toDDL()
+        accepted, rejected = read_typed(self.live.spark, files, schema, dialect, required=["id", "timestamp"])
+        self.load(accepted.drop(ORIGIN))
+        return rejected
+
+    def compare(self, extract: DataFrame) -> DataFrame:
+        """Each `ColumnChange` that loading would bring, with the extract's number of `values` in that column."""
+        records = conform(extract, None)
+
+        def described(column: ColumnChange) -> Column:
+            name, change, *kinds = column
+            texts = zip(column._fields, [name, change, *(kind and kind.simpleString() for kind in kinds)])
+            values = F.count(exact_column(name) if name in records.columns else F.lit(None)).alias("values")
+            return F.struct(*[F.lit(text).cast("string").alias(field) for field, text in texts], values)
+
+        columns = F.array(*map(described, column_changes(self.columns(), records.schema)))
+        return records.agg(columns.alias("columns")).select(F.inline("columns"))
+
     def compact(self) -> None:
         """Write each day that several loads have added to as one folder."""
         for tier in self.tiers().values():
@@ -58,9 +88,13 @@ class RetainedLog:
         """The tiers that have been stored, by name."""
         return {name: table for name, table in (("live", self.live), ("archive", self.archive)) if table.exists()}
 
+    def columns(self) -> StructType:
+        """The columns of both tiers at their widest; none before the first load."""
+        return widest_schema(tier.columns() for tier in self.tiers().values())
+
     def read(self) -> DataFrame:
         """The `tier` of every `record`, which is a struct of all columns."""
-        schema = widest_schema(tier.columns() for tier in self.tiers().values())
+        schema = self.columns()
         return stack(
             tier.read().to(schema).select(F.lit(name).alias("tier"), F.struct("*").alias("record"))
             for name, tier in self.tiers().items()

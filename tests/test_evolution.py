@@ -206,3 +206,39 @@ def test_posture_conditions_count_whether_they_come_before_or_after_their_assess
     load([(2, NEW, None)], [(OLD, "AA", "Disk"), (OLD, "AA", "Late")])
     stored = RetainedLog(spark, str(tmp_path)).live.read().select("id", "conditions.policy")
     assert sorted(rows_of(stored)) == [(1, ["Disk", "Late"]), (2, ["Early"]), (3, [])]
+
+
+def test_comparing_an_extract_names_every_change_and_writes_nothing(spark, tmp_path):
+    def compared():
+        return rows_of(ingest.compare_extract(spark, str(tmp_path), extract=f"{tmp_path}/extract", table="log"))
+
+    offered = "ID int, timestamp timestamp_ntz, code bigint, port int, tag string"
+    table(spark, offered, [(2, NEW, 2**40, 1, None), (3, NEW, None, 2, "x")]).write.parquet(f"{tmp_path}/extract")
+    assert {change for _, change, *_ in compared()} == {"added"}
+
+    log = RetainedLog(spark, f"{tmp_path}/log.parquet")
+    log.load(table(spark, f"{KEY}, code int, port string, node string", [(1, OLD, 1, "a", "n")]))
+    assert compared() == [
+        ("id", "kept", "bigint", "int", "bigint", 2),
+        ("timestamp", "kept", *["timestamp_ntz"] * 3, 2),
+        ("code", "widened", "int", "bigint", "bigint", 1),
+        ("port", "conflict", "string", "int", None, 2),
+        ("node", "missing", "string", None, "string", 0),
+        ("tag", "added", None, "string", "string", 1),
+    ]
+    assert log.live.labels() == ["0"]
+
+
+def test_csv_exports_join_a_log_with_its_types_and_count_once(spark, tmp_path):
+    RetainedLog(spark, f"{tmp_path}/log.parquet").load(table(spark, f"{KEY}, code bigint", [(1, OLD, 7)]))
+    # The export and its damage are made up for the test.
+    records = [f'1,{OLD},"two\nlines",', f"2,{NEW},,{2**40}", f",{NEW},nobody's,1", f"3,{NEW},,many", '4,"cut']
+    (tmp_path / "export.csv").write_text("\r\n".join(["ID,Timestamp,Free note,Code", *records]), newline="")
+    for _ in range(2):
+        ingest.load_csv_extract(spark, str(tmp_path), files=f"{tmp_path}/export.csv", table="log")
+
+    log = RetainedLog(spark, f"{tmp_path}/log.parquet")
+    assert log.columns().names == ["id", "timestamp", "code", "free note"]
+    assert sorted(rows_of(log.live.read())) == [(1, OLD, 7, "two\nlines"), (2, NEW, 2**40, None)]
+    rejected = rows_of(read_as_stored(spark, str(tmp_path), "log_rejected"), "line_no", "reason")
+    assert sorted(rejected) == [(5, "id is empty"), (6, "code is no bigint"), (7, "unclosed quote")]
