@@ -345,14 +345,17 @@ def _holders(pieces: DataFrame, wanted: Sieve, search: PassageSearch) -> DataFra
 
 
 def _meetings(probes: DataFrame, holders: DataFrame, reach: int, search: PassageSearch) -> DataFrame:
-    """Each `piece` with the earlier sources in `reach` whose bitmap leaves room for a match, or that are the last."""
+    """Each `piece` with the earlier sources in `reach` whose bitmap leaves room for a match, or that are the last.
+
+    A key has at most `reach` holders and both sides are stored, so Spark's skew join can split its probes.
+    """
     in_reach = materialize(page(holders, ["source", "context"], reach, keys=["key"]))
     words = zip(_bitmap("ours", search), _bitmap("theirs", search))
     shared = F.col("known") - sum(F.bit_count(F.col(ours).bitwiseAND(F.bitwise_not(theirs))) for ours, theirs in words)
     union = F.col("size") + F.greatest(F.col("fewest") - shared, F.lit(0))
     marks = {"is_plausible": shared + SLACK >= search.threshold * union, "is_last": F.col("position") == reach}
     return (
-        lookup_join(probes, in_reach, "key", "inner")
+        probes.join(in_reach, "key")
         .withColumns(marks)
         .where((F.col("source.doc_id") < F.col("piece.doc_id")) & (F.col("is_plausible") | F.col("is_last")))
         .groupBy("piece", "source")
