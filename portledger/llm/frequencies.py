@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.llm.sequences import Sequences
+from portledger.llm.sequences import Sequences, distinct_places
 from portledger.session import parallelism
 
 Details = TypeVar("Details")
@@ -25,6 +25,7 @@ Details = TypeVar("Details")
 DEFAULT_CHUNK_BYTES = 8 * 2**20
 STEPS_PER_DOUBLING = 4
 _ROW_BYTES = 128
+_HALF = np.uint64(32)
 
 
 def with_commonness(
@@ -61,7 +62,7 @@ def with_commonness(
     def resume(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, details = analyse(chunk["text"].combine_chunks())
         commonness = Sequences.unpack(answers.sort_by("bucket")["commonness"], np.uint8).values
-        _, places = np.unique(hashes.values, return_inverse=True)
+        _, places = distinct_places(hashes.values)
         return finish(chunk["doc_id"].to_numpy(), details, commonness[places])
 
     questions = chunks.applyInArrow(ask, "asker int, bucket int, hashes binary, counts binary")
@@ -72,8 +73,7 @@ def with_commonness(
 
 def _questions(chunk: pa.Scalar, hashes: Sequences, bucket_count: int) -> pa.Table:
     distinct, counts = np.unique(hashes.distinct().values, return_counts=True)
-    half = np.uint64(32)
-    buckets, lengths = np.unique((distinct >> half) * np.uint64(bucket_count) >> half, return_counts=True)
+    buckets, lengths = np.unique((distinct >> _HALF) * np.uint64(bucket_count) >> _HALF, return_counts=True)
     return pa.table(
         {
             "asker": pa.repeat(chunk, len(buckets)),
@@ -86,7 +86,7 @@ def _questions(chunk: pa.Scalar, hashes: Sequences, bucket_count: int) -> pa.Tab
 
 def _answers(questions: pa.Table) -> pa.Table:
     hashes = Sequences.unpack(questions["hashes"], np.uint32)
-    _, places = np.unique(hashes.values, return_inverse=True)
+    _, places = distinct_places(hashes.values.astype(np.uint64) << _HALF)
     totals = np.bincount(places, Sequences.unpack(questions["counts"], np.uint32).values)
     commonness = np.ceil(STEPS_PER_DOUBLING * np.log2(totals)).astype(np.uint8)
     packed = Sequences(commonness[places], hashes.bounds).pack()

@@ -114,6 +114,22 @@ def previous_places(hashes: np.ndarray) -> np.ndarray:
     return previous
 
 
+def distinct_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned hashes in order, and the place of each given one among them.
+
+    Sorting values is several times faster than sorting indices. So the indices ride in the lowest bits, and a merge
+    sort, which is quick on nearly sorted input, puts right the few hashes that differ only there.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    nearly_sorted = hashes[order]
+    repair = np.argsort(nearly_sorted, kind="stable")
+    ordered, is_new, places = nearly_sorted[repair], np.ones(len(hashes), bool), np.empty(len(hashes), np.int64)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places[order[repair]] = np.cumsum(is_new) - 1
+    return ordered[is_new], places
+
+
 def portions(column: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a text or binary column into runs of rows that exceed `max_bytes` by at most their last row."""
     sizes = pc.binary_length(column).fill_null(0).to_numpy()

@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from portledger.llm.sequences import Sequences, portions, shingle_sets, word_hashes
+from portledger.llm.sequences import Sequences, distinct_places, portions, shingle_sets, word_hashes
 from tests.llm.samples import shingles_in, words_in
 
 TEXTS = st.lists(st.none() | st.text("ab é\t\n\v\x1c\xa0\0", max_size=40), max_size=6)
@@ -26,6 +26,12 @@ def test_packing_is_reversible(lists):
     assert [unpacked[n].tolist() for n in range(len(unpacked))] == lists
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1), max_size=40))
+def test_hashes_are_told_apart_by_their_lowest_bits_too(hashes):
+    distinct, places = distinct_places(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(set(hashes)) and distinct[places].tolist() == hashes
+
+
 @given(TEXTS)
 def test_portions_cover_all_rows_and_exceed_the_bound_by_one_at_most(texts):
     parts = [texts[rows] for rows in portions(pa.array(texts, pa.string()), 20)]
