@@ -14,7 +14,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.llm.sequences import Sequences, distinct_places
@@ -43,10 +43,8 @@ def with_commonness(
     Rows without a `doc_id` are left out, and of rows that share one the greatest text counts.
     """
     identified = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    size = identified.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    chunk_bytes = int(docs.sparkSession.conf.get("spark.portledger.chunkBytes", str(DEFAULT_CHUNK_BYTES)))
     tasks = parallelism(docs.sparkSession)
-    count = tasks * max(math.ceil(size / chunk_bytes / tasks), 1)
+    count = chunk_count(identified, F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)
     chunks = (
         identified.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
         .repartitionById(tasks, "chunk")
@@ -71,17 +69,24 @@ def with_commonness(
     return chunks.cogroup(answers.repartitionById(tasks, "asker").groupBy("asker")).applyInArrow(resume, schema)
 
 
+def chunk_count(rows: DataFrame, row_bytes: Column) -> int:
+    """How many chunks `rows` need, so that none is too large and every task has as many."""
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    chunk_bytes = int(rows.sparkSession.conf.get("spark.portledger.chunkBytes", str(DEFAULT_CHUNK_BYTES)))
+    tasks = parallelism(rows.sparkSession)
+    return tasks * max(math.ceil(size / chunk_bytes / tasks), 1)
+
+
+def addressed(chunk: pa.Scalar, distinct: np.ndarray, bucket_count: int, **contents: np.ndarray) -> pa.Table:
+    """A message from `chunk` to each bucket that owns some of its sorted hashes, with their entries of `contents`."""
+    buckets, lengths = np.unique((distinct >> _HALF) * np.uint64(bucket_count) >> _HALF, return_counts=True)
+    packed = {name: Sequences.of_lengths(values, lengths).pack() for name, values in contents.items()}
+    return pa.table({"asker": pa.repeat(chunk, len(buckets)), "bucket": buckets.astype(np.int32), **packed})
+
+
 def _questions(chunk: pa.Scalar, hashes: Sequences, bucket_count: int) -> pa.Table:
     distinct, counts = np.unique(hashes.distinct().values, return_counts=True)
-    buckets, lengths = np.unique((distinct >> _HALF) * np.uint64(bucket_count) >> _HALF, return_counts=True)
-    return pa.table(
-        {
-            "asker": pa.repeat(chunk, len(buckets)),
-            "bucket": buckets.astype(np.int32),
-            "hashes": Sequences.of_lengths(distinct.astype(np.uint32), lengths).pack(),
-            "counts": Sequences.of_lengths(counts.astype(np.uint32), lengths).pack(),
-        }
-    )
+    return addressed(chunk, distinct, bucket_count, hashes=distinct.astype(np.uint32), counts=counts.astype(np.uint32))
 
 
 def _answers(questions: pa.Table) -> pa.Table:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from portledger.llm.compact_windows import agreeing_passages, compact_windows, equal_passages, similarities
+from portledger.llm.first_holders import PLACE, with_first_holders
 from portledger.llm.frequencies import with_commonness
 from portledger.llm.probes import REPETITIVE, SLACK, Passages, bitmap_words
 from portledger.llm.sequences import Sequences, coverage, portions, ranges, shingle_hashes, word_hashes
@@ -41,7 +42,6 @@ _PROBED_AT_ONCE = 16384
 _FIRST_REACH = 16
 _WIDENING = 32
 _MATCH = "doc_id bigint, source_doc_id bigint, start bigint, stop bigint, similarity double"
-_PLACE = "struct<doc_id: bigint, start: bigint>"
 _CONTENT = ("tokens", "upper_halves", "commonness")
 
 
@@ -87,7 +87,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         "piece.*", "source_doc_id", "stop", F.lit(1.0).alias("similarity")
     )
     originals = pieces.where(F.col("tokens").isNotNull())
-    firsts = materialize(_with_first_holders(originals))
+    firsts = materialize(with_first_holders(originals))
     likely = firsts.where(F.size("signatures") >= search.min_agreeing)
     found = materialize(_stretches(copies.unionByName(_verified(likely, originals, search))))
 
@@ -151,7 +151,7 @@ def _suspect_pieces(docs: DataFrame, search: PassageSearch) -> DataFrame:
             }
         )
 
-    schema = f"""piece {_PLACE}, stop bigint, digest binary,
+    schema = f"""piece {PLACE}, stop bigint, digest binary,
         tokens binary, upper_halves binary, commonness binary, signatures array<bigint>, repetitive array<bigint>"""
     return with_commonness(docs, analyse, finish, schema)
 
@@ -171,15 +171,6 @@ def _cut_into_pieces(passages: np.ndarray, width: int) -> tuple[np.ndarray, np.n
     return starts, np.minimum(last.repeat(counts) - starts, _PIECE_PASSAGES - 1) + width
 
 
-def _with_first_holders(pieces: DataFrame) -> DataFrame:
-    """Each `piece` with each earlier `source` that is the first to hold some of its `signatures`."""
-    holders = pieces.select("piece", F.explode("signatures").alias("signature"))
-    firsts = holders.groupBy("signature").agg(F.min("piece").alias("source"), F.max("piece.doc_id").alias("last"))
-    repeated = firsts.where(F.col("source.doc_id") < F.col("last")).drop("last")
-    pairs = lookup_join(holders, repeated, "signature", "inner").where(F.col("source.doc_id") < F.col("piece.doc_id"))
-    return pairs.groupBy("piece", "source").agg(F.collect_list("signature").alias("signatures"))
-
-
 def _among(pieces: DataFrame, rows: DataFrame, name: str = "piece") -> DataFrame:
     """The pieces that a column of `rows` names, and by chance a few others."""
     return sieved(pieces, F.xxhash64("piece"), rows.select(F.xxhash64(name).alias("hash")))
@@ -298,7 +289,7 @@ def _probes(pieces: DataFrame, asking: DataFrame, repetitive: Sieve, search: Pas
                 columns = [piece, keys, passages.sizes[starts], passages.known[starts], *bitmaps]
                 yield pa.record_batch(columns, ["piece", *numbers])
 
-    schema = ", ".join([f"piece {_PLACE}", *[f"{name} bigint" for name in numbers]])
+    schema = ", ".join([f"piece {PLACE}", *[f"{name} bigint" for name in numbers]])
     return _among(pieces, asking).join(asking.hint("shuffle_hash"), "piece").mapInArrow(listed, schema)
 
 
@@ -340,7 +331,7 @@ def _holders(pieces: DataFrame, wanted: Sieve, search: PassageSearch) -> DataFra
                 source = rows["piece"].take(passages.tokens.owners[places])
                 yield pa.record_batch([source, keys, contexts, fewest, *bitmaps], ["source", *numbers])
 
-    schema = ", ".join([f"source {_PLACE}", *[f"{name} bigint" for name in numbers]])
+    schema = ", ".join([f"source {PLACE}", *[f"{name} bigint" for name in numbers]])
     return pieces.mapInArrow(listed, schema).groupBy(*numbers).agg(F.min("source").alias("source"))
 
 
