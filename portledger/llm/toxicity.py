@@ -53,7 +53,8 @@ class ToxicityModel:
         """The chance that a whole text is toxic. A null or empty one gets that of a text without any known term."""
         weights = term_array(map(repr, self.weights.values())).cast("array<double>")
         by_name = F.map_from_arrays(term_array(self.weights), weights)
-        features = _features(_terms(text), text, list(self.weights), self.voters)
+        terms = _terms(text, like=[*self.weights, *_vocabulary(self.voters)])
+        features = _features(terms, text, list(self.weights), self.voters)
         return 1 / (1 + F.exp(-F.aggregate(features, F.lit(self.bias), lambda total, name: total + by_name[name])))
 
 
@@ -93,15 +94,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _terms(text: Column) -> Column:
-    """The distinct words of a text, and the stems of the longer ones, marked by a dash."""
+def _terms(text: Column, like: Sequence[str] | None = None) -> Column:
+    """The distinct words of a text, and the stems of the longer ones, marked by a dash.
+
+    With `like`, a word counts only if it begins like one of those terms. That loses none of them, and dismisses nearly
+    every other word with one lookup.
+    """
 
     def with_stems(words: Column) -> Column:
         longer = F.filter(words, lambda word: F.length(word) > STEM_LETTERS)
         stems = F.transform(longer, lambda word: F.concat(F.substring(word, 1, STEM_LETTERS), F.lit("-")))
         return F.array_union(words, stems)
 
-    return using(F.array_distinct(plain_words(text)), with_stems)
+    words = plain_words(text)
+    if like is not None:
+        beginnings = sorted({term[:STEM_LETTERS] for term in like})
+        words = F.filter(words, lambda word: F.substring(word, 1, STEM_LETTERS).isin(*beginnings))
+    return using(F.array_distinct(words), with_stems)
+
+
+def _vocabulary(voters: Sequence[Voter]) -> list[str]:
+    return [term for voter in voters for term in voter.terms]
 
 
 def _among(terms: Column, wanted: Sequence[str]) -> Column:
@@ -114,7 +127,7 @@ def _ballot(terms: Column, text: Column, voters: Sequence[Voter]) -> Column:
     def bits(found: Column) -> Column:
         return sum((voter.votes(found, text).cast("int") * 2**n for n, voter in enumerate(voters)), F.lit(0))
 
-    return using(_among(terms, [term for voter in voters for term in voter.terms]), bits).alias("ballot")
+    return using(_among(terms, _vocabulary(voters)), bits).alias("ballot")
 
 
 def _pattern_name(voter: Voter) -> str:
@@ -176,7 +189,7 @@ def _weigh_votes(docs: DataFrame, labelled: DataFrame, voters: Sequence[Voter])
     """The label model for the votes on all documents, and the `posterior` chance of toxicity for each `ballot`."""
     text = F.col("text")
     unknown = F.lit(None).cast("double").alias("label")
-    everyone = spread(docs, "doc_id").select(_ballot(_terms(text), text, voters), unknown)
+    everyone = spread(docs, "doc_id").select(_ballot(_terms(text, like=_vocabulary(voters)), text, voters), unknown)
     ballots = everyone.union(labelled.select(_ballot(F.col("terms"), text, voters), "label"))
     tally = ballots.groupBy("ballot", "label").count().toArrow().to_pandas().sort_values(["ballot", "label"])
     votes = tally["ballot"].to_numpy()[:, None] >> np.arange(len(voters)) & 1
