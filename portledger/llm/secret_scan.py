@@ -61,17 +61,18 @@ class SecretScan:
 
 
 @staged
-def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
+def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan(), whole_matches: bool = False) -> DataFrame:
     """For every row, its `doc_id` and its `secrets`: the `kind`, `start` and `stop` of each, by start and then kind.
 
     Positions count code points from 0, and `stop` is exclusive. Each of the `PATTERNS` is matched from the left,
-    without overlaps of its own. A `random` span is added unless it lies within another span.
+    without overlaps of its own. Its span is the secret alone or, with `whole_matches`, all that the pattern matched,
+    such as an assignment from its name on. A `random` span is added unless it lies within another span.
 
     A null or empty text has no secrets, and a long one is scanned to its end. Rows that repeat or lack a `doc_id`
     each get their result, other columns are ignored, and an empty table gives an empty one.
     """
     text = F.coalesce("text", F.lit(""))
-    matched, suspects = _matched(text).alias("matched"), _suspects(text, scan).alias("suspects")
+    matched, suspects = _matched(text, whole_matches).alias("matched"), _suspects(text, scan).alias("suspects")
     scanned = materialize(docs.select("doc_id", matched, suspects))
     secrets = _secrets(F.col("matched"), F.col("suspects"), clearing_cuts(scanned.select(F.inline("suspects")), scan))
     return scanned.select("doc_id", secrets.alias("secrets"))
@@ -106,7 +107,7 @@ def clearing_cuts(suspects: DataFrame, scan: SecretScan) -> dict[str, float]:
         return dict(ranked.join(sizes, "family").where(is_under_line).groupBy("family").agg(F.max("p")).collect())
 
 
-def _located(text: Column, pattern: Pattern) -> Column:
+def _located(text: Column, pattern: Pattern, whole_matches: bool = False) -> Column:
     """The `start`, `stop` and `value` of a pattern's secrets. Matches and the gaps between them add up to positions."""
 
     def placed(matches: Column) -> Column:
@@ -114,14 +115,16 @@ def _located(text: Column, pattern: Pattern) -> Column:
         stops = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), add)
         values = F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group) if pattern.group else matches
         spans = F.zip_with(stops, values, lambda end, value: record(start=end - F.length(value), stop=end, value=value))
+        if whole_matches:
+            spans = F.zip_with(spans, matches, lambda at, match: at.withField("start", at["stop"] - F.length(match)))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     found = using(F.regexp_extract_all(text, F.lit(pattern.regex), 0), placed)
-    return F.filter(found, lambda span: span["stop"] - span["start"] >= pattern.min_length)
+    return F.filter(found, lambda span: F.length(span["value"]) >= pattern.min_length)
 
 
-def _matched(text: Column) -> Column:
-    return F.concat(*[_of_kind(_located(text, pattern), kind) for kind, pattern in PATTERNS.items()])
+def _matched(text: Column, whole_matches: bool = False) -> Column:
+    return F.concat(*[_of_kind(_located(text, pattern, whole_matches), kind) for kind, pattern in PATTERNS.items()])
 
 
 def _suspects(text: Column, scan: SecretScan) -> Column:

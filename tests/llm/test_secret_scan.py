@@ -32,9 +32,9 @@ def drawn(encoding: str, length: int, seed: int) -> str:
     return "".join(random.Random(seed).choices(randomness.ENCODINGS[encoding][1], k=length))
 
 
-def matched_plainly(text: str | None) -> list[tuple]:
+def matched_plainly(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, min_length in PLAIN_PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
@@ -135,10 +135,18 @@ def test_an_empty_table(spark):
     assert find_secrets(documents(spark, [])).isEmpty() and without_secrets(documents(spark, [])).isEmpty()
 
 
+def test_the_job_reports_whole_assignments_and_redacts_only_their_values(spark, tmp_path):
+    text = f'🙂 Token = "{drawn("hex", 24, 1)}" password=short'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found, listed = jobs.secret_spans(spark, str(tmp_path), output=f"{tmp_path}/redacted"), "assign:2:35,hex:11:35"
+    assert rows_of(found) == [(1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/redacted"), "text") == [('🙂 Token = "<secret>" password=short',)]
+
+
 def test_the_job_on_the_sample_corpus(spark, data_dir):
     results = {row["doc_id"]: row for row in jobs.secret_spans(spark, data_dir).collect()}
     for doc in python_rows(data_dir, "documents"):
-        spans, row = matched_plainly(doc["text"]), results.pop(doc["doc_id"])
+        spans, row = matched_plainly(doc["text"], whole_matches=True), results.pop(doc["doc_id"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_PATTERNS)
         assert (row["base_sha256"], row["spans"]) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
