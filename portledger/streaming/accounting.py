@@ -11,10 +11,13 @@ from portledger.functions.times import instant, truncate
 from portledger.operators.shaping import stack
 from portledger.plans.accounting.codes import EXPIRE_AFTER, GHOST_AFTER
 from portledger.plans.accounting.messages import message_mix, summed_mix
+from portledger.session import parallelism
 from portledger.sources.stored_table import StoredTable
 from portledger.streaming.open_sessions import PROGRESS_NAMES, STOPPED, running_totals
 from portledger.streaming.runtime import Pace, clock_before, for_each_batch, skip_if_stored
-from portledger.workspace import materialize
+from portledger.workspace import create_marker, list_folder, materialize
+
+BUCKETS_PER_TASK = 32
 
 _MIX_SCHEMA = """
     starts bigint, stops bigint, stop_to_start double, interims bigint, interim_to_total double, others bigint,
@@ -86,7 +89,8 @@ class SessionStates:
 
     def start(self, accounting: DataFrame, pace: Pace) -> StreamingQuery:
         """Begin or resume tracking a stream of messages."""
-        return for_each_batch(running_totals(accounting), self._apply, self.folder, pace)
+        totals = running_totals(accounting, self._buckets(accounting.sparkSession))
+        return for_each_batch(totals, self._apply, self.folder, pace)
 
     def read(self) -> DataFrame:
         """The current states."""
@@ -103,6 +107,14 @@ class SessionStates:
             )
         )
 
+    def _buckets(self, spark: SparkSession) -> int:
+        """How many buckets the state has. The first start sets that, so a session finds its state on any cluster."""
+        stored = [int(name) for name in list_folder(spark, f"{self.folder}/buckets") if name.isdigit()]
+        buckets = stored[0] if stored else BUCKETS_PER_TASK * parallelism(spark)
+        if not stored:
+            create_marker(spark, f"{self.folder}/buckets/{buckets}")
+        return buckets
+
     def _apply(self, label: str, batch: DataFrame) -> None:
         if skip_if_stored(self.table, label, batch):
             return

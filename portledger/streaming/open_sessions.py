@@ -1,6 +1,7 @@
 """Running totals of the sessions that are open, as keyed state that timers clear.
 
-Each task first sums up its own messages, so a flapping session sends a few rows to its key and not millions.
+Each task first sums up its own messages, so a flapping session sends a few rows to its key and not millions. The key
+is a hash bucket of sessions, which advance together: a call into Python costs far more than a session's totals do.
 
 Timers need a watermark, and Spark drops rows that are behind it. So the watermark is moved by ticks that carry only
 the latest time, while the totals carry no event time at all and are therefore never late.
@@ -9,7 +10,6 @@ the latest time, while the totals carry no event time at all and are therefore n
 import sys
 from collections.abc import Iterator
 from datetime import timedelta
-from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from portledger.functions.times import epoch_micros, from_epoch_micros
 from portledger.plans.accounting.codes import EXPIRE_AFTER, INTERIM, START, STOP, session_messages
@@ -31,39 +32,34 @@ PROGRESS_NAMES = ("started", "interim", "stopped")
 STOPPED = PROGRESS_CODES.index(STOP)
 
 _TOTALS = "first_seen bigint, last_seen bigint, events bigint, progress bigint"
+# How the rows of one session combine. The one from the state comes first, so its episode goes on.
+_COMBINED = {"episode": "first", "first_seen": "min", "last_seen": "max", "events": "sum", "progress": "max"}
+_EPISODES = pa.schema({"acct_session_id": pa.string(), **dict.fromkeys(_COMBINED, pa.int64())})
 
 
-class _Episode(NamedTuple):
-    episode: int
-    first_seen: int
-    last_seen: int
-    events: int
-    progress: int
-
-    def plus(self, first_seen: int, last_seen: int, events: int, progress: int) -> "_Episode":
-        times = min(self.first_seen, first_seen), max(self.last_seen, last_seen)
-        return _Episode(self.episode, *times, self.events + events, max(self.progress, progress))
-
-
-def running_totals(accounting: DataFrame) -> DataFrame:
+def running_totals(accounting: DataFrame, buckets: int) -> DataFrame:
     """For each session with messages in a batch: `first_seen`, `last_seen`, `events` and `progress` of its `episode`.
 
     A session leaves the state when it stops or expires. A message that comes after that, however late, begins a new
     episode, so the totals of a session's episodes add up to those of all its messages.
+
+    The state has one row for each of the `buckets` that holds an open session. A stream must resume with as many.
     """
     progress = F.array_position(F.lit(list(PROGRESS_CODES)), F.col("syslog_message_code")) - 1
     messages = session_messages(accounting).select(
         "acct_session_id", epoch_micros("timestamp").alias("time"), progress.alias("progress")
     )
     tick = F.when(F.col("acct_session_id").isNull(), F.timestamp_micros("last_seen"))
-    state, timers = f"episode bigint, {_TOTALS}", GroupStateTimeout.EventTimeTimeout
+    episodes = StructType.fromDDL(f"acct_session_id string, episode bigint, {_TOTALS}")
+    state = StructType([StructField(field.name, ArrayType(field.dataType)) for field in episodes])
     return (
         messages.mapInArrow(_partial_totals, f"acct_session_id string, {_TOTALS}")
         .withColumn("tick", tick)
         .withWatermark("tick", "0 seconds")
         .where(F.col("tick").isNull())
-        .groupBy("acct_session_id")
-        .applyInPandasWithState(_advance, f"acct_session_id string, {state}", state, "update", timers)
+        .withColumn("bucket", F.pmod(F.xxhash64("acct_session_id"), F.lit(buckets)))
+        .groupBy("bucket")
+        .applyInPandasWithState(_advance, episodes, state, "update", GroupStateTimeout.EventTimeTimeout)
         .withColumns({name: from_epoch_micros(name) for name in ("first_seen", "last_seen")})
     )
 
@@ -84,19 +80,30 @@ def _partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist([{"last_seen": pc.max(batch["time"]).as_py()}], totals.schema)
 
 
-def _advance(key: tuple[str], partials: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    totals = _Episode(*state.get) if state.exists else None
-    for frame in partials:
-        for _, *partial, _ in frame.to_numpy().tolist():
-            # The batch's own time names the episode. It is in the checkpoint, so a replayed batch gives the same.
-            totals = totals.plus(*partial) if totals else _Episode(state.getCurrentProcessingTimeMs(), *partial)
-    expiry_ms = (timedelta(microseconds=totals.last_seen) + EXPIRE_AFTER) // timedelta(milliseconds=1)
-    if totals.progress == STOPPED or expiry_ms <= state.getCurrentWatermarkMs():
-        state.remove()
+def _advance(bucket: tuple[int], partials: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The sessions of a bucket that got messages. The open ones stay, under a timer for the first to expire."""
+    totals = pa.table(list(state.get), schema=_EPISODES) if state.exists else _EPISODES.empty_table()
+    # The batch's own time names the episode. It is in the checkpoint, so a replayed batch gives the same.
+    arrived = [_as_episodes(frame, state.getCurrentProcessingTimeMs()) for frame in partials if len(frame)]
+    if arrived:
+        heard = pa.concat_tables(arrived)
+        totals = _per_session(pa.concat_tables([totals, heard]))
+        yield totals.filter(pc.is_in(totals["acct_session_id"], heard["acct_session_id"])).to_pandas(use_threads=False)
+
+    expiry_ms = totals["last_seen"].to_numpy() // 1000 + EXPIRE_AFTER // timedelta(milliseconds=1)
+    is_open = (totals["progress"].to_numpy() != STOPPED) & (expiry_ms > state.getCurrentWatermarkMs())
+    if is_open.any():
+        state.update(tuple(totals.filter(is_open).to_pydict().values()))
+        state.setTimeoutTimestamp(int(expiry_ms[is_open].min()))
     else:
-        state.update(totals)
-        state.setTimeoutTimestamp(expiry_ms)
-    yield pd.DataFrame([(*key, *totals)], columns=["acct_session_id", *totals._fields])
+        state.remove()
+
+
+def _as_episodes(partials: pd.DataFrame, episode: int) -> pa.Table:
+    columns = {name: partials[name].to_numpy() for name in _EPISODES.names if name != "episode"}
+    return pa.table({**columns, "episode": pa.repeat(episode, len(partials))}, schema=_EPISODES)
+
+
+def _per_session(episodes: pa.Table) -> pa.Table:
+    summed = episodes.group_by("acct_session_id", use_threads=False).aggregate(list(_COMBINED.items()))
+    return summed.select(["acct_session_id", *map("_".join, _COMBINED.items())]).rename_columns(_EPISODES.names)
