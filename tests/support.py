@@ -4,6 +4,9 @@ import csv
 import io
 import json
 import math
+import random
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -55,6 +58,28 @@ def write_table(folder: Path, name: str, rows: list, part: str = "part-0") -> No
     pq.write_table(arrow_table(name, rows), path / f"{part}.parquet")
 
 
+def filler(seed: int, length: int) -> str:
+    """Made-up text that hardly compresses, to make a row wide."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that `action` leaves on this machine."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            # Spark may be clearing away an earlier shuffle.
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
 def python_rows(data_dir: str, name: str) -> list[dict]:
     """A table of a data folder, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

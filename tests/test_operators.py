@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from portledger.operators import graphs, ranking, shaping, subqueries
+from portledger.operators import graphs, joins, ranking, shaping, subqueries
 from portledger.operators.aggregates import counts_with_median
 from portledger.operators.joins import as_of_join, lookup_join
 from portledger.operators.ordered import ordered_groups
@@ -99,6 +99,17 @@ class TestLookupJoin:
             lookup_join(rows, rows, "key", "full")
 
 
+@pytest.mark.parametrize(("words", "most_suspects"), [(joins.SIEVE_WORDS, 6), (1, 100)])
+def test_sifting_loses_no_row_and_misses_no_key_even_if_hashes_collide(spark, monkeypatch, words, most_suspects):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    values = [(value,) for value in [*range(-500, 500), 7, None, None]]
+    rows, keys = table(spark, "key int", values), table(spark, "key bigint", [(7,), (-3,), (None,), (2**40,)])
+    for parts in (joins.sift(rows, keys), joins.sift_repeated(rows, "key", keys.where("key != 7"))):
+        suspects, others = map(rows_of, parts)
+        assert Counter(suspects + others) == Counter(values) and len(suspects) <= most_suspects
+        assert not {(7,), (-3,), (None,)}.intersection(others)
+
+
 def test_as_of_join_agrees_with_a_search(spark):
     chance, tolerance = random.Random(2), timedelta(minutes=3)
 
