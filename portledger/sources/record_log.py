log_retention: read an expired day once, to copy it

Symptom: Every expiry scanned all expiring days up to four times, though most of them move to the archive whole.
Evidence: The search for rows already archived and the rewrite of the live log picked their one or two days with a row filter on a time without a zone, by which Parquet skips nothing; these scans read 2.4 million rows to keep a few thousand.
Fix: The days that both tiers hold, and the day that the cut divides, are chosen by folder before anything is scanned.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 752 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.44 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2597 -> 2618 s, shuffle 17.33 -> 17.33 GB, spill 1.18 -> 0.61 GB, read 22.55 -> 14.71 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 735 -> 727 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -47,11 +47,12 @@ class RecordLog(StoredTable):
     def copy_from(self, other: "RecordLog", until: datetime) -> None:
         """Store the unseen records of another log, up to and including a time.
 
-        They are distinct and lie by day already, so only those of the days that both logs hold are shuffled.
+        They are distinct and lie by day already, so only those of the days that both logs hold are looked up and
+        shuffled. The other days are read once.
         """
-        records = other.read(until=until)
-        is_shared = self._layout().partition().isin(list(self._live_folders())) if self.exists() else F.lit(False)
-        self.append(self.unseen(records.where(is_shared)), clustered=[records.where(~is_shared)])
+        days, held = set(other._days(None, until)), set(self._live_folders())
+        shared, others = other._read_days(days & held, until), other._read_days(days - held, until)
+        self.append(self.unseen(shared), clustered=[others])
 
     def fill_in(self, records: DataFrame) -> None:
         """Give stored records the values that they lack and that these copies of them have. No value is changed."""

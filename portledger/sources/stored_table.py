@@ -9,7 +9,7 @@ one writer at a time. Its columns are the widest that its batches have had.
 import json
 import uuid
 from collections.abc import Container, Iterable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -149,9 +149,11 @@ class StoredTable:
     def remove_through(self, time: datetime) -> None:
         """Take the rows up to and including `time` out of a table kept by day. At most one day is written again."""
         column, days = self._layout().column, self._live_folders(self._days(None, time))
-        rows = self._scan(days)
-        if not rows.where(F.col(column) <= instant(time)).isEmpty():
-            self._write(rows.where(F.col(column) > instant(time)), time.isoformat(), replaces=list(days))
+        if not self._scan(days).where(F.col(column) <= instant(time)).isEmpty():
+            # Parquet skips nothing by a time without a zone, so the days that go entirely are left out by folder.
+            divided = self._days(time.astimezone(timezone.utc) if time.tzinfo else time, time)
+            staying = self._scan(self._live_folders(divided)).where(F.col(column) > instant(time))
+            self._write(staying, time.isoformat(), replaces=list(days))
 
     def read(
         self, matching: DataFrame | None = None, since: datetime | None = None, until: datetime | None = None
@@ -216,6 +218,10 @@ class StoredTable:
         rows = rows.where(F.col(layout.column) >= instant(since)) if since else rows
         return rows.where(F.col(layout.column) <= instant(until)) if until else rows
 
+    def _read_days(self, days: Iterable[int], until: datetime) -> DataFrame:
+        rows = self._scan(self._live_folders(days))
+        return _visible(rows.where(F.col(self._layout().column) <= instant(until)))
+
     def _parts_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(self._layout().partition())).first()[0]
 
