@@ -13,6 +13,7 @@ from portledger.plans.accounting.session_store import SessionStore
 from portledger.plans.assets import jobs as assets
 from portledger.plans.ingest import jobs as ingest
 from portledger.session import overridden
+from portledger.sources import stored_table
 from portledger.sources.arrivals import new_extracts
 from portledger.sources.daily_log import DailyLog
 from portledger.sources.known_keys import KnownKeys
@@ -48,6 +49,28 @@ class TestSessionLookup:
         monkeypatch.setattr(joins, "FEW_KEYS", 0)
         assert sorted(log.find(wanted).collect()) == sorted(found.collect())
 
+    def test_a_lookup_reads_a_small_part_of_a_busy_day(self, spark, history, tmp_path):
+        log = IndexedLog(spark, str(tmp_path), "acct_session_id")
+        log.load(history.withColumn("timestamp", F.expr("TIMESTAMP_NTZ '2024-01-01'")))
+        found = log.find(history.where("id = 7000").select("acct_session_id"))
+        assert rows_scanned(found) <= 5000 and sorted(rows_of(found, "id")) == [(7000,), (7001,)]
+
+    def test_a_first_load_stores_the_extract_without_a_working_copy(self, spark, tmp_path, monkeypatch):
+        def append_to(rows, *arguments):
+            sources.append(set(rows.inputFiles()))
+            write(rows, *arguments)
+
+        old, new = at("10 08:00"), at("11 08:00")
+        rows = [(1, old, "s"), (1, old, "s"), (2, new, None), (2, None, "s"), (3, new, None), (4, new, "t")]
+        table(spark, "id bigint, timestamp timestamp_ntz, key string", rows).write.parquet(f"{tmp_path}/extract")
+        extract, log = spark.read.parquet(f"{tmp_path}/extract"), IndexedLog(spark, f"{tmp_path}/log", "key")
+        sources, write = [], stored_table.append_to
+        monkeypatch.setattr(stored_table, "append_to", append_to)
+        log.load(extract)
+        assert [files.issuperset(extract.inputFiles()) for files in sources] == [True, True]
+        assert sorted(rows_of(log.records.read())) == [(1, old, "s"), (2, new, "s"), *rows[-2:]]
+        assert sorted(rows_of(log.find(table(spark, "key string", [("s",), (None,)])), "id")) == [(1,), (2,)]
+
     def test_bloom_filters_spare_a_daily_log_most_row_groups(self, spark, history, tmp_path):
         log = DailyLog(spark, str(tmp_path))
         log.load(history)
